@@ -1,0 +1,27 @@
+"""Binary search in a sorted array column."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def with_counts_up_to(
+    rows: DataFrame, array: str, probes: Mapping[str, str], longest: int
+) -> DataFrame:
+    """For each ``name: column`` of ``probes``, add the number of elements at or below the column.
+
+    ``array`` is sorted and has at most ``longest`` elements. A null array or probe counts 0. The
+    search is unrolled into one projection per halving, which keeps it in generated code where the
+    array is passed by address; a lambda function would copy it for every row.
+    """
+    rows = rows.withColumns({name: F.lit(0) for name in probes})
+    for bit in reversed(range(longest.bit_length())):
+        step = 1 << bit
+        rows = rows.withColumns(
+            {
+                name: F.expr(f"{name} + if(get({array}, {name} + {step - 1}) <= {probe}, {step}, 0)")
+                for name, probe in probes.items()
+            }
+        )
+    return rows

@@ -1,0 +1,84 @@
+"""Sets of tables that are published together.
+
+A build writes its tables into a new version folder, unseen. It then creates one small file there
+that says where each published table lies. Readers start from the newest such file, so they get the
+old set or the new one, never a mix, wherever the build stops.
+"""
+
+import json
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from quoteloom.storage import files
+from quoteloom.storage.versions import VersionedFolder
+
+_INDEX = "_release.json"
+
+
+@dataclass(frozen=True)
+class Release:
+    """One published set of tables. It stays readable, unchanged, after later builds."""
+
+    spark: SparkSession
+    root: str
+    tables: Mapping[str, Mapping[str, str]]
+
+    def read(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            raise LookupError(f"{name} has not been published in {self.root}.")
+        entry = self.tables[name]
+        folder = files.join(self.root, entry["version"], name)
+        return self.spark.read.schema(entry["schema"]).parquet(folder)
+
+
+class Draft:
+    """A build in progress. Nothing that it writes is visible until `publish`."""
+
+    def __init__(self, releases: "Releases", folder: str):
+        self._releases = releases
+        self._schemas: dict[str, StructType] = {}
+        self.folder = folder
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table in full and return it as stored."""
+        path = files.join(self.folder, name)
+        rows.write.parquet(path)
+        self._schemas[name] = rows.schema
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def publish(self, names: Iterable[str]) -> Release:
+        """Publish the named tables at once. Any other table keeps its previous version."""
+        previous = self._releases.current()
+        version = self.folder.rpartition("/")[2]
+        tables = dict(previous.tables)
+        for name in names:
+            tables[name] = {"version": version, "schema": self._schemas[name].toDDL()}
+        index = files.join(self.folder, _INDEX)
+        files.publish_text(previous.spark, index, json.dumps(tables, indent=2))
+        return Release(previous.spark, previous.root, tables)
+
+
+class Releases:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self._versions = VersionedFolder(spark, root, marker=_INDEX)
+
+    def current(self) -> Release:
+        """The newest release; one without tables before the first build."""
+        version = self._versions.current()
+        index = files.read_text(self.spark, files.join(version, _INDEX)) if version else "{}"
+        return Release(self.spark, self.root, json.loads(index))
+
+    def start_draft(self) -> Draft:
+        folder = self._versions.new_version()
+        files.make_folder(self.spark, folder)
+        return Draft(self, folder)
+
+    def obsolete_versions(self) -> list[str]:
+        """Build folders that no new reader needs, for a retention policy to expire."""
+        needed = [files.join(self.root, t["version"]) for t in self.current().tables.values()]
+        return self._versions.older_than_current(keep=needed)
