@@ -93,7 +93,7 @@ class Build:
 
 
 class BuildFailedError(RuntimeError):
-    """A blocking rule failed, and the previous build is still the published one."""
+    """A blocking rule failed."""
 
     def __init__(self, build: Build):
         failed = ", ".join(sorted(build.with_status(FAILED)))

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from quoteloom.operators import ordered
 from quoteloom.session import build_session
 from quoteloom.warehouse import Warehouse
 from tests import awkward_data
@@ -50,3 +51,9 @@ def data_dir(request):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def small_slices(monkeypatch):
+    """Make a few dozen rows count as a hot key."""
+    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 4)
