@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.analytics.returns import closes_with_returns
 from quoteloom.schemas import PRICE_KEY
+from quoteloom.session import shuffle_width
 
 _DAYS_IN_52_WEEKS = 364
 
@@ -46,7 +47,9 @@ def rolling_stats(prices: DataFrame) -> DataFrame:
     def trailing(statistic: Column, size: int, available: Column) -> Column:
         return F.when(available >= size, statistic.over(by_day.rowsBetween(1 - size, 0)))
 
-    closes = closes_with_returns(prices).withColumn("day", F.unix_date("fecha"))
+    # Sliding windows cost far more per byte than adaptive execution assumes when it merges tasks.
+    spread = prices.repartition(shuffle_width(prices.sparkSession), "ticker")
+    closes = closes_with_returns(spread).withColumn("day", F.unix_date("fecha"))
     return closes.select(
         *PRICE_KEY,
         trailing(F.avg("close"), 20, closes_so_far).alias("sma_20"),

@@ -13,6 +13,7 @@ from quoteloom.schemas import MACRO_KEY, PRICE_KEY
 
 
 def finite_values(observations: DataFrame) -> DataFrame:
+    """The observations whose value is an ordinary number."""
     return observations.where(is_finite(F.col("valor"))).select(*MACRO_KEY, "valor")
 
 

@@ -34,11 +34,9 @@ def breadth(prices: DataFrame, assets: DataFrame) -> DataFrame:
     returns in one task's memory.
     """
     change = F.col("simple_return")
-    ranked = (
-        line_up(_typed_returns(prices, assets), ["asset_type", "fecha"], ["simple_return", "ticker"])
-        .scan(rank=position(), size=length())
-        .rows()
-    )
+    moves = _typed_returns(prices, assets)
+    by_return = line_up(moves, ["asset_type", "fecha"], ["simple_return", "ticker"])
+    ranked = by_return.scan(rank=position(), size=length()).rows()
     in_middle = F.abs(2 * F.col("rank") - F.col("size") - 1) <= 1
     daily = ranked.groupBy("asset_type", "fecha").agg(
         F.count_if(change > 0).alias("advancers"),

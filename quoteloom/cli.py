@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.plans import build, fetch, ingest
 from quoteloom.plans.bronze import import_snapshot
+from quoteloom.plans.catalog import register_database
 from quoteloom.plans.refresh import refresh, stored_sources
 from quoteloom.quality.checks import ERROR
 from quoteloom.quality.rules import BUILD_RULES, with_severity
@@ -54,11 +55,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quoteloom").setLevel(logging.INFO)
+    warehouse = Warehouse(build_session(), args.warehouse)
     try:
-        args.run(Warehouse(build_session(), args.warehouse), args)
+        args.run(warehouse, args)
     except (build.BuildFailedError, fetch.FetchError, ingest.FailedRunsError) as error:
         log.error("%s", error)
         return 1
+    if args.database:
+        register_database(warehouse, args.database)
     return 0
 
 
@@ -174,6 +178,7 @@ _COMMANDS: dict[str, tuple[Callable[[Warehouse, argparse.Namespace], None], list
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quoteloom", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="root folder of the warehouse")
+    parser.add_argument("--database", help="catalog database whose views follow the warehouse")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

@@ -1,17 +1,18 @@
 """Sorting assets by how they trade: proposed types, and risk segments."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.returns import closes_with_returns
-from quoteloom.functions.numbers import clip, finite_or_null, is_positive
+from quoteloom.functions.numbers import finite_or_null, is_positive
 from quoteloom.models.dimensions import ASSET_TYPES, describe_assets
-from quoteloom.session import cached, run_together
+from quoteloom.session import run_together
 from quoteloom.storage.scratch import materialize
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
@@ -19,7 +20,6 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 # A quarter of the labelled tickers, picked by the first digit of their MD5, is kept for testing.
 _TEST_DIGITS = ("0", "1", "2", "3")
 _SATURDAY = 5
-_LOG_LIMIT = 50.0
 
 _RISK_TRAITS = ("typical_move", "liquidity")
 _KMEANS_SEEDS = (1, 2, 3)
@@ -55,13 +55,8 @@ def risk_segments(prices: DataFrame, segments: int = 4, min_returns: int = 60) -
     if not count:
         return traits.withColumn("segment", F.lit(0))
 
-    # The random start depends on row order, so fix that order independently of the cluster.
     points = traits.withColumn("features", features)
-    tasks = 1 + count // _TICKERS_PER_TASK
-    with cached(points.repartition(tasks, "ticker").sortWithinPartitions("ticker")) as ordered:
-        starts = [KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3) for seed in _KMEANS_SEEDS]
-        fits = run_together(prices.sparkSession, *[lambda s=s: s.fit(ordered) for s in starts])
-        best = min(fits, key=lambda model: model.summary.trainingCost)
+    best = _tightest_clustering(points, segments, tasks=1 + count // _TICKERS_PER_TASK)
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     segment = F.get(numbers, "prediction").alias("segment")
@@ -73,7 +68,8 @@ def _trading_behaviour(prices: DataFrame, min_bars: int) -> DataFrame:
     close = F.when(is_positive(F.col("close")), F.col("close"))
 
     def usual(value: Column, floor: float) -> Column:
-        return clip(F.log(F.median(finite_or_null(F.abs(value))) + floor), _LOG_LIMIT)
+        """A mean of logarithms: bad ticks barely move it, and it combines before the shuffle."""
+        return F.coalesce(F.avg(F.log(finite_or_null(F.abs(value)) + floor)), F.lit(0.0))
 
     traits = F.array(
         F.avg((F.weekday("fecha") >= _SATURDAY).cast("double")),
@@ -113,6 +109,17 @@ def _risk_traits(prices: DataFrame, min_returns: int) -> DataFrame:
     )
 
 
+def _tightest_clustering(points: DataFrame, segments: int, tasks: int) -> KMeansModel:
+    # A random start depends on the row order, so fix that order independently of the cluster.
+    ordered = points.repartition(tasks, "ticker").sortWithinPartitions("ticker").persist()
+    starts = [KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3) for seed in _KMEANS_SEEDS]
+    try:
+        fits = run_together(points.sparkSession, *[partial(start.fit, ordered) for start in starts])
+    finally:
+        ordered.unpersist()
+    return min(fits, key=lambda model: model.summary.trainingCost)
+
+
 def _standardised(rows: DataFrame, columns: Sequence[str]) -> tuple[int, Column]:
     """The number of rows, and the columns as a vector of z-scores; a constant column scores 0."""
     moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in columns]

@@ -34,7 +34,8 @@ def backtest_next_value(
     step = fit_linear(training, _STEP_FEATURES, "next_step", weight=1 / F.col("n_values"))
     previous = F.col("previous_valor")
     forecast = F.coalesce(finite_or_null(previous + F.col("unit") * step), previous)
-    return steps.where(is_held_out).select(*MACRO_KEY, "valor", previous, forecast.alias("forecast"))
+    backtest = steps.where(is_held_out).withColumn("forecast", forecast)
+    return backtest.select(*MACRO_KEY, "valor", "previous_valor", "forecast")
 
 
 def backtest_volatility(prices: DataFrame, horizon: int = 20, min_returns: int = 120) -> DataFrame:

@@ -59,16 +59,19 @@ def latest_values(observations: DataFrame) -> DataFrame:
 
 
 def price_section(prices: DataFrame, assets: DataFrame) -> DataFrame:
+    """The overview rows of the assets."""
     latest = describe_assets(latest_closes(prices), assets)
     return _labelled(latest, PRICE, F.col("display_name"), F.lit(PRICE_UNIT))
 
 
 def macro_section(observations: DataFrame, indicators: DataFrame) -> DataFrame:
+    """The overview rows of the indicators."""
     latest = describe_indicators(latest_values(observations), indicators)
     return _labelled(latest, MACRO, F.col("display_name"), F.col("unit"))
 
 
 def fx_section(rates: DataFrame) -> DataFrame:
+    """The overview rows of the exchange venues, with each quote's gap as the secondary value."""
     return _labelled(latest_quotes(rates), FX, F.col("metric_label"), F.lit(FX_UNIT))
 
 

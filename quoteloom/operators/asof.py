@@ -40,7 +40,7 @@ def with_series_in_force(
     tasks. The as-of join is solved once per distinct date instead. That calendar has one row a day
     however large ``rows`` is, so it is broadcast and ``rows`` is never shuffled.
     """
-    wanted = list(set(series.values()))
+    wanted = sorted(set(series.values()))
     days = rows.select(date).distinct().withColumn(key, F.explode(F.lit(wanted)))
     in_force = as_of_join(days, history.where(F.col(key).isin(wanted)), key, date, date, "_match")
     calendar = in_force.groupBy(date).agg(

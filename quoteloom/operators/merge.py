@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from quoteloom.operators.latest import top_row_per_key
 
@@ -12,17 +11,14 @@ def merge_by_key(
     stored: DataFrame,
     incoming: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str] = (),
-    keep_newer: bool = False,
+    newer_by: Sequence[Column | str] = (),
 ) -> DataFrame:
     """``stored`` with new keys added and matching rows replaced whole, nulls included.
 
-    Among incoming rows of one key the greatest ``order`` wins; ``incoming`` may carry extra columns
-    for it. The winner replaces the stored row regardless of its age, unless ``keep_newer`` is set:
-    then the stored row competes by ``order`` too, so batches can be applied in any sequence.
+    Each side has one row per key. The incoming row wins, unless ``newer_by`` is given: then the row
+    that is greater by those terms does, so batches can be applied in any sequence.
     """
-    candidates = stored.withColumn("_incoming", F.lit(False)).unionByName(
-        incoming.withColumn("_incoming", F.lit(True)), allowMissingColumns=True
-    )
-    ranking = [*order, "_incoming"] if keep_newer else ["_incoming", *order]
-    return top_row_per_key(candidates, keys, ranking).select(*stored.columns)
+    incoming = incoming.select(*stored.columns)
+    if newer_by:
+        return top_row_per_key(stored.unionByName(incoming), keys, newer_by)
+    return incoming.unionByName(stored.join(incoming, list(keys), "left_anti"))

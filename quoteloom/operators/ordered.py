@@ -118,6 +118,7 @@ class Lines:
         return replace(self, frame=self.frame.where(condition))
 
     def rows(self) -> DataFrame:
+        """The rows with the calculated columns."""
         return self.frame.drop("_slice")
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:

@@ -18,10 +18,9 @@ def with_counts_up_to(
     rows = rows.withColumns({name: F.lit(0) for name in probes})
     for bit in reversed(range(longest.bit_length())):
         step = 1 << bit
-        rows = rows.withColumns(
-            {
-                name: F.expr(f"{name} + if(get({array}, {name} + {step - 1}) <= {probe}, {step}, 0)")
-                for name, probe in probes.items()
-            }
-        )
+        advanced = {
+            name: F.expr(f"{name} + if(get({array}, {name} + {step - 1}) <= {probe}, {step}, 0)")
+            for name, probe in probes.items()
+        }
+        rows = rows.withColumns(advanced)
     return rows

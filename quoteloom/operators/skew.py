@@ -13,6 +13,7 @@ def salted_join(
     other: DataFrame,
     key: str,
     how: str = "inner",
+    fans_out: bool = False,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """``skewed.join(other, key, how)`` for an inner or left join, whatever one key's share.
@@ -23,6 +24,9 @@ def salted_join(
 
     Only the ``width`` busiest keys need salt: any further key holds less than an even share of one
     task. That also bounds the one table that is broadcast.
+
+    Set ``fans_out`` if ``other`` has many rows per key. The join then keeps its full width, where
+    Spark would see a small ``skewed`` and broadcast or coalesce it, undoing the salt.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is inner or left, not {how!r}.")
@@ -41,4 +45,6 @@ def salted_join(
     repeated = other.join(hot_keys, key, "left").select(
         *other.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
+    if fans_out:
+        dealt = dealt.repartition(width, key, "_salt").hint("merge")
     return dealt.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -1,16 +1,40 @@
-"""Writes to the two raw tables. Each is all or nothing, and repeating it changes nothing."""
+"""Rows for the two raw tables, from the feeds or from elsewhere."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.operators.latest import top_row_per_key
+from quoteloom.schemas import MACRO_KEY, PRICE_KEY
+from quoteloom.sources.macro_documents import OBSERVATION_ORDER
+from quoteloom.sources.price_bars import BAR_ORDER
+from quoteloom.storage.scratch import staged
 from quoteloom.storage.tables import StoredTable
-from quoteloom.warehouse import Warehouse
+
+
+class DuplicateKeyError(ValueError):
+    """A batch repeats a key, and nothing says which of its rows should win."""
+
+
+def price_rows(bars: DataFrame) -> DataFrame:
+    """One raw row per ticker and date: the latest fetch wins, then the latest landing."""
+    return _winning_rows(bars, PRICE_KEY, BAR_ORDER)
+
+
+def observation_rows(observations: DataFrame) -> DataFrame:
+    """One raw row per series and date. A null wins like any value: it withdraws the stored one."""
+    return _winning_rows(observations, MACRO_KEY, OBSERVATION_ORDER)
+
+
+def fetch_recency() -> list[Column | str]:
+    """Ranks raw rows by their fetch. A row that came from no feed is oldest, whatever its stamp."""
+    return [F.col("landing_id").isNotNull(), "ingested_at", "landing_id"]
 
 
 def import_snapshot(table: StoredTable, rows: DataFrame) -> None:
-    """Start a raw table from rows that were kept elsewhere. An existing table is left alone."""
+    """Start a table from rows that were kept elsewhere. An existing table is left alone."""
     if not table.exists():
         table.replace(rows.withColumn("landing_id", F.lit(None)))
 
@@ -21,29 +45,17 @@ def upsert_rows(table: StoredTable, rows: DataFrame, ingested_at: datetime) -> i
     Every row is stamped with ``ingested_at``, even if its values did not change. A repeated key or
     a null in a required column fails the whole batch.
     """
-    stamped = rows.withColumn("ingested_at", F.lit(ingested_at))
-    return table.upsert(stamped).rows_submitted
-
-
-def upsert_bars(warehouse: Warehouse, bars: DataFrame, keep_newer: bool = False) -> None:
-    """Upsert good bars. Per key the latest fetch wins, then the latest landing.
-
-    With ``keep_newer``, a row that an even later fetch has set survives, so bars may arrive in any
-    order. A row that came from no feed is replaced either way.
-    """
-    _upsert_fetched(warehouse.prices, bars, "bar_id", [], keep_newer)
-
-
-def upsert_observations(
-    warehouse: Warehouse, observations: DataFrame, keep_newer: bool = False
-) -> None:
-    """Upsert observations like `upsert_bars`. A null wins like any value: it withdraws one."""
-    _upsert_fetched(warehouse.macro_observations, observations, "doc_id", ["entry_no"], keep_newer)
-
-
-def _upsert_fetched(
-    table: StoredTable, rows: DataFrame, landing_id: str, tie_breaks: list[str], keep_newer: bool
-) -> None:
-    stamped = rows.withColumnsRenamed({"fetched_at": "ingested_at", landing_id: "landing_id"})
-    order = [F.col("landing_id").isNotNull(), "ingested_at", "landing_id", *tie_breaks]
-    table.upsert(stamped, order, keep_newer)
+    stamp = {"ingested_at": F.lit(ingested_at), "landing_id": F.lit(None).cast("bigint")}
+    distinct_keys = F.count_distinct(F.struct(*table.layout.keys))
+    with staged(rows.withColumns(stamp), "batch") as batch:
+        submitted, keys = batch.agg(F.count("*"), distinct_keys).first()
+        if keys < submitted:
+            raise DuplicateKeyError(f"{submitted} rows for {table.path} have only {keys} keys.")
+        table.upsert_staged(batch)
+    return submitted
+
+
+def _winning_rows(fetched: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    fetched_at, landing_id, *tie_breaks = order
+    winners = top_row_per_key(fetched, keys, order).drop("run_id", *tie_breaks)
+    return winners.withColumnsRenamed({fetched_at: "ingested_at", landing_id: "landing_id"})

@@ -1,8 +1,8 @@
 """The checked rebuild of the star schema.
 
 A build goes through three fixed stages. In each, the tables are written side by side into a draft,
-and one query then evaluates the stage's rules on what was written. Readers see nothing of the draft
-until it is published.
+and their rules are then evaluated on what was written. Readers see nothing of the draft until it is
+published.
 """
 
 import json
@@ -44,6 +44,7 @@ class Model:
     lookup_order: tuple[str, ...] = ()
 
     def over(self, relations: Relations) -> DataFrame:
+        """The model's rows, given the relations that it reads."""
         return self.define(*[relations[name] for name in self.reads])
 
 
@@ -89,6 +90,7 @@ class Build:
     report: list[Row] = field(default_factory=list)
 
     def with_status(self, *statuses: str) -> set[str]:
+        """The names of the relations that have one of the statuses."""
         return {name for name, status in self.statuses.items() if status in statuses}
 
 
@@ -117,7 +119,7 @@ def rebuild(
     build = Build(draft.folder)
     for stage in STAGES:
         _build_stage(warehouse, build, draft, stage, sources)
-        _check_stage(build, stage, rules)
+        _check_stage(warehouse, build, stage, rules)
     _save_report(warehouse, build)
     if build.with_status(FAILED) and not publish_what_passes:
         raise BuildFailedError(build)
@@ -162,17 +164,23 @@ def _build_stage(
     build.relations.update({model.name: rows for model, rows in zip(ready, made, strict=True)})
 
 
-def _check_stage(build: Build, stage: Sequence[Model], rules: Sequence[Rule]) -> None:
-    names = [model.name for model in stage]
-    due = [rule for rule in rules if rule.relation in names and rule.needs <= set(build.relations)]
-    outcomes = evaluate(due, build.relations).collect() if due else []
-    build.report.extend(outcomes)
-    blocked = {row.relation for row in outcomes if not row.passed and row.severity == ERROR}
-    for name in names:
-        if name not in build.relations:
-            build.statuses[name] = SKIPPED
+def _check_stage(
+    warehouse: Warehouse, build: Build, stage: Sequence[Model], rules: Sequence[Rule]
+) -> None:
+    def check(name: str) -> list[Row]:
+        due = [rule for rule in rules if rule.relation == name and rule.needs <= built]
+        return evaluate(due, build.relations).collect() if due else []
+
+    built = set(build.relations)
+    checked = run_together(warehouse.spark, *[partial(check, model.name) for model in stage])
+    for model, outcomes in zip(stage, checked, strict=True):
+        build.report.extend(outcomes)
+        if model.name not in built:
+            build.statuses[model.name] = SKIPPED
+        elif any(row.severity == ERROR and not row.passed for row in outcomes):
+            build.statuses[model.name] = FAILED
         else:
-            build.statuses[name] = FAILED if name in blocked else PASSED
+            build.statuses[model.name] = PASSED
 
 
 def _save_report(warehouse: Warehouse, build: Build) -> None:

@@ -6,9 +6,8 @@ on from those already landed. Fetching a key again after a stop is harmless, as
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quoteloom import schemas
 from quoteloom.operators.ordered import line_up, position
@@ -16,6 +15,7 @@ from quoteloom.sources.downloads import Provider, download
 from quoteloom.sources.folder import read_table, table_path
 from quoteloom.sources.providers import chart_bars, chart_resource, series_resource, with_chart
 from quoteloom.storage import files
+from quoteloom.storage.scratch import materialize
 
 # Each response gets a range of bar ids that a daily history of any length fits in.
 _BAR_IDS_PER_RESPONSE = date.max.toordinal()
@@ -34,22 +34,25 @@ def fetch_prices(
     wanted: DataFrame, provider: Provider, landing: str, fetched_at: datetime, strict: bool = False
 ) -> DataFrame:
     """Land the history of each ``ticker`` and ``period`` in a data folder; report on each."""
-    last_run = max(_last_id(wanted, landing, feed, "run_id") for feed in ("price_runs", "price_feed"))
-    last_bar = _last_id(wanted, landing, "price_feed", "bar_id")
+    spark = wanted.sparkSession
+    last_run = _last_id(spark, landing, "run_id", "price_runs", "price_feed")
+    last_bar = _last_id(spark, landing, "bar_id", "price_feed")
     requests = _numbered(wanted, "ticker", "period").withColumns(
         {
             "run_id": last_run + F.col("number"),
+            "first_bar_id": last_bar + 1 + (F.col("number") - 1) * _BAR_IDS_PER_RESPONSE,
+            "fetched_at": F.lit(fetched_at),
             "resource": chart_resource(F.col("ticker"), F.col("period")),
         }
     )
-    charts = with_chart(download(requests, provider))
+    charts = materialize(with_chart(download(requests, provider)).drop("body"), "charts")
     answered = _answered(charts, strict)
 
-    run = {"started_at": F.lit(fetched_at), "tickers": F.array("ticker")}
-    _land(answered.withColumns(run), landing, "price_runs")
-    bar_id = last_bar + 1 + (F.col("number") - 1) * _BAR_IDS_PER_RESPONSE + F.col("position")
-    bars = chart_bars(answered, "number", "run_id", "ticker")
-    _land(bars.withColumns({"bar_id": bar_id, "fetched_at": F.lit(fetched_at)}), landing, "price_feed")
+    runs = answered.withColumns({"started_at": F.col("fetched_at"), "tickers": F.array("ticker")})
+    bars = chart_bars(answered, "run_id", "first_bar_id", "fetched_at", "ticker")
+    bar_id = F.col("first_bar_id") + F.col("position")
+    _land(runs, landing, "price_runs")
+    _land(bars.withColumn("bar_id", bar_id), landing, "price_feed")
     return _report(charts, "price_feed", "ticker", F.array_size("chart.timestamp"))
 
 
@@ -63,12 +66,12 @@ def fetch_macro(
 ) -> DataFrame:
     """Land the document of each ``series_id``, untouched, in a data folder; report on each."""
     ids = {
-        name: _last_id(wanted, landing, "macro_feed", name) + F.col("number")
+        name: _last_id(wanted.sparkSession, landing, name, "macro_feed") + F.col("number")
         for name in ("doc_id", "run_id")
     }
     resource = series_resource(F.col("series_id"), since)
     requests = _numbered(wanted, "series_id").withColumns({**ids, "resource": resource})
-    responses = download(requests, provider)
+    responses = materialize(download(requests, provider), "documents")
     document = {"fetched_at": F.lit(fetched_at), "payload": F.col("body")}
     _land(_answered(responses, strict).withColumns(document), landing, "macro_feed")
     return _report(responses, "macro_feed", "series_id", F.col("body").isNotNull().cast("int"))
@@ -87,16 +90,15 @@ def _answered(responses: DataFrame, strict: bool) -> DataFrame:
     return responses.where(~failed)
 
 
-def _last_id(wanted: DataFrame, landing: str, table: str, column: str) -> int:
-    spark = wanted.sparkSession
-    if not files.exists(spark, table_path(landing, table)):
-        return 0
-    return read_table(spark, landing, table).agg(F.max(column)).first()[0] or 0
+def _last_id(spark: SparkSession, landing: str, column: str, *tables: str) -> int:
+    landed = [name for name in tables if files.exists(spark, table_path(landing, name))]
+    highest = [read_table(spark, landing, name).agg(F.max(column)).first()[0] for name in landed]
+    return max(filter(None, highest), default=0)
 
 
 def _land(rows: DataFrame, landing: str, table: str) -> None:
-    schema: StructType = schemas.BY_NAME[table]
-    rows.select(*schema.names).write.mode("append").parquet(table_path(landing, table))
+    declared = rows.select(*schemas.BY_NAME[table].names)
+    declared.write.mode("append").parquet(table_path(landing, table))
 
 
 def _report(responses: DataFrame, feed: str, key: str, records: Column) -> DataFrame:

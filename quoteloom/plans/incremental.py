@@ -12,7 +12,6 @@ from quoteloom.models.overview import (
     latest_values,
 )
 from quoteloom.operators.latest import latest_per_key, top_row_per_key
-from quoteloom.operators.merge import merge_by_key
 from quoteloom.operators.stack import stack
 from quoteloom.schemas import MACRO_KEY
 from quoteloom.sources.macro_documents import OBSERVATION_ORDER
@@ -23,6 +22,7 @@ from quoteloom.warehouse import Warehouse
 
 
 def overview_values_table(warehouse: Warehouse) -> StoredTable:
+    """The stored latest price and macro values, without labels."""
     columns = "metric_type string, metric_key string, fecha date, value double"
     return warehouse.table("live/overview_values", columns, METRIC_KEY)
 
@@ -83,7 +83,7 @@ def _newest_bars(bars: DataFrame) -> DataFrame:
 def _reloaded_series(loaded: DataFrame, stored: DataFrame) -> DataFrame:
     """Each loaded series' latest value; a series that has none left keeps a row of nulls."""
     history = stored.join(loaded.select("series_id").distinct(), "series_id", "left_semi")
-    merged = merge_by_key(history, loaded, MACRO_KEY, OBSERVATION_ORDER)
+    merged = top_row_per_key(stack([history, loaded]), MACRO_KEY, OBSERVATION_ORDER)
     dated = merged.withColumn("fecha", F.when(F.col("valor").isNotNull(), F.col("fecha")))
     return as_metrics(latest_per_key(dated, ["series_id"], "fecha", ["valor"]), MACRO)
 

@@ -1,8 +1,8 @@
 """Batch loads of the landed feeds.
 
-A load first judges every run, records the verdicts and quarantines the faulty records. Only then
-does it upsert the sound runs, in a single write. If it stops anywhere, the raw table is as it was,
-and running it again completes it.
+A load first judges every run, records the verdicts, quarantines the faulty records and stages the
+rows of the sound runs. Only then does it upsert them, in a single write. If it stops anywhere, the
+raw table is as it was, and running it again completes it.
 """
 
 import logging
@@ -12,13 +12,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.plans.bronze import upsert_bars, upsert_observations
-from quoteloom.session import cached, run_together
+from quoteloom.plans.bronze import observation_rows, price_rows
+from quoteloom.session import run_together
 from quoteloom.sources import runs
 from quoteloom.sources.macro_documents import parse_documents, read_macro_feed, rejected_records
 from quoteloom.sources.price_bars import read_price_feed, rejected_bars
 from quoteloom.sources.seeds import read_seed
-from quoteloom.storage.scratch import materialize
+from quoteloom.storage.scratch import materialize, staged
 from quoteloom.storage.tables import StoredTable
 from quoteloom.warehouse import Warehouse
 
@@ -44,17 +44,15 @@ def load_prices(warehouse: Warehouse, feed: str | DataFrame, strict: bool = Fals
 
     A run with an invalid bar loads nothing; with ``strict``, it stops the other runs too.
     """
-    spark = warehouse.spark
-    landed = feed if isinstance(feed, DataFrame) else read_price_feed(spark, feed)
+    landed = feed if isinstance(feed, DataFrame) else read_price_feed(warehouse.spark, feed)
     warehouse.prices.create_if_absent()
-    bars, summary, _ = run_together(
-        spark,
-        lambda: runs.accepted_bars(landed),
-        lambda: _record(warehouse.price_run_reports, runs.price_run_report(landed)),
-        lambda: warehouse.rejected_bars.put(rejected_bars(landed)),
+    batch, summary, _ = run_together(
+        warehouse.spark,
+        lambda: materialize(price_rows(runs.accepted_bars(landed)), "batch"),
+        lambda: _record(warehouse.price_run_reports, runs.price_run_report(landed), strict),
+        lambda: warehouse.rejected_bars.upsert(rejected_bars(landed)),
     )
-    _announce(summary, warehouse.price_run_reports, strict)
-    upsert_bars(warehouse, bars)
+    warehouse.prices.upsert_staged(batch)
     return summary
 
 
@@ -65,18 +63,16 @@ def load_macro(
 
     A document is judged whole, so a fault dated before ``since`` fails its run too.
     """
-    spark = warehouse.spark
-    landed = feed if isinstance(feed, DataFrame) else read_macro_feed(spark, feed)
+    landed = feed if isinstance(feed, DataFrame) else read_macro_feed(warehouse.spark, feed)
     warehouse.macro_observations.create_if_absent()
-    documents = materialize(_from_date(parse_documents(landed), since), "documents")
-    observations, summary, _ = run_together(
-        spark,
-        lambda: runs.accepted_observations(documents),
-        lambda: _record(warehouse.macro_run_reports, runs.macro_run_report(documents)),
-        lambda: warehouse.rejected_macro_records.put(rejected_records(documents)),
-    )
-    _announce(summary, warehouse.macro_run_reports, strict)
-    upsert_observations(warehouse, observations)
+    with staged(_from_date(parse_documents(landed), since), "documents") as documents:
+        batch, summary, _ = run_together(
+            warehouse.spark,
+            lambda: materialize(observation_rows(runs.accepted_observations(documents)), "batch"),
+            lambda: _record(warehouse.macro_run_reports, runs.macro_run_report(documents), strict),
+            lambda: warehouse.rejected_macro_records.upsert(rejected_records(documents)),
+        )
+    warehouse.macro_observations.upsert_staged(batch)
     return summary
 
 
@@ -93,20 +89,18 @@ def _from_date(documents: DataFrame, since: date | None) -> DataFrame:
     return documents.withColumn("entries", F.filter("entries", lambda e: e["fecha"] >= since))
 
 
-def _record(reports: StoredTable, report: DataFrame) -> LoadSummary:
+def _record(reports: StoredTable, report: DataFrame, strict: bool) -> LoadSummary:
+    """Store and log the verdicts on the runs; if ``strict``, raise when one of them failed."""
+    reports.replace(report)
     summed = [name for name in ("rows_submitted", "skipped") if name in report.columns]
-    with cached(report):
-        totals = report.agg(
-            F.count("*").alias("runs"),
-            F.count_if(F.col("status") == runs.FAILED).alias("failed_runs"),
-            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in summed],
-        ).first()
-        reports.upsert(report, order=["run_id"])
-    return LoadSummary(**totals.asDict())
-
-
-def _announce(summary: LoadSummary, reports: StoredTable, strict: bool) -> None:
-    message = f"{summary}; each run is reported in {reports.path}"
+    totals = reports.read().agg(
+        F.count("*").alias("runs"),
+        F.count_if(F.col("status") == runs.FAILED).alias("failed_runs"),
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in summed],
+    )
+    summary = LoadSummary(**totals.first().asDict())
+    message = f"{summary}; each run is reported in {reports.versions.current()}"
     if strict and summary.failed_runs:
         raise FailedRunsError(message)
     log.log(logging.WARNING if summary.failed_runs else logging.INFO, message)
+    return summary

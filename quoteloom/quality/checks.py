@@ -47,6 +47,8 @@ class Rule(ABC):
 
 @dataclass(frozen=True)
 class ColumnRule(Rule):
+    """A rule on a single column."""
+
     column: str
 
     @property

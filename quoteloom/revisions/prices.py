@@ -35,7 +35,7 @@ def bar_versions(bars: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def contradicted_closes(bars: DataFrame, prices: DataFrame) -> DataFrame:
-    """The bars whose close differs from the stored close of their ticker and date.
+    """The distinct bars whose close differs from the stored close of their ticker and date.
 
     Both sides go straight into the join, so adaptive execution can split a much-fetched key.
     """
@@ -45,4 +45,5 @@ def contradicted_closes(bars: DataFrame, prices: DataFrame) -> DataFrame:
         bars.join(stored, list(PRICE_KEY))
         .where(F.col("close") != F.col("stored_close"))
         .select("bar_id", *PRICE_KEY, "fetched_at", "stored_close", new_close)
+        .dropDuplicates(["bar_id"])
     )

@@ -24,7 +24,7 @@ def answer_price_requests(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """The bars that each request asks for. Bounds are inclusive, and a null bound is open."""
     asked = requests.select("request_id", "ticker", "desde", "hasta").distinct()
     in_range = F.col("fecha").between(F.coalesce("desde", "fecha"), F.coalesce("hasta", "fecha"))
-    joined = salted_join(asked, prices.select(*PRICE_KEY, *MEASURES), "ticker")
+    joined = salted_join(asked, prices.select(*PRICE_KEY, *MEASURES), "ticker", fans_out=True)
     return joined.where(in_range).select("request_id", *PRICE_KEY, *MEASURES)
 
 
@@ -36,13 +36,17 @@ def ticker_existence(requests: DataFrame, prices: DataFrame) -> DataFrame:
     return joined.select("request_id", "ticker", F.col("known").isNotNull().alias("known"))
 
 
-def price_request_outcomes(requests: DataFrame, prices: DataFrame) -> DataFrame:
+def trading_calendars(prices: DataFrame) -> DataFrame:
+    """Per ticker, the sorted ``days`` on which it has a bar."""
+    return prices.groupBy("ticker").agg(F.sort_array(F.collect_list("fecha")).alias("days"))
+
+
+def price_request_outcomes(requests: DataFrame, calendars: DataFrame) -> DataFrame:
     """Each request with its ``status`` and the size and date span of its answer.
 
-    The answer itself is never produced: two binary searches in the ticker's trading days give its
+    The answer itself is never produced: two binary searches in the `trading_calendars` give its
     ends, so the work does not grow with the length of the ranges asked for.
     """
-    calendars = prices.groupBy("ticker").agg(F.sort_array(F.collect_list("fecha")).alias("days"))
     joined = salted_join(requests.distinct(), calendars, "ticker", "left").withColumns(
         {
             "eve": F.date_sub("desde", 1),

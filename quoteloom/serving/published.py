@@ -16,23 +16,29 @@ class PublishedMarket:
         self.release = warehouse.gold.current()
 
     def latest_prices(self) -> DataFrame:
+        """Every asset's latest close."""
         return snapshot.latest_prices(self._overview())
 
     def latest_indicators(self) -> DataFrame:
+        """Every indicator's latest published value."""
         return snapshot.latest_indicators(self._overview())
 
     def latest_fx(self) -> DataFrame:
+        """The latest official and parallel rates and their gap, in one row."""
         return snapshot.latest_fx(self._overview())
 
     def overview_document(self) -> DataFrame:
+        """All three latest-value reads as one nested row."""
         return snapshot.overview_document(self._overview())
 
     def price_history(
         self, ticker: str, desde: date | None = None, hasta: date | None = None
     ) -> DataFrame:
+        """A ticker's bars within optional bounds; raises `UnknownKeyError` if it has none."""
         return history.price_history(self.release.read("fct_daily_prices"), ticker, desde, hasta)
 
     def macro_history(self, series_id: str) -> DataFrame:
+        """A series' observations; raises `UnknownKeyError` if it has none."""
         return history.macro_history(self.release.read("fct_macro_indicators"), series_id)
 
     def create_views(self) -> None:

@@ -87,8 +87,8 @@ def ticker_exists(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_lookup_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each logged price request finds bars, an empty range or no such ticker."""
     requests = read_table(spark, data_dir, "price_requests").drop("requested_at")
-    outcomes = lookups.price_request_outcomes(requests, stg_prices(spark, data_dir))
-    return outcomes.drop("desde", "hasta")
+    calendars = lookups.trading_calendars(stg_prices(spark, data_dir))
+    return lookups.price_request_outcomes(requests, calendars).drop("desde", "hasta")
 
 
 def macro_lookup_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quoteloom.session import ship_with_tasks
-from quoteloom.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -67,8 +66,8 @@ class Provider:
 def download(requests: DataFrame, provider: Provider) -> DataFrame:
     """Add ``body``, ``attempts`` and ``error`` to each request by getting its ``resource``.
 
-    A failing resource costs only its own retries, not its task's. The responses are stored before
-    they are returned, so reading them again never calls the provider again.
+    A failing resource costs only its own retries, not its task's. Every action on the result calls
+    the provider, so materialize it before reading it twice.
     """
 
     def get_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,4 +84,4 @@ def download(requests: DataFrame, provider: Provider) -> DataFrame:
 
     schema = f"{requests.schema.toDDL()}, body string, attempts int, error string"
     spread = requests.repartition(provider.connections, "resource")
-    return materialize(spread.mapInArrow(get_all, schema), "responses")
+    return spread.mapInArrow(get_all, schema)

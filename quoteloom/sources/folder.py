@@ -7,6 +7,7 @@ from quoteloom.storage import files
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a relation lies in a data folder."""
     return files.join(data_dir, f"{name}.parquet")
 
 

@@ -32,14 +32,18 @@ def read_macro_feed(
 
 
 def parse_documents(feed: DataFrame) -> DataFrame:
-    """Each distinct document with its payload replaced by typed ``entries`` and ``faults``.
+    """`parse_payloads` of each distinct document, however often it landed."""
+    return parse_payloads(feed.distinct())
+
+
+def parse_payloads(feed: DataFrame) -> DataFrame:
+    """The feed with each payload replaced by typed ``entries`` and ``faults``.
 
     ``faults`` lists ``(entry_no, reason, raw_text)`` and is empty for a good document. A fault of
     the document as a whole has ``entry_no`` 0. A document is judged within its own row, so nothing
     is regrouped.
     """
-    listed = feed.distinct().withColumn("listed", _listed_entries(F.col("payload")))
-    typed = listed.withColumn("entries", F.transform("listed", _typed_entry))
+    typed = _with_listed_entries(feed).withColumn("entries", F.transform("listed", _typed_entry))
     # A generator keeps later filters from being pushed below it, where each would parse again.
     verdict = F.inline(F.array(F.struct("entries", _faults().alias("faults"))))
     return typed.select("doc_id", "run_id", "fetched_at", "series_id", verdict)
@@ -62,16 +66,13 @@ def rejected_records(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "run_id", "fetched_at", "series_id", F.inline("faults"))
 
 
-def _listed_entries(payload: Column) -> Column:
-    """The observations list, or null unless the payload is exactly one object that has one."""
+def _with_listed_entries(feed: DataFrame) -> DataFrame:
+    """Add ``listed``: the observations, or null unless the payload is one object that has them."""
     # Spark stops reading after the first JSON value. A closing element exposes trailing garbage.
-    framed = F.concat(F.lit("["), payload, F.lit(',{"end_of_payload":true}]'))
-
-    def only_document(values: Column) -> Column:
-        complete = (F.size(values) == 2) & F.get(values, 1)["end_of_payload"]
-        return F.when(complete, F.get(values, 0)["observations"])
-
-    return F.transform(F.array(F.from_json(framed, _PAYLOAD_SCHEMA, _STRICT_JSON)), only_document)[0]
+    framed = F.concat(F.lit("["), "payload", F.lit(',{"end_of_payload":true}]'))
+    complete = (F.size("values") == 2) & F.get("values", 1)["end_of_payload"]
+    parsed = feed.withColumn("values", F.from_json(framed, _PAYLOAD_SCHEMA, _STRICT_JSON))
+    return parsed.withColumn("listed", F.when(complete, F.get("values", 0)["observations"]))
 
 
 def _typed_entry(entry: Column) -> Column:

@@ -43,7 +43,7 @@ def chart_bars(charts: DataFrame, *kept: str) -> DataFrame:
     """One raw bar per chart entry, with its list ``position`` and the ``kept`` columns.
 
     Where a chart has adjusted closes, all four prices are scaled by them, so that splits and
-    dividends leave no jumps. Missing measures stay null for the load to judge.
+    dividends leave no jumps. Missing measures stay null for the load to skip.
     """
     indicators = F.col("chart.indicators")
     quote = F.get(indicators["quote"], 0)
@@ -52,24 +52,31 @@ def chart_bars(charts: DataFrame, *kept: str) -> DataFrame:
         "adjusted": F.get(indicators["adjclose"], 0)["adjclose"],
         **{name: quote[name] for name in MEASURES},
     }
-    zipped = F.arrays_zip(*[F.coalesce(held, F.array()).alias(name) for name, held in lists.items()])
+    never_null = [F.coalesce(listed, F.array()).alias(name) for name, listed in lists.items()]
+    zipped = F.arrays_zip(*never_null)
     zone = F.coalesce("chart.meta.exchangeTimezoneName", F.lit("UTC")).alias("zone")
     bar = F.col("bar")
     adjustment = F.coalesce(F.try_divide(bar["adjusted"], bar["close"]), F.lit(1.0))
-    return charts.select(*kept, zone, F.posexplode(zipped).alias("position", "bar")).select(
+    bars = charts.select(*kept, zone, F.posexplode(zipped).alias("position", "bar"))
+    return _with_local_midnight(bars, bar["seconds"], F.col("zone")).select(
         *kept,
         "position",
-        _local_midnight(bar["seconds"], F.col("zone")).alias("ts"),
+        "ts",
         *[(bar[name] * adjustment).alias(name) for name in PRICE_COLUMNS],
         bar["volume"].alias("volume"),
     )
 
 
-def _local_midnight(seconds: Column, zone: Column) -> Column:
-    """The start of an instant's day at the exchange, like ``2024-05-02 00:00:00+09:00``."""
-    in_utc = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
-    local = F.convert_timezone(F.lit("UTC"), zone, in_utc)
-    minutes = F.timestamp_diff("MINUTE", in_utc, local)
-    offset = F.format_string("%02d:%02d", F.floor(F.abs(minutes) / 60), F.abs(minutes) % 60)
+def _with_local_midnight(rows: DataFrame, seconds: Column, zone: Column) -> DataFrame:
+    """Add ``ts``, the start of the day at the exchange, like ``2024-05-02 00:00:00+09:00``."""
+    minutes = F.col("offset_minutes")
+    hh, mm = (F.lpad(n, 2, "0") for n in (F.floor(F.abs(minutes) / 60), F.abs(minutes) % 60))
     sign = F.when(minutes < 0, "-").otherwise("+")
-    return F.concat(local.cast("date").cast("string"), F.lit(" 00:00:00"), sign, offset)
+    local_date = F.col("local").cast("date").cast("string")
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return (
+        rows.withColumn("in_utc", F.timestamp_add("SECOND", seconds, epoch))
+        .withColumn("local", F.convert_timezone(F.lit("UTC"), zone, "in_utc"))
+        .withColumn("offset_minutes", F.timestamp_diff("MINUTE", "in_utc", "local"))
+        .withColumn("ts", F.concat(local_date, F.lit(" 00:00:00"), sign, hh, F.lit(":"), mm))
+    )

@@ -1,17 +1,17 @@
 """What this package's queries return, stated plainly in DuckDB SQL. The tests compare the two."""
 
-# Every distinct bar with the reason why it is rejected, and the good and the loadable ones.
+# Every distinct bar with the reason why it is rejected, and the good and the loadable ones. NaN is
+# sought in a list because DuckDB can fold ``isnan`` away on Parquet statistics, which omit NaN.
 BAR_TABLES = r"""
 dated_bars AS (
-    SELECT DISTINCT *,
+    SELECT DISTINCT *, [open, high, low, close, volume] AS measures,
            CASE WHEN regexp_full_match(left(ts, 10), '\d{4}-\d{2}-\d{2}') AND ts >= '0001'
                 THEN try_cast(left(ts, 10) AS DATE) END AS fecha
     FROM price_feed
 ),
 judged_bars AS (
     SELECT *,
-           CASE WHEN coalesce(isnan(open) OR isnan(high) OR isnan(low) OR isnan(close)
-                              OR isnan(volume), true) THEN 'incomplete'
+           CASE WHEN list_count(measures) < 5 OR list_contains(measures, 'NaN') THEN 'incomplete'
                 WHEN ticker IS NULL THEN 'missing_ticker'
                 WHEN fecha IS NULL THEN 'bad_date'
                 WHEN try_cast(trunc(volume) AS BIGINT) IS NULL THEN 'bad_volume' END AS reason

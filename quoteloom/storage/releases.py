@@ -26,12 +26,16 @@ class Release:
     root: str
     tables: Mapping[str, Mapping[str, str]]
 
-    def read(self, name: str) -> DataFrame:
+    def folder(self, name: str) -> str:
+        """Where the table's Parquet files lie."""
         if name not in self.tables:
             raise LookupError(f"{name} has not been published in {self.root}.")
-        entry = self.tables[name]
-        folder = files.join(self.root, entry["version"], name)
-        return self.spark.read.schema(entry["schema"]).parquet(folder)
+        return files.join(self.root, self.tables[name]["version"], name)
+
+    def read(self, name: str) -> DataFrame:
+        """The table's rows."""
+        folder = self.folder(name)
+        return self.spark.read.schema(self.tables[name]["schema"]).parquet(folder)
 
 
 class Draft:
@@ -62,6 +66,8 @@ class Draft:
 
 
 class Releases:
+    """The successive releases in the folder ``root``."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
@@ -74,6 +80,7 @@ class Releases:
         return Release(self.spark, self.root, json.loads(index))
 
     def start_draft(self) -> Draft:
+        """Begin the next build in a folder of its own."""
         folder = self._versions.new_version()
         files.make_folder(self.spark, folder)
         return Draft(self, folder)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,12 +22,31 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into shared Parquet and continue from the files.
 
     This cuts the lineage in a way that survives lost executors. It also shows the planner the true
-    size of the rows, so they are broadcast in a join only if they are small.
+    size of the rows, so they are broadcast in a join only if they are small. The files last until
+    the application ends.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    own_folder = scratch_folder(rows.sparkSession, label)
+    stored = _write_new(rows, own_folder)
+    file_system, location = files.resolve(rows.sparkSession, own_folder)
+    file_system.deleteOnExit(location)
+    return stored
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a long-running job leaves nothing behind."""
+    own_folder = scratch_folder(rows.sparkSession, label)
+    stored = _write_new(rows, own_folder)
+    try:
+        yield stored
+    finally:
+        file_system, location = files.resolve(rows.sparkSession, own_folder)
+        file_system.delete(location, True)
+
+
+def _write_new(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("errorifexists").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -19,18 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from quoteloom.operators.merge import merge_by_key
-from quoteloom.session import cached
 from quoteloom.storage import files
+from quoteloom.storage.scratch import staged
 from quoteloom.storage.versions import VersionedFolder, marked_writer
 
 _WHOLE = "whole"
 _PATCH = "patch"
 
 
-class DuplicateKeyError(ValueError):
-    """A batch repeats a key and names no columns that say which row wins."""
-
-
 @dataclass(frozen=True)
 class Layout:
     """The shape of a stored table.
@@ -44,15 +40,9 @@ class Layout:
     partition: str = "0"
 
 
-@dataclass(frozen=True)
-class Upserted:
-    """How many rows an upsert was given, changed or not, and which partitions it rewrote."""
-
-    rows_submitted: int
-    partitions: frozenset[int]
-
-
 class StoredTable:
+    """The table in the folder ``path``. It reads as empty until it is first written."""
+
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.path = path
@@ -60,6 +50,7 @@ class StoredTable:
         self.versions = VersionedFolder(spark, path)
 
     def exists(self) -> bool:
+        """Whether any write has finished."""
         return self.versions.current() is not None
 
     def create_if_absent(self) -> None:
@@ -71,7 +62,7 @@ class StoredTable:
         """The table, or some of its partitions, as it stands now. Later writes do not affect it."""
         folders = [
             folder
-            for partition, folder in self._current_folders().items()
+            for partition, folder in self.current_folders().items()
             if partitions is None or partition in partitions
         ]
         if not folders:
@@ -82,29 +73,23 @@ class StoredTable:
         """Make ``rows`` the whole table. The caller vouches that no key is repeated."""
         self._write(rows, _WHOLE)
 
-    def upsert(
-        self, batch: DataFrame, order: Sequence[Column | str] = (), keep_newer: bool = False
-    ) -> Upserted:
-        """Insert new keys and replace matching rows whole. An empty batch writes nothing.
+    def upsert(self, batch: DataFrame, newer_by: Sequence[Column | str] = ()) -> set[int]:
+        """Merge a batch with one row per key as `merge_by_key` does; return the partitions written.
 
-        ``order`` and ``keep_newer`` are those of `merge_by_key`. Without an ``order``, a batch that
-        repeats a key is refused, since DataFrames have no row order to fall back on.
+        The batch is computed once. An empty one writes nothing, beyond creating an absent table.
         """
-        keys = self.layout.keys
-        sizes = batch.groupBy(self._partition().alias("partition")).count().collect()
-        result = Upserted(sum(size for _, size in sizes), frozenset(part for part, _ in sizes))
-        if not sizes:
-            return result
-        if not order and not batch.groupBy(*keys).count().where("count > 1").isEmpty():
-            raise DuplicateKeyError(f"The batch for {self.path} repeats a key of {keys}.")
-        stored = self.read(result.partitions)
-        self._write(merge_by_key(stored, batch, keys, order, keep_newer), _PATCH)
-        return result
-
-    def put(self, rows: DataFrame) -> Upserted:
-        """Upsert derived rows, computing them once. Rows that repeat a key must be copies."""
-        with cached(rows):
-            return self.upsert(rows, order=self.layout.keys)
+        if not self.exists():
+            self.replace(batch)
+            return set(self.current_folders())
+        with staged(batch.select(*self.layout.schema.names), "batch") as rows:
+            return self.upsert_staged(rows, newer_by)
+
+    def upsert_staged(self, batch: DataFrame, newer_by: Sequence[Column | str] = ()) -> set[int]:
+        """`upsert` for a batch that already rests in files and can be read several times."""
+        touched = {part for (part,) in batch.select(self._partition()).distinct().collect()}
+        if touched:
+            self._write(merge_by_key(self.read(touched), batch, self.layout.keys, newer_by), _PATCH)
+        return touched
 
     def compact(self) -> None:
         """Rewrite the table as one version, which keeps listing cheap after many upserts."""
@@ -112,10 +97,11 @@ class StoredTable:
 
     def obsolete_versions(self) -> list[str]:
         """Version folders that no new reader needs, for a retention policy to expire."""
-        needed = {folder.rpartition("/")[0] for folder in self._current_folders().values()}
+        needed = {folder.rpartition("/")[0] for folder in self.current_folders().values()}
         return self.versions.older_than_current(keep=needed)
 
-    def _current_folders(self) -> dict[int, str]:
+    def current_folders(self) -> dict[int, str]:
+        """The folder that now holds each partition."""
         folders: dict[int, str] = {}
         for version in self.versions.finished():
             names = [name for name in files.list_names(self.spark, version) if "=" in name]

@@ -24,6 +24,8 @@ def marked_writer(rows: DataFrame) -> DataFrameWriter:
 
 @dataclass(frozen=True)
 class VersionedFolder:
+    """The versions under ``root``; one is finished once it holds the file ``marker``."""
+
     spark: SparkSession
     root: str
     marker: str = "_SUCCESS"

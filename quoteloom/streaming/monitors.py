@@ -11,15 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteloom import schemas
 from quoteloom.functions.dates import utc_date, utc_hour
 from quoteloom.revisions.prices import contradicted_closes
-from quoteloom.serving.lookups import price_request_outcomes
-from quoteloom.session import cached
+from quoteloom.serving.lookups import price_request_outcomes, trading_calendars
 from quoteloom.sources.price_bars import INCOMPLETE, good_bars, rejection_reason
+from quoteloom.storage.scratch import materialize
 from quoteloom.storage.tables import StoredTable
 from quoteloom.streaming.runner import CATCH_UP, Pace, read_landed, start_job
 from quoteloom.warehouse import BY_FETCH_WEEK, Warehouse
 
 
 def revision_alerts_table(warehouse: Warehouse) -> StoredTable:
+    """One row per landed bar that contradicts a stored close."""
     columns = (
         "bar_id bigint, ticker string, fecha date, fetched_at timestamp, stored_close double, "
         "new_close double"
@@ -28,6 +29,7 @@ def revision_alerts_table(warehouse: Warehouse) -> StoredTable:
 
 
 def feed_health_table(warehouse: Warehouse) -> StoredTable:
+    """Per hour: distinct bars, repeated deliveries, distinct tickers and faulty bars."""
     columns = (
         "hour_start timestamp, bars bigint, redelivered bigint, tickers bigint, "
         "incomplete bigint, invalid bigint"
@@ -36,6 +38,7 @@ def feed_health_table(warehouse: Warehouse) -> StoredTable:
 
 
 def lookup_outcomes_table(warehouse: Warehouse) -> StoredTable:
+    """The number of distinct price requests per date and status."""
     columns = "request_date date, status string, requests bigint"
     return warehouse.table("live/lookup_outcomes", columns, ("request_date", "status"))
 
@@ -47,9 +50,12 @@ def start_revision_alerts(
     alerts = revision_alerts_table(warehouse)
 
     def apply_batch(bars: DataFrame, batch_id: int) -> None:
-        alerts.put(contradicted_closes(bars, prices))
+        # Landing bars are mostly recent, so this filter spares reading most of the history.
+        fetched_dates = F.col("fecha").between(*bars.agg(F.min("fecha"), F.max("fecha")).first())
+        alerts.upsert(contradicted_closes(bars, prices.where(fetched_dates)))
 
-    stream = good_bars(read_landed(warehouse.spark, feed, schemas.PRICE_FEED, pace))
+    landed = good_bars(read_landed(warehouse.spark, feed, schemas.PRICE_FEED, pace))
+    stream = landed.select("bar_id", "fetched_at", *schemas.PRICE_KEY, "close")
     return start_job(warehouse, "revision_alerts", stream, apply_batch, pace)
 
 
@@ -66,8 +72,8 @@ def start_feed_health(warehouse: Warehouse, feed: str, pace: Pace = CATCH_UP) ->
 
     def apply_batch(bars: DataFrame, batch_id: int) -> None:
         deliveries = bars.groupBy(*bars.columns).agg(F.count("*").alias("copies"))
-        days = ledger.put(deliveries.withColumn("batch_id", F.lit(batch_id))).partitions
-        figures.put(_hourly_figures(ledger.read(days)))
+        days = ledger.upsert(deliveries.withColumn("batch_id", F.lit(batch_id)))
+        figures.upsert(_hourly_figures(ledger.read(days)))
 
     stream = read_landed(warehouse.spark, feed, schemas.PRICE_FEED, pace).select(
         utc_hour(F.col("fetched_at")).alias("hour_start"),
@@ -89,19 +95,19 @@ def start_lookup_outcomes(
         keys=("request_id",),
         partition="unix_date(request_date)",
     )
+    calendars = materialize(trading_calendars(prices), "calendars")
 
     def apply_batch(requests: DataFrame, batch_id: int) -> None:
-        outcomes = price_request_outcomes(requests, prices).select(
+        outcomes = price_request_outcomes(requests, calendars).select(
             "request_id",
             utc_date(F.col("requested_at")).alias("request_date"),
             "status",
             F.lit(batch_id).alias("batch_id"),
         )
         # A line logged again keeps its first outcome, even if the job now sees newer prices.
-        with cached(outcomes):
-            days = ledger.upsert(outcomes, [-F.col("batch_id")], keep_newer=True).partitions
+        days = ledger.upsert(outcomes, newer_by=[-F.col("batch_id")])
         per_outcome = ledger.read(days).groupBy("request_date", "status")
-        counts.put(per_outcome.agg(F.count("*").alias("requests")))
+        counts.upsert(per_outcome.agg(F.count("*").alias("requests")))
 
     stream = read_landed(warehouse.spark, request_log, schemas.PRICE_REQUESTS, pace)
     return start_job(warehouse, "lookup_outcomes", stream, apply_batch, pace)

@@ -21,10 +21,10 @@ from quoteloom.models.overview import (
     latest_closes,
 )
 from quoteloom.models.venues import usable_quotes
-from quoteloom.operators.latest import latest_per_key
+from quoteloom.operators.latest import latest_per_key, top_row_per_key
 from quoteloom.operators.stack import stack
-from quoteloom.session import cached
-from quoteloom.sources.macro_documents import good_observations, parse_documents
+from quoteloom.session import shuffle_width
+from quoteloom.sources.macro_documents import good_observations, parse_payloads
 from quoteloom.sources.price_bars import good_bars
 from quoteloom.storage.tables import StoredTable
 from quoteloom.streaming.runner import CATCH_UP, Pace, read_landed, start_job
@@ -41,6 +41,7 @@ _FETCH_TYPE = "struct<fetched_at: timestamp, landing_id: bigint, entry_no: int>"
 
 
 def live_overview_table(warehouse: Warehouse) -> StoredTable:
+    """The overview's values, without labels, as of the last micro-batch."""
     return warehouse.table("live/market_overview", _OVERVIEW_COLUMNS, METRIC_KEY)
 
 
@@ -59,20 +60,18 @@ def start_live_overview(
         candidates.replace(_starting_readings(prices, observations))
         overview.replace(_current_readings(candidates.read()))
 
-    def apply_batch(landed: DataFrame, batch_id: int) -> None:
-        with cached(_landed_readings(landed)) as readings:
-            touched = candidates.upsert(readings, _READING_ORDER, keep_newer=True).partitions
-        if touched:
+    def apply_batch(readings: DataFrame, batch_id: int) -> None:
+        best = top_row_per_key(readings, candidates.layout.keys, _READING_ORDER)
+        if touched := candidates.upsert(best, newer_by=_READING_ORDER):
             unaffected = overview.read().where(~F.expr(_PARTITION).isin(*touched))
             overview.replace(unaffected.unionByName(_current_readings(candidates.read(touched))))
 
-    sources = {
-        PRICE: read_landed(warehouse.spark, price_feed, schemas.PRICE_FEED, pace),
-        MACRO: read_landed(warehouse.spark, macro_feed, schemas.MACRO_FEED, pace),
-        FX: read_landed(warehouse.spark, exchange_rates, schemas.EXCHANGE_RATES, pace),
-    }
-    united = stack(rows.select(F.struct("*").alias(kind)) for kind, rows in sources.items())
-    return start_job(warehouse, "market_overview", united, apply_batch, pace)
+    stream = _landed_readings(
+        read_landed(warehouse.spark, price_feed, schemas.PRICE_FEED, pace),
+        read_landed(warehouse.spark, macro_feed, schemas.MACRO_FEED, pace),
+        read_landed(warehouse.spark, exchange_rates, schemas.EXCHANGE_RATES, pace),
+    )
+    return start_job(warehouse, "market_overview", stream, apply_batch, pace)
 
 
 def _candidates_table(warehouse: Warehouse) -> StoredTable:
@@ -85,16 +84,15 @@ def _starting_readings(prices: DataFrame, observations: DataFrame) -> DataFrame:
     return _with_slot(readings).withColumn("fetch", F.lit(None))
 
 
-def _landed_readings(landed: DataFrame) -> DataFrame:
-    def rows_of(kind: str) -> DataFrame:
-        return landed.where(F.col(kind).isNotNull()).select(f"{kind}.*")
-
+def _landed_readings(bars: DataFrame, documents: DataFrame, rates: DataFrame) -> DataFrame:
     bar_fetch = F.struct("fetched_at", "bar_id", F.lit(0)).cast(_FETCH_TYPE).alias("fetch")
     entry_fetch = F.struct("fetched_at", "doc_id", "entry_no").cast(_FETCH_TYPE).alias("fetch")
+    # A small file can hold a great deal of JSON, so the parsing is spread over all cores.
+    parsed = parse_payloads(documents.repartition(shuffle_width(documents.sparkSession)))
     readings = [
-        as_metrics(good_bars(rows_of(PRICE)), PRICE, bar_fetch),
-        as_metrics(good_observations(parse_documents(rows_of(MACRO))), MACRO, entry_fetch),
-        as_metrics(usable_quotes(rows_of(FX)), FX),
+        as_metrics(good_bars(bars), PRICE, bar_fetch),
+        as_metrics(good_observations(parsed), MACRO, entry_fetch),
+        as_metrics(usable_quotes(rates), FX),
     ]
     return _with_slot(stack(readings))
 

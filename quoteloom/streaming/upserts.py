@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom import schemas
-from quoteloom.plans.bronze import upsert_bars, upsert_observations
-from quoteloom.session import cached, run_together
+from quoteloom.plans.bronze import fetch_recency, observation_rows, price_rows
+from quoteloom.session import run_together
 from quoteloom.sources.macro_documents import good_observations, parse_documents, rejected_records
 from quoteloom.sources.price_bars import good_bars, rejected_bars
+from quoteloom.storage.scratch import staged
 from quoteloom.streaming.runner import CATCH_UP, Pace, read_landed, start_job
 from quoteloom.warehouse import Warehouse
 
@@ -22,8 +23,8 @@ def start_price_upserts(warehouse: Warehouse, feed: str, pace: Pace = CATCH_UP)
     def apply_batch(landed: DataFrame, batch_id: int) -> None:
         run_together(
             warehouse.spark,
-            lambda: warehouse.rejected_bars.put(rejected_bars(landed)),
-            lambda: upsert_bars(warehouse, good_bars(landed), keep_newer=True),
+            lambda: warehouse.rejected_bars.upsert(rejected_bars(landed)),
+            lambda: warehouse.prices.upsert(price_rows(good_bars(landed)), fetch_recency()),
         )
 
     warehouse.prices.create_if_absent()
@@ -35,12 +36,12 @@ def start_macro_upserts(warehouse: Warehouse, feed: str, pace: Pace = CATCH_UP)
     """Upsert the documents that land in ``feed`` into the macro table."""
 
     def apply_batch(landed: DataFrame, batch_id: int) -> None:
-        with cached(parse_documents(landed)) as documents:
-            observations = good_observations(documents)
+        with staged(parse_documents(landed), "documents") as documents:
+            rows = observation_rows(good_observations(documents))
             run_together(
                 warehouse.spark,
-                lambda: warehouse.rejected_macro_records.put(rejected_records(documents)),
-                lambda: upsert_observations(warehouse, observations, keep_newer=True),
+                lambda: warehouse.rejected_macro_records.upsert(rejected_records(documents)),
+                lambda: warehouse.macro_observations.upsert(rows, fetch_recency()),
             )
 
     warehouse.macro_observations.create_if_absent()

@@ -20,14 +20,17 @@ from quoteloom.storage.releases import Releases
 from quoteloom.storage.scratch import scratch_folder
 from quoteloom.storage.tables import Layout, StoredTable
 
-# Price fetches touch recent dates, so a daily load rewrites one or two months. A macro document
-# restates its series' whole history, so there the series decides where a row lies.
-BY_MONTH = "year(fecha) * 100 + month(fecha)"
+# Price fetches touch recent dates, so a daily load rewrites one or two months. The few bars from
+# before or after this century share a partition at either end.
+BY_MONTH = "greatest(199912, least(210001, year(fecha) * 100 + month(fecha)))"
+# A macro document restates its series' whole history, so there the series decides where a row lies.
 BY_SERIES = "pmod(xxhash64(series_id), 16)"
 BY_FETCH_WEEK = "unix_seconds(fetched_at) div (7 * 24 * 3600)"
 
 
 class Warehouse:
+    """A handle on the tables under ``root``. Making one reads and writes nothing."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
@@ -38,12 +41,14 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def bootstrap(self) -> None:
-        """Create the folders and the empty raw tables. Repeating this keeps existing rows."""
-        files.make_folder(self.spark, self.path("gold"))
+        """Create each layer's namespace, a folder, and the empty raw tables. Rows are kept."""
+        for namespace in ("bronze", "seeds", "gold"):
+            files.make_folder(self.spark, self.path(namespace))
         self.prices.create_if_absent()
         self.macro_observations.create_if_absent()
 
     def path(self, *names: str) -> str:
+        """A location inside the warehouse."""
         return files.join(self.root, *names)
 
     def table(
@@ -67,23 +72,28 @@ class Warehouse:
 
     @property
     def asset_catalog(self) -> StoredTable:
+        """The lines of the asset catalog as last loaded."""
         return self.table("seeds/asset_catalog", schemas.ASSET_CATALOG.toDDL())
 
     @property
     def indicator_catalog(self) -> StoredTable:
+        """The lines of the indicator catalog as last loaded."""
         return self.table("seeds/indicator_catalog", schemas.INDICATOR_CATALOG.toDDL())
 
     @property
     def gold(self) -> Releases:
+        """The builds of the star schema."""
         return Releases(self.spark, self.path("gold"))
 
     @property
     def rejected_bars(self) -> StoredTable:
+        """Every bar that could not be loaded."""
         columns = f"{schemas.PRICE_FEED.toDDL()}, reason string, fails_run boolean"
         return self.table("quarantine/price_bars", columns, ("bar_id",), BY_FETCH_WEEK)
 
     @property
     def rejected_macro_records(self) -> StoredTable:
+        """Every fault found in a macro document."""
         columns = (
             "doc_id bigint, entry_no int, run_id bigint, fetched_at timestamp, series_id string, "
             "reason string, raw_text string"
@@ -93,6 +103,7 @@ class Warehouse:
 
     @property
     def price_run_reports(self) -> StoredTable:
+        """The outcome of each price run. Every load writes a version of its own."""
         columns = (
             "run_id bigint, bars bigint, skipped bigint, invalid bigint, rows_submitted bigint, "
             "status string"
@@ -101,6 +112,7 @@ class Warehouse:
 
     @property
     def macro_run_reports(self) -> StoredTable:
+        """The outcome of each macro run. Every load writes a version of its own."""
         columns = (
             "run_id bigint, documents bigint, bad_documents bigint, rows_submitted bigint, "
             "null_values bigint, status string"

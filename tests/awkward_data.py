@@ -12,7 +12,7 @@ from datetime import date
 from quoteloom.defaults import BENCHMARK_TICKER, POLICY_RATE_SERIES
 from tests.builders import INF, NAN, day, document, hour, observation, price
 
-TICKERS = [BENCHMARK_TICKER, "AAA", "aaa", "AAA ", "", "CL=F", "Ñ-USD", "\U0001f4c8", "Ａ"]
+TICKERS = [BENCHMARK_TICKER, "AAA", "aaa", "AAA ", "", "CL=F", "Ñ-USD", "\U0001f4c8", "\uff21"]
 SERIES = [POLICY_RATE_SERIES, "CPI", "cpi", "", "GDP "]
 VENUES = ["oficial", "binance", "Oficial", "binance ", "p2p_ÑANDÚ-24h", "d'él s.r.l.", "", None]
 NAMES = ['A, "quoted" & co\\', " padded ", "two\nlines", "cr\r\nlf", "Índice", "zeta", "", None]
@@ -37,7 +37,7 @@ BROKEN_PAYLOADS = [
     '{"observations": [{"date": "2024-05", "value": "x"}, {"date": 20240101, "value": 1}]}',
     '{"observations": [{"date": "2024-01-01\\n", "value": "1"}, {"date": null, "value": "1"}]}',
 ]
-BROKEN_VALUES = ["1d", "1,204.5", "NaN", " 1", "1\n", "", "..", "0x1p3", True, [1], "١"]
+BROKEN_VALUES = ["1d", "1,204.5", "NaN", " 1", "1\n", "", "..", "0x1p3", True, [1], "\u0661"]
 
 
 def tables(seed=7):
@@ -105,8 +105,9 @@ def _bars(rng):
 
 
 def _observations(rng):
+    values = [None, None, 0.0, -1.5, 2.0, 3.25, NAN, INF]
     rows = [
-        observation(series_id, on, rng.choice([None, None, 0.0, -1.5, 2.0, 3.25, NAN, INF]), stamped)
+        observation(series_id, on, rng.choice(values), stamped)
         for series_id, stamped in zip(SERIES, [-5, 500, -5, 20, -5], strict=True)
         for on in rng.sample(range(-420, 60), 120) + [60, 61, 62]
     ]

@@ -10,11 +10,12 @@ from tests.builders import write_data_folder
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone that is off UTC by a fraction of an hour exposes any dependence on the session zone.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
     }
     session = build_session("quoteloom-tests", "local[*]", settings)

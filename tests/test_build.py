@@ -68,7 +68,8 @@ def market(built):
 def test_build_publishes_the_star_schema(built):
     warehouse, _ = built
     assert published(warehouse, "market_overview") == OVERVIEW
-    assert published(warehouse, "dim_asset") == [("AAA", "crypto", "Alpha"), ("NEW", "unknown", "NEW")]
+    assets = [("AAA", "crypto", "Alpha"), ("NEW", "unknown", "NEW")]
+    assert published(warehouse, "dim_asset") == assets
     assert published(warehouse, "dim_indicator", "series_id") == [("GAP",), ("RATE",), ("RAW",)]
 
 
@@ -84,7 +85,10 @@ def test_latest_reads(market):
         ("AAA", "Alpha", day(3), 11.0, "USD"),
         ("NEW", "NEW", day(2), 5.0, "USD"),
     ]
-    assert rows_of(market.latest_indicators(), "series_id", "valor") == [("RATE", 3.5), ("RAW", 7.0)]
+    assert rows_of(market.latest_indicators()) == [
+        ("RATE", "Policy rate", day(2), 3.5, "%"),
+        ("RAW", "RAW", day(1), 7.0, "unknown"),
+    ]
     sides = {"fecha": day(2), "value": 10.1}, {"fecha": day(3), "value": 10.5}
     assert rows_of(market.latest_fx()) == rows_of(market.overview_document(), "fx.*")
     assert rows_of(market.latest_fx()) == [(*sides, None)]

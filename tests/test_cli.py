@@ -7,7 +7,7 @@ from quoteloom import cli
 from quoteloom.serving.published import PublishedMarket
 from quoteloom.sources.folder import read_table, table_path
 from quoteloom.streaming.monitors import feed_health_table
-from tests.builders import bar, document, price, quote, write_data_folder
+from tests.builders import bar, document, land, price, quote, write_data_folder
 from tests.comparison import rows_of, sorted_rows
 
 
@@ -45,7 +45,8 @@ def test_a_warehouse_is_set_up_loaded_built_and_exported(run, warehouse, landing
 
     (file,) = Path(tmp_path, "site", "overview").glob("*/part-*")
     exported = json.loads(file.read_text())
-    assert [(item["display_name"], item["close"]) for item in exported["prices"]] == [("Alpha", 2.0)]
+    (asset,) = exported["prices"]
+    assert (asset["display_name"], asset["close"]) == ("Alpha", 2.0)
     assert [item["valor"] for item in exported["macro"]] == [3.0]
     assert f"{warehouse.prices.path}/v00000001" in capsys.readouterr().out.split()
 
@@ -57,6 +58,17 @@ def test_refreshing_twice_publishes_the_same_values(run, warehouse, landing):
         assert rows_of(PublishedMarket(warehouse).price_history("A"), "close") == [(2.0,)]
 
 
+def test_database_views_follow_the_warehouse(spark, run, landing):
+    assert run("--database", "market", "init") == 0
+    assert rows_of(spark.table("market.stg_prices")) == []
+
+    land(landing, "price_feed", [bar(3, "A", 40, 3.0)])
+    rates = table_path(landing, "exchange_rates")
+    assert run("--database", "market", "refresh", "--landing", landing, "--rates", rates) == 0
+    joined = "SELECT close, asset_type FROM market.stg_prices JOIN market.dim_asset USING (ticker)"
+    assert sorted_rows(spark.sql(joined)) == [(2.0, "unknown"), (3.0, "unknown")]
+
+
 def test_strict_commands_exit_with_an_error_on_faulty_data(run, landing):
     assert run("prices", "--feed", table_path(landing, "price_feed"), "--strict") == 1
     assert run("build", "--rates", table_path(landing, "exchange_rates"), "--strict") == 1
@@ -74,5 +86,6 @@ def test_fetch_commands_ask_for_the_given_keys(spark, run, tmp_path, monkeypatch
     where = ("--landing", tmp_path, "--url", "https://provider.invalid")
     assert run("fetch-prices", *where, "--keys", "A", "--period", "1y") == 0
     assert run("fetch-macro", *where, "--keys", "X", "Y") == 0
-    assert rows_of(read_table(spark, tmp_path, "price_runs"), "period", "tickers") == [("1y", ["A"])]
+    runs = read_table(spark, tmp_path, "price_runs")
+    assert rows_of(runs, "period", "tickers") == [("1y", ["A"])]
     assert sorted_rows(read_table(spark, tmp_path, "macro_feed"), "series_id") == [("X",), ("Y",)]

@@ -36,8 +36,9 @@ ANSWERS = {
     "/CL%3DF?interval=1d&range=5d": chart("America/St_Johns", [(2024, 1, 3, 1)], [80.0], [40.0]),
     "/QUIET?interval=1d&range=5d": '{"chart": {"result": [{"indicators": {"quote": [{}]}}]}}',
     "/GARBLED?interval=1d&range=5d": "<html>",
-    "?series_id=A%26B&file_type=json&observation_start=2024-01-01": json.dumps(
-        {"observations": [{"date": "2024-01-01", "value": "."}, {"date": "2024-01-02", "value": "4"}]}
+    "?series_id=A%26B&file_type=json&observation_start=2024-01-01": (
+        '{"observations": [{"date": "2024-01-01", "value": "."},'
+        ' {"date": "2024-01-02", "value": "4"}]}'
     ),
 }
 PROVIDER = Provider(ANSWERS.__getitem__, connections=2, first_pause_seconds=0)
@@ -76,8 +77,9 @@ def test_a_later_fetch_continues_the_ids(spark, tmp_path):
 
 
 def test_a_strict_fetch_lands_nothing_if_a_key_fails(spark, tmp_path):
+    wanted = watchlist(spark, "CL=F", "DEAD")
     with pytest.raises(FetchError, match="DEAD"):
-        fetch_prices(watchlist(spark, "CL=F", "DEAD"), PROVIDER, str(tmp_path), hour(1), strict=True)
+        fetch_prices(wanted, PROVIDER, str(tmp_path), hour(1), strict=True)
     assert not list(tmp_path.iterdir())
 
 

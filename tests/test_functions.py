@@ -81,7 +81,7 @@ def test_title_case_starts_a_word_after_any_punctuation(check):
 
 def test_surrogate_keys_are_stable_and_tell_null_from_empty(spark):
     rows = [("^GSPC", date(2024, 1, 2)), ("DGS10", date(2024, 1, 1)), (None, None), ("", None)]
-    keyed = frame(spark, "name string, fecha date", rows).select(text.surrogate_key("name", "fecha"))
+    keyed = frame(spark, "id string, fecha date", rows).select(text.surrogate_key("id", "fecha"))
     keys = [key for (key,) in rows_of(keyed)]
     assert keys[:2] == ["7acbe462930fb9d7bbb74572080e1339", "6abed6720f42370711baa55caabb1f22"]
     assert keys[2] != keys[3]

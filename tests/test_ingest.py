@@ -4,10 +4,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from quoteloom.plans import ingest
 from quoteloom.plans.bronze import import_snapshot
 from quoteloom.plans.ingest import FailedRunsError, LoadSummary, load_macro, load_prices, load_seeds
 from quoteloom.sources.price_bars import read_price_feed
+from quoteloom.storage.tables import StoredTable
 from tests.builders import NAN, bar, day, document, frame, hour, land, observation, price
 from tests.comparison import sorted_rows
 
@@ -50,11 +50,15 @@ def test_a_strict_load_stops_at_any_failed_run(warehouse, feed):
 
 
 def test_a_load_that_stops_is_completed_by_running_it_again(warehouse, feed, monkeypatch):
-    def lose_the_cluster(*_):
-        raise ConnectionError
+    write = StoredTable._write
+
+    def lose_the_cluster(table, *arguments):
+        if table.path == warehouse.prices.path:
+            raise ConnectionError
+        write(table, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(ingest, "upsert_bars", lose_the_cluster)
+        patch.setattr(StoredTable, "_write", lose_the_cluster)
         load_prices(warehouse, feed)
     assert stored_rows(warehouse.prices) == STORED
     load_prices(warehouse, feed)
@@ -98,7 +102,7 @@ def write_catalogs(folder, assets, indicators="series_id,display_name,unit\nCPI,
 def test_seed_files_keep_their_text_and_replace_the_previous_catalog(warehouse, tmp_path):
     load_seeds(warehouse, *write_catalogs(tmp_path, "ticker,asset_type,display_name\nOLD,,\n"))
     from_a_spreadsheet = (
-        "﻿ticker,asset_type,display_name\r\n"
+        "\ufeffticker,asset_type,display_name\r\n"
         "^IDX,equity_index,S&P 5\r\n"
         'CL=F,," Petróleo, ""WTI""\\\nbarril "\r\n'
     )
@@ -112,7 +116,10 @@ def test_seed_files_keep_their_text_and_replace_the_previous_catalog(warehouse,
 
 @pytest.mark.parametrize(
     "assets",
-    ["ticker,display_name,asset_type\nA,Alpha,crypto\n", "ticker,asset_type,display_name\nA,b,c,d\n"],
+    [
+        "ticker,display_name,asset_type\nA,Alpha,crypto\n",
+        "ticker,asset_type,display_name\nA,crypto,Alpha, Inc.\n",
+    ],
     ids=["swapped header", "unquoted comma"],
 )
 def test_a_damaged_seed_file_is_refused(warehouse, tmp_path, assets):

@@ -96,7 +96,8 @@ def test_held_out_prices_change_no_volatility_forecast(spark, sample_dir):
 
 def test_tickers_get_their_catalog_type_and_role(spark, data_dir):
     roles = """
-        SELECT ticker, if(type IN ('equity_index', 'crypto', 'commodity'), type, NULL) AS catalog_type,
+        SELECT ticker,
+               if(type IN ('equity_index', 'crypto', 'commodity'), type, NULL) AS catalog_type,
                CASE WHEN catalog_type IS NULL THEN 'unlabelled' WHEN md5(ticker) < '4' THEN 'test'
                     ELSE 'train' END AS role
         FROM (SELECT ticker FROM prices GROUP BY ticker HAVING count(*) >= 20)

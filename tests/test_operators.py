@@ -21,7 +21,8 @@ def skewed_rows(count):
     rng = random.Random(1)
     places = rng.sample(range(10 * count), count)
     keys = [rng.choice(["hot", "hot", "warm", f"cold{rng.randrange(300)}"]) for _ in places]
-    return [(key, place, rng.choice([None, rng.randrange(9999)])) for key, place in zip(keys, places)]
+    values = [rng.choice([None, rng.randrange(9999)]) for _ in places]
+    return list(zip(keys, places, values, strict=True))
 
 
 def test_sliced_scans_equal_a_plain_walk(spark, small_slices):
@@ -121,7 +122,8 @@ def test_greatest_in_force_equals_a_range_join(spark, small_slices):
 def test_exponential_mean_equals_the_recurrence_across_blocks(spark, decay):
     rng = random.Random(3)
     values = [rng.random() for _ in range(3700)] + [0.0] * 60 + [rng.random() for _ in range(8000)]
-    rows = frame(spark, "key string, step int, x double", [("a", *pair) for pair in enumerate(values)])
+    steps = [("a", step, value) for step, value in enumerate(values)]
+    rows = frame(spark, "key string, step int, x double", steps)
     smoothed = with_exponential_mean(rows, "key", "step", F.col("x"), decay, "mean")
     expected = [values[0]]
     for value in values[1:]:

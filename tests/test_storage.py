@@ -5,10 +5,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from quoteloom.plans.bronze import import_snapshot, upsert_rows
+from quoteloom.plans.bronze import DuplicateKeyError, import_snapshot, upsert_rows
 from quoteloom.storage import files
-from quoteloom.storage.scratch import SHARED_FOLDER_SETTING, scratch_folder
-from quoteloom.storage.tables import DuplicateKeyError
+from quoteloom.storage.scratch import SHARED_FOLDER_SETTING, scratch_folder, staged
 from tests.builders import day, frame, hour, observation, price
 from tests.comparison import sorted_rows
 
@@ -57,7 +56,7 @@ def test_an_empty_batch_writes_nothing(spark, prices):
     assert prices.versions.started() == versions
 
 
-def test_a_repeated_key_without_an_order_is_refused(spark, prices):
+def test_a_repeated_key_is_refused(spark, prices):
     with pytest.raises(DuplicateKeyError):
         upsert_rows(prices, bars(spark, price("C", MARCH, 1.0), price("C", MARCH, 2.0)), hour(1))
     assert closes(prices) == [1.0, 2.0, 3.0]
@@ -106,6 +105,13 @@ def test_bootstrap_creates_declared_tables_and_keeps_rows(spark, warehouse, pric
     assert closes(prices) == [1.0, 2.0, 3.0]
 
 
+def test_staged_rows_are_removed_after_their_block(spark):
+    with staged(spark.range(3), "numbers") as rows:
+        written = rows.inputFiles()
+        assert rows.count() == 3
+    assert not any(files.exists(spark, file) for file in written)
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

@@ -108,7 +108,8 @@ def test_faulty_records_are_quarantined_singly(spark, warehouse, tmp_path, lande
 
     assert sorted_rows(warehouse.prices.read(), "ticker") == [("A",)]
     assert sorted_rows(warehouse.macro_observations.read(), "series_id") == [("Y",)]
-    assert sorted_rows(warehouse.rejected_bars.read(), "bar_id", "reason") == [(1, "missing_ticker")]
+    rejected = sorted_rows(warehouse.rejected_bars.read(), "bar_id", "reason")
+    assert rejected == [(1, "missing_ticker")]
     rejected = sorted_rows(warehouse.rejected_macro_records.read(), "reason", "raw_text")
     assert rejected == [("bad_payload", '{"observ')]
 
