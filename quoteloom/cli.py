@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.plans import build, fetch, ingest
+from quoteloom.plans.backfill import backfill_requests
 from quoteloom.plans.bronze import import_snapshot
 from quoteloom.plans.catalog import register_database
 from quoteloom.plans.refresh import refresh, stored_sources
@@ -83,9 +84,13 @@ def _seeds(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _fetch_prices(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Fetch price histories from the provider and land them."""
     tickers = _wanted(args.keys, warehouse.asset_catalog.read(), "ticker")
-    wanted = tickers.withColumn("period", F.lit(args.period))
-    provider = Provider(HttpTransport(args.url), args.connections)
-    _log_fetch(fetch.fetch_prices(wanted, provider, args.landing, datetime.now(UTC), args.strict))
+    _fetch_histories(tickers.withColumn("period", F.lit(args.period)), args)
+
+
+def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Fetch and land what the stored price histories lack."""
+    prices, catalog = warehouse.prices.read(), warehouse.asset_catalog.read()
+    _fetch_histories(backfill_requests(prices, catalog, datetime.now(UTC).date()), args)
 
 
 def _fetch_macro(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -165,6 +170,7 @@ _COMMANDS: dict[str, tuple[Callable[[Warehouse, argparse.Namespace], None], list
         _fetch_macro,
         ["--landing", "--url", "--keys", "--since", "--connections", "--strict"],
     ),
+    "backfill": (_backfill, ["--landing", "--url", "--connections", "--strict"]),
     "prices": (_prices, ["--feed", "--strict"]),
     "macro": (_macro, ["--feed", "--since", "--strict"]),
     "build": (_build, ["--rates", "--strict", "--partial"]),
@@ -194,6 +200,11 @@ def _wanted(keys: list[str] | None, catalog: DataFrame, column: str) -> DataFram
     return catalog.sparkSession.createDataFrame([(key,) for key in keys], f"{column} string")
 
 
+def _fetch_histories(wanted: DataFrame, args: argparse.Namespace) -> None:
+    provider = Provider(HttpTransport(args.url), args.connections)
+    _log_fetch(fetch.fetch_prices(wanted, provider, args.landing, datetime.now(UTC), args.strict))
+
+
 def _log_fetch(report: DataFrame) -> None:
     for status, requests in report.groupBy("status").count().collect():
         level = logging.INFO if status == "landed" else logging.WARNING

@@ -45,14 +45,16 @@ def load_prices(warehouse: Warehouse, feed: str | DataFrame, strict: bool = Fals
     A run with an invalid bar loads nothing; with ``strict``, it stops the other runs too.
     """
     landed = feed if isinstance(feed, DataFrame) else read_price_feed(warehouse.spark, feed)
-    warehouse.prices.create_if_absent()
-    batch, summary, _ = run_together(
-        warehouse.spark,
-        lambda: materialize(price_rows(runs.accepted_bars(landed)), "batch"),
-        lambda: _record(warehouse.price_run_reports, runs.price_run_report(landed), strict),
-        lambda: warehouse.rejected_bars.upsert(rejected_bars(landed)),
-    )
-    warehouse.prices.upsert_staged(batch)
+    table, reports = warehouse.prices, warehouse.price_run_reports
+    table.create_if_absent()
+    with staged(rejected_bars(landed), "rejected") as rejected:
+        batch, summary, _ = run_together(
+            warehouse.spark,
+            lambda: materialize(price_rows(runs.accepted_bars(landed, rejected)), "batch"),
+            lambda: _record(reports, runs.price_run_report(landed, rejected), strict),
+            lambda: warehouse.rejected_bars.upsert_staged(rejected),
+        )
+    table.upsert_staged(batch)
     return summary
 
 
@@ -64,15 +66,16 @@ def load_macro(
     A document is judged whole, so a fault dated before ``since`` fails its run too.
     """
     landed = feed if isinstance(feed, DataFrame) else read_macro_feed(warehouse.spark, feed)
-    warehouse.macro_observations.create_if_absent()
+    table, reports = warehouse.macro_observations, warehouse.macro_run_reports
+    table.create_if_absent()
     with staged(_from_date(parse_documents(landed), since), "documents") as documents:
         batch, summary, _ = run_together(
             warehouse.spark,
             lambda: materialize(observation_rows(runs.accepted_observations(documents)), "batch"),
-            lambda: _record(warehouse.macro_run_reports, runs.macro_run_report(documents), strict),
+            lambda: _record(reports, runs.macro_run_report(documents), strict),
             lambda: warehouse.rejected_macro_records.upsert(rejected_records(documents)),
         )
-    warehouse.macro_observations.upsert_staged(batch)
+    table.upsert_staged(batch)
     return summary
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quoteloom.models.queries import stg_macro, stg_prices
 from quoteloom.operators.stack import stack
 from quoteloom.plans import build, incremental
+from quoteloom.plans.backfill import backfill_requests
 from quoteloom.plans.bronze import import_snapshot
 from quoteloom.plans.ingest import load_macro, load_prices
 from quoteloom.plans.refresh import refresh
@@ -111,6 +112,14 @@ def overview_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame
     return incremental.update_overview(table, bars, loaded, stored)
 
 
+def price_backfill_plan(
+    spark: SparkSession, data_dir: str, as_of: date = date(2024, 4, 30)
+) -> DataFrame:
+    """The tickers to fetch again, each with the shortest period that fills its holes."""
+    catalog = read_table(spark, data_dir, "asset_catalog")
+    return backfill_requests(stg_prices(spark, data_dir), catalog, as_of)
+
+
 def _build_sources(spark: SparkSession, data_dir: str) -> Relations:
     return {name: read_table(spark, data_dir, name) for name in build.SOURCES}
 

@@ -83,6 +83,27 @@ USING (metric_type, metric_key)
 WHERE o.fecha IS DISTINCT FROM n.fecha OR o.value IS DISTINCT FROM n.value
 """
 
+BACKFILL_REQUESTS_SQL = """
+WITH bars AS (
+    SELECT ticker, fecha,
+           lead(fecha, 1, DATE '2024-04-30') OVER (PARTITION BY ticker ORDER BY fecha) AS next_fecha
+    FROM prices WHERE fecha <= DATE '2024-04-30'
+),
+missing AS (
+    SELECT ticker, fecha + unnest(range(1, next_fecha - fecha))::INT AS day
+    FROM bars WHERE next_fecha - fecha > 4
+)
+SELECT ticker, min(day) AS first_missing, count(*) FILTER (isodow(day) <= 5) AS missing_weekdays,
+       CASE WHEN min(day) > '2024-03-30' THEN '1mo' WHEN min(day) > '2024-01-30' THEN '3mo'
+            WHEN min(day) > '2023-10-30' THEN '6mo' WHEN min(day) > '2023-04-30' THEN '1y'
+            WHEN min(day) > '2022-04-30' THEN '2y' WHEN min(day) > '2019-04-30' THEN '5y'
+            WHEN min(day) > '2014-04-30' THEN '10y' ELSE 'max' END AS period
+FROM missing GROUP BY ticker
+UNION
+SELECT ticker, NULL, NULL, 'max' FROM asset_catalog ANTI JOIN bars USING (ticker)
+WHERE ticker IS NOT NULL
+"""
+
 _BUILT_TABLES = f"""
 stg_prices AS ({models.STAGED_PRICES_SQL}),
 stg_macro AS ({models.STAGED_MACRO_SQL}),

@@ -1,5 +1,7 @@
 """Audits of what is missing: stale metrics, holes in histories and the reach of the feed."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,13 +52,19 @@ def staleness(
     )
 
 
-def calendar_gaps(prices: DataFrame, longest_normal_gap: int = 4) -> DataFrame:
-    """The holes between consecutive bars that a long weekend does not explain."""
+def calendar_gaps(
+    prices: DataFrame, longest_normal_gap: int = 4, until: date | None = None
+) -> DataFrame:
+    """The holes between consecutive bars that a long weekend does not explain.
+
+    With ``until``, a bar is expected on that date, so the time since a last bar can be a hole too.
+    """
     after, before = F.col("after_fecha"), F.col("next_fecha")
+    next_bar = F.lead("fecha").over(Window.partitionBy("ticker").orderBy("fecha"))
     neighbours = prices.select(
         "ticker",
         F.col("fecha").alias("after_fecha"),
-        F.lead("fecha").over(Window.partitionBy("ticker").orderBy("fecha")).alias("next_fecha"),
+        F.coalesce(next_bar, F.lit(until)).alias("next_fecha"),
     )
     return neighbours.where(F.datediff(before, after) > longest_normal_gap).withColumns(
         {

@@ -41,8 +41,8 @@ def empty_price_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each price run delivered, and whether it loads."""
-    asked = read_table(spark, data_dir, "price_runs")
-    return runs.price_run_report(_price_feed(spark, data_dir), asked)
+    feed, asked = _price_feed(spark, data_dir), read_table(spark, data_dir, "price_runs")
+    return runs.price_run_report(feed, price_bars.rejected_bars(feed), asked)
 
 
 def macro_load_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from quoteloom.operators.stack import stack
 from quoteloom.sources.macro_documents import good_observations, is_good
-from quoteloom.sources.price_bars import INCOMPLETE, good_bars, rejection_reason
+from quoteloom.sources.price_bars import INCOMPLETE, good_bars, rejected_bars
 from quoteloom.storage.scratch import materialize
 
 FAILED = "failed"
 
 
-def accepted_bars(feed: DataFrame) -> DataFrame:
-    """The good bars of the runs that hold no invalid bar."""
-    return _without_runs(good_bars(feed), feed.where(rejection_reason() != INCOMPLETE))
+def accepted_bars(feed: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+    """The good bars of the runs that hold no invalid bar.
+
+    Pass the feed's `rejected_bars` if they are already stored, which saves validating it again.
+    """
+    rejected = rejected_bars(feed) if rejected is None else rejected
+    return _without_runs(good_bars(feed), rejected.where("fails_run"))
 
 
 def accepted_observations(documents: DataFrame) -> DataFrame:
@@ -24,12 +28,15 @@ def accepted_observations(documents: DataFrame) -> DataFrame:
     return good_observations(_without_runs(documents, documents.where(~is_good())))
 
 
-def price_run_report(feed: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+def price_run_report(
+    feed: DataFrame, rejected: DataFrame, runs: DataFrame | None = None
+) -> DataFrame:
     """Per run, its distinct bars by outcome and the rows it submits, changed or not.
 
-    With ``runs``, those that delivered no bar at all are reported too.
+    ``rejected`` are the feed's `rejected_bars`. With ``runs``, those that delivered no bar at all
+    are reported too.
     """
-    bars = feed.select("run_id", "bar_id", rejection_reason().alias("reason")).distinct()
+    bars = stack([feed.select("run_id", "bar_id").distinct(), rejected.select("run_id", "reason")])
     if runs is not None:
         bars = stack([bars, runs.select("run_id")])
     counted = bars.groupBy("run_id").agg(

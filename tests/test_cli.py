@@ -79,11 +79,21 @@ def test_a_streaming_job_catches_up_and_ends(run, warehouse, landing):
     assert rows_of(feed_health_table(warehouse).read(), "bars", "invalid") == [(2, 1)]
 
 
-def test_fetch_commands_ask_for_the_given_keys(spark, run, tmp_path, monkeypatch):
-    # The address and the key are made up; the transport answers every request from memory.
+@pytest.fixture
+def where(tmp_path, monkeypatch):
+    """Fetch options with a made-up address and key; every request is answered from memory."""
     monkeypatch.setenv(cli.API_KEY_VARIABLE, "made-up")
     monkeypatch.setattr(cli, "HttpTransport", lambda *_: lambda _: '{"chart": {"result": [{}]}}')
-    where = ("--landing", tmp_path, "--url", "https://provider.invalid")
+    return ("--landing", tmp_path, "--url", "https://provider.invalid")
+
+
+def test_backfill_asks_for_a_history_that_ended_long_ago(spark, run, landing, tmp_path, where):
+    assert run("init", "--snapshot", landing) == 0
+    assert run("backfill", *where) == 0
+    assert rows_of(read_table(spark, tmp_path, "price_runs"), "tickers") == [(["A"],)]
+
+
+def test_fetch_commands_ask_for_the_given_keys(spark, run, tmp_path, where):
     assert run("fetch-prices", *where, "--keys", "A", "--period", "1y") == 0
     assert run("fetch-macro", *where, "--keys", "X", "Y") == 0
     runs = read_table(spark, tmp_path, "price_runs")

@@ -30,6 +30,7 @@ STATED_IN_SQL = {
     plans.quality_report: plans_sql.RULE_FAILURES_SQL,
     plans.refresh_market_data: plans_sql.REFRESHED_OVERVIEW_SQL,
     plans.overview_incremental_update: plans_sql.OVERVIEW_CHANGES_SQL,
+    plans.price_backfill_plan: plans_sql.BACKFILL_REQUESTS_SQL,
     sources.extract_price_bars: sources_sql.GOOD_BARS_SQL,
     sources.extract_macro_observations: sources_sql.GOOD_OBSERVATIONS_SQL,
     sources.rejected_price_bars: sources_sql.REJECTED_BARS_SQL,
