@@ -149,14 +149,10 @@ def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
     PublishedMarket(warehouse).export(args.to, args.page_size)
 
 
-def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Rewrite each raw table as one version and print the folders that can be expired."""
-    raw_tables = [warehouse.prices, warehouse.macro_observations]
-    for table in raw_tables:
-        table.compact()
-    for versioned in [*raw_tables, warehouse.gold]:
-        for folder in versioned.obsolete_versions():
-            print(folder)
+def _obsolete(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Print the folders of superseded data, which can be expired."""
+    for folder in warehouse.obsolete_folders():
+        print(folder)
 
 
 _COMMANDS: dict[str, tuple[Callable[[Warehouse, argparse.Namespace], None], list[str]]] = {
@@ -177,7 +173,7 @@ _COMMANDS: dict[str, tuple[Callable[[Warehouse, argparse.Namespace], None], list
     "refresh": (_refresh, ["--landing", "--rates"]),
     "stream": (_stream, ["--job", "--landing", "--every", "--files-per-batch"]),
     "export": (_export, ["--to", "--page-size"]),
-    "compact": (_compact, []),
+    "obsolete": (_obsolete, []),
 }
 
 

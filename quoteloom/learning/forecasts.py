@@ -15,6 +15,7 @@ _WARM_UP_VALUES = 12
 _STEP_LIMIT = 5.0
 
 _VOLATILITY_FEATURES = ("last_block", "block_before")
+_USUAL_BLOCKS = 25
 _VOLATILITY_FLOOR = 1e-6
 _LOG_RATIO_LIMIT = 1.0
 
@@ -42,8 +43,8 @@ def backtest_volatility(prices: DataFrame, horizon: int = 20, min_returns: int =
     """Each ticker's ``realized`` volatility over its last ``horizon`` returns, and its forecast.
 
     A history is cut into blocks of that length, counted from its end. The forecast starts from the
-    median volatility of the earlier blocks, which bad ticks barely move; a regression on those
-    blocks learns how much of a recent calm or storm carries over.
+    median volatility of the blocks of the last two years or so, which bad ticks barely move. A
+    regression on all earlier blocks learns how much of a recent calm or storm carries over.
     """
     blocks = materialize(_volatility_features(prices, horizon, min_returns), "volatility-features")
     training = blocks.where((F.col("age") > 0) & F.col("usual").isNotNull())
@@ -97,7 +98,7 @@ def _volatility_features(prices: DataFrame, horizon: int, min_returns: int) -> D
         .withColumn("level", F.log(F.col("realized") + _VOLATILITY_FLOOR))
     )
     oldest_first = Window.partitionBy("ticker").orderBy(F.desc("age"))
-    earlier = oldest_first.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = oldest_first.rowsBetween(-_USUAL_BLOCKS, -1)
     levels = {
         "departure": F.col("level"),
         "last_block": F.lag("level", 1).over(oldest_first),

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import functions as F
 
@@ -15,6 +15,8 @@ ship_with_tasks(__name__)
 
 _TOLERANCE = 1e-5
 _MAX_PASSES = 500
+# The partial results of all tasks are summed in this many pieces, each by a different task.
+_PIECES = 64
 
 
 def principal_directions(
@@ -52,17 +54,18 @@ def _apply_outer_products(vectors: Vectors, basis: np.ndarray) -> np.ndarray:
         for block in in_blocks(batches, axis):
             matrix, positions = unit_matrix(block, axis)
             image[positions] += matrix.T @ (matrix @ shared_basis.value[positions])
-        touched = np.flatnonzero(image.any(axis=1))
-        if len(touched):
-            yield pa.record_batch({"position": touched, "row": list(image[touched])})
+        for number, piece in enumerate(np.array_split(image.ravel(), _PIECES)):
+            if piece.any():
+                yield pa.record_batch({"number": [number], "piece": [piece]})
 
     summed = (
-        vectors.rows.mapInArrow(partial_image, "position bigint, row array<double>")
-        .groupBy("position")
-        .agg(Summarizer.sum(array_to_vector(F.col("row"))))
+        vectors.rows.mapInArrow(partial_image, "number bigint, piece array<double>")
+        .groupBy("number")
+        .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("piece")))))
+        .toArrow()
     )
-    image = np.zeros_like(basis)
-    for position, row in summed.collect():
-        image[position] = row.toArray()
+    pieces = np.array_split(np.zeros(basis.size), _PIECES)
+    for number, piece in zip(*summed.columns, strict=True):
+        pieces[number.as_py()] = piece.values.to_numpy()
     shared_basis.unpersist()
-    return image
+    return np.concatenate(pieces).reshape(basis.shape)

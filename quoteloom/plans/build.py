@@ -20,9 +20,9 @@ from quoteloom.models.staging import stage_fx_rates, stage_macro, stage_prices
 from quoteloom.quality.checks import ERROR, Relations, Rule, evaluate
 from quoteloom.quality.rules import BUILD_RULES
 from quoteloom.schemas import MACRO_KEY, PRICE_KEY
+from quoteloom.serving.published import PublishedMarket
 from quoteloom.session import run_together
 from quoteloom.storage import files
-from quoteloom.storage.releases import Draft
 from quoteloom.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -115,17 +115,18 @@ def rebuild(
     that raises `BuildFailedError` and publishes nothing. With ``publish_what_passes``, the sound
     branches are published and the others keep their previous version.
     """
-    draft = warehouse.gold.start_draft()
-    build = Build(draft.folder)
+    draft = warehouse.gold.draft()
+    build = Build(draft.path)
     for stage in STAGES:
-        _build_stage(warehouse, build, draft, stage, sources)
+        _build_stage(warehouse, build, stage, sources)
         _check_stage(warehouse, build, stage, rules)
     _save_report(warehouse, build)
     if build.with_status(FAILED) and not publish_what_passes:
         raise BuildFailedError(build)
 
     sound = [model for model in MODELS if build.statuses[model.name] == PASSED]
-    draft.publish(model.name for model in sound if model.layer != SILVER)
+    tables = [model.name for model in sound if model.layer != SILVER]
+    warehouse.gold.publish(draft, tables, keep_others=True)
     for model in sound:
         if model.layer == SILVER:
             build.relations[model.name].createOrReplaceTempView(model.name)
@@ -141,22 +142,24 @@ def define_relations(sources: Relations) -> dict[str, DataFrame]:
 
 
 def published_relations(warehouse: Warehouse) -> Mapping[str, DataFrame]:
-    """The tables of the current release, with the staging views of this session's last build."""
-    release = warehouse.gold.current()
+    """The tables of the current build, with the staging views of this session's last build."""
+    published = PublishedMarket(warehouse)
     return {
-        model.name: (warehouse.spark.table if model.layer == SILVER else release.read)(model.name)
+        model.name: (warehouse.spark if model.layer == SILVER else published).table(model.name)
         for model in MODELS
     }
 
 
 def _build_stage(
-    warehouse: Warehouse, build: Build, draft: Draft, stage: Sequence[Model], sources: Relations
+    warehouse: Warehouse, build: Build, stage: Sequence[Model], sources: Relations
 ) -> None:
     def make(model: Model) -> DataFrame:
         rows = model.over({**sources, **build.relations})
+        if model.layer == SILVER:
+            return rows
         if model.lookup_order:
             rows = rows.sortWithinPartitions(*model.lookup_order)
-        return rows if model.layer == SILVER else draft.write(model.name, rows)
+        return files.write_new_table(rows, files.join(build.folder, model.name))
 
     unusable = build.with_status(FAILED, SKIPPED)
     ready = [model for model in stage if unusable.isdisjoint(model.reads)]

@@ -17,13 +17,13 @@ def register_database(warehouse: Warehouse, database: str) -> None:
     if not database.isidentifier():
         raise ValueError(f"{database!r} is not a plain database name.")
     prices, observations = warehouse.prices, warehouse.macro_observations
-    release = warehouse.gold.current()
+    published = warehouse.gold.current().parts
     views = {
         "prices": _select(prices, prices.layout.schema.names),
         "macro_observations": _select(observations, observations.layout.schema.names),
         "stg_prices": _select(prices, stage_prices(prices.read()).columns),
         "stg_macro": _select(observations, stage_macro(observations.read()).columns),
-        **{name: f"SELECT * FROM {_parquet(release.folder(name))}" for name in release.tables},
+        **{name: f"SELECT * FROM {_parquet(folder)}" for name, folder in published.items()},
     }
     warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, query in views.items():
@@ -31,7 +31,8 @@ def register_database(warehouse: Warehouse, database: str) -> None:
 
 
 def _select(table: StoredTable, columns: Sequence[str]) -> str:
-    folders = [path.removeprefix(f"{table.path}/") for path in table.current_folders().values()]
+    parts = table.versions.current().parts.values()
+    folders = [path.removeprefix(f"{table.path}/") for path in parts]
     if folders:
         pattern = f"{table.path}/{{{','.join(folders)}}}"
         return f"SELECT {', '.join(columns)} FROM {_parquet(pattern)}"

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from quoteloom.plans.build import rebuild
 from quoteloom.plans.ingest import load_macro, load_prices
 from quoteloom.quality.checks import Relations
+from quoteloom.serving.published import PublishedMarket
 from quoteloom.session import run_together
 from quoteloom.sources.exchange_rates import read_exchange_rates
 from quoteloom.warehouse import Warehouse
@@ -34,4 +35,4 @@ def refresh(
         lambda: load_macro(warehouse, macro_feed),
     )
     rebuild(warehouse, stored_sources(warehouse, exchange_rates))
-    return warehouse.gold.current().read("market_overview")
+    return PublishedMarket(warehouse).table("market_overview")

@@ -15,7 +15,7 @@ from quoteloom.operators.ordered import line_up, position
 from quoteloom.operators.stack import stack
 from quoteloom.schemas import PRICE_COLUMNS
 from quoteloom.serving.snapshot import overview_document
-from quoteloom.storage.versions import VersionedFolder, marked_writer
+from quoteloom.storage.versions import VersionedFolder
 
 
 def history_responses(prices: DataFrame, observations: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def export_responses(responses: DataFrame, folder: str) -> str:
 
 def read_responses(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The current export of a folder. Declared as a string, ``body`` comes back as JSON text."""
-    version = VersionedFolder(spark, folder).current()
+    version = VersionedFolder(spark, folder).current().path
     if version is None:
         raise FileNotFoundError(f"Nothing has been exported to {folder}.")
     return spark.read.schema(schema).json(version, mode="FAILFAST")
@@ -79,6 +79,8 @@ def _json_safe(rows: DataFrame, *numbers: str) -> DataFrame:
 
 
 def _publish_lines(lines: DataFrame, folder: str) -> str:
-    version = VersionedFolder(lines.sparkSession, folder).new_version()
-    marked_writer(lines).text(version)
-    return version
+    versions = VersionedFolder(lines.sparkSession, folder)
+    draft = versions.draft()
+    lines.write.text(draft.path)
+    versions.publish(draft)
+    return draft.path

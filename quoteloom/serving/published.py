@@ -13,7 +13,14 @@ class PublishedMarket:
     """Reads from the build that was current when this object was made, whatever is built later."""
 
     def __init__(self, warehouse: Warehouse):
-        self.release = warehouse.gold.current()
+        self._warehouse = warehouse
+        self._folders = warehouse.gold.current().parts
+
+    def table(self, name: str) -> DataFrame:
+        """A catalog, a dimension, a fact or ``market_overview``."""
+        if name not in self._folders:
+            raise LookupError(f"{name} has not been published in {self._warehouse.root}.")
+        return self._warehouse.spark.read.parquet(self._folders[name])
 
     def latest_prices(self) -> DataFrame:
         """Every asset's latest close."""
@@ -35,20 +42,20 @@ class PublishedMarket:
         self, ticker: str, desde: date | None = None, hasta: date | None = None
     ) -> DataFrame:
         """A ticker's bars within optional bounds; raises `UnknownKeyError` if it has none."""
-        return history.price_history(self.release.read("fct_daily_prices"), ticker, desde, hasta)
+        return history.price_history(self.table("fct_daily_prices"), ticker, desde, hasta)
 
     def macro_history(self, series_id: str) -> DataFrame:
         """A series' observations; raises `UnknownKeyError` if it has none."""
-        return history.macro_history(self.release.read("fct_macro_indicators"), series_id)
+        return history.macro_history(self.table("fct_macro_indicators"), series_id)
 
     def create_views(self) -> None:
         """Make every table of the build available to ``spark.sql`` under its own name."""
-        for name in self.release.tables:
-            self.release.read(name).createOrReplaceTempView(name)
+        for name in self._folders:
+            self.table(name).createOrReplaceTempView(name)
 
     def export(self, folder: str, page_size: int | None = None) -> None:
         """Write all histories and the overview as JSON: one document, or pages of a given size."""
-        facts = map(self.release.read, ("fct_daily_prices", "fct_macro_indicators"))
+        facts = map(self.table, ("fct_daily_prices", "fct_macro_indicators"))
         exports.export_responses(exports.history_responses(*facts), files.join(folder, "histories"))
         if page_size:
             pages = exports.overview_pages(self._overview(), page_size)
@@ -57,4 +64,4 @@ class PublishedMarket:
             exports.export_overview(self._overview(), files.join(folder, "overview"))
 
     def _overview(self) -> DataFrame:
-        return self.release.read("market_overview")
+        return self.table("market_overview")

@@ -1,7 +1,7 @@
-"""Folder metadata and small text files on any Hadoop file system (local, HDFS, S3A, ABFS, GCS)."""
+"""Folders and files on any Hadoop file system (local, HDFS, S3A, ABFS, GCS)."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -19,12 +19,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
+def list_names(spark: SparkSession, folder: str, folders_only: bool = False) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    entries = file_system.listStatus(location)
+    return sorted(e.getPath().getName() for e in entries if not folders_only or e.isDirectory())
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -55,6 +56,12 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Cannot publish {path}")
 
 
+def write_new_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Write Parquet to a folder that must not exist yet, and return the rows as stored."""
+    rows.write.mode("errorifexists").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` behind a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))

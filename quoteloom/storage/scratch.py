@@ -26,7 +26,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     the application ends.
     """
     own_folder = scratch_folder(rows.sparkSession, label)
-    stored = _write_new(rows, own_folder)
+    stored = files.write_new_table(rows, own_folder)
     file_system, location = files.resolve(rows.sparkSession, own_folder)
     file_system.deleteOnExit(location)
     return stored
@@ -36,7 +36,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that a long-running job leaves nothing behind."""
     own_folder = scratch_folder(rows.sparkSession, label)
-    stored = _write_new(rows, own_folder)
+    stored = files.write_new_table(rows, own_folder)
     try:
         yield stored
     finally:
@@ -44,11 +44,6 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         file_system.delete(location, True)
 
 
-def _write_new(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("errorifexists").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -1,14 +1,7 @@
 """Keyed Parquet tables with all-or-nothing upserts.
 
-An upsert merges the batch with just the partitions it touches and writes those to a new version
-folder. A reader takes each partition from the newest finished version that has it::
-
-    prices/v00000001/whole=202403   <- still current
-                     whole=202404
-           v00000002/patch=202404   <- replaces April
-                     patch=202405   <- adds May
-
-A version of ``whole=`` folders is the entire table, so readers look no further back than that.
+An upsert merges the batch with just the partitions it touches and publishes those as a new version
+of the table's folder.
 """
 
 from collections.abc import Collection, Sequence
@@ -21,10 +14,9 @@ from pyspark.sql.types import StructField, StructType
 from quoteloom.operators.merge import merge_by_key
 from quoteloom.storage import files
 from quoteloom.storage.scratch import staged
-from quoteloom.storage.versions import VersionedFolder, marked_writer
+from quoteloom.storage.versions import Draft, Version, VersionedFolder
 
-_WHOLE = "whole"
-_PATCH = "patch"
+_PART = "part"
 
 
 @dataclass(frozen=True)
@@ -50,77 +42,67 @@ class StoredTable:
         self.versions = VersionedFolder(spark, path)
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
-        return self.versions.current() is not None
+        """Whether any write has been published."""
+        return self.versions.current().path is not None
 
     def create_if_absent(self) -> None:
         """Create the table empty, with its declared schema. Existing rows are kept."""
-        if not self.exists():
-            marked_writer(self._empty()).parquet(self.versions.new_version())
+        draft = self.versions.draft()
+        if draft.base.path is None:
+            self._empty().write.parquet(draft.path)
+            self.versions.publish(draft)
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The table, or some of its partitions, as it stands now. Later writes do not affect it."""
-        folders = [
-            folder
-            for partition, folder in self.current_folders().items()
-            if partitions is None or partition in partitions
-        ]
-        if not folders:
-            return self._empty()
-        return self.spark.read.schema(self.layout.schema).parquet(*folders)
+        return self._read(self.versions.current(), partitions)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The caller vouches that no key is repeated."""
-        self._write(rows, _WHOLE)
+        self._write(self.versions.draft(), rows, keep_others=False)
 
     def upsert(self, batch: DataFrame, newer_by: Sequence[Column | str] = ()) -> set[int]:
         """Merge a batch with one row per key as `merge_by_key` does; return the partitions written.
 
         The batch is computed once. An empty one writes nothing, beyond creating an absent table.
         """
-        if not self.exists():
-            self.replace(batch)
-            return set(self.current_folders())
+        draft = self.versions.draft()
+        if draft.base.path is None:
+            return self._write(draft, batch, keep_others=False)
         with staged(batch.select(*self.layout.schema.names), "batch") as rows:
             return self.upsert_staged(rows, newer_by)
 
     def upsert_staged(self, batch: DataFrame, newer_by: Sequence[Column | str] = ()) -> set[int]:
         """`upsert` for a batch that already rests in files and can be read several times."""
         touched = {part for (part,) in batch.select(self._partition()).distinct().collect()}
-        if touched:
-            self._write(merge_by_key(self.read(touched), batch, self.layout.keys, newer_by), _PATCH)
-        return touched
-
-    def compact(self) -> None:
-        """Rewrite the table as one version, which keeps listing cheap after many upserts."""
-        self.replace(self.read())
-
-    def obsolete_versions(self) -> list[str]:
-        """Version folders that no new reader needs, for a retention policy to expire."""
-        needed = {folder.rpartition("/")[0] for folder in self.current_folders().values()}
-        return self.versions.older_than_current(keep=needed)
-
-    def current_folders(self) -> dict[int, str]:
-        """The folder that now holds each partition."""
-        folders: dict[int, str] = {}
-        for version in self.versions.finished():
-            names = [name for name in files.list_names(self.spark, version) if "=" in name]
-            for name in names:
-                folders.setdefault(int(name.partition("=")[2]), files.join(version, name))
-            if not any(name.startswith(_PATCH) for name in names):
-                break
-        return folders
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
+        if not touched:
+            return touched
+        draft = self.versions.draft()
+        merged = merge_by_key(self._read(draft.base, touched), batch, self.layout.keys, newer_by)
+        return self._write(draft, merged, keep_others=True)
+
+    def _read(self, version: Version, partitions: Collection[int] | None) -> DataFrame:
+        folders = [
+            folder
+            for name, folder in version.parts.items()
+            if partitions is None or _partition_of(name) in partitions
+        ]
+        if not folders:
+            return self._empty()
+        return self.spark.read.schema(self.layout.schema).parquet(*folders)
+
+    def _write(self, draft: Draft, rows: DataFrame, keep_others: bool) -> set[int]:
         # Rebalancing splits a large partition over many tasks and packs small ones together.
         # Sorting by key gives Parquet the statistics to skip most pages in a lookup.
         laid_out = (
             rows.select(*map(self._constrained, self.layout.schema))
-            .withColumn(kind, self._partition())
-            .hint("rebalance", kind)
-            .sortWithinPartitions(kind, *self.layout.keys)
+            .withColumn(_PART, self._partition())
+            .hint("rebalance", _PART)
+            .sortWithinPartitions(_PART, *self.layout.keys)
         )
-        marked_writer(laid_out).partitionBy(kind).parquet(self.versions.new_version())
+        laid_out.write.partitionBy(_PART).parquet(draft.path)
+        written = [name for name in files.list_names(self.spark, draft.path) if "=" in name]
+        self.versions.publish(draft, written, keep_others)
+        return set(map(_partition_of, written))
 
     def _constrained(self, field: StructField) -> Column:
         value = F.col(field.name).cast(field.dataType)
@@ -134,3 +116,7 @@ class StoredTable:
     def _empty(self) -> DataFrame:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.layout.schema]
         return self.spark.range(0).select(*nulls).where(F.lit(False))
+
+
+def _partition_of(folder_name: str) -> int:
+    return int(folder_name.removeprefix(f"{_PART}="))

@@ -1,61 +1,97 @@
-"""Numbered output folders, of which only the finished ones count.
+"""Numbered output folders, of which readers see only the newest published one.
 
 Overwriting a folder in place destroys the old data before the new data is safe. Every write here
-goes to a new subfolder instead, and readers ignore a subfolder until its marker file exists. A
-write that dies leaves an unmarked folder behind and changes nothing that a reader can see.
+goes to a new version instead, and is published by creating one small index file in it. A write that
+dies changes nothing that a reader can see.
 
-Each folder has one writer at a time.
+The index says in which version each *part*, such as a partition or a table, lies. A version can
+therefore rewrite some parts and keep the rest::
+
+    prices/v00000001/part=202403   <- still current
+                     part=202404
+           v00000002/part=202404   <- replaces April
+                     part=202405   <- adds May
+                     _index.json
 """
 
-from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+import json
+import re
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
 
 from quoteloom.storage import files
 
-_PREFIX = "v"
+_INDEX = "_index.json"
+_VERSION_NAME = re.compile(r"v[0-9]{8}")
 
 
-def marked_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that leaves ``_SUCCESS`` even where the cluster turns that marker off."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+class ConcurrentWriteError(RuntimeError):
+    """Another writer published while this one was working, so its work was not published."""
 
 
 @dataclass(frozen=True)
-class VersionedFolder:
-    """The versions under ``root``; one is finished once it holds the file ``marker``."""
+class Version:
+    """A published version and the folder of each part. Before the first, ``path`` is None."""
 
-    spark: SparkSession
-    root: str
-    marker: str = "_SUCCESS"
+    path: str | None = None
+    parts: Mapping[str, str] = field(default_factory=dict)
 
-    def started(self) -> list[str]:
-        """Every version, finished or not, newest first."""
-        return [self._path(number) for number in sorted(self._numbers(), reverse=True)]
 
-    def finished(self) -> Iterator[str]:
-        """The finished versions, newest first."""
-        for version in self.started():
-            if files.exists(self.spark, files.join(version, self.marker)):
-                yield version
+@dataclass(frozen=True)
+class Draft:
+    """The ``path`` for a new version, and the version that was current when it was begun."""
 
-    def current(self) -> str | None:
-        """The newest finished version, if there is one."""
-        return next(self.finished(), None)
+    path: str
+    base: Version
 
-    def new_version(self) -> str:
-        """The path that the next write should create."""
-        return self._path(max(self._numbers(), default=0) + 1)
 
-    def older_than_current(self, keep: Collection[str] = ()) -> list[str]:
-        """The versions before the current one, finished or not, except those in ``keep``."""
-        current = self.current() or ""
-        return [version for version in self.started() if version < current and version not in keep]
+@dataclass(frozen=True)
+class VersionedFolder:
+    """The versions under ``root``. It is meant for one writer at a time."""
 
-    def _numbers(self) -> list[int]:
-        names = files.list_names(self.spark, self.root)
-        return [int(name[1:]) for name in names if name[0] == _PREFIX and name[1:].isdecimal()]
+    spark: SparkSession
+    root: str
 
-    def _path(self, number: int) -> str:
-        return files.join(self.root, f"{_PREFIX}{number:08d}")
+    def current(self) -> Version:
+        """The newest published version. It stays readable, unchanged, after later writes."""
+        for path in self.paths():
+            if files.exists(self.spark, index := files.join(path, _INDEX)):
+                parts = json.loads(files.read_text(self.spark, index)).items()
+                return Version(path, {name: files.join(self.root, at) for name, at in parts})
+        return Version()
+
+    def paths(self) -> list[str]:
+        """Every version, published or not, newest first."""
+        names = filter(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.root))
+        return [files.join(self.root, name) for name in sorted(names, reverse=True)]
+
+    def draft(self) -> Draft:
+        """Begin the next version. Nothing that is written there is visible until `publish`."""
+        newest = max((int(path.rpartition("/v")[2]) for path in self.paths()), default=0)
+        return Draft(files.join(self.root, f"v{newest + 1:08d}"), self.current())
+
+    def publish(self, draft: Draft, parts: Iterable[str] = (), keep_others: bool = False) -> None:
+        """Make the draft current, with the named subfolders as its parts.
+
+        With ``keep_others``, the remaining parts of its base stay current too.
+        """
+        if self.current().path != draft.base.path:
+            raise ConcurrentWriteError(f"{self.root} changed while {draft.path} was written.")
+        folders = dict(draft.base.parts) if keep_others else {}
+        folders.update({name: files.join(draft.path, name) for name in parts})
+        index = {name: at.removeprefix(files.join(self.root, "")) for name, at in folders.items()}
+        files.publish_text(self.spark, files.join(draft.path, _INDEX), json.dumps(index, indent=1))
+
+    def obsolete_folders(self) -> list[str]:
+        """The older versions and parts that no new reader needs, for a retention policy."""
+        current = self.current()
+        needed = set(current.parts.values())
+        obsolete = []
+        for path in self.paths():
+            if current.path and path < current.path:
+                names = files.list_names(self.spark, path, folders_only=True)
+                parts = {files.join(path, name) for name in names}
+                obsolete += sorted(parts - needed) if parts & needed else [path]
+        return obsolete

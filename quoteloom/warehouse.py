@@ -16,9 +16,9 @@ from pyspark.sql.types import StructType
 
 from quoteloom import schemas
 from quoteloom.storage import files
-from quoteloom.storage.releases import Releases
 from quoteloom.storage.scratch import scratch_folder
 from quoteloom.storage.tables import Layout, StoredTable
+from quoteloom.storage.versions import VersionedFolder
 
 # Price fetches touch recent dates, so a daily load rewrites one or two months. The few bars from
 # before or after this century share a partition at either end.
@@ -47,6 +47,15 @@ class Warehouse:
         self.prices.create_if_absent()
         self.macro_observations.create_if_absent()
 
+    def obsolete_folders(self) -> list[str]:
+        """Superseded data that a retention policy may expire. Old run reports are not listed."""
+        tables = [
+            VersionedFolder(self.spark, self.path(namespace, name))
+            for namespace in ("bronze", "seeds", "quarantine", "live")
+            for name in files.list_names(self.spark, self.path(namespace), folders_only=True)
+        ]
+        return [folder for table in [*tables, self.gold] for folder in table.obsolete_folders()]
+
     def path(self, *names: str) -> str:
         """A location inside the warehouse."""
         return files.join(self.root, *names)
@@ -81,9 +90,9 @@ class Warehouse:
         return self.table("seeds/indicator_catalog", schemas.INDICATOR_CATALOG.toDDL())
 
     @property
-    def gold(self) -> Releases:
-        """The builds of the star schema."""
-        return Releases(self.spark, self.path("gold"))
+    def gold(self) -> VersionedFolder:
+        """The builds of the star schema. Each table is a part."""
+        return VersionedFolder(self.spark, self.path("gold"))
 
     @property
     def rejected_bars(self) -> StoredTable:

@@ -12,7 +12,7 @@ from quoteloom.quality.checks import ERROR
 from quoteloom.quality.rules import BUILD_RULES, with_severity
 from quoteloom.serving.history import UnknownKeyError
 from quoteloom.serving.published import PublishedMarket
-from quoteloom.storage.releases import Draft
+from quoteloom.storage.versions import VersionedFolder
 from quoteloom.warehouse import Warehouse
 from tests.builders import day, frame, observation, price, quote
 from tests.comparison import rows_of, sorted_rows
@@ -51,7 +51,7 @@ def sources(spark, **changed):
 
 
 def published(warehouse, name, *columns):
-    return sorted_rows(warehouse.gold.current().read(name), *columns)
+    return sorted_rows(PublishedMarket(warehouse).table(name), *columns)
 
 
 @pytest.fixture(scope="module")
@@ -122,18 +122,18 @@ def test_readers_see_one_whole_build_whatever_happens_to_later_ones(spark, wareh
         rebuild(warehouse, sources(spark, prices=later * 2))
     assert published(warehouse, "market_overview") == OVERVIEW
 
-    def stop(*_):
+    def stop(*arguments, **options):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Draft, "publish", stop)
+        patch.setattr(VersionedFolder, "publish", stop)
         rebuild(warehouse, sources(spark, prices=later))
     assert published(warehouse, "dim_asset", "ticker") == [("AAA",), ("NEW",)]
 
     rebuild(warehouse, sources(spark, prices=later))
     assert published(warehouse, "dim_asset", "ticker") == [("ZZZ",)]
     assert rows_of(reader.latest_prices(), "ticker") == [("AAA",), ("NEW",)]
-    assert len(warehouse.gold.obsolete_versions()) == 3
+    assert len(warehouse.gold.obsolete_folders()) == 3
 
 
 def test_a_partial_build_publishes_sound_branches_and_keeps_the_rest(spark, warehouse):

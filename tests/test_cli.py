@@ -39,7 +39,7 @@ def test_a_warehouse_is_set_up_loaded_built_and_exported(run, warehouse, landing
         ("macro", "--feed", table_path(landing, "macro_feed"), "--since", "2024-01-01"),
         ("build", "--rates", table_path(landing, "exchange_rates")),
         ("export", "--to", tmp_path / "site"),
-        ("compact",),
+        ("obsolete",),
     ]:
         assert run(*command) == 0
 

@@ -52,10 +52,10 @@ def test_a_strict_load_stops_at_any_failed_run(warehouse, feed):
 def test_a_load_that_stops_is_completed_by_running_it_again(warehouse, feed, monkeypatch):
     write = StoredTable._write
 
-    def lose_the_cluster(table, *arguments):
+    def lose_the_cluster(table, *arguments, **options):
         if table.path == warehouse.prices.path:
             raise ConnectionError
-        write(table, *arguments)
+        return write(table, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(StoredTable, "_write", lose_the_cluster)
@@ -67,7 +67,7 @@ def test_a_load_that_stops_is_completed_by_running_it_again(warehouse, feed, mon
 
 def test_an_empty_feed_only_creates_the_table(warehouse, tmp_path):
     assert load_prices(warehouse, land(tmp_path, "price_feed", [])) == LoadSummary(0, 0, 0)
-    assert len(warehouse.prices.versions.started()) == 1
+    assert len(warehouse.prices.versions.paths()) == 1
 
 
 def test_bars_can_come_from_another_format(spark, warehouse, feed, tmp_path):

@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from quoteloom.plans.bronze import DuplicateKeyError, import_snapshot, upsert_rows
 from quoteloom.storage import files
 from quoteloom.storage.scratch import SHARED_FOLDER_SETTING, scratch_folder, staged
+from quoteloom.storage.versions import ConcurrentWriteError
+from quoteloom.warehouse import Warehouse
 from tests.builders import day, frame, hour, observation, price
 from tests.comparison import sorted_rows
 
@@ -46,14 +49,14 @@ def test_upsert_rewrites_only_the_months_it_touches(spark, prices):
     before = set(prices.read().inputFiles())
     upsert_rows(prices, bars(spark, price("A", FEBRUARY, 9.0), price("A", MARCH, 4.0)), hour(1))
     kept = before & set(prices.read().inputFiles())
-    assert [Path(file).parent.name for file in kept] == ["whole=202401"]
+    assert [Path(file).parent.name for file in kept] == ["part=202401"]
     assert closes(prices) == [1.0, 9.0, 4.0, 3.0]
 
 
 def test_an_empty_batch_writes_nothing(spark, prices):
-    versions = prices.versions.started()
+    versions = prices.versions.paths()
     assert upsert_rows(prices, bars(spark), hour(1)) == 0
-    assert prices.versions.started() == versions
+    assert prices.versions.paths() == versions
 
 
 def test_a_repeated_key_is_refused(spark, prices):
@@ -72,7 +75,7 @@ def test_a_write_that_fails_changes_nothing_and_the_next_one_succeeds(spark, pri
 
 
 def test_files_of_a_write_that_never_finished_are_ignored(prices):
-    unfinished = files.join(prices.versions.new_version(), "patch=202401")
+    unfinished = files.join(prices.versions.draft().path, "part=202401")
     prices.read().withColumn("close", F.lit(-1.0)).write.parquet(unfinished)
     assert closes(prices) == [1.0, 2.0, 3.0]
 
@@ -83,15 +86,29 @@ def test_a_reader_keeps_its_version_during_later_writes(spark, prices):
     assert sorted_rows(opened, "close") == [(1.0,), (2.0,), (3.0,)]
 
 
-def test_compaction_makes_all_earlier_versions_obsolete(spark, prices):
+def test_superseded_partitions_and_versions_are_listed(spark, warehouse, prices):
     for close in (7.0, 8.0):
         upsert_rows(prices, bars(spark, price("A", JANUARY, close)), hour(1))
-    assert [Path(path).name for path in prices.obsolete_versions()] == ["v00000002"]
-    prices.compact()
-    assert len(prices.obsolete_versions()) == 3
+    superseded = [f"{prices.path}/v00000002", f"{prices.path}/v00000001/part=202401"]
+    assert warehouse.obsolete_folders() == superseded
     assert closes(prices) == [8.0, 2.0, 3.0]
 
 
+def test_a_writer_that_was_overtaken_does_not_publish(spark, prices):
+    slow_draft = prices.versions.draft()
+    files.make_folder(spark, slow_draft.path)
+    upsert_rows(prices, bars(spark, price("A", JANUARY, 7.0)), hour(1))
+    with pytest.raises(ConcurrentWriteError):
+        prices.versions.publish(slow_draft)
+    assert closes(prices) == [7.0, 2.0, 3.0]
+
+
+def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, prices, tmp_path):
+    copy = Warehouse(spark, shutil.copytree(warehouse.root, tmp_path / "a copy"))
+    assert all("a%20copy" in file for file in copy.prices.read().inputFiles())
+    assert closes(copy.prices) == [1.0, 2.0, 3.0]
+
+
 def test_replacing_with_no_rows_empties_the_table(prices):
     prices.replace(prices.read().where("false"))
     assert closes(prices) == []
@@ -100,7 +117,7 @@ def test_replacing_with_no_rows_empties_the_table(prices):
 def test_bootstrap_creates_declared_tables_and_keeps_rows(spark, warehouse, prices):
     warehouse.bootstrap()
     warehouse.bootstrap()
-    created = spark.read.parquet(warehouse.macro_observations.versions.current())
+    created = spark.read.parquet(warehouse.macro_observations.versions.current().path)
     assert created.columns == ["series_id", "fecha", "valor", "ingested_at", "landing_id"]
     assert closes(prices) == [1.0, 2.0, 3.0]
 

@@ -83,8 +83,8 @@ def test_shuffled_arrival_and_a_crash_change_nothing(
     stored = [read_table(spark, awkward_dir, name) for name in ("prices", "macro_observations")]
     write = StoredTable._write
 
-    def write_and_crash(*arguments):
-        write(*arguments)
+    def write_and_crash(*arguments, **options):
+        write(*arguments, **options)
         raise ConnectionError("stopped after a write, before the batch was acknowledged")
 
     def land_and_run(third):
