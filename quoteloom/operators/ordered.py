@@ -13,12 +13,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quoteloom.operators.search import with_counts_up_to
+from quoteloom.functions.arrays import count_up_to
 from quoteloom.session import shuffle_width
 from quoteloom.storage.scratch import materialize
 
 MIN_SLICE_ROWS = 20_000
 _SAMPLES_PER_SLICE = 32
+_CUTS_PER_PAGE = 255
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,7 @@ def length() -> Scan:
 class Lines:
     """Rows in order within their keys, as made by `line_up`.
 
-    If ``sliced``, the rows of long keys have a slice number in ``_slice`` and all others null.
+    If ``sliced``, ``_long`` marks the rows of long keys and ``_slice`` numbers their slices.
     """
 
     frame: DataFrame
@@ -119,12 +120,12 @@ class Lines:
 
     def rows(self) -> DataFrame:
         """The rows with the calculated columns."""
-        return self.frame.drop("_slice")
+        return self.frame.drop("_long", "_slice")
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         order = F.struct(*self.order)
         summaries = (
-            self.frame.where(F.col("_slice").isNotNull())
+            self.frame.where("_long")
             .groupBy(*self.keys, "_slice")
             .agg(*[scan.summary(order).alias(name) for name, scan in scans.items()])
         )
@@ -146,32 +147,53 @@ def line_up(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Lines
     if total <= slice_rows:
         return Lines(rows, keys, order)
 
-    cuts = materialize(_cut_points(rows, keys, order, slice_rows), "cuts")
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-    if most_cuts is None:
+    pages = materialize(_cut_pages(rows, keys, order, slice_rows), "cuts")
+    most_pages = pages.agg(F.max("_page")).first()[0]
+    if most_pages is None:
         return Lines(rows, keys, order)
+    return Lines(_with_slices(rows, pages, keys, order, most_pages), keys, order, sliced=True)
 
-    # About total / slice_rows cuts in all, so four per shuffle partition at any data size.
-    placed = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_place", F.struct(*order))
-    searched = with_counts_up_to(placed, "_cuts", {"_passed": "_place"}, most_cuts)
-    number = F.when(F.col("_cuts").isNotNull(), F.col("_passed"))
-    return Lines(searched.select(*rows.columns, number.alias("_slice")), keys, order, sliced=True)
 
-
-def _cut_points(
+def _cut_pages(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
 ) -> DataFrame:
+    """The sorted ``_cuts`` of each long key, in pages numbered from 1."""
     samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
     sample = rows.select(*keys, *order).sample(samples_per_slice / slice_rows, seed=0)
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    page = F.ceil(F.col("_rank") / (samples_per_slice * _CUTS_PER_PAGE))
     return (
-        sample.withColumn("_ends_slice", rank % samples_per_slice == 0)
-        .where("_ends_slice")
-        .groupBy(*keys)
+        sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        .where(F.col("_rank") % samples_per_slice == 0)
+        .groupBy(*keys, page.alias("_page"))
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
     )
 
 
+def _with_slices(
+    rows: DataFrame, pages: DataFrame, keys: Sequence[str], order: Sequence[str], most_pages: int
+) -> DataFrame:
+    """Find each row's page and then its place in it, so that no row carries a long list of cuts.
+
+    There are about four cuts per shuffle partition at any data size, which bounds both broadcasts.
+    """
+    first_cuts = F.sort_array(F.collect_list(F.get("_cuts", 0)))
+    starts = pages.groupBy(*keys).agg(first_cuts.alias("_cuts"))
+
+    def cuts_passed(longest: int) -> Column:
+        passed = count_up_to(F.col("_cuts"), F.col("_place"), longest)
+        return F.when(F.col("_cuts").isNotNull(), passed).otherwise(0)
+
+    number = F.col("_page") * _CUTS_PER_PAGE + cuts_passed(_CUTS_PER_PAGE)
+    return (
+        rows.withColumn("_place", F.struct(*order))
+        .join(F.broadcast(starts), list(keys), "left")
+        .withColumns({"_long": F.col("_cuts").isNotNull(), "_page": cuts_passed(most_pages)})
+        .drop("_cuts")
+        .join(F.broadcast(pages), [*keys, "_page"], "left")
+        .select(*rows.columns, "_long", number.alias("_slice"))
+    )
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.operators.search import with_counts_up_to
+from quoteloom.functions.arrays import count_up_to
 from quoteloom.operators.skew import salted_join
 from quoteloom.schemas import MEASURES, PRICE_KEY
 
@@ -47,15 +47,14 @@ def price_request_outcomes(requests: DataFrame, calendars: DataFrame) -> DataFra
     The answer itself is never produced: two binary searches in the `trading_calendars` give its
     ends, so the work does not grow with the length of the ranges asked for.
     """
-    joined = salted_join(requests.distinct(), calendars, "ticker", "left").withColumns(
+    days = F.col("days")
+    end = F.coalesce("hasta", F.try_element_at(days, F.lit(-1)))
+    searched = salted_join(requests.distinct(), calendars, "ticker", "left").withColumns(
         {
-            "eve": F.date_sub("desde", 1),
-            "end": F.coalesce("hasta", F.try_element_at("days", F.lit(-1))),
+            "days_before": count_up_to(days, F.date_sub("desde", 1), _DAYS_IN_CALENDAR),
+            "days_through": count_up_to(days, end, _DAYS_IN_CALENDAR),
         }
     )
-    searched = with_counts_up_to(
-        joined, "days", {"days_before": "eve", "days_through": "end"}, _DAYS_IN_CALENDAR
-    )
     row_count = F.greatest(F.col("days_through") - F.col("days_before"), F.lit(0))
     found = row_count > 0
     status = F.when(found, OK).when(F.col("days").isNotNull(), EMPTY).otherwise(NOT_FOUND)

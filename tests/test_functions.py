@@ -4,7 +4,7 @@ from datetime import UTC, date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from quoteloom.functions import dates, numbers, text
+from quoteloom.functions import arrays, dates, numbers, text
 from tests.builders import INF, NAN, frame
 from tests.comparison import rows_of
 
@@ -74,6 +74,16 @@ def test_weekdays_between_agrees_with_counting(spark):
         assert weekdays == sum(day.weekday() < 5 for day in between)
 
 
+def test_binary_search_counts_elements_up_to_the_probe(spark):
+    lists = [None, [], [5], [1, 3, 3, 3, 8], list(range(8))]
+    cases = [(items, probe) for items in lists for probe in [None, *range(-1, 10)]]
+    searched = frame(spark, "items array<int>, probe int", cases).withColumn(
+        "found", arrays.count_up_to(F.col("items"), F.col("probe"), longest=8)
+    )
+    for items, probe, found in rows_of(searched):
+        assert found == (0 if probe is None else sum(item <= probe for item in items or []))
+
+
 def test_title_case_starts_a_word_after_any_punctuation(check):
     cases = [("p2p_ÑANDÚ-24h", "P2p_Ñandú-24h"), ("d'él  s.r.l.", "D'Él  S.R.L."), ("", "")]
     check(text.title_case, "string", [*cases, (None, None)])

@@ -10,7 +10,6 @@ from quoteloom.operators import ordered
 from quoteloom.operators.asof import as_of_join
 from quoteloom.operators.components import connected_components
 from quoteloom.operators.intervals import greatest_in_force
-from quoteloom.operators.search import with_counts_up_to
 from quoteloom.operators.skew import salted_join
 from quoteloom.operators.smoothing import with_exponential_mean
 from tests.builders import day, frame, hour
@@ -75,14 +74,6 @@ def test_salted_join_refuses_joins_that_salt_would_double(spark):
         salted_join(spark.range(1), spark.range(1), "id", "full")
 
 
-def test_binary_search_counts_elements_up_to_the_probe(spark):
-    arrays = [None, [], [5], [1, 3, 3, 3, 8], list(range(8))]
-    cases = [(array, probe) for array in arrays for probe in [None, *range(-1, 10)]]
-    rows = frame(spark, "sorted array<int>, probe int", cases)
-    for array, probe, found in rows_of(with_counts_up_to(rows, "sorted", {"found": "probe"}, 8)):
-        assert found == (0 if probe is None else sum(item <= probe for item in array or []))
-
-
 def test_as_of_join_never_looks_ahead(spark):
     rows = frame(spark, "key string, on date", [("a", day(n)) for n in (1, 2, 4)] + [("b", day(9))])
     history = frame(spark, "key string, since date, n int", [("a", day(2), 20), ("a", day(5), 50)])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quoteloom.analytics import queries as analytics
 from quoteloom.analytics import sql as analytics_sql
 from quoteloom.models import queries as models
+from quoteloom.operators import ordered
 from quoteloom.revisions import queries as revisions
 from quoteloom.revisions import sql as revisions_sql
 from quoteloom.revisions.prices import contradicted_closes
@@ -98,6 +99,14 @@ def test_slicing_changes_no_result(spark, awkward_dir, small_slices, configure,
     assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
 
 
+def test_a_key_can_be_cut_into_thousands_of_slices(spark, small_slices, monkeypatch, plan_of):
+    monkeypatch.setattr(ordered, "shuffle_width", lambda _: 10_000)
+    rows = spark.range(40_000).withColumn("key", F.lit("hot"))
+    numbered = ordered.line_up(rows, ["key"], ["id"]).scan(number=ordered.position()).rows()
+    assert len(plan_of(numbered)) < 100_000
+    assert numbered.where(F.col("number") == F.col("id") + 1).count() == 40_000
+
+
 def test_a_much_fetched_bar_is_split_in_the_alert_join(spark, configure, plan_of):
     configure(
         {
