@@ -7,7 +7,7 @@ published.
 
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -20,7 +20,6 @@ from quoteloom.models.staging import stage_fx_rates, stage_macro, stage_prices
 from quoteloom.quality.checks import ERROR, Relations, Rule, evaluate
 from quoteloom.quality.rules import BUILD_RULES
 from quoteloom.schemas import MACRO_KEY, PRICE_KEY
-from quoteloom.serving.published import PublishedMarket
 from quoteloom.session import run_together
 from quoteloom.storage import files
 from quoteloom.warehouse import Warehouse
@@ -113,7 +112,8 @@ def rebuild(
 
     A relation that breaks an ``error`` rule fails, and whatever reads it is skipped. By default
     that raises `BuildFailedError` and publishes nothing. With ``publish_what_passes``, the sound
-    branches are published and the others keep their previous version.
+    branches are published and the others keep their previous version. The staging relations become
+    temporary views of the session.
     """
     draft = warehouse.gold.draft()
     build = Build(draft.path)
@@ -141,15 +141,6 @@ def define_relations(sources: Relations) -> dict[str, DataFrame]:
     return {model.name: relations[model.name] for model in MODELS}
 
 
-def published_relations(warehouse: Warehouse) -> Mapping[str, DataFrame]:
-    """The tables of the current build, with the staging views of this session's last build."""
-    published = PublishedMarket(warehouse)
-    return {
-        model.name: (warehouse.spark if model.layer == SILVER else published).table(model.name)
-        for model in MODELS
-    }
-
-
 def _build_stage(
     warehouse: Warehouse, build: Build, stage: Sequence[Model], sources: Relations
 ) -> None:

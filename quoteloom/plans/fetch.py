@@ -17,8 +17,8 @@ from quoteloom.sources.providers import chart_bars, chart_resource, series_resou
 from quoteloom.storage import files
 from quoteloom.storage.scratch import materialize
 
-# Each response gets a range of bar ids that a daily history of any length fits in.
-_BAR_IDS_PER_RESPONSE = date.max.toordinal()
+# Each response gets a range of bar ids with room for 270 years of daily bars.
+_BAR_IDS_PER_RESPONSE = 100_000
 
 
 class FetchError(RuntimeError):

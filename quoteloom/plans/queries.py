@@ -19,6 +19,7 @@ from quoteloom.plans.ingest import load_macro, load_prices
 from quoteloom.plans.refresh import refresh
 from quoteloom.quality.checks import ERROR, Relations, evaluate
 from quoteloom.quality.rules import BUILD_RULES, with_severity
+from quoteloom.serving.published import PublishedMarket
 from quoteloom.session import run_together
 from quoteloom.sources.folder import read_table, table_path
 from quoteloom.sources.macro_documents import parse_documents
@@ -65,9 +66,10 @@ def ingest_macro_since(
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and publish the star schema; the layer and size of each published relation."""
     warehouse = Warehouse.in_scratch(spark)
-    build.rebuild(warehouse, _build_sources(spark, data_dir))
+    result = build.rebuild(warehouse, _build_sources(spark, data_dir))
+    views_and_tables = result.relations | PublishedMarket(warehouse).tables()
     layers = {model.name: model.layer for model in build.MODELS}
-    return _sizes(spark, build.published_relations(warehouse), "layer", layers)
+    return _sizes(spark, views_and_tables, "layer", layers)
 
 
 def checked_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

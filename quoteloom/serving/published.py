@@ -22,6 +22,10 @@ class PublishedMarket:
             raise LookupError(f"{name} has not been published in {self._warehouse.root}.")
         return self._warehouse.spark.read.parquet(self._folders[name])
 
+    def tables(self) -> dict[str, DataFrame]:
+        """Every table of the build, by name."""
+        return {name: self.table(name) for name in self._folders}
+
     def latest_prices(self) -> DataFrame:
         """Every asset's latest close."""
         return snapshot.latest_prices(self._overview())
@@ -50,8 +54,8 @@ class PublishedMarket:
 
     def create_views(self) -> None:
         """Make every table of the build available to ``spark.sql`` under its own name."""
-        for name in self._folders:
-            self.table(name).createOrReplaceTempView(name)
+        for name, rows in self.tables().items():
+            rows.createOrReplaceTempView(name)
 
     def export(self, folder: str, page_size: int | None = None) -> None:
         """Write all histories and the overview as JSON: one document, or pages of a given size."""

@@ -1,4 +1,6 @@
-"""Every query that SQL can state returns what that SQL returns, on tidy and on awkward data."""
+"""Every query that SQL can state returns what that SQL returns, on sample, awkward and no data."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -102,19 +104,25 @@ STATED_IN_SQL = {
 NEED_A_STORED_KEY = (serving.price_series, serving.macro_series)
 
 
-def name_of(query):
-    return query.__name__
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark):
+    """The selected comparisons on one folder, several at a time, as each leaves most cores idle."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
 
+    def compare(query):
+        if request.param == "empty" and query in NEED_A_STORED_KEY:
+            with pytest.raises(UnknownKeyError):
+                query(spark, data_dir)
+        else:
+            assert_matches_sql(query(spark, data_dir), STATED_IN_SQL[query], data_dir)
 
-@pytest.mark.parametrize("query", STATED_IN_SQL, ids=name_of)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATED_IN_SQL[query], data_dir)
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {query: pool.submit(compare, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", STATED_IN_SQL, ids=name_of)
-def test_query_copes_with_empty_tables(spark, empty_dir, query):
-    if query in NEED_A_STORED_KEY:
-        with pytest.raises(UnknownKeyError):
-            query(spark, empty_dir)
-    else:
-        assert_matches_sql(query(spark, empty_dir), STATED_IN_SQL[query], empty_dir)
+@pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
