@@ -52,7 +52,7 @@ _OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the data made it stop."""
+    """Run one command. The exit status is 1 if it could not do its work."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quoteloom").setLevel(logging.INFO)
@@ -95,6 +95,8 @@ def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _fetch_macro(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Fetch macro documents from the provider and land them. The key is in MACRO_API_KEY."""
+    if API_KEY_VARIABLE not in os.environ:
+        raise fetch.FetchError(f"Set {API_KEY_VARIABLE} to the macro provider's key.")
     wanted = _wanted(args.keys, warehouse.indicator_catalog.read(), "series_id")
     transport = HttpTransport(args.url, {"api_key": os.environ[API_KEY_VARIABLE]})
     provider, now = Provider(transport, args.connections), datetime.now(UTC)

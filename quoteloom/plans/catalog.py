@@ -8,14 +8,16 @@ job. Views are replaced one by one; a reader that needs several tables of one bu
 from collections.abc import Sequence
 
 from quoteloom.models.staging import stage_macro, stage_prices
+from quoteloom.storage import files
 from quoteloom.storage.tables import StoredTable
 from quoteloom.warehouse import Warehouse
 
 
 def register_database(warehouse: Warehouse, database: str) -> None:
-    """Create ``database`` if absent, with a view of each raw, staged and published table."""
+    """Create ``database`` if absent, with views of the raw tables, their staging and the build."""
     if not database.isidentifier():
         raise ValueError(f"{database!r} is not a plain database name.")
+    warehouse = Warehouse(warehouse.spark, files.absolute(warehouse.spark, warehouse.root))
     prices, observations = warehouse.prices, warehouse.macro_observations
     published = warehouse.gold.current().parts
     views = {

@@ -22,7 +22,7 @@ _BAR_IDS_PER_RESPONSE = 100_000
 
 
 class FetchError(RuntimeError):
-    """A strict fetch could not get every key and landed nothing."""
+    """A fetch could not get what it had to, and landed nothing."""
 
 
 def tracked_tickers(runs: DataFrame) -> DataFrame:

@@ -81,8 +81,8 @@ def load_macro(
 
 def load_seeds(warehouse: Warehouse, asset_csv: str, indicator_csv: str) -> None:
     """Store both CSV catalogs as tables, replacing the previous ones."""
-    seeds = {asset_csv: warehouse.asset_catalog, indicator_csv: warehouse.indicator_catalog}
-    for path, table in seeds.items():
+    seeds = [(asset_csv, warehouse.asset_catalog), (indicator_csv, warehouse.indicator_catalog)]
+    for path, table in seeds:
         table.replace(read_seed(warehouse.spark, path, table.layout.schema))
 
 
@@ -102,8 +102,8 @@ def _record(reports: StoredTable, report: DataFrame, strict: bool) -> LoadSummar
         *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in summed],
     )
     summary = LoadSummary(**totals.first().asDict())
-    message = f"{summary}; each run is reported in {reports.versions.current()}"
+    message = f"{summary}; each run is reported in {reports.versions.current().path}"
     if strict and summary.failed_runs:
-        raise FailedRunsError(message)
+        raise FailedRunsError(f"Nothing was loaded, because runs failed: {message}")
     log.log(logging.WARNING if summary.failed_runs else logging.INFO, message)
     return summary

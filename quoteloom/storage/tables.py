@@ -16,6 +16,8 @@ from quoteloom.storage import files
 from quoteloom.storage.scratch import staged
 from quoteloom.storage.versions import Draft, Version, VersionedFolder
 
+UNPARTITIONED = "0"
+
 _PART = "part"
 
 
@@ -29,7 +31,7 @@ class Layout:
 
     schema: StructType
     keys: tuple[str, ...] = ()
-    partition: str = "0"
+    partition: str = UNPARTITIONED
 
 
 class StoredTable:
@@ -91,15 +93,14 @@ class StoredTable:
         return self.spark.read.schema(self.layout.schema).parquet(*folders)
 
     def _write(self, draft: Draft, rows: DataFrame, keep_others: bool) -> set[int]:
-        # Rebalancing splits a large partition over many tasks and packs small ones together.
+        rows = rows.select(*map(self._constrained, self.layout.schema))
+        rows = rows.withColumn(_PART, self._partition())
+        if self.layout.partition != UNPARTITIONED:
+            # This splits a large partition over many tasks and packs small ones together.
+            rows = rows.hint("rebalance", _PART)
         # Sorting by key gives Parquet the statistics to skip most pages in a lookup.
-        laid_out = (
-            rows.select(*map(self._constrained, self.layout.schema))
-            .withColumn(_PART, self._partition())
-            .hint("rebalance", _PART)
-            .sortWithinPartitions(_PART, *self.layout.keys)
-        )
-        laid_out.write.partitionBy(_PART).parquet(draft.path)
+        in_order = rows.sortWithinPartitions(_PART, *self.layout.keys)
+        in_order.write.partitionBy(_PART).parquet(draft.path)
         written = [name for name in files.list_names(self.spark, draft.path) if "=" in name]
         self.versions.publish(draft, written, keep_others)
         return set(map(_partition_of, written))

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from quoteloom import schemas
 from quoteloom.storage import files
 from quoteloom.storage.scratch import scratch_folder
-from quoteloom.storage.tables import Layout, StoredTable
+from quoteloom.storage.tables import UNPARTITIONED, Layout, StoredTable
 from quoteloom.storage.versions import VersionedFolder
 
 # Price fetches touch recent dates, so a daily load rewrites one or two months. The few bars from
@@ -61,7 +61,7 @@ class Warehouse:
         return files.join(self.root, *names)
 
     def table(
-        self, name: str, columns: str, keys: tuple[str, ...] = (), partition: str = "0"
+        self, name: str, columns: str, keys: tuple[str, ...] = (), partition: str = UNPARTITIONED
     ) -> StoredTable:
         """The table in the subfolder ``name``, with its ``columns`` given as DDL."""
         layout = Layout(StructType.fromDDL(columns), keys, partition)

@@ -87,6 +87,12 @@ def where(tmp_path, monkeypatch):
     return ("--landing", tmp_path, "--url", "https://provider.invalid")
 
 
+def test_a_missing_api_key_is_explained(run, where, monkeypatch, caplog):
+    monkeypatch.delenv(cli.API_KEY_VARIABLE)
+    assert run("fetch-macro", *where) == 1
+    assert cli.API_KEY_VARIABLE in caplog.text
+
+
 def test_backfill_asks_for_a_history_that_ended_long_ago(spark, run, landing, tmp_path, where):
     assert run("init", "--snapshot", landing) == 0
     assert run("backfill", *where) == 0

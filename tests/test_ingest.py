@@ -44,7 +44,7 @@ def test_price_load_takes_sound_runs_and_accounts_for_the_rest(warehouse, feed):
 
 
 def test_a_strict_load_stops_at_any_failed_run(warehouse, feed):
-    with pytest.raises(FailedRunsError):
+    with pytest.raises(FailedRunsError, match="failed_runs=1.*reports/price_runs/v00000001$"):
         load_prices(warehouse, feed, strict=True)
     assert stored_rows(warehouse.prices) == STORED
 

@@ -1,7 +1,9 @@
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -142,3 +144,19 @@ def test_scratch_space_lies_in_the_clusters_shared_folder():
 def test_a_cluster_without_a_shared_folder_is_an_error():
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         scratch_folder(cluster_session({}), "work")
+
+
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one():
+    context = Mock(master="local[2]", applicationId="app")
+    context.getCheckpointDir.side_effect = [None, "file:/chosen"]
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert scratch_folder(session, "work").startswith("file:/chosen/quoteloom-app/work-")
+    context.setCheckpointDir.assert_called_once()
+
+
+def test_stored_files_are_sorted_by_key(spark, warehouse):
+    rows = [price(ticker, on, 1.0) for on in (40, 3, 1, 2) for ticker in "CAB"]
+    import_snapshot(warehouse.prices, frame(spark, "prices", rows))
+    for file in Path(warehouse.prices.path).glob("*/*/*.parquet"):
+        keys = pq.ParquetFile(file).read(["ticker", "fecha"])
+        assert keys == keys.sort_by([("ticker", "ascending"), ("fecha", "ascending")])
