@@ -9,14 +9,18 @@ from quoteloom.analytics.returns import closes_with_returns
 from quoteloom.schemas import PRICE_KEY
 from quoteloom.session import shuffle_width
 
+GRAINS = ("week", "month", "quarter", "year")
+
 _DAYS_IN_52_WEEKS = 364
 
 
 def resample(prices: DataFrame, grains: Sequence[str] = ("week", "month")) -> DataFrame:
-    """Roll daily bars up to each grain (``week``, ``month``, ``quarter``, ``year``) in one scan.
+    """Roll daily bars up to each of the given `GRAINS` in one scan.
 
     Weeks start on Monday. A summed volume that does not fit a bigint is null.
     """
+    if not grains or not set(grains) <= set(GRAINS):
+        raise ValueError(f"Choose grains from {GRAINS}, not {grains}.")
     periods = [
         F.struct(F.lit(grain).alias("grain"), F.trunc("fecha", grain).alias("period_start"))
         for grain in grains

@@ -97,6 +97,8 @@ def month_end_snapshots(
     first. A reading is then repeated for the months until the next one, so the history is not
     scanned again for each snapshot.
     """
+    if first > last:
+        raise ValueError(f"The period from {first} to {last} is reversed.")
     first_month, last_month = month_number(F.lit(first)), month_number(F.lit(last))
 
     def monthly(rows: DataFrame, metric_type: str) -> DataFrame:

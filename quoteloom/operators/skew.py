@@ -23,7 +23,8 @@ def salted_join(
     dealt to salts and its rows in ``other`` are repeated once per salt.
 
     Only the ``width`` busiest keys need salt: any further key holds less than an even share of one
-    task. That also bounds the one table that is broadcast.
+    task. That also bounds the one table that is broadcast. Finding them reads ``skewed`` a second
+    time, so it must be deterministic.
 
     Set ``fans_out`` if ``other`` has many rows per key. The join then keeps its full width, where
     Spark would see a small ``skewed`` and broadcast or coalesce it, undoing the salt.

@@ -1,7 +1,9 @@
 import numpy as np
+import pytest
 
-from quoteloom.analytics import queries, risk, sql
+from quoteloom.analytics import bars, queries, risk, sql
 from quoteloom.analytics.market import QUANTILE_LEVELS
+from quoteloom.models.queries import overview_month_end_history
 from quoteloom.models.sql import ASSET_DIMENSION_SQL
 from tests.builders import day, frame, price
 from tests.comparison import rows_of, run_sql, sorted_rows
@@ -27,3 +29,21 @@ def test_drawdown_ties_go_to_the_earliest_peak_and_trough(spark):
     closes = [8.0, 10.0, 10.0, 0.0, 5.0, 9.0, 10.0, 20.0, 10.0]
     prices = frame(spark, "prices", [price("A", on, close) for on, close in enumerate(closes)])
     assert rows_of(risk.worst_drawdowns(prices)) == [("A", -0.5, day(1), day(4), day(6))]
+
+
+def test_no_returns_give_no_quantiles(spark, empty_dir):
+    assert rows_of(queries.approx_return_quantiles(spark, empty_dir)) == []
+
+
+def test_a_volume_that_overflows_only_on_the_way_is_still_summed(spark):
+    volumes = [2**63 - 1, 2**63 - 1, -(2**63)]
+    prices = frame(spark, "prices", [price("A", on, 1.0, n) for on, n in enumerate(volumes, 1)])
+    quarters = bars.resample(prices, ["quarter"])
+    assert rows_of(quarters, "period_start", "volume") == [(day(1), 2**63 - 2)]
+
+
+def test_senseless_periods_are_refused(spark, empty_dir):
+    with pytest.raises(ValueError, match="Choose grains"):
+        bars.resample(frame(spark, "prices", []), ["fortnight"])
+    with pytest.raises(ValueError, match="reversed"):
+        overview_month_end_history(spark, empty_dir, first=day(90), last=day(1))

@@ -50,3 +50,7 @@ def test_coverage_estimates_are_within_five_percent(spark, data_dir):
         assert feed_rows == len(pairs)
         for estimate, exact in zip(estimates, [len(dict(pairs)), len(set(pairs))], strict=True):
             assert abs(estimate - exact) <= max(2, 0.05 * exact)
+
+
+def test_an_empty_feed_covers_no_period(spark, empty_dir):
+    assert rows_of(approx_feed_coverage(spark, empty_dir)) == []

@@ -81,6 +81,11 @@ def test_overview_pages_hold_every_metric_once_in_key_order(spark, data_dir, sma
     assert metrics == as_json_objects(market_overview(spark, data_dir))
 
 
+@pytest.mark.parametrize("query", [queries.export_history_json, queries.export_overview_pages])
+def test_empty_tables_export_no_responses(spark, empty_dir, query):
+    assert rows_of(query(spark, empty_dir)) == []
+
+
 def test_a_new_export_replaces_the_previous_one(spark, tmp_path):
     no_prices = frame(spark, "prices", [])
     for series_id in ("OLD", "NEW"):
