@@ -4,29 +4,33 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.plans import build, fetch, ingest
 from quoteloom.plans.backfill import backfill_requests
-from quoteloom.plans.bronze import import_snapshot
 from quoteloom.plans.catalog import register_database
 from quoteloom.plans.refresh import refresh, stored_sources
+from quoteloom.plans.trial import import_tables
 from quoteloom.quality.checks import ERROR
 from quoteloom.quality.rules import BUILD_RULES, with_severity
 from quoteloom.serving.published import PublishedMarket
 from quoteloom.session import build_session
 from quoteloom.sources.downloads import HttpTransport, Provider
-from quoteloom.sources.folder import read_table, table_path
+from quoteloom.sources.exchange_rates import read_exchange_rates, read_exchange_rates_over_jdbc
+from quoteloom.sources.folder import table_path
 from quoteloom.streaming import monitors, overview, upserts
 from quoteloom.streaming.runner import Pace
 from quoteloom.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Secrets are read from the environment, since a command line is visible to other users.
 API_KEY_VARIABLE = "MACRO_API_KEY"
+JDBC_URL_VARIABLE = "RATES_JDBC_URL"
+
 STREAMS = ("prices", "macro", "overview", "alerts", "health", "lookups")
 
 _OPTIONS = {
@@ -41,7 +45,7 @@ _OPTIONS = {
     "--feed": {"required": True, "help": "Parquet file or folder of the landed feed"},
     "--since": {"type": date.fromisoformat, "help": "first date wanted; by default all history"},
     "--strict": {"action": "store_true", "help": "stop at any fault instead of working around it"},
-    "--rates": {"required": True, "help": "exchange rates: a Parquet path or table:NAME"},
+    "--rates": {"required": True, "help": "exchange rates: a path, table:NAME or jdbc:NAME"},
     "--partial": {"action": "store_true", "help": "publish the tables that pass if others fail"},
     "--job": {"required": True, "choices": STREAMS, "help": "the streaming job to run"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
@@ -70,9 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _init(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Create the warehouse; existing rows are kept."""
     if args.snapshot:
-        for name in ("prices", "macro_observations"):
-            rows = read_table(warehouse.spark, args.snapshot, name)
-            import_snapshot(getattr(warehouse, name), rows)
+        import_tables(warehouse, args.snapshot, "prices", "macro_observations")
     warehouse.bootstrap()
 
 
@@ -95,10 +97,8 @@ def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _fetch_macro(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Fetch macro documents from the provider and land them. The key is in MACRO_API_KEY."""
-    if API_KEY_VARIABLE not in os.environ:
-        raise fetch.FetchError(f"Set {API_KEY_VARIABLE} to the macro provider's key.")
     wanted = _wanted(args.keys, warehouse.indicator_catalog.read(), "series_id")
-    transport = HttpTransport(args.url, {"api_key": os.environ[API_KEY_VARIABLE]})
+    transport = HttpTransport(args.url, {"api_key": _secret(API_KEY_VARIABLE)})
     provider, now = Provider(transport, args.connections), datetime.now(UTC)
     _log_fetch(fetch.fetch_macro(wanted, provider, args.landing, now, args.since, args.strict))
 
@@ -116,7 +116,8 @@ def _macro(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _build(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Rebuild, check and publish the star schema."""
     rules = with_severity(ERROR, BUILD_RULES) if args.strict else BUILD_RULES
-    result = build.rebuild(warehouse, stored_sources(warehouse, args.rates), rules, args.partial)
+    sources = stored_sources(warehouse, _exchange_rates(warehouse.spark, args.rates))
+    result = build.rebuild(warehouse, sources, rules, args.partial)
     if result.with_status(build.FAILED):
         raise build.BuildFailedError(result)
 
@@ -124,7 +125,7 @@ def _build(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load both feeds, then rebuild and publish."""
     feeds = [table_path(args.landing, name) for name in ("price_feed", "macro_feed")]
-    refresh(warehouse, *feeds, args.rates)
+    refresh(warehouse, *feeds, _exchange_rates(warehouse.spark, args.rates))
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -192,6 +193,21 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _secret(variable: str) -> str:
+    if variable not in os.environ:
+        raise SystemExit(f"This command needs the environment variable {variable}.")
+    return os.environ[variable]
+
+
+def _exchange_rates(spark: SparkSession, location: str) -> DataFrame:
+    scheme, _, table = location.partition(":")
+    if scheme != "jdbc":
+        return read_exchange_rates(spark, location)
+    today = datetime.now(UTC).date()
+    recent_years = (today - timedelta(days=5 * 365), today)
+    return read_exchange_rates_over_jdbc(spark, _secret(JDBC_URL_VARIABLE), table, recent_years)
+
+
 def _wanted(keys: list[str] | None, catalog: DataFrame, column: str) -> DataFrame:
     if not keys:
         return catalog.select(column)

@@ -5,7 +5,6 @@ warehouse holds afterwards, which makes it a full rehearsal of the real job.
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +13,9 @@ from quoteloom.models.queries import stg_macro, stg_prices
 from quoteloom.operators.stack import stack
 from quoteloom.plans import build, incremental
 from quoteloom.plans.backfill import backfill_requests
-from quoteloom.plans.bronze import import_snapshot
 from quoteloom.plans.ingest import load_macro, load_prices
 from quoteloom.plans.refresh import refresh
+from quoteloom.plans.trial import trial_warehouse
 from quoteloom.quality.checks import ERROR, Relations, evaluate
 from quoteloom.quality.rules import BUILD_RULES, with_severity
 from quoteloom.serving.published import PublishedMarket
@@ -28,17 +27,6 @@ from quoteloom.storage.scratch import materialize
 from quoteloom.warehouse import Warehouse
 
 
-def trial_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
-    """A scratch warehouse that starts with copies of the folder's named tables."""
-    warehouse = Warehouse.in_scratch(spark)
-    copies = [
-        partial(import_snapshot, getattr(warehouse, name), read_table(spark, data_dir, name))
-        for name in tables
-    ]
-    run_together(spark, *copies)
-    return warehouse
-
-
 def ingest_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after loading every sound run of the price feed."""
     warehouse = trial_warehouse(spark, data_dir, "prices")
@@ -96,7 +84,7 @@ def refresh_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
         trial_warehouse(spark, data_dir, *stored),
         price_feed=table_path(data_dir, "price_feed"),
         macro_feed=table_path(data_dir, "macro_feed"),
-        exchange_rates=table_path(data_dir, "exchange_rates"),
+        exchange_rates=read_table(spark, data_dir, "exchange_rates"),
     )
 
 

@@ -7,23 +7,22 @@ from quoteloom.plans.ingest import load_macro, load_prices
 from quoteloom.quality.checks import Relations
 from quoteloom.serving.published import PublishedMarket
 from quoteloom.session import run_together
-from quoteloom.sources.exchange_rates import read_exchange_rates
 from quoteloom.warehouse import Warehouse
 
 
-def stored_sources(warehouse: Warehouse, exchange_rates: str) -> Relations:
+def stored_sources(warehouse: Warehouse, exchange_rates: DataFrame) -> Relations:
     """What a build reads: the warehouse's raw tables and catalogs, and the external rates."""
     return {
         "prices": warehouse.prices.read(),
         "macro_observations": warehouse.macro_observations.read(),
-        "exchange_rates": read_exchange_rates(warehouse.spark, exchange_rates),
+        "exchange_rates": exchange_rates,
         "asset_catalog": warehouse.asset_catalog.read(),
         "indicator_catalog": warehouse.indicator_catalog.read(),
     }
 
 
 def refresh(
-    warehouse: Warehouse, price_feed: str, macro_feed: str, exchange_rates: str
+    warehouse: Warehouse, price_feed: str, macro_feed: str, exchange_rates: DataFrame
 ) -> DataFrame:
     """Bring the warehouse up to date and return the overview that it then publishes.
 

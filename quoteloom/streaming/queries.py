@@ -6,7 +6,7 @@ Each works in a new scratch warehouse and returns the table that the job maintai
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.models.queries import stg_macro, stg_prices
-from quoteloom.plans.queries import trial_warehouse
+from quoteloom.plans.trial import trial_warehouse
 from quoteloom.sources.folder import table_path
 from quoteloom.streaming import monitors, overview, upserts
 from quoteloom.warehouse import Warehouse

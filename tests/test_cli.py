@@ -1,5 +1,6 @@
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -87,10 +88,20 @@ def where(tmp_path, monkeypatch):
     return ("--landing", tmp_path, "--url", "https://provider.invalid")
 
 
-def test_a_missing_api_key_is_explained(run, where, monkeypatch, caplog):
+def test_a_missing_secret_is_explained(run, where, monkeypatch):
     monkeypatch.delenv(cli.API_KEY_VARIABLE)
-    assert run("fetch-macro", *where) == 1
-    assert cli.API_KEY_VARIABLE in caplog.text
+    with pytest.raises(SystemExit, match=cli.API_KEY_VARIABLE):
+        run("fetch-macro", *where)
+
+
+def test_rates_can_come_from_their_owners_database(spark, run, warehouse, landing, monkeypatch):
+    # The address is made up; no database is contacted.
+    read_over_jdbc = Mock(return_value=read_table(spark, landing, "exchange_rates"))
+    monkeypatch.setattr(cli, "read_exchange_rates_over_jdbc", read_over_jdbc)
+    monkeypatch.setenv(cli.JDBC_URL_VARIABLE, "jdbc:none")
+    assert run("build", "--rates", "jdbc:fx.rates") == 0
+    assert read_over_jdbc.call_args.args[1:3] == ("jdbc:none", "fx.rates")
+    assert rows_of(PublishedMarket(warehouse).latest_fx(), "oficial.value") == [(6.96,)]
 
 
 def test_backfill_asks_for_a_history_that_ended_long_ago(spark, run, landing, tmp_path, where):
