@@ -100,7 +100,8 @@ class Lines:
 
     def scan(self, **scans: Scan) -> "Lines":
         """Add one column for each named calculation."""
-        group = [*self.keys, "_slice"] if self.sliced else self.keys
+        # With ``_long`` in the partitioning, a filter on it can pass below this window.
+        group = [*self.keys, "_long", "_slice"] if self.sliced else self.keys
         in_order = Window.partitionBy(*group).orderBy(*self.order)
         rows = self.frame.withColumns({name: scan.within(in_order) for name, scan in scans.items()})
         if self.sliced:
@@ -126,12 +127,12 @@ class Lines:
         order = F.struct(*self.order)
         summaries = (
             self.frame.where("_long")
-            .groupBy(*self.keys, "_slice")
+            .groupBy(*self.keys, "_long", "_slice")
             .agg(*[scan.summary(order).alias(name) for name, scan in scans.items()])
         )
         slices = Window.partitionBy(*self.keys).orderBy("_slice")
         carried = [scan.carry(F.col(name), slices).alias(name) for name, scan in scans.items()]
-        return summaries.select(*self.keys, "_slice", F.struct(*carried).alias("_carried"))
+        return summaries.select(*self.keys, "_long", "_slice", F.struct(*carried).alias("_carried"))
 
 
 def line_up(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Lines:

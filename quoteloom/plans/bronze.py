@@ -34,8 +34,8 @@ def fetch_recency() -> list[Column | str]:
 
 
 def import_snapshot(table: StoredTable, rows: DataFrame) -> None:
-    """Start a table from rows that were kept elsewhere. An existing table is left alone."""
-    if not table.exists():
+    """Start a table from rows that were kept elsewhere. One that has rows is left alone."""
+    if table.is_empty():
         table.replace(rows.withColumn("landing_id", F.lit(None)))
 
 

@@ -11,7 +11,7 @@ from quoteloom.warehouse import Warehouse
 
 
 def import_tables(warehouse: Warehouse, data_dir: str, *names: str) -> None:
-    """Start the named raw tables and catalogs from a data folder; existing ones are left alone."""
+    """Start the named raw tables and catalogs from a data folder, unless they already have rows."""
     tables = {
         "prices": warehouse.prices,
         "macro_observations": warehouse.macro_observations,

@@ -47,6 +47,10 @@ class StoredTable:
         """Whether any write has been published."""
         return self.versions.current().path is not None
 
+    def is_empty(self) -> bool:
+        """Whether the table is absent or has no rows. No data is read."""
+        return not self.versions.current().parts
+
     def create_if_absent(self) -> None:
         """Create the table empty, with its declared schema. Existing rows are kept."""
         draft = self.versions.draft()

@@ -124,6 +124,13 @@ def test_bootstrap_creates_declared_tables_and_keeps_rows(spark, warehouse, pric
     assert closes(prices) == [1.0, 2.0, 3.0]
 
 
+def test_a_snapshot_fills_an_empty_table_but_never_replaces_rows(spark, warehouse):
+    warehouse.bootstrap()
+    for close in (1.0, 2.0):
+        import_snapshot(warehouse.prices, frame(spark, "prices", [price("A", JANUARY, close)]))
+    assert closes(warehouse.prices) == [1.0]
+
+
 def test_staged_rows_are_removed_after_their_block(spark):
     with staged(spark.range(3), "numbers") as rows:
         written = rows.inputFiles()
