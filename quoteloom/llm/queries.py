@@ -1,14 +1,23 @@
 """The corpus operators applied to the tables of a data folder, with production parameters."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.llm.bpe import decode_documents, encode_documents
+from quoteloom.llm.context_tree import code_lengths
+from quoteloom.llm.decontamination import find_leaks
+from quoteloom.llm.graph_search import search_graph
+from quoteloom.llm.line_dedup import remove_duplicate_lines
+from quoteloom.llm.neighbour_graph import build_graph
+from quoteloom.llm.ngram_join import jaccard_join
 from quoteloom.llm.quality import MIN_SCORE, score_quality
 from quoteloom.llm.secret_scan import KNOWN_FORMS, find_secrets
 from quoteloom.llm.sharding import assign_shards
 from quoteloom.llm.steps import text_or_empty
 from quoteloom.llm.vocabulary import Vocabulary
+from quoteloom.llm.word_baseline import word_baseline
 from quoteloom.sources.folder import table_path
 
 SHARDS = 24
@@ -20,6 +29,29 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat earlier ones, and which those were."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_duplicate_lines(documents).withColumn("n_removed", F.size("removed_lines"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by context-tree weighting, beside a word-count baseline.
+
+    Both learn from nine tenths of the documents; the rest is held out.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = _fold(10) == 0
+    baseline = word_baseline(documents, ~held_out)
+    return baseline.join(code_lengths(documents, ~held_out), "doc_id").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        *baseline.drop("doc_id").columns,
+        (-math.log10(2) * F.col("bits")).alias("score"),
+        "bits_per_byte",
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the known forms."""
     found = find_secrets(read_corpus_table(spark, data_dir, "documents"))
@@ -40,6 +72,35 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component and link count, at a similarity of 0.9 on three-word shingles."""
+    return jaccard_join(read_corpus_table(spark, data_dir, "documents"), width=3, similarity=0.9)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of each one whose id is divisible by 50, among all others."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return search_graph(build_graph(embeddings), embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and how much of them."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    leaks = find_leaks(documents, read_corpus_table(spark, data_dir, "benchmark"))
+    per_document = leaks.groupBy("doc_id").agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.sum("covered").alias("covered"),
+        F.sum("changed").alias("changed"),
+    )
+    return documents.select("doc_id").join(per_document, "doc_id", "left").select(
+        "doc_id",
+        F.col("covered").isNotNull().alias("contaminated"),
+        F.zeroifnull("covered").alias("tokens_covered"),
+        F.zeroifnull("changed").alias("slots_changed"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict. A quarter of the labels is held out."""
     held_out = _fold(4) == 2

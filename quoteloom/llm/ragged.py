@@ -79,9 +79,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def set_fingerprints(hashes: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-    """Two signed 64-bit halves that identify each set of hashes, whatever its order."""
-    return [reduce_runs(np.add, half, sizes).view(np.int64) for half in (hashes, mix(hashes))]
+def set_fingerprints(hashes: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """Sixteen bytes that identify each set of hashes, whatever its order."""
+    halves = np.column_stack([reduce_runs(np.add, half, sizes) for half in (hashes, mix(hashes))])
+    return to_binaries(halves.ravel(), np.full(len(sizes), 2))
 
 
 def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -95,8 +95,22 @@ def map_texts(
     return map_partitions(rows, lambda batches: map(compute, text_chunks(batches)), schema)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def map_groups(
+    groups: GroupedData, compute: Callable[[pa.RecordBatch], Sequence], schema: str
+) -> DataFrame:
+    """``applyInArrow`` for a function from a group, which must be bounded, to a list of columns."""
+    fields = arrow_schema(schema)
+
+    def run(group: pa.Table) -> pa.Table:
+        return pa.table(list(compute(group.combine_chunks().to_batches()[0])), schema=fields)
+
+    return groups.applyInArrow(run, schema)
+
+
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches so that arrays over their ``text`` stay in the CPU cache. Texts stay whole."""
     for batch in batches:
-        for rows in portions(pc.binary_length(batch["text"]).to_numpy() + 64, CHUNK_BYTES):
+        for rows in portions(pc.binary_length(batch["text"]).to_numpy() + 64, size):
             yield batch[rows]
