@@ -1,18 +1,17 @@
 """Sorting assets by how they trade: proposed types, and risk segments."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.analytics.returns import closes_with_returns
 from quoteloom.functions.numbers import finite_or_null, is_positive
+from quoteloom.learning.kmeans import fit_centres, nearest_centre
 from quoteloom.models.dimensions import ASSET_TYPES, describe_assets
-from quoteloom.session import run_together
+from quoteloom.session import shuffle_width
 from quoteloom.storage.scratch import materialize
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
@@ -22,8 +21,6 @@ _TEST_DIGITS = ("0", "1", "2", "3")
 _SATURDAY = 5
 
 _RISK_TRAITS = ("typical_move", "liquidity")
-_KMEANS_SEEDS = (1, 2, 3)
-_TICKERS_PER_TASK = 250_000
 
 
 def propose_types(prices: DataFrame, catalog: DataFrame, min_bars: int = 20) -> DataFrame:
@@ -50,17 +47,13 @@ def risk_segments(prices: DataFrame, segments: int = 4, min_returns: int = 60) -
 
     Segments are numbered from the calmest to the most volatile.
     """
-    traits = materialize(_risk_traits(prices, min_returns), "risk-traits")
-    count, features = _standardised(traits, _RISK_TRAITS)
+    spread = _risk_traits(prices, min_returns).repartition(shuffle_width(prices.sparkSession))
+    traits = materialize(spread, "risk-traits")
+    count, point = _standardised(traits, _RISK_TRAITS)
     if not count:
         return traits.withColumn("segment", F.lit(0))
-
-    points = traits.withColumn("features", features)
-    best = _tightest_clustering(points, segments, tasks=1 + count // _TICKERS_PER_TASK)
-    centres = [tuple(centre) for centre in best.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    segment = F.get(numbers, "prediction").alias("segment")
-    return best.transform(points).select(*traits.columns, segment)
+    centres = fit_centres(traits, "ticker", point, segments)
+    return traits.withColumn("segment", nearest_centre(point, centres))
 
 
 def _trading_behaviour(prices: DataFrame, min_bars: int) -> DataFrame:
@@ -109,23 +102,12 @@ def _risk_traits(prices: DataFrame, min_returns: int) -> DataFrame:
     )
 
 
-def _tightest_clustering(points: DataFrame, segments: int, tasks: int) -> KMeansModel:
-    # A random start depends on the row order, so fix that order independently of the cluster.
-    ordered = points.repartition(tasks, "ticker").sortWithinPartitions("ticker").persist()
-    starts = [KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3) for seed in _KMEANS_SEEDS]
-    try:
-        fits = run_together(points.sparkSession, *[partial(start.fit, ordered) for start in starts])
-    finally:
-        ordered.unpersist()
-    return min(fits, key=lambda model: model.summary.trainingCost)
-
-
-def _standardised(rows: DataFrame, columns: Sequence[str]) -> tuple[int, Column]:
-    """The number of rows, and the columns as a vector of z-scores; a constant column scores 0."""
-    moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in columns]
+def _standardised(rows: DataFrame, columns: Sequence[str]) -> tuple[int, list[Column]]:
+    """The number of rows, and the columns as z-scores; a constant column scores 0."""
+    # Partial sums arrive in varying order. Single precision makes reruns agree exactly.
+    moments = [F.array(F.avg(name), F.stddev_pop(name)).cast("array<float>") for name in columns]
     count, *measured = rows.agg(F.count("*"), *moments).first()
-    scores = [
+    return count, [
         (F.col(name) - mean) / spread if spread else F.lit(0.0)
         for name, (mean, spread) in zip(columns, measured, strict=True)
     ]
-    return count, array_to_vector(F.array(*scores))

@@ -11,11 +11,10 @@ from quoteloom.schemas import MACRO_KEY
 from quoteloom.storage.scratch import materialize
 
 _STEP_FEATURES = ("drift", "steady_drift", "reversion", "last_surprise")
-_WARM_UP_VALUES = 12
+_HALF_WEIGHT_STEPS = 12
 _STEP_LIMIT = 5.0
 
 _VOLATILITY_FEATURES = ("last_block", "block_before")
-_USUAL_BLOCKS = 25
 _VOLATILITY_FLOOR = 1e-6
 _LOG_RATIO_LIMIT = 1.0
 
@@ -27,13 +26,15 @@ def backtest_next_value(
 
     Steps are measured in units of the series' own mean step so far, so that one regression serves
     rates and head counts alike. It learns how far to trust a trend, a pull back to the mean and the
-    last surprise. Every series weighs the same, whatever its length.
+    last surprise. Every series weighs about the same, whatever its length. Its first steps count
+    for less, since their unit and features rest on few values.
     """
     steps = materialize(_step_features(observations, min_values), "macro-features")
     is_held_out = F.col("number") > F.col("n_values") - held_out
-    training = steps.where(~is_held_out & (F.col("number") > _WARM_UP_VALUES))
-    step = fit_linear(training, _STEP_FEATURES, "next_step", weight=1 / F.col("n_values"))
     previous = F.col("previous_valor")
+    training = steps.where(~is_held_out & previous.isNotNull())
+    maturity = 1 / (1 + (_HALF_WEIGHT_STEPS / F.col("number")) ** 4)
+    step = fit_linear(training, _STEP_FEATURES, "next_step", weight=maturity / F.col("n_values"))
     forecast = F.coalesce(finite_or_null(previous + F.col("unit") * step), previous)
     backtest = steps.where(is_held_out).withColumn("forecast", forecast)
     return backtest.select(*MACRO_KEY, "valor", "previous_valor", "forecast")
@@ -43,8 +44,8 @@ def backtest_volatility(prices: DataFrame, horizon: int = 20, min_returns: int =
     """Each ticker's ``realized`` volatility over its last ``horizon`` returns, and its forecast.
 
     A history is cut into blocks of that length, counted from its end. The forecast starts from the
-    median volatility of the blocks of the last two years or so, which bad ticks barely move. A
-    regression on all earlier blocks learns how much of a recent calm or storm carries over.
+    median volatility of all its earlier blocks, which bad ticks barely move. A regression on those
+    blocks learns how much of a recent calm or storm carries over.
     """
     blocks = materialize(_volatility_features(prices, horizon, min_returns), "volatility-features")
     training = blocks.where((F.col("age") > 0) & F.col("usual").isNotNull())
@@ -98,7 +99,7 @@ def _volatility_features(prices: DataFrame, horizon: int, min_returns: int) -> D
         .withColumn("level", F.log(F.col("realized") + _VOLATILITY_FLOOR))
     )
     oldest_first = Window.partitionBy("ticker").orderBy(F.desc("age"))
-    earlier = oldest_first.rowsBetween(-_USUAL_BLOCKS, -1)
+    earlier = oldest_first.rowsBetween(Window.unboundedPreceding, -1)
     levels = {
         "departure": F.col("level"),
         "last_block": F.lag("level", 1).over(oldest_first),

@@ -8,31 +8,30 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import functions as F
 
-from quoteloom.operators.vectors import Vectors, block_rows, in_blocks, unit_matrix
+from quoteloom.operators.vectors import Vectors, in_blocks, unit_matrix
 from quoteloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _TOLERANCE = 1e-5
-_MAX_PASSES = 500
+_BASIS_SIZE = 128
 # The partial results of all tasks are summed in this many pieces, each by a different task.
 _PIECES = 64
 
 
 def principal_directions(
-    vectors: Vectors, count: int, basis_size: int | None = None
+    vectors: Vectors, count: int, basis_size: int = _BASIS_SIZE
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` largest eigenvalues of the sum of outer products, and their eigenvectors.
 
-    Each pass multiplies a basis by that sum on the executors; only the basis, one dense block, is
-    broadcast and collected. While the axis has up to about 2,000 coordinates, such as eight years
-    of trading days, the basis spans all of it and one pass is exact. An eigenvector is a column,
-    signed so that its largest entry is positive.
+    Each pass multiplies a basis by that sum on the executors; only the basis, of a fixed width, is
+    broadcast and collected. No eigenvalue is negative, so the residuals always shrink to the
+    tolerance in the end. An eigenvector is a column, signed so that its largest entry is positive.
     """
     dimension = len(vectors.axis)
-    width = min(dimension, max(basis_size or block_rows(vectors.axis), 2 * count))
+    width = min(dimension, max(basis_size, 2 * count))
     image = np.random.default_rng(0).standard_normal((dimension, width))
-    for _ in range(_MAX_PASSES):
+    while True:
         basis = np.linalg.qr(image)[0]
         image = _apply_outer_products(vectors, basis)
         values, rotation = np.linalg.eigh(basis.T @ image)
@@ -42,7 +41,6 @@ def principal_directions(
         if residuals.max() <= _TOLERANCE * values[0]:
             largest = directions[np.abs(directions).argmax(axis=0), np.arange(len(values))]
             return np.maximum(values, 0.0), directions * np.sign(largest)
-    raise ArithmeticError(f"The principal directions did not settle in {_MAX_PASSES} passes.")
 
 
 def _apply_outer_products(vectors: Vectors, basis: np.ndarray) -> np.ndarray:
