@@ -19,7 +19,7 @@ MISSING_VALUE = "."
 OBSERVATION_ORDER = ("fetched_at", "doc_id", "entry_no")
 
 # Entries are read as maps, which tell an absent field from an explicit null.
-_PAYLOAD_SCHEMA = "array<struct<observations: array<map<string, string>>, end_of_payload: boolean>>"
+_PAYLOAD_SCHEMA = "array<struct<observations: array<map<string, string>>, end_of_payload: string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -68,10 +68,12 @@ def rejected_records(documents: DataFrame) -> DataFrame:
 
 def _with_listed_entries(feed: DataFrame) -> DataFrame:
     """Add ``listed``: the observations, or null unless the payload is one object that has them."""
-    # Spark stops reading after the first JSON value. A closing element exposes trailing garbage.
-    framed = F.concat(F.lit("["), "payload", F.lit(',{"end_of_payload":true}]'))
-    complete = (F.size("values") == 2) & F.get("values", 1)["end_of_payload"]
-    parsed = feed.withColumn("values", F.from_json(framed, _PAYLOAD_SCHEMA, _STRICT_JSON))
+    # Spark stops reading after the first JSON value. A closing element exposes trailing garbage, and no
+    # payload can forge it, as it holds the payload's own digest.
+    sealed = feed.withColumn("seal", F.md5("payload"))
+    framed = F.concat(F.lit("["), "payload", F.lit(',{"end_of_payload":"'), "seal", F.lit('"}]'))
+    complete = (F.size("values") == 2) & (F.get("values", 1)["end_of_payload"] == F.col("seal"))
+    parsed = sealed.withColumn("values", F.from_json(framed, _PAYLOAD_SCHEMA, _STRICT_JSON))
     return parsed.withColumn("listed", F.when(complete, F.get("values", 0)["observations"]))
 
 

@@ -20,5 +20,8 @@ def read_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     A header that differs from ``schema``, or a line with too few or too many fields, is an error:
     hand-edited files should fail loudly rather than shift their columns.
     """
-    reader = spark.read.schema(schema).options(**CSV_DIALECT)
+    # Left to detect the line ending itself, Spark would also rewrite it inside quoted fields.
+    header = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
+    reader = spark.read.schema(schema).options(**CSV_DIALECT, lineSep=line_end)
     return reader.csv(path, enforceSchema=False, mode="FAILFAST")

@@ -53,6 +53,7 @@ typed_entries AS (
                  AND (entry ->> 'date') >= '0001'
                 THEN try_cast(entry ->> 'date' AS DATE) END AS fecha,
            CASE WHEN regexp_full_match(entry ->> 'value', '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                 AND isfinite(try_cast(entry ->> 'value' AS DOUBLE))
                 THEN try_cast(entry ->> 'value' AS DOUBLE) END AS valor
     FROM raw_entries
 ),

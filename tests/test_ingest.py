@@ -104,11 +104,13 @@ def test_seed_files_keep_their_text_and_replace_the_previous_catalog(warehouse,
     from_a_spreadsheet = (
         "\ufeffticker,asset_type,display_name\r\n"
         "^IDX,equity_index,S&P 5\r\n"
+        'TWO,,"first\r\nsecond"\r\n'
         'CL=F,," Petróleo, ""WTI""\\\nbarril "\r\n'
     )
     load_seeds(warehouse, *write_catalogs(tmp_path, from_a_spreadsheet))
     assert sorted_rows(warehouse.asset_catalog.read()) == [
         ("CL=F", None, ' Petróleo, "WTI"\\\nbarril '),
+        ("TWO", None, "first\r\nsecond"),
         ("^IDX", "equity_index", "S&P 5"),
     ]
     assert sorted_rows(warehouse.indicator_catalog.read()) == [("CPI", "Índice", "%")]

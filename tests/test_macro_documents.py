@@ -45,6 +45,8 @@ def test_each_fault_gets_its_place_and_reason(spark):
         with_entries(valued('"x"'), "[]"): [(0, "bad_payload")],
         with_entries() + "," + with_entries(): [(0, "bad_payload")],
         with_entries().replace("obs", "Obs"): [(0, "bad_payload")],
+        with_entries() + ',{"end_of_payload":true}] junk': [(0, "bad_payload")],
+        with_entries(valued("1e400"), valued('"1e400"')): [(1, "bad_value"), (2, "bad_value")],
         with_entries(): [],
     }
     rejected = sorted_rows(rejected_records(parsed(spark, faults)), "doc_id", "entry_no", "reason")
