@@ -1,29 +1,36 @@
 """Run the warehouse's jobs from a shell or a scheduler."""
 
 import argparse
+import csv
 import logging
 import os
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteloom import schemas
 from quoteloom.plans import build, fetch, ingest
 from quoteloom.plans.backfill import backfill_requests
 from quoteloom.plans.catalog import register_database
+from quoteloom.plans.due_runs import fetch_and_load
+from quoteloom.plans.new_runs import load_new_runs
 from quoteloom.plans.refresh import refresh, stored_sources
 from quoteloom.plans.trial import import_tables
 from quoteloom.quality.checks import ERROR
 from quoteloom.quality.rules import BUILD_RULES, with_severity
-from quoteloom.serving.published import PublishedMarket
+from quoteloom.serving.history import UnknownKeyError
+from quoteloom.serving.published import PAGE_SIZE, NotPublishedError, PublishedMarket
 from quoteloom.session import build_session
 from quoteloom.sources.downloads import HttpTransport, Provider
 from quoteloom.sources.exchange_rates import read_exchange_rates, read_exchange_rates_over_jdbc
 from quoteloom.sources.folder import table_path
+from quoteloom.sources.providers import live_providers
 from quoteloom.streaming import monitors, overview, upserts
 from quoteloom.streaming.runner import Pace
-from quoteloom.warehouse import Warehouse
+from quoteloom.warehouse import DEFAULT_BUCKETS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +40,14 @@ JDBC_URL_VARIABLE = "RATES_JDBC_URL"
 
 STREAMS = ("prices", "macro", "overview", "alerts", "health", "lookups")
 
+_EXPECTED_ERRORS = (
+    build.BuildFailedError,
+    fetch.FetchError,
+    ingest.FailedRunsError,
+    NotPublishedError,
+    UnknownKeyError,
+)
+
 _OPTIONS = {
     "--snapshot": {"help": "data folder whose prices and observations start the raw tables"},
     "--assets": {"required": True, "help": "CSV file of the asset catalog"},
@@ -51,7 +66,14 @@ _OPTIONS = {
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "most files in one micro-batch"},
     "--to": {"required": True, "help": "folder for the JSON files"},
-    "--page-size": {"type": int, "help": "export the overview in pages of this many metrics"},
+    "--page-size": {"type": int, "default": PAGE_SIZE, "help": "metrics per page; 0 for no pages"},
+    "--runs": {"required": True, "help": "Parquet file or folder of the runs that are due"},
+    "--price-url": {"required": True, "help": "the price provider's address"},
+    "--macro-url": {"required": True, "help": "the macro provider's address"},
+    "ticker": {"help": "the ticker, spelt exactly"},
+    "series_id": {"help": "the series, spelt exactly"},
+    "--desde": {"type": date.fromisoformat, "help": "first date wanted"},
+    "--hasta": {"type": date.fromisoformat, "help": "last date wanted"},
 }
 
 
@@ -60,10 +82,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quoteloom").setLevel(logging.INFO)
-    warehouse = Warehouse(build_session(), args.warehouse)
+    warehouse = Warehouse(build_session(), args.warehouse, args.buckets)
     try:
         args.run(warehouse, args)
-    except (build.BuildFailedError, fetch.FetchError, ingest.FailedRunsError) as error:
+    except _EXPECTED_ERRORS as error:
         log.error("%s", error)
         return 1
     if args.database:
@@ -103,6 +125,20 @@ def _fetch_macro(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _log_fetch(fetch.fetch_macro(wanted, provider, args.landing, now, args.since, args.strict))
 
 
+def _fetch_and_load(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Fetch the due runs from both providers, and load each one whole or not at all."""
+    secrets = {"api_key": _secret(API_KEY_VARIABLE)}
+    transports = HttpTransport(args.price_url), HttpTransport(args.macro_url, secrets)
+    providers = live_providers(*[Provider(transport, args.connections) for transport in transports])
+    runs = warehouse.spark.read.schema(schemas.FETCH_RUNS).parquet(args.runs)
+    fetch_and_load(warehouse, runs, providers)
+
+
+def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Load the runs of both feeds that have landed since the last load."""
+    load_new_runs(warehouse, *_feeds(args.landing))
+
+
 def _prices(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Validate landed price bars and upsert them."""
     ingest.load_prices(warehouse, args.feed, args.strict)
@@ -123,9 +159,8 @@ def _build(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Load both feeds, then rebuild and publish."""
-    feeds = [table_path(args.landing, name) for name in ("price_feed", "macro_feed")]
-    refresh(warehouse, *feeds, _exchange_rates(warehouse.spark, args.rates))
+    """Load the new runs of both feeds, then rebuild and publish."""
+    refresh(warehouse, *_feeds(args.landing), _exchange_rates(warehouse.spark, args.rates))
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -152,6 +187,16 @@ def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
     PublishedMarket(warehouse).export(args.to, args.page_size)
 
 
+def _price_history(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Print a ticker's published bars as CSV, oldest first, within optional inclusive bounds."""
+    _print_csv(PublishedMarket(warehouse).price_history(args.ticker, args.desde, args.hasta))
+
+
+def _macro_history(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Print a series' whole published history as CSV, oldest first."""
+    _print_csv(PublishedMarket(warehouse).macro_history(args.series_id))
+
+
 def _obsolete(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Print the folders of superseded data, which can be expired."""
     for folder in warehouse.obsolete_folders():
@@ -170,12 +215,16 @@ _COMMANDS: dict[str, tuple[Callable[[Warehouse, argparse.Namespace], None], list
         ["--landing", "--url", "--keys", "--since", "--connections", "--strict"],
     ),
     "backfill": (_backfill, ["--landing", "--url", "--connections", "--strict"]),
+    "fetch-and-load": (_fetch_and_load, ["--runs", "--price-url", "--macro-url", "--connections"]),
+    "load": (_load, ["--landing"]),
     "prices": (_prices, ["--feed", "--strict"]),
     "macro": (_macro, ["--feed", "--since", "--strict"]),
     "build": (_build, ["--rates", "--strict", "--partial"]),
     "refresh": (_refresh, ["--landing", "--rates"]),
     "stream": (_stream, ["--job", "--landing", "--every", "--files-per-batch"]),
     "export": (_export, ["--to", "--page-size"]),
+    "price-history": (_price_history, ["ticker", "--desde", "--hasta"]),
+    "macro-history": (_macro_history, ["series_id"]),
     "obsolete": (_obsolete, []),
 }
 
@@ -184,6 +233,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quoteloom", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     parser.add_argument("--database", help="catalog database whose views follow the warehouse")
+    parser.add_argument(
+        "--buckets", type=int, default=DEFAULT_BUCKETS, help="buckets of keys in new tables"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -193,6 +245,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _feeds(landing: str) -> list[str]:
+    return [table_path(landing, name) for name in ("price_feed", "macro_feed")]
+
+
+def _print_csv(history: DataFrame) -> None:
+    """One key has at most a row a day, so its history can be collected."""
+    csv.writer(sys.stdout, lineterminator="\n").writerows([history.columns, *history.collect()])
+
+
 def _secret(variable: str) -> str:
     if variable not in os.environ:
         raise SystemExit(f"This command needs the environment variable {variable}.")

@@ -1,4 +1,6 @@
-"""An equi-join that spreads the busiest keys over many tasks."""
+"""Equi-joins that spread the busiest keys over many tasks."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,12 +8,13 @@ from pyspark.sql import functions as F
 from quoteloom.session import shuffle_width
 
 ROWS_PER_SALT = 1_000
+FILTER_SALTS = 16
 
 
 def salted_join(
     skewed: DataFrame,
     other: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     how: str = "inner",
     fans_out: bool = False,
     rows_per_salt: int = ROWS_PER_SALT,
@@ -31,21 +34,34 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is inner or left, not {how!r}.")
+    keys = [key] if isinstance(key, str) else list(key)
     width = shuffle_width(skewed.sparkSession)
     hot_keys = F.broadcast(
-        skewed.groupBy(key)
+        skewed.groupBy(*keys)
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
         .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), key)
+        .orderBy(F.desc("_salts"), *keys)
         .limit(width)
     )
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(4 * width))
-    dealt = skewed.join(hot_keys, key, "left").select(
+    dealt = skewed.join(hot_keys, keys, "left").select(
         *skewed.columns, F.pmod(F.xxhash64(*skewed.columns), salts).alias("_salt")
     )
-    repeated = other.join(hot_keys, key, "left").select(
+    repeated = other.join(hot_keys, keys, "left").select(
         *other.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
     if fans_out:
-        dealt = dealt.repartition(width, key, "_salt").hint("merge")
-    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+        dealt = dealt.repartition(width, *keys, "_salt").hint("merge")
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def salted_filter(
+    rows: DataFrame, listed: DataFrame, key: str, spread_by: str, how: str = "left_semi"
+) -> DataFrame:
+    """The rows whose key is ``listed`` or, with ``left_anti``, is not.
+
+    A list of keys is narrow, so all of it is repeated per salt, and ``rows`` are read only once.
+    """
+    salts = F.explode(F.sequence(F.lit(0), F.lit(FILTER_SALTS - 1))).alias("_salt")
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(FILTER_SALTS)))
+    return dealt.join(listed.select(key, salts), [key, "_salt"], how).select(*rows.columns)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quoteloom.operators.stack import stack
 from quoteloom.quality.completeness import calendar_gaps
 
-# The look-backs that the price provider offers, in months.
+# The look-backs that the price provider offers: five days, and the others in months.
+SHORTEST_PERIOD, SHORTEST_PERIOD_DAYS = "5d", 5
 PROVIDER_PERIODS = {"1mo": 1, "3mo": 3, "6mo": 6, "1y": 12, "2y": 24, "5y": 60, "10y": 120}
 FULL_HISTORY = "max"
 
@@ -31,5 +32,6 @@ def backfill_requests(prices: DataFrame, catalog: DataFrame, as_of: date) -> Dat
         F.when(F.col("first_missing") > F.add_months(F.lit(as_of), -months), period)
         for period, months in PROVIDER_PERIODS.items()
     ]
-    period = F.coalesce(*long_enough, F.lit(FULL_HISTORY))
+    recent = F.datediff(F.lit(as_of), "first_missing") < SHORTEST_PERIOD_DAYS
+    period = F.coalesce(F.when(recent, SHORTEST_PERIOD), *long_enough, F.lit(FULL_HISTORY))
     return stack([holes, never_fetched]).withColumn("period", period)

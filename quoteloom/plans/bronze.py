@@ -57,5 +57,5 @@ def upsert_rows(table: StoredTable, rows: DataFrame, ingested_at: datetime) -> i
 
 def _winning_rows(fetched: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     fetched_at, landing_id, *tie_breaks = order
-    winners = top_row_per_key(fetched, keys, order).drop("run_id", *tie_breaks)
+    winners = top_row_per_key(fetched, keys, order).drop(*tie_breaks)
     return winners.withColumnsRenamed({fetched_at: "ingested_at", landing_id: "landing_id"})

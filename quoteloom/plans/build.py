@@ -22,6 +22,7 @@ from quoteloom.quality.rules import BUILD_RULES
 from quoteloom.schemas import MACRO_KEY, PRICE_KEY
 from quoteloom.session import run_together
 from quoteloom.storage import files
+from quoteloom.storage.scratch import materialize
 from quoteloom.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,16 +32,19 @@ SEED, SILVER, GOLD = "seed", "silver", "gold"
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
 REPORT_FILE = "quality_report.json"
 
+_SUMMARIES = ("dim_asset", "dim_indicator", "market_overview")
+
 
 @dataclass(frozen=True)
 class Model:
-    """A relation defined over those it ``reads``. Silver is a view; the others are stored."""
+    """A relation defined over those it ``reads``. It is stored, unless it is a mere view."""
 
     name: str
     layer: str
     define: Callable[..., DataFrame]
     reads: tuple[str, ...]
     lookup_order: tuple[str, ...] = ()
+    is_view: bool = False
 
     def over(self, relations: Relations) -> DataFrame:
         """The model's rows, given the relations that it reads."""
@@ -51,8 +55,9 @@ STAGES = (
     (
         Model("asset_catalog", SEED, lambda rows: rows, ("asset_catalog",)),
         Model("indicator_catalog", SEED, lambda rows: rows, ("indicator_catalog",)),
-        Model("stg_prices", SILVER, stage_prices, ("prices",)),
-        Model("stg_macro", SILVER, stage_macro, ("macro_observations",)),
+        Model("stg_prices", SILVER, stage_prices, ("prices",), is_view=True),
+        Model("stg_macro", SILVER, stage_macro, ("macro_observations",), is_view=True),
+        # The rates can change under a reader, so a build keeps its own copy of them.
         Model("stg_fx_rates", SILVER, stage_fx_rates, ("exchange_rates",)),
     ),
     (
@@ -125,8 +130,8 @@ def rebuild(
         raise BuildFailedError(build)
 
     sound = [model for model in MODELS if build.statuses[model.name] == PASSED]
-    tables = [model.name for model in sound if model.layer != SILVER]
-    warehouse.gold.publish(draft, tables, keep_others=True)
+    tables = [model.name for model in sound if not model.is_view]
+    warehouse.gold.publish(draft, tables, kept=draft.base.parts)
     for model in sound:
         if model.layer == SILVER:
             build.relations[model.name].createOrReplaceTempView(model.name)
@@ -134,10 +139,20 @@ def rebuild(
 
 
 def define_relations(sources: Relations) -> dict[str, DataFrame]:
-    """All relations of a build as lazy DataFrames, without writing or checking any."""
+    """All relations of a build, without publishing or checking any.
+
+    The dimensions and the overview are small and cost a scan of a history each, so they are
+    computed once. The others are projections, and stay lazy.
+    """
     relations = dict(sources)
-    for model in MODELS:
-        relations[model.name] = model.over(relations)
+
+    def make(model: Model) -> DataFrame:
+        rows = model.over(relations)
+        return materialize(rows, model.name) if model.name in _SUMMARIES else rows
+
+    for stage in STAGES:
+        made = run_together(sources["prices"].sparkSession, *[partial(make, m) for m in stage])
+        relations.update(zip((model.name for model in stage), made, strict=True))
     return {model.name: relations[model.name] for model in MODELS}
 
 
@@ -146,7 +161,7 @@ def _build_stage(
 ) -> None:
     def make(model: Model) -> DataFrame:
         rows = model.over({**sources, **build.relations})
-        if model.layer == SILVER:
+        if model.is_view:
             return rows
         if model.lookup_order:
             rows = rows.sortWithinPartitions(*model.lookup_order)

@@ -1,35 +1,47 @@
 """The warehouse as a database in the session's catalog, for SQL users and BI tools.
 
 The views point at the files that were current when they were registered, so register again after a
-job. Views are replaced one by one; a reader that needs several tables of one build should use
-`PublishedMarket`.
+job. They last as long as the catalog does, which takes a metastore. Without one, a later session
+binds a build with `PublishedMarket.create_views`.
 """
 
+import logging
 from collections.abc import Sequence
 
-from quoteloom.models.staging import stage_macro, stage_prices
+from quoteloom.serving.published import STAGING_VIEWS
 from quoteloom.storage import files
 from quoteloom.storage.tables import StoredTable
 from quoteloom.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def register_database(warehouse: Warehouse, database: str) -> None:
-    """Create ``database`` if absent, with views of the raw tables, their staging and the build."""
+    """Create ``database`` if absent, with views of the raw tables and of the published build.
+
+    All views of the old build go before any of the new one comes. After a stop some may be
+    missing, but they are never of two builds.
+    """
     if not database.isidentifier():
         raise ValueError(f"{database!r} is not a plain database name.")
-    warehouse = Warehouse(warehouse.spark, files.absolute(warehouse.spark, warehouse.root))
-    prices, observations = warehouse.prices, warehouse.macro_observations
+    spark = warehouse.spark
+    warehouse = Warehouse(spark, files.absolute(spark, warehouse.root))
+    raw = {"prices": warehouse.prices, "macro_observations": warehouse.macro_observations}
+    views = {name: _select(table, table.layout.schema.names) for name, table in raw.items()}
     published = warehouse.gold.current().parts
-    views = {
-        "prices": _select(prices, prices.layout.schema.names),
-        "macro_observations": _select(observations, observations.layout.schema.names),
-        "stg_prices": _select(prices, stage_prices(prices.read()).columns),
-        "stg_macro": _select(observations, stage_macro(observations.read()).columns),
-        **{name: f"SELECT * FROM {_parquet(folder)}" for name, folder in published.items()},
-    }
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name, query in views.items():
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+    built = {name: f"SELECT * FROM {_parquet(folder)}" for name, folder in published.items()}
+    for name, (fact, stage) in STAGING_VIEWS.items():
+        if fact in published:
+            columns = stage(spark.read.parquet(published[fact])).columns
+            built[name] = f"SELECT {', '.join(columns)} FROM {_parquet(published[fact])}"
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in built:
+        spark.sql(f"DROP VIEW IF EXISTS {database}.{name}")
+    for name, query in (views | built).items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("There is no metastore, so the views of %s end with this session.", database)
 
 
 def _select(table: StoredTable, columns: Sequence[str]) -> str:

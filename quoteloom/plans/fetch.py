@@ -13,11 +13,11 @@ from quoteloom import schemas
 from quoteloom.operators.ordered import line_up, position
 from quoteloom.sources.downloads import Provider, download
 from quoteloom.sources.folder import read_table, table_path
-from quoteloom.sources.providers import chart_bars, chart_resource, series_resource, with_chart
+from quoteloom.sources.providers import chart_resource, series_resource, with_bars
 from quoteloom.storage import files
 from quoteloom.storage.scratch import materialize
 
-# Each response gets a range of bar ids with room for 270 years of daily bars.
+# Each response gets a range of bar ids with room for 270 years of daily bars. A longer one fails.
 _BAR_IDS_PER_RESPONSE = 100_000
 
 
@@ -45,15 +45,17 @@ def fetch_prices(
             "resource": chart_resource(F.col("ticker"), F.col("period")),
         }
     )
-    charts = materialize(with_chart(download(requests, provider)).drop("body"), "charts")
-    answered = _answered(charts, strict)
+    too_long = F.when(F.array_size("bars") > _BAR_IDS_PER_RESPONSE, "TooManyBars")
+    parsed = with_bars(download(requests, provider))
+    responses = materialize(parsed.withColumn("error", F.coalesce("error", too_long)), "responses")
+    answered = _answered(responses, strict)
 
+    bars = answered.select("*", F.posexplode("bars").alias("position", "bar")).select("*", "bar.*")
     runs = answered.withColumns({"started_at": F.col("fetched_at"), "tickers": F.array("ticker")})
-    bars = chart_bars(answered, "run_id", "first_bar_id", "fetched_at", "ticker")
-    bar_id = F.col("first_bar_id") + F.col("position")
+    # Bars land first, since a run without them would pass for an empty answer.
+    _land(bars.withColumn("bar_id", F.col("first_bar_id") + F.col("position")), landing, "price_feed")
     _land(runs, landing, "price_runs")
-    _land(bars.withColumn("bar_id", bar_id), landing, "price_feed")
-    return _report(charts, "price_feed", "ticker", F.array_size("chart.timestamp"))
+    return _report(responses, "price_feed", "ticker", F.array_size("bars"))
 
 
 def fetch_macro(
@@ -69,7 +71,7 @@ def fetch_macro(
         name: _last_id(wanted.sparkSession, landing, name, "macro_feed") + F.col("number")
         for name in ("doc_id", "run_id")
     }
-    resource = series_resource(F.col("series_id"), since)
+    resource = series_resource(F.col("series_id"), F.lit(since))
     requests = _numbered(wanted, "series_id").withColumns({**ids, "resource": resource})
     responses = materialize(download(requests, provider), "documents")
     document = {"fetched_at": F.lit(fetched_at), "payload": F.col("body")}
@@ -102,7 +104,7 @@ def _land(rows: DataFrame, landing: str, table: str) -> None:
 
 
 def _report(responses: DataFrame, feed: str, key: str, records: Column) -> DataFrame:
-    landed = F.coalesce(records, F.lit(0))
+    landed = F.zeroifnull(F.when(F.col("error").isNull(), records))
     status = F.when(F.col("error").isNotNull(), "failed").when(landed == 0, "empty")
     return responses.select(
         F.lit(feed).alias("feed"),

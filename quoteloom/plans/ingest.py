@@ -6,6 +6,7 @@ raw table is as it was, and running it again completes it.
 """
 
 import logging
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,7 +19,7 @@ from quoteloom.sources import runs
 from quoteloom.sources.macro_documents import parse_documents, read_macro_feed, rejected_records
 from quoteloom.sources.price_bars import read_price_feed, rejected_bars
 from quoteloom.sources.seeds import read_seed
-from quoteloom.storage.scratch import materialize, staged
+from quoteloom.storage.scratch import staged
 from quoteloom.storage.tables import StoredTable
 from quoteloom.warehouse import Warehouse
 
@@ -47,14 +48,14 @@ def load_prices(warehouse: Warehouse, feed: str | DataFrame, strict: bool = Fals
     landed = feed if isinstance(feed, DataFrame) else read_price_feed(warehouse.spark, feed)
     table, reports = warehouse.prices, warehouse.price_run_reports
     table.create_if_absent()
-    with staged(rejected_bars(landed), "rejected") as rejected:
+    with staged(rejected_bars(landed), "rejected") as rejected, ExitStack() as held:
         batch, summary, _ = run_together(
             warehouse.spark,
-            lambda: materialize(price_rows(runs.accepted_bars(landed, rejected)), "batch"),
+            lambda: _stage(held, price_rows(runs.accepted_bars(landed, rejected))),
             lambda: _record(reports, runs.price_run_report(landed, rejected), strict),
             lambda: warehouse.rejected_bars.upsert_staged(rejected),
         )
-    table.upsert_staged(batch)
+        table.upsert_staged(batch)
     return summary
 
 
@@ -68,14 +69,15 @@ def load_macro(
     landed = feed if isinstance(feed, DataFrame) else read_macro_feed(warehouse.spark, feed)
     table, reports = warehouse.macro_observations, warehouse.macro_run_reports
     table.create_if_absent()
-    with staged(_from_date(parse_documents(landed), since), "documents") as documents:
+    parsed = _from_date(parse_documents(landed), since)
+    with staged(parsed, "documents") as documents, ExitStack() as held:
         batch, summary, _ = run_together(
             warehouse.spark,
-            lambda: materialize(observation_rows(runs.accepted_observations(documents)), "batch"),
+            lambda: _stage(held, observation_rows(runs.accepted_observations(documents))),
             lambda: _record(reports, runs.macro_run_report(documents), strict),
             lambda: warehouse.rejected_macro_records.upsert(rejected_records(documents)),
         )
-    table.upsert_staged(batch)
+        table.upsert_staged(batch)
     return summary
 
 
@@ -86,6 +88,10 @@ def load_seeds(warehouse: Warehouse, asset_csv: str, indicator_csv: str) -> None
         table.replace(read_seed(warehouse.spark, path, table.layout.schema))
 
 
+def _stage(held: ExitStack, batch: DataFrame) -> DataFrame:
+    return held.enter_context(staged(batch, "batch"))
+
+
 def _from_date(documents: DataFrame, since: date | None) -> DataFrame:
     if since is None:
         return documents

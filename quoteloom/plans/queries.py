@@ -9,24 +9,48 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteloom.models.overview import MACRO, PRICE
 from quoteloom.models.queries import stg_macro, stg_prices
 from quoteloom.operators.stack import stack
 from quoteloom.plans import build, incremental
 from quoteloom.plans.backfill import backfill_requests
+from quoteloom.plans.due_runs import fetch_and_load, land_responses
 from quoteloom.plans.ingest import load_macro, load_prices
 from quoteloom.plans.refresh import refresh
 from quoteloom.plans.trial import trial_warehouse
 from quoteloom.quality.checks import ERROR, Relations, evaluate
+from quoteloom.quality.profile import profile_columns
 from quoteloom.quality.rules import BUILD_RULES, with_severity
+from quoteloom.schemas import MEASURES
 from quoteloom.serving.published import PublishedMarket
 from quoteloom.session import run_together
 from quoteloom.sources.folder import read_table, table_path
 from quoteloom.sources.macro_documents import parse_documents
+from quoteloom.sources.providers import Providers, recorded_providers
 from quoteloom.sources.runs import accepted_bars, accepted_observations
 from quoteloom.storage.scratch import materialize
 from quoteloom.warehouse import Warehouse
 
 
+def fetch_provider_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch and land every key of every due run from the recorded providers; report on each."""
+    responses = land_responses(Warehouse.in_scratch(spark), *_due_runs(spark, data_dir))
+    status = F.when(F.col("error").isNull(), "landed").otherwise("failed").alias("status")
+    size = F.octet_length("body").alias("bytes")
+    return responses.select("feed", "run_id", "key", status, "attempts", size, "error")
+
+
+def fetch_and_load_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both stored tables after fetching every due run and loading the sound ones."""
+    warehouse = trial_warehouse(spark, data_dir, "prices", "macro_observations")
+    fetch_and_load(warehouse, *_due_runs(spark, data_dir))
+    tables = stack(
+        table.read().withColumns({"feed": F.lit(feed), "key": F.col(table.layout.keys[0])})
+        for feed, table in {PRICE: warehouse.prices, MACRO: warehouse.macro_observations}.items()
+    )
+    return tables.select("feed", "key", "fecha", *MEASURES, "valor", "ingested_at")
+
+
 def ingest_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after loading every sound run of the price feed."""
     warehouse = trial_warehouse(spark, data_dir, "prices")
@@ -71,8 +95,19 @@ def checked_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sizes(spark, result.relations, "status", result.statuses)
 
 
+def read_published_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a build, bind it in a new session, and profile every column of its ten relations."""
+    warehouse = Warehouse.in_scratch(spark)
+    build.rebuild(warehouse, _build_sources(spark, data_dir))
+    reader = spark.newSession()
+    names = PublishedMarket(Warehouse(reader, warehouse.root)).create_views()
+    profile = profile_columns({name: reader.table(name) for name in names})
+    # One row per column goes back to the caller's session.
+    return spark.createDataFrame(profile.toArrow())
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failures of every build rule. Nothing is stored, and no failure stops another rule."""
+    """The failures of every build rule. Nothing is published, and no failure stops another."""
     relations = build.define_relations(_build_sources(spark, data_dir))
     return evaluate(BUILD_RULES, relations).drop("severity")
 
@@ -110,6 +145,11 @@ def price_backfill_plan(
     return backfill_requests(stg_prices(spark, data_dir), catalog, as_of)
 
 
+def _due_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Providers]:
+    providers = recorded_providers(read_table(spark, data_dir, "provider_responses"))
+    return read_table(spark, data_dir, "fetch_runs"), providers
+
+
 def _build_sources(spark: SparkSession, data_dir: str) -> Relations:
     return {name: read_table(spark, data_dir, name) for name in build.SOURCES}
 

@@ -1,12 +1,11 @@
-"""The whole scheduled run: load both feeds, then rebuild and publish."""
+"""The whole scheduled run: load the new runs of both feeds, then rebuild and publish."""
 
 from pyspark.sql import DataFrame
 
 from quoteloom.plans.build import rebuild
-from quoteloom.plans.ingest import load_macro, load_prices
+from quoteloom.plans.new_runs import load_new_runs
 from quoteloom.quality.checks import Relations
 from quoteloom.serving.published import PublishedMarket
-from quoteloom.session import run_together
 from quoteloom.warehouse import Warehouse
 
 
@@ -28,10 +27,6 @@ def refresh(
 
     Every step is idempotent and commits on its own, so a run that stopped is simply started again.
     """
-    run_together(
-        warehouse.spark,
-        lambda: load_prices(warehouse, price_feed),
-        lambda: load_macro(warehouse, macro_feed),
-    )
+    load_new_runs(warehouse, price_feed, macro_feed)
     rebuild(warehouse, stored_sources(warehouse, exchange_rates))
     return PublishedMarket(warehouse).table("market_overview")

@@ -85,16 +85,16 @@ WHERE o.fecha IS DISTINCT FROM n.fecha OR o.value IS DISTINCT FROM n.value
 
 BACKFILL_REQUESTS_SQL = """
 WITH bars AS (
-    SELECT ticker, fecha,
-           lead(fecha, 1, DATE '2024-04-30') OVER (PARTITION BY ticker ORDER BY fecha) AS next_fecha
+    SELECT ticker, fecha, lead(fecha) OVER (PARTITION BY ticker ORDER BY fecha) AS next_fecha
     FROM prices WHERE fecha <= DATE '2024-04-30'
 ),
 missing AS (
-    SELECT ticker, fecha + unnest(range(1, next_fecha - fecha))::INT AS day
-    FROM bars WHERE next_fecha - fecha > 4
+    SELECT ticker, fecha + unnest(range(1, coalesce(next_fecha, '2024-05-01') - fecha))::INT AS day
+    FROM bars WHERE coalesce(next_fecha, '2024-04-30') - fecha > 4
 )
 SELECT ticker, min(day) AS first_missing, count(*) FILTER (isodow(day) <= 5) AS missing_weekdays,
-       CASE WHEN min(day) > '2024-03-30' THEN '1mo' WHEN min(day) > '2024-01-30' THEN '3mo'
+       CASE WHEN min(day) > '2024-04-25' THEN '5d'
+            WHEN min(day) > '2024-03-30' THEN '1mo' WHEN min(day) > '2024-01-30' THEN '3mo'
             WHEN min(day) > '2023-10-30' THEN '6mo' WHEN min(day) > '2023-04-30' THEN '1y'
             WHEN min(day) > '2022-04-30' THEN '2y' WHEN min(day) > '2019-04-30' THEN '5y'
             WHEN min(day) > '2014-04-30' THEN '10y' ELSE 'max' END AS period
@@ -196,3 +196,54 @@ SELECT relation,
        if(list_has_any(upstream, (SELECT names FROM failed)), NULL, row_count) AS row_count
 FROM ({_SIZES}) LEFT JOIN inputs USING (relation)
 """
+
+_PROFILES = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS relation, column_name, figures.*
+    FROM (UNPIVOT (SELECT {{'row_count': count(*), 'null_count': count(*) - count(COLUMNS(*)),
+                           'distinct_count': count(DISTINCT COLUMNS(*))}} FROM {name})
+          ON * INTO NAME column_name VALUE figures)
+    """
+    for name in dict.fromkeys([*_KEYS, *_REQUIRED])
+)
+COLUMN_PROFILES_SQL = f"WITH {_BUILT_TABLES} {_PROFILES}"
+
+_NUMBERS = ", ".join(
+    f"if(json_type(bar, '{name}') IN ('DOUBLE', 'BIGINT', 'UBIGINT'), "
+    f"try_cast(bar ->> '{name}' AS DOUBLE), NULL) AS {name}"
+    for name in ("open", "high", "low", "close", "volume")
+)
+
+# The answers become feeds. A key without a list becomes an invalid record, which fails its run.
+FETCHED_TABLES_SQL = f"""
+WITH answers AS (
+    SELECT run_id, feed, started_at AS fetched_at, key,
+           run_id::HUGEINT * 1000000 + row_number() OVER (PARTITION BY run_id ORDER BY key) AS id,
+           arg_min(body, attempt)
+               FILTER (attempt <= 3 AND http_status < 400 AND json_valid(body)) AS body
+    FROM (SELECT DISTINCT run_id, feed, started_at, unnest(keys) AS key FROM fetch_runs)
+    LEFT JOIN provider_responses USING (run_id, key)
+    WHERE key IS NOT NULL GROUP BY run_id, feed, started_at, key
+),
+macro_feed AS (
+    SELECT id AS doc_id, run_id, fetched_at, key AS series_id, body AS payload
+    FROM answers WHERE feed = 'macro'
+),
+price_feed AS (
+    SELECT id * 1000000 + place AS bar_id, run_id, fetched_at, key AS ticker, bar ->> 'ts' AS ts,
+           {_NUMBERS}
+    FROM (SELECT *, unnest(json_extract(body, '$.bars[*]')) AS bar,
+                 generate_subscripts(json_extract(body, '$.bars[*]'), 1) AS place
+          FROM answers WHERE feed = 'price')
+    UNION ALL
+    SELECT id * 1000000, run_id, fetched_at, NULL, NULL, 0, 0, 0, 0, 0 FROM answers
+    WHERE feed = 'price' AND json_type(body, '$.bars') IS DISTINCT FROM 'ARRAY'
+),
+{BAR_TABLES}, {DOCUMENT_TABLES}
+SELECT 'price' AS feed, ticker AS key, fecha, open, high, low, close, volume,
+       NULL::DOUBLE AS valor, ingested_at
+FROM ({prices_after("accepted_bars")})
+UNION ALL BY NAME
+SELECT 'macro' AS feed, series_id AS key, fecha, valor, ingested_at
+FROM ({observations_after("accepted_observations")})
+"""

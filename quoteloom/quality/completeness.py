@@ -9,6 +9,7 @@ from quoteloom.functions.dates import utc_date, weekdays_between
 from quoteloom.models.overview import FX, MACRO, METRIC_KEY, PRICE, as_metrics
 from quoteloom.models.venues import usable_quotes
 from quoteloom.operators.stack import stack
+from quoteloom.storage.scratch import materialize
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB per sketch.
 _SKETCH_BITS = 14
@@ -35,12 +36,13 @@ def staleness(
         }.items()
     )
     previous_date = F.lag("fecha").over(Window.partitionBy(*METRIC_KEY).orderBy("fecha"))
-    rhythm = (
+    rhythm = materialize(
         dates.withColumn("gap", F.datediff("fecha", previous_date))
         .groupBy(*METRIC_KEY)
-        .agg(F.max("fecha").alias("last_fecha"), F.median("gap").alias("usual_gap_days"))
+        .agg(F.max("fecha").alias("last_fecha"), F.median("gap").alias("usual_gap_days")),
+        "rhythms",
     )
-    one_row_per_type = dates.groupBy("metric_type").agg(F.max("fecha").alias("freshest"))
+    one_row_per_type = rhythm.groupBy("metric_type").agg(F.max("last_fecha").alias("freshest"))
     age = F.datediff("freshest", "last_fecha")
     allowed = F.greatest(F.lit(grace_days), missed_releases * F.col("usual_gap_days"))
     return rhythm.join(F.broadcast(one_row_per_type), "metric_type").select(
@@ -58,15 +60,17 @@ def calendar_gaps(
     """The holes between consecutive bars that a long weekend does not explain.
 
     With ``until``, a bar is expected on that date, so the time since a last bar can be a hole too.
+    That hole includes ``until``, and its ``next_fecha`` is the day after.
     """
     after, before = F.col("after_fecha"), F.col("next_fecha")
     next_bar = F.lead("fecha").over(Window.partitionBy("ticker").orderBy("fecha"))
     neighbours = prices.select(
         "ticker",
         F.col("fecha").alias("after_fecha"),
-        F.coalesce(next_bar, F.lit(until)).alias("next_fecha"),
+        F.coalesce(next_bar, F.date_add(F.lit(until), 1)).alias("next_fecha"),
+        F.datediff(F.coalesce(next_bar, F.lit(until)), "fecha").alias("silence"),
     )
-    return neighbours.where(F.datediff(before, after) > longest_normal_gap).withColumns(
+    return neighbours.where(F.col("silence") > longest_normal_gap).drop("silence").withColumns(
         {
             "missing_days": F.datediff(before, after) - 1,
             "missing_weekdays": weekdays_between(after, before),

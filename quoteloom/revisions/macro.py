@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.functions.arrays import count_up_to
 from quoteloom.operators.intervals import greatest_in_force
 from quoteloom.operators.latest import top_row_per_key
 from quoteloom.operators.versions import version_history
 from quoteloom.schemas import MACRO_KEY
 from quoteloom.sources.macro_documents import OBSERVATION_ORDER, good_observations, is_good
 
+_MOST_ENTRIES = 1 << 27
+
 
 def observation_versions(documents: DataFrame, stored: DataFrame) -> DataFrame:
     """Every successive value of each observation, beginning with the stored one."""
@@ -57,11 +60,13 @@ def withdrawn_observations(documents: DataFrame, stored: DataFrame) -> DataFrame
         "series_id", "fetched_at", "doc_id", F.col("entries.fecha").alias("dates")
     )
     newest = top_row_per_key(listings, ["series_id"], ["fetched_at", "doc_id"]).withColumns(
-        {"first_listed": F.array_min("dates"), "last_listed": F.array_max("dates")}
+        {"dates": F.sort_array("dates"), "last_listed": F.array_max("dates")}
     )
-    in_span = F.col("fecha").between(F.col("first_listed"), F.col("last_listed"))
+    place = count_up_to(F.col("dates"), F.col("fecha"), _MOST_ENTRIES)
+    # The latest listed date up to this one is an earlier one; before the first, it is null.
+    skipped = F.get("dates", place - 1) < F.col("fecha")
     return (
         stored.join(newest, "series_id")
-        .where(in_span & ~F.array_contains("dates", F.col("fecha")))
+        .where((F.col("fecha") < F.col("last_listed")) & skipped)
         .select(*MACRO_KEY, "valor", "doc_id")
     )

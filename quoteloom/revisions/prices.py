@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.latest import top_row_per_key
+from quoteloom.operators.skew import salted_join
 from quoteloom.operators.versions import version_history
 from quoteloom.schemas import MEASURES, PRICE_KEY
 from quoteloom.sources.price_bars import BAR_ORDER
@@ -37,12 +38,12 @@ def bar_versions(bars: DataFrame, prices: DataFrame) -> DataFrame:
 def contradicted_closes(bars: DataFrame, prices: DataFrame) -> DataFrame:
     """The distinct bars whose close differs from the stored close of their ticker and date.
 
-    Both sides go straight into the join, so adaptive execution can split a much-fetched key.
+    A much-fetched ticker and date is salted, for which ``bars`` are read twice.
     """
     stored = prices.select(*PRICE_KEY, F.col("close").alias("stored_close"))
     new_close = F.col("close").alias("new_close")
     return (
-        bars.join(stored, list(PRICE_KEY))
+        salted_join(bars, stored, PRICE_KEY)
         .where(F.col("close") != F.col("stored_close"))
         .select("bar_id", *PRICE_KEY, "fetched_at", "stored_close", new_close)
         .dropDuplicates(["bar_id"])

@@ -1,12 +1,18 @@
 """How the feeds of a data folder revise its stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quoteloom.models.overview import MACRO, PRICE
+from quoteloom.operators.stack import stack
 from quoteloom.revisions import macro, prices
+from quoteloom.revisions.held_back import held_back_values
+from quoteloom.schemas import MEASURES
 from quoteloom.sources.folder import read_table
-from quoteloom.sources.macro_documents import parse_documents
-from quoteloom.sources.price_bars import good_bars
-from quoteloom.sources.runs import accepted_bars
+from quoteloom.sources.macro_documents import OBSERVATION_ORDER, good_observations, parse_documents
+from quoteloom.sources.price_bars import BAR_ORDER, good_bars
+from quoteloom.sources.runs import accepted_bars, accepted_observations
+from quoteloom.storage.scratch import materialize
 
 
 def price_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +48,20 @@ def macro_withdrawn_observations(spark: SparkSession, data_dir: str) -> DataFram
     return macro.withdrawn_observations(*_documents_and_stored(spark, data_dir))
 
 
+def reconcile_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good values that were held back with a failed run, and that no later run made up for."""
+    feed = read_table(spark, data_dir, "price_feed")
+    documents, observations = _documents_and_stored(spark, data_dir)
+    documents = materialize(documents, "documents")
+    bars = good_bars(feed), accepted_bars(feed), read_table(spark, data_dir, "prices")
+    entries = good_observations(documents), accepted_observations(documents), observations
+    held = {
+        PRICE: held_back_values(*bars, "ticker", BAR_ORDER, MEASURES, shown="close"),
+        MACRO: held_back_values(*entries, "series_id", OBSERVATION_ORDER, ["valor"], shown="valor"),
+    }
+    return stack(rows.select(F.lit(name).alias("feed"), "*") for name, rows in held.items())
+
+
 def _macro_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return macro.observation_versions(*_documents_and_stored(spark, data_dir))
 

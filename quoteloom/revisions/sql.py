@@ -1,5 +1,6 @@
 """What this package's queries return, stated plainly in DuckDB SQL. The tests compare the two."""
 
+from quoteloom.plans.sql import observations_after, prices_after
 from quoteloom.sources.sql import BAR_TABLES, DOCUMENT_TABLES
 
 CHANGE_SET_SQL = f"""
@@ -79,3 +80,23 @@ FROM macro_observations JOIN newest USING (series_id)
 ANTI JOIN good_observations USING (doc_id, fecha)
 WHERE fecha BETWEEN first AND last
 """
+
+HELD_BACK_VALUES_SQL = f"""
+WITH {BAR_TABLES}, {DOCUMENT_TABLES}
+SELECT 'price' AS feed, ticker AS key, fecha,
+       if(p.ticker IS NULL, 'missing', 'outdated') AS problem,
+       run_id, b.close AS held_value, p.close AS loaded_value
+FROM (SELECT DISTINCT ON (ticker, fecha) * FROM good_bars ORDER BY fetched_at DESC, bar_id DESC) b
+LEFT JOIN ({prices_after("accepted_bars")}) p USING (ticker, fecha)
+WHERE run_id NOT IN (SELECT run_id FROM accepted_bars)
+  AND (b.open, b.high, b.low, b.close, b.volume)
+      IS DISTINCT FROM (p.open, p.high, p.low, p.close, p.volume)
+UNION ALL
+SELECT 'macro', series_id, fecha, if(o.series_id IS NULL, 'missing', 'outdated'),
+       run_id, e.valor, o.valor
+FROM (SELECT DISTINCT ON (series_id, fecha) * FROM good_observations
+      ORDER BY fetched_at DESC, doc_id DESC, entry_no DESC) e
+LEFT JOIN ({observations_after("accepted_observations")}) o USING (series_id, fecha)
+WHERE run_id IN (SELECT run_id FROM faults)
+  AND (o.series_id IS NULL OR e.valor IS DISTINCT FROM o.valor)
+"""

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,14 @@ _PACKAGES = (
     "learning",
 )
 
+_QUERY_OPTIONS = {
+    "ticker": {"help": "the ticker, for a query that takes one"},
+    "series_id": {"help": "the macro series, for a query that takes one"},
+    "desde": {"type": date.fromisoformat, "help": "first date of a ticker's history"},
+    "hasta": {"type": date.fromisoformat, "help": "last date of a ticker's history"},
+}
+_BOUNDS = {"desde", "hasta"}
+
 
 def available_queries() -> dict[str, Query]:
     """The public functions of every package's ``queries`` module, by name."""
@@ -47,9 +56,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("query", choices=queries, metavar="QUERY", help="one of those below")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the data folder to read")
     parser.add_argument("--to", help="a new folder for the whole result, as Parquet")
+    for name, settings in _QUERY_OPTIONS.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, **settings)
     args = parser.parse_args(arguments)
 
-    result = queries[args.query](build_session(), args.data_dir)
+    options = {name: value for name, value in vars(args).items() if name in _QUERY_OPTIONS}
+    accepted = inspect.signature(queries[args.query]).parameters.keys()
+    if unknown := options.keys() - accepted:
+        parser.error(f"{args.query} takes no {', '.join(sorted(unknown))}")
+    # Whoever names a ticker or one bound does not mean the example's other dates.
+    open_bounds = dict.fromkeys(_BOUNDS & accepted) if options else {}
+    result = queries[args.query](build_session(), args.data_dir, **open_bounds | options)
     if args.to:
         result.write.parquet(args.to)
     else:

@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     BooleanType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructType,
@@ -116,6 +117,25 @@ MACRO_REQUESTS = (
     .add("series_id", StringType(), nullable=False)
 )
 
+FETCH_RUNS = (
+    StructType()
+    .add("run_id", LongType(), nullable=False)
+    .add("feed", StringType(), nullable=False)
+    .add("started_at", TimestampType(), nullable=False)
+    .add("period", StringType())
+    .add("observation_start", DateType())
+    .add("keys", ArrayType(StringType()), nullable=False)
+)
+
+PROVIDER_RESPONSES = (
+    StructType()
+    .add("run_id", LongType(), nullable=False)
+    .add("key", StringType(), nullable=False)
+    .add("attempt", IntegerType(), nullable=False)
+    .add("http_status", IntegerType())
+    .add("body", StringType())
+)
+
 BY_NAME = {
     "price_feed": PRICE_FEED,
     "price_runs": PRICE_RUNS,
@@ -127,4 +147,6 @@ BY_NAME = {
     "indicator_catalog": INDICATOR_CATALOG,
     "price_requests": PRICE_REQUESTS,
     "macro_requests": MACRO_REQUESTS,
+    "fetch_runs": FETCH_RUNS,
+    "provider_responses": PROVIDER_RESPONSES,
 }

@@ -6,7 +6,7 @@ export goes to a new version of its folder and replaces the previous one once it
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
 
 from quoteloom.functions.numbers import finite_or_null
 from quoteloom.functions.text import json_text
@@ -58,8 +58,23 @@ def read_responses(spark: SparkSession, folder: str, schema: StructType | str) -
 
 def export_overview(overview: DataFrame, folder: str) -> str:
     """Write the dashboard's snapshot as a single JSON document. Returns the new version."""
-    document = overview_document(_json_safe(overview, "value", "secondary_value"))
-    return _publish_lines(document.select(json_text(F.struct("*"))), folder)
+    return export_document(overview_document(overview), folder)
+
+
+def export_document(document: DataFrame, folder: str) -> str:
+    """Write each nested row as one JSON document. Returns the new version."""
+    whole = _finite_throughout(F.struct(*document.columns), document.schema)
+    return _publish_lines(document.select(json_text(whole)), folder)
+
+
+def _finite_throughout(value: Column, kind: DataType) -> Column:
+    """The value with null for every NaN and infinity, however deep they are nested."""
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda item: _finite_throughout(item, kind.elementType))
+    if isinstance(kind, StructType):
+        fields = [_finite_throughout(value[f.name], f.dataType).alias(f.name) for f in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return finite_or_null(value) if isinstance(kind, DoubleType) else value
 
 
 def _histories(rows: DataFrame, metric_type: str, key: str, values: list[str]) -> DataFrame:

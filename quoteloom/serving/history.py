@@ -46,10 +46,11 @@ def macro_history(observations: DataFrame, series_id: str) -> DataFrame:
 
 def chart_series(prices: DataFrame, assets: DataFrame, charts: int) -> DataFrame:
     """The named closing histories of the first ``charts`` tickers of the latest-price list."""
-    first_tickers = prices.select("ticker").distinct().orderBy("ticker").limit(charts)
-    shown = F.broadcast(describe_assets(first_tickers, assets))
-    closes = prices.join(shown, "ticker").select("ticker", "display_name", "fecha", "close")
-    return closes.orderBy(*PRICE_KEY)
+    first = prices.select("ticker").distinct().orderBy("ticker").limit(charts).toArrow()
+    shown = F.broadcast(describe_assets(prices.sparkSession.createDataFrame(first), assets))
+    # As literals, the tickers reach the scan, which then skips the pages of all others.
+    closes = prices.where(F.col("ticker").isin(first["ticker"].to_pylist())).join(shown, "ticker")
+    return closes.select("ticker", "display_name", "fecha", "close").orderBy(*PRICE_KEY)
 
 
 def look_back(prices: DataFrame, period: str, as_of: date) -> DataFrame:

@@ -6,25 +6,37 @@ join here is salted. The stored side needs no such care: a key has at most one r
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.arrays import count_up_to
 from quoteloom.operators.skew import salted_join
 from quoteloom.schemas import MEASURES, PRICE_KEY
+from quoteloom.storage.scratch import materialize
 
 OK = "ok"
 EMPTY = "empty"
 NOT_FOUND = "not_found"
 
 _DAYS_IN_CALENDAR = date.max.toordinal()
+_DAYS_PER_BIN = 32
 
 
 def answer_price_requests(requests: DataFrame, prices: DataFrame) -> DataFrame:
-    """The bars that each request asks for. Bounds are inclusive, and a null bound is open."""
+    """The bars that each request asks for. Bounds are inclusive, and a null bound is open.
+
+    A request is clamped to its ticker's history and joined to the bins of dates that it spans. It
+    thus meets at most two bins' worth of bars beyond its answer, however long that history is.
+    """
     asked = requests.select("request_id", "ticker", "desde", "hasta").distinct()
-    in_range = F.col("fecha").between(F.coalesce("desde", "fecha"), F.coalesce("hasta", "fecha"))
-    joined = salted_join(asked, prices.select(*PRICE_KEY, *MEASURES), "ticker", fans_out=True)
+    spans = prices.groupBy("ticker").agg(F.min("fecha").alias("first"), F.max("fecha").alias("last"))
+    bounds = {"desde": F.greatest("desde", "first"), "hasta": F.least("hasta", "last")}
+    clamped = salted_join(asked, spans, "ticker").withColumns(bounds).where("desde <= hasta")
+    bins = F.explode(F.sequence(_date_bin("desde"), _date_bin("hasta")))
+    binned = materialize(clamped.drop("first", "last"), "requests").withColumn("date_bin", bins)
+    bars = prices.select(*PRICE_KEY, *MEASURES, _date_bin("fecha").alias("date_bin"))
+    joined = salted_join(binned, bars, ["ticker", "date_bin"], fans_out=True)
+    in_range = F.col("fecha").between(F.col("desde"), F.col("hasta"))
     return joined.where(in_range).select("request_id", *PRICE_KEY, *MEASURES)
 
 
@@ -77,3 +89,7 @@ def macro_request_outcomes(requests: DataFrame, observations: DataFrame) -> Data
         F.when(F.col("row_count").isNull(), NOT_FOUND).otherwise(OK).alias("status"),
         F.coalesce("row_count", F.lit(0)).alias("row_count"),
     )
+
+
+def _date_bin(column: str) -> Column:
+    return F.floor(F.unix_date(column) / _DAYS_PER_BIN)

@@ -4,10 +4,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from quoteloom.models.staging import stage_macro, stage_prices
 from quoteloom.serving import exports, history, snapshot
 from quoteloom.storage import files
 from quoteloom.warehouse import Warehouse
 
+# A fact holds every staged row, so these two views need no copy of their own in a build.
+STAGING_VIEWS = {
+    "stg_prices": ("fct_daily_prices", stage_prices),
+    "stg_macro": ("fct_macro_indicators", stage_macro),
+}
+PAGE_SIZE = 1000
+
+
+class NotPublishedError(LookupError):
+    """No build has published the relation."""
+
 
 class PublishedMarket:
     """Reads from the build that was current when this object was made, whatever is built later."""
@@ -17,14 +29,18 @@ class PublishedMarket:
         self._folders = warehouse.gold.current().parts
 
     def table(self, name: str) -> DataFrame:
-        """A catalog, a dimension, a fact or ``market_overview``."""
+        """A catalog, a staging view, a dimension, a fact or ``market_overview``."""
+        if name in STAGING_VIEWS:
+            fact, stage = STAGING_VIEWS[name]
+            return stage(self.table(fact))
         if name not in self._folders:
-            raise LookupError(f"{name} has not been published in {self._warehouse.root}.")
+            raise NotPublishedError(f"{name} has not been published in {self._warehouse.root}.")
         return self._warehouse.spark.read.parquet(self._folders[name])
 
     def tables(self) -> dict[str, DataFrame]:
-        """Every table of the build, by name."""
-        return {name: self.table(name) for name in self._folders}
+        """Every relation of the build, by name."""
+        views = [name for name, (fact, _) in STAGING_VIEWS.items() if fact in self._folders]
+        return {name: self.table(name) for name in [*self._folders, *views]}
 
     def latest_prices(self) -> DataFrame:
         """Every asset's latest close."""
@@ -52,13 +68,15 @@ class PublishedMarket:
         """A series' observations; raises `UnknownKeyError` if it has none."""
         return history.macro_history(self.table("fct_macro_indicators"), series_id)
 
-    def create_views(self) -> None:
-        """Make every table of the build available to ``spark.sql`` under its own name."""
-        for name, rows in self.tables().items():
+    def create_views(self) -> list[str]:
+        """Make every relation of the build available to ``spark.sql``; return their names."""
+        relations = self.tables()
+        for name, rows in relations.items():
             rows.createOrReplaceTempView(name)
+        return list(relations)
 
-    def export(self, folder: str, page_size: int | None = None) -> None:
-        """Write all histories and the overview as JSON: one document, or pages of a given size."""
+    def export(self, folder: str, page_size: int | None = PAGE_SIZE) -> None:
+        """Write all histories and the overview as JSON: in pages or, without a size, as a whole."""
         facts = map(self.table, ("fct_daily_prices", "fct_macro_indicators"))
         exports.export_responses(exports.history_responses(*facts), files.join(folder, "histories"))
         if page_size:

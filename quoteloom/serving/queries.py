@@ -99,9 +99,9 @@ def macro_lookup_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_overview_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the dashboard's snapshot as JSON, and return the same version as a nested row."""
-    version = materialize(market_overview(spark, data_dir), "overview")
-    exports.export_overview(version, scratch_folder(spark, "overview-export"))
-    return snapshot.overview_document(version)
+    document = materialize(snapshot.overview_document(market_overview(spark, data_dir)), "document")
+    exports.export_document(document, scratch_folder(spark, "overview-export"))
+    return document
 
 
 def export_overview_pages(spark: SparkSession, data_dir: str, page_size: int = 50) -> DataFrame:

@@ -1,13 +1,16 @@
 """Fetching many resources from a provider in parallel, on the executors.
 
-Python only moves bytes here. Requests are built and responses are parsed by Spark expressions.
+Python only moves bytes here, and asks again unless they are complete JSON. Requests are built and
+responses are parsed by Spark expressions.
 """
 
+import json
 import time
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +19,7 @@ from quoteloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-Transport = Callable[[str], str]
+Transport = Callable[[Any], str]
 
 _RESPONSES_PER_BATCH = 64
 
@@ -42,7 +45,8 @@ class HttpTransport:
 class Provider:
     """How to reach a provider, how many calls it may get at once, and how to retry.
 
-    The pause doubles after each failed attempt.
+    An attempt fails if the transport raises or its answer is not one complete JSON value, like an
+    error page or a cut-off body. The pause doubles after each failed attempt.
     """
 
     transport: Transport
@@ -50,11 +54,13 @@ class Provider:
     attempts: int = 3
     first_pause_seconds: float = 1.0
 
-    def get(self, resource: str) -> tuple[str | None, int, str | None]:
+    def get(self, resource: Any) -> tuple[str | None, int, str | None]:
         """The body, the attempts made, and the kind of the last error if they all failed."""
         for attempt in range(1, self.attempts + 1):
             try:
-                return self.transport(resource), attempt, None
+                body = self.transport(resource)
+                json.loads(body)
+                return body, attempt, None
             except Exception as error:
                 # An error's text can quote the address, secrets included, so it is not kept.
                 failure = f"{type(error).__name__} {getattr(error, 'code', '')}".strip()
@@ -83,5 +89,5 @@ def download(requests: DataFrame, provider: Provider) -> DataFrame:
                 )
 
     schema = f"{requests.schema.toDDL()}, body string, attempts int, error string"
-    spread = requests.repartition(provider.connections, "resource")
+    spread = requests.repartition(provider.connections, *requests.columns)
     return spread.mapInArrow(get_all, schema)

@@ -1,11 +1,27 @@
-"""The providers' wire formats: how a history is asked for, and how a price chart is read."""
+"""The providers' wire formats: how a history is asked for, and how a price answer is read.
 
-from datetime import date
+A price answer is either a list of ``bars`` with the fields of the price feed, or a chart.
+"""
+
+import urllib.error
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.functions.numbers import parse_decimal
+from quoteloom.models.overview import MACRO, PRICE
+from quoteloom.operators.stack import stack
 from quoteloom.schemas import MEASURES, PRICE_COLUMNS
+from quoteloom.session import ship_with_tasks, shuffle_width
+from quoteloom.sources.downloads import Provider, download
+
+ship_with_tasks(__name__)
+
+# Adds ``body``, ``attempts`` and ``error`` to requests, each a ``key`` of a scheduled run.
+Providers = Callable[[DataFrame], DataFrame]
+
+_MAX_EPOCH_SECONDS = 10**11
 
 # A chart holds parallel lists: one of epoch seconds, one per measure, and the adjusted closes.
 _CHART_SCHEMA = """
@@ -26,24 +42,86 @@ def chart_resource(ticker: Column, period: Column) -> Column:
     return F.format_string("/%s?interval=1d&range=%s", path, F.url_encode(period))
 
 
-def series_resource(series_id: Column, since: date | None) -> Column:
+def series_resource(series_id: Column, since: Column) -> Column:
     """The request for a series, relative to the macro provider's observations address."""
-    start = f"&observation_start={since.isoformat()}" if since else ""
-    return F.format_string(f"?series_id=%s&file_type=json{start}", F.url_encode(series_id))
+    request = F.format_string("?series_id=%s&file_type=json", F.url_encode(series_id))
+    return F.concat_ws("&observation_start=", request, since.cast("string"))
+
+
+def live_providers(prices: Provider, macro: Provider) -> Providers:
+    """Send each request to the provider of its feed."""
 
+    def answer(requests: DataFrame) -> DataFrame:
+        routes = {
+            PRICE: (prices, chart_resource(F.col("key"), F.col("period"))),
+            MACRO: (macro, series_resource(F.col("key"), F.col("observation_start"))),
+        }
+        return stack(
+            download(requests.where(F.col("feed") == feed).withColumn("resource", asked), provider)
+            for feed, (provider, asked) in routes.items()
+        ).drop("resource")
 
-def with_chart(responses: DataFrame) -> DataFrame:
-    """Parse each ``body`` into ``chart``. A body that is no chart becomes an ``error``."""
-    chart = F.get(F.from_json("body", _CHART_SCHEMA)["chart"]["result"], 0)
-    unreadable = F.when(F.col("chart").isNull(), "UnreadableChart")
-    return responses.withColumn("chart", chart).withColumn("error", F.coalesce("error", unreadable))
+    return answer
 
 
-def chart_bars(charts: DataFrame, *kept: str) -> DataFrame:
-    """One raw bar per chart entry, with its list ``position`` and the ``kept`` columns.
+def recorded_providers(responses: DataFrame) -> Providers:
+    """Replay what the providers answered to each run, key and attempt, under the same retry rules.
 
-    Where a chart has adjusted closes, all four prices are scaled by them, so that splits and
-    dividends leave no jumps. Missing measures stay null for the load to skip.
+    An attempt that was not recorded counts as timed out.
+    """
+
+    def play(tape: list[dict | None] | None) -> str:
+        recorded = tape.pop(0) if tape else None
+        if not recorded or recorded["http_status"] is None:
+            raise TimeoutError
+        if recorded["http_status"] >= 400:
+            raise urllib.error.HTTPError("", recorded["http_status"], "", None, None)
+        return recorded["body"] or ""
+
+    provider = Provider(play, shuffle_width(responses.sparkSession), first_pause_seconds=0)
+    attempts = [
+        F.first(F.when(F.col("attempt") == number, F.struct("http_status", "body")), True)
+        for number in range(1, provider.attempts + 1)
+    ]
+    tapes = responses.groupBy("run_id", "key").agg(F.array(*attempts).alias("resource"))
+
+    def answer(requests: DataFrame) -> DataFrame:
+        return download(requests.join(tapes, ["run_id", "key"], "left"), provider).drop("resource")
+
+    return answer
+
+
+def with_bars(responses: DataFrame) -> DataFrame:
+    """Replace each ``body`` by its list of raw ``bars``. Without one, the answer gets an ``error``.
+
+    Measures that are absent or no JSON numbers are null, for the load to skip.
+    """
+    parsed = responses.withColumns(
+        {
+            "listed": F.try_variant_get(F.try_parse_json("body"), "$.bars", "array<variant>"),
+            "chart": F.get(F.from_json("body", _CHART_SCHEMA)["chart"]["result"], 0),
+        }
+    )
+    zone = F.coalesce("chart.meta.exchangeTimezoneName", F.lit("UTC"))
+    zone_is_known = F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), zone).isNotNull()
+    fault = F.when(F.col("chart").isNull(), "NoBars").when(~zone_is_known, "UnknownTimeZone")
+    error = F.coalesce("error", F.when(F.col("listed").isNull(), fault))
+    bars = F.coalesce(F.transform("listed", _listed_bar), F.when(fault.isNull(), _chart_bars(zone)))
+    return parsed.withColumns({"error": error, "bars": bars}).drop("body", "listed", "chart")
+
+
+def _listed_bar(entry: Column) -> Column:
+    def number(name: str) -> Column:
+        return parse_decimal(F.to_json(F.try_variant_get(entry, f"$.{name}", "variant"))).alias(name)
+
+    return F.struct(F.try_variant_get(entry, "$.ts", "string").alias("ts"), *map(number, MEASURES))
+
+
+def _chart_bars(zone: Column) -> Column:
+    """The bars of ``chart``.
+
+    Where it has adjusted closes, all four prices are scaled by them, so that splits and dividends
+    leave no jumps.
     """
     indicators = F.col("chart.indicators")
     quote = F.get(indicators["quote"], 0)
@@ -52,31 +130,25 @@ def chart_bars(charts: DataFrame, *kept: str) -> DataFrame:
         "adjusted": F.get(indicators["adjclose"], 0)["adjclose"],
         **{name: quote[name] for name in MEASURES},
     }
+
+    def bar(entry: Column) -> Column:
+        adjustment = F.coalesce(F.try_divide(entry["adjusted"], entry["close"]), F.lit(1.0))
+        return F.struct(
+            _local_midnight(entry["seconds"], zone).alias("ts"),
+            *[(entry[name] * adjustment).alias(name) for name in PRICE_COLUMNS],
+            entry["volume"].alias("volume"),
+        )
+
     never_null = [F.coalesce(listed, F.array()).alias(name) for name, listed in lists.items()]
-    zipped = F.arrays_zip(*never_null)
-    zone = F.coalesce("chart.meta.exchangeTimezoneName", F.lit("UTC")).alias("zone")
-    bar = F.col("bar")
-    adjustment = F.coalesce(F.try_divide(bar["adjusted"], bar["close"]), F.lit(1.0))
-    bars = charts.select(*kept, zone, F.posexplode(zipped).alias("position", "bar"))
-    return _with_local_midnight(bars, bar["seconds"], F.col("zone")).select(
-        *kept,
-        "position",
-        "ts",
-        *[(bar[name] * adjustment).alias(name) for name in PRICE_COLUMNS],
-        bar["volume"].alias("volume"),
-    )
+    return F.transform(F.arrays_zip(*never_null), bar)
 
 
-def _with_local_midnight(rows: DataFrame, seconds: Column, zone: Column) -> DataFrame:
-    """Add ``ts``, the start of the day at the exchange, like ``2024-05-02 00:00:00+09:00``."""
-    minutes = F.col("offset_minutes")
+def _local_midnight(seconds: Column, zone: Column) -> Column:
+    """The start of an instant's day at the exchange, like ``2024-05-02 00:00:00+09:00``."""
+    plausible = F.when(seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), seconds)
+    in_utc = F.timestamp_add("SECOND", plausible, F.lit("1970-01-01").cast("timestamp_ntz"))
+    local = F.convert_timezone(F.lit("UTC"), zone, in_utc)
+    minutes = F.timestamp_diff("MINUTE", in_utc, local)
     hh, mm = (F.lpad(n, 2, "0") for n in (F.floor(F.abs(minutes) / 60), F.abs(minutes) % 60))
     sign = F.when(minutes < 0, "-").otherwise("+")
-    local_date = F.col("local").cast("date").cast("string")
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return (
-        rows.withColumn("in_utc", F.timestamp_add("SECOND", seconds, epoch))
-        .withColumn("local", F.convert_timezone(F.lit("UTC"), zone, "in_utc"))
-        .withColumn("offset_minutes", F.timestamp_diff("MINUTE", "in_utc", "local"))
-        .withColumn("ts", F.concat(local_date, F.lit(" 00:00:00"), sign, hh, F.lit(":"), mm))
-    )
+    return F.concat(local.cast("date").cast("string"), F.lit(" 00:00:00"), sign, hh, F.lit(":"), mm)

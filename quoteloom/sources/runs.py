@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.operators.skew import salted_filter
 from quoteloom.operators.stack import stack
 from quoteloom.sources.macro_documents import good_observations, is_good
 from quoteloom.sources.price_bars import INCOMPLETE, good_bars, rejected_bars
@@ -17,7 +18,7 @@ def accepted_bars(feed: DataFrame, rejected: DataFrame | None = None) -> DataFra
     Pass the feed's `rejected_bars` if they are already stored, which saves validating it again.
     """
     rejected = rejected_bars(feed) if rejected is None else rejected
-    return _without_runs(good_bars(feed), rejected.where("fails_run"))
+    return _without_runs(good_bars(feed), rejected.where("fails_run"), "bar_id")
 
 
 def accepted_observations(documents: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def accepted_observations(documents: DataFrame) -> DataFrame:
 
     The parsed ``documents`` are read twice, so they should be materialized.
     """
-    return good_observations(_without_runs(documents, documents.where(~is_good())))
+    return good_observations(_without_runs(documents, documents.where(~is_good()), "doc_id"))
 
 
 def price_run_report(
@@ -44,9 +45,7 @@ def price_run_report(
         F.count_if(F.col("reason") == INCOMPLETE).alias("skipped"),
         F.count_if(F.col("reason") != INCOMPLETE).alias("invalid"),
     )
-    failed = F.col("invalid") > 0
-    submitted = _zero_if(failed, F.col("bars") - F.col("skipped"))
-    return counted.withColumn("rows_submitted", submitted).withColumn("status", _status(failed))
+    return with_status(counted, F.col("invalid") > 0, F.col("bars") - F.col("skipped"))
 
 
 def macro_run_report(documents: DataFrame) -> DataFrame:
@@ -59,19 +58,21 @@ def macro_run_report(documents: DataFrame) -> DataFrame:
         F.sum(gaps).alias("null_values"),
     )
     failed = F.col("bad_documents") > 0
-    loaded = {name: _zero_if(failed, F.col(name)) for name in ("rows_submitted", "null_values")}
-    return counted.withColumns(loaded).withColumn("status", _status(failed))
+    counted = counted.withColumn("null_values", _zero_if(failed, F.col("null_values")))
+    return with_status(counted, failed, F.col("rows_submitted"))
 
 
-def _without_runs(rows: DataFrame, faulty: DataFrame) -> DataFrame:
+def with_status(runs: DataFrame, failed: Column, good_rows: Column) -> DataFrame:
+    """Add ``rows_submitted``, which are none if a run failed, and its ``status``."""
+    status = F.when(failed, FAILED).when(F.col("rows_submitted") == 0, "empty").otherwise("loaded")
+    return runs.withColumn("rows_submitted", _zero_if(failed, good_rows)).withColumn("status", status)
+
+
+def _without_runs(rows: DataFrame, faulty: DataFrame, landing_id: str) -> DataFrame:
     # Written out, the failed runs have a known size, so the feed is shuffled only if they are many.
     failed_runs = materialize(faulty.select("run_id").distinct(), "failed-runs")
-    return rows.join(failed_runs, "run_id", "left_anti")
+    return salted_filter(rows, failed_runs, "run_id", landing_id, "left_anti")
 
 
 def _zero_if(failed: Column, count: Column) -> Column:
     return F.when(failed, 0).otherwise(count)
-
-
-def _status(failed: Column) -> Column:
-    return F.when(failed, FAILED).when(F.col("rows_submitted") == 0, "empty").otherwise("loaded")

@@ -1,5 +1,7 @@
 """Folders and files on any Hadoop file system (local, HDFS, S3A, ABFS, GCS)."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,7 +54,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new file that becomes visible whole or not at all."""
     file_system, location = resolve(spark, path)
-    draft = location.suffix(".draft")
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())

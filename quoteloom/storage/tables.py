@@ -1,7 +1,7 @@
 """Keyed Parquet tables with all-or-nothing upserts.
 
 An upsert merges the batch with just the partitions it touches and publishes those as a new version
-of the table's folder.
+of the table's folder. A partition is a period, a bucket of keys, or one bucket within a period.
 """
 
 from collections.abc import Collection, Sequence
@@ -19,6 +19,7 @@ from quoteloom.storage.versions import Draft, Version, VersionedFolder
 UNPARTITIONED = "0"
 
 _PART = "part"
+_BUCKETS_FILE = "_buckets"
 
 
 @dataclass(frozen=True)
@@ -26,12 +27,15 @@ class Layout:
     """The shape of a stored table.
 
     ``partition`` is an integer SQL expression with a modest number of values, such as a month. All
-    rows of one key must give the same value.
+    rows of one key must give the same value. With ``bucket_by``, a key column, each such partition
+    is cut into ``buckets`` by its hash. A table keeps the number that it was created with.
     """
 
     schema: StructType
     keys: tuple[str, ...] = ()
     partition: str = UNPARTITIONED
+    bucket_by: str | None = None
+    buckets: int = 1
 
 
 class StoredTable:
@@ -55,16 +59,27 @@ class StoredTable:
         """Create the table empty, with its declared schema. Existing rows are kept."""
         draft = self.versions.draft()
         if draft.base.path is None:
+            self._buckets()
             self._empty().write.parquet(draft.path)
             self.versions.publish(draft)
 
+    def partitions(self) -> set[int]:
+        """The partitions that hold rows. No data is read."""
+        return set(map(_partition_of, self.versions.current().parts))
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions in which these rows belong."""
+        return {part for (part,) in rows.select(self._partition()).distinct().collect()}
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The table, or some of its partitions, as it stands now. Later writes do not affect it."""
         return self._read(self.versions.current(), partitions)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. The caller vouches that no key is repeated."""
-        self._write(self.versions.draft(), rows, keep_others=False)
+    def replace(self, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
+        """Make ``rows`` the whole table, or all of some partitions. No key may be repeated."""
+        draft = self.versions.draft()
+        others = [] if partitions is None else draft.base.parts
+        self._write(draft, rows, [name for name in others if _partition_of(name) not in partitions])
 
     def upsert(self, batch: DataFrame, newer_by: Sequence[Column | str] = ()) -> set[int]:
         """Merge a batch with one row per key as `merge_by_key` does; return the partitions written.
@@ -73,18 +88,18 @@ class StoredTable:
         """
         draft = self.versions.draft()
         if draft.base.path is None:
-            return self._write(draft, batch, keep_others=False)
+            return self._write(draft, batch, kept=())
         with staged(batch.select(*self.layout.schema.names), "batch") as rows:
             return self.upsert_staged(rows, newer_by)
 
     def upsert_staged(self, batch: DataFrame, newer_by: Sequence[Column | str] = ()) -> set[int]:
         """`upsert` for a batch that already rests in files and can be read several times."""
-        touched = {part for (part,) in batch.select(self._partition()).distinct().collect()}
+        touched = self.partitions_of(batch)
         if not touched:
             return touched
         draft = self.versions.draft()
         merged = merge_by_key(self._read(draft.base, touched), batch, self.layout.keys, newer_by)
-        return self._write(draft, merged, keep_others=True)
+        return self._write(draft, merged, kept=draft.base.parts)
 
     def _read(self, version: Version, partitions: Collection[int] | None) -> DataFrame:
         folders = [
@@ -96,17 +111,17 @@ class StoredTable:
             return self._empty()
         return self.spark.read.schema(self.layout.schema).parquet(*folders)
 
-    def _write(self, draft: Draft, rows: DataFrame, keep_others: bool) -> set[int]:
+    def _write(self, draft: Draft, rows: DataFrame, kept: Collection[str]) -> set[int]:
         rows = rows.select(*map(self._constrained, self.layout.schema))
         rows = rows.withColumn(_PART, self._partition())
-        if self.layout.partition != UNPARTITIONED:
+        if self.layout.partition != UNPARTITIONED or self.layout.bucket_by:
             # This splits a large partition over many tasks and packs small ones together.
             rows = rows.hint("rebalance", _PART)
         # Sorting by key gives Parquet the statistics to skip most pages in a lookup.
         in_order = rows.sortWithinPartitions(_PART, *self.layout.keys)
         in_order.write.partitionBy(_PART).parquet(draft.path)
         written = [name for name in files.list_names(self.spark, draft.path) if "=" in name]
-        self.versions.publish(draft, written, keep_others)
+        self.versions.publish(draft, written, kept)
         return set(map(_partition_of, written))
 
     def _constrained(self, field: StructField) -> Column:
@@ -116,7 +131,21 @@ class StoredTable:
         return value.alias(field.name)
 
     def _partition(self) -> Column:
-        return F.expr(self.layout.partition).cast("int")
+        period = F.expr(self.layout.partition).cast("long")
+        if (buckets := self._buckets()) == 1:
+            return period
+        return period * buckets + F.pmod(F.xxhash64(self.layout.bucket_by), F.lit(buckets))
+
+    def _buckets(self) -> int:
+        """The table's number of buckets. The first call records it beside the data."""
+        if not self.layout.bucket_by:
+            return 1
+        record = files.join(self.path, _BUCKETS_FILE)
+        if not files.exists(self.spark, record):
+            if not self.is_empty():
+                raise FileNotFoundError(f"{record} is missing, so stored keys cannot be located.")
+            files.publish_text(self.spark, record, str(self.layout.buckets))
+        return int(files.read_text(self.spark, record))
 
     def _empty(self) -> DataFrame:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.layout.schema]

@@ -72,14 +72,14 @@ class VersionedFolder:
         newest = max((int(path.rpartition("/v")[2]) for path in self.paths()), default=0)
         return Draft(files.join(self.root, f"v{newest + 1:08d}"), self.current())
 
-    def publish(self, draft: Draft, parts: Iterable[str] = (), keep_others: bool = False) -> None:
+    def publish(self, draft: Draft, parts: Iterable[str] = (), kept: Iterable[str] = ()) -> None:
         """Make the draft current, with the named subfolders as its parts.
 
-        With ``keep_others``, the remaining parts of its base stay current too.
+        The parts of its base that are ``kept`` stay current too, unless the draft has its own.
         """
         if self.current().path != draft.base.path:
             raise ConcurrentWriteError(f"{self.root} changed while {draft.path} was written.")
-        folders = dict(draft.base.parts) if keep_others else {}
+        folders = {name: draft.base.parts[name] for name in kept}
         folders.update({name: files.join(draft.path, name) for name in parts})
         index = {name: at.removeprefix(files.join(self.root, "")) for name, at in folders.items()}
         files.publish_text(self.spark, files.join(draft.path, _INDEX), json.dumps(index, indent=1))

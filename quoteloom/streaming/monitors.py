@@ -1,10 +1,11 @@
 """Streaming monitors of the price feed and the request log.
 
-Counts are never incremented, which a replayed batch would do twice. Each batch is recorded in a
-narrow ledger that is partitioned by day, and the days it touched are counted again from there.
+Counts are never incremented, which a replayed batch would do twice. Each batch adds partitions of
+its own to a narrow ledger, one per day, and rewrites no others. Only the hours that it touched are
+then counted again, and Parquet's statistics skip the files of all other hours.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,11 +14,14 @@ from quoteloom.functions.dates import utc_date, utc_hour
 from quoteloom.revisions.prices import contradicted_closes
 from quoteloom.serving.lookups import price_request_outcomes, trading_calendars
 from quoteloom.sources.price_bars import INCOMPLETE, good_bars, rejection_reason
-from quoteloom.storage.scratch import materialize
+from quoteloom.storage.scratch import materialize, staged
 from quoteloom.storage.tables import StoredTable
 from quoteloom.streaming.runner import CATCH_UP, Pace, read_landed, start_job
 from quoteloom.warehouse import BY_FETCH_WEEK, Warehouse
 
+_BATCH_BITS = 32
+_BY_DAY_AND_BATCH = f"shiftleft(floor(hour / 24), {_BATCH_BITS}) + batch_id"
+
 
 def revision_alerts_table(warehouse: Warehouse) -> StoredTable:
     """One row per landed bar that contradicts a stored close."""
@@ -50,8 +54,9 @@ def start_revision_alerts(
     alerts = revision_alerts_table(warehouse)
 
     def apply_batch(bars: DataFrame, batch_id: int) -> None:
-        # Landing bars are mostly recent, so this filter spares reading most of the history.
-        fetched_dates = F.col("fecha").between(*bars.agg(F.min("fecha"), F.max("fecha")).first())
+        # The calendar bounds this list, and it spares reading the history of all other dates.
+        days = [day for (day,) in bars.select(F.unix_date("fecha")).distinct().collect()]
+        fetched_dates = F.col("fecha").isin([F.date_from_unix_date(F.lit(day)) for day in days])
         alerts.upsert(contradicted_closes(bars, prices.where(fetched_dates)))
 
     landed = good_bars(read_landed(warehouse.spark, feed, schemas.PRICE_FEED, pace))
@@ -64,22 +69,17 @@ def start_feed_health(warehouse: Warehouse, feed: str, pace: Pace = CATCH_UP) ->
     figures = feed_health_table(warehouse)
     ledger = warehouse.table(
         "live/feed_health_ledger",
-        "hour_start timestamp, bar_id bigint, ticker string, reason string, copies bigint, "
-        "batch_id bigint",
-        keys=("bar_id", "batch_id"),
-        partition="unix_seconds(hour_start) div (24 * 3600)",
+        "hour bigint, bar_id bigint, ticker string, reason string, copies bigint, batch_id bigint",
+        keys=("hour", "bar_id", "batch_id"),
+        partition=_BY_DAY_AND_BATCH,
     )
 
     def apply_batch(bars: DataFrame, batch_id: int) -> None:
         deliveries = bars.groupBy(*bars.columns).agg(F.count("*").alias("copies"))
-        days = ledger.upsert(deliveries.withColumn("batch_id", F.lit(batch_id)))
-        figures.upsert(_hourly_figures(ledger.read(days)))
+        figures.upsert(_hourly_figures(_record(ledger, deliveries, batch_id)))
 
     stream = read_landed(warehouse.spark, feed, schemas.PRICE_FEED, pace).select(
-        utc_hour(F.col("fetched_at")).alias("hour_start"),
-        "bar_id",
-        "ticker",
-        rejection_reason().alias("reason"),
+        _hour("fetched_at"), "bar_id", "ticker", rejection_reason().alias("reason")
     )
     return start_job(warehouse, "feed_health", stream, apply_batch, pace)
 
@@ -91,33 +91,52 @@ def start_lookup_outcomes(
     counts = lookup_outcomes_table(warehouse)
     ledger = warehouse.table(
         "live/lookup_outcomes_ledger",
-        "request_id bigint, request_date date, status string, batch_id bigint",
-        keys=("request_id",),
-        partition="unix_date(request_date)",
+        "hour bigint, request_id bigint, status string, batch_id bigint",
+        keys=("hour", "request_id", "batch_id"),
+        partition=_BY_DAY_AND_BATCH,
     )
+    columns = "hour bigint, status string, requests bigint"
+    hourly = warehouse.table("live/lookup_outcomes_hourly", columns, ("hour", "status"))
     calendars = materialize(trading_calendars(prices), "calendars")
 
     def apply_batch(requests: DataFrame, batch_id: int) -> None:
-        outcomes = price_request_outcomes(requests, calendars).select(
-            "request_id",
-            utc_date(F.col("requested_at")).alias("request_date"),
-            "status",
-            F.lit(batch_id).alias("batch_id"),
-        )
+        outcomes = price_request_outcomes(requests, calendars)
+        lines = outcomes.select(_hour("requested_at"), "request_id", "status")
         # A line logged again keeps its first outcome, even if the job now sees newer prices.
-        days = ledger.upsert(outcomes, newer_by=[-F.col("batch_id")])
-        per_outcome = ledger.read(days).groupBy("request_date", "status")
-        counts.upsert(per_outcome.agg(F.count("*").alias("requests")))
+        first = F.min_by("status", "batch_id").alias("status")
+        distinct = _record(ledger, lines, batch_id).groupBy("hour", "request_id").agg(first)
+        hourly.upsert(distinct.groupBy("hour", "status").agg(F.count("*").alias("requests")))
+        per_day = hourly.read().groupBy(utc_date(_hour_start()).alias("request_date"), "status")
+        counts.replace(per_day.agg(F.sum("requests").alias("requests")))
 
     stream = read_landed(warehouse.spark, request_log, schemas.PRICE_REQUESTS, pace)
     return start_job(warehouse, "lookup_outcomes", stream, apply_batch, pace)
 
 
+def _hour(instant: str) -> Column:
+    """The number of an instant's hour, counted from 1970."""
+    return (F.unix_seconds(utc_hour(F.col(instant))) / 3600).cast("long").alias("hour")
+
+
+def _hour_start() -> Column:
+    return F.timestamp_seconds(F.col("hour") * 3600)
+
+
+def _record(ledger: StoredTable, lines: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch's lines to the ledger, and return all its lines of the hours that they touch."""
+    with staged(lines.withColumn("batch_id", F.lit(batch_id)), "lines") as batch:
+        hours = [hour for (hour,) in batch.select("hour").distinct().collect()]
+        days = {hour // 24 for hour in hours}
+        ledger.replace(batch, {(day << _BATCH_BITS) + batch_id for day in days})
+    of_those_days = {part for part in ledger.partitions() if part >> _BATCH_BITS in days}
+    return ledger.read(of_those_days).where(F.col("hour").isin(hours))
+
+
 def _hourly_figures(deliveries: DataFrame) -> DataFrame:
-    bars = deliveries.groupBy("hour_start", "bar_id", "ticker", "reason").agg(
+    bars = deliveries.groupBy("hour", "bar_id", "ticker", "reason").agg(
         F.sum("copies").alias("copies")
     )
-    return bars.groupBy("hour_start").agg(
+    return bars.groupBy(_hour_start().alias("hour_start")).agg(
         F.count("*").alias("bars"),
         F.sum(F.col("copies") - 1).alias("redelivered"),
         F.count_distinct("ticker").alias("tickers"),

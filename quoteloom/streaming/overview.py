@@ -4,6 +4,8 @@ The job stores only the readings that can still matter. For a ticker or a venue
 so far. For a series it is the current value of every date, because a withdrawn value uncovers the
 one before it. The three streams are united in one query, so they share a checkpoint and the
 overview has a single writer.
+
+Readings and overview are bucketed alike, and a micro-batch rewrites only the buckets of its keys.
 """
 
 from pyspark.sql import DataFrame
@@ -34,7 +36,11 @@ _OVERVIEW_COLUMNS = (
     "metric_type string, metric_key string, fecha date, value double, secondary_value double"
 )
 # Series histories are the bulk of the state; a batch of bars or quotes does not touch them.
-_PARTITION = f"if(metric_type = '{MACRO}', 1 + pmod(xxhash64(metric_key), 16), 0)"
+_BUCKETED = {
+    "partition": f"array_position(array('{PRICE}', '{MACRO}', '{FX}'), metric_type)",
+    "bucket_by": "metric_key",
+    "finer": 4,
+}
 # Starting values and quotes have no fetch: they lose to any fetch, and quotes tie on their values.
 _READING_ORDER = ("fecha", "fetch", "value", "secondary_value")
 _FETCH_TYPE = "struct<fetched_at: timestamp, landing_id: bigint, entry_no: int>"
@@ -42,7 +48,7 @@ _FETCH_TYPE = "struct<fetched_at: timestamp, landing_id: bigint, entry_no: int>"
 
 def live_overview_table(warehouse: Warehouse) -> StoredTable:
     """The overview's values, without labels, as of the last micro-batch."""
-    return warehouse.table("live/market_overview", _OVERVIEW_COLUMNS, METRIC_KEY)
+    return warehouse.table("live/market_overview", _OVERVIEW_COLUMNS, METRIC_KEY, **_BUCKETED)
 
 
 def start_live_overview(
@@ -63,8 +69,7 @@ def start_live_overview(
     def apply_batch(readings: DataFrame, batch_id: int) -> None:
         best = top_row_per_key(readings, candidates.layout.keys, _READING_ORDER)
         if touched := candidates.upsert(best, newer_by=_READING_ORDER):
-            unaffected = overview.read().where(~F.expr(_PARTITION).isin(*touched))
-            overview.replace(unaffected.unionByName(_current_readings(candidates.read(touched))))
+            overview.replace(_current_readings(candidates.read(touched)), touched)
 
     stream = _landed_readings(
         read_landed(warehouse.spark, price_feed, schemas.PRICE_FEED, pace),
@@ -76,7 +81,7 @@ def start_live_overview(
 
 def _candidates_table(warehouse: Warehouse) -> StoredTable:
     columns = f"{_OVERVIEW_COLUMNS}, slot int, fetch {_FETCH_TYPE}"
-    return warehouse.table("live/overview_candidates", columns, (*METRIC_KEY, "slot"), _PARTITION)
+    return warehouse.table("live/overview_candidates", columns, (*METRIC_KEY, "slot"), **_BUCKETED)
 
 
 def _starting_readings(prices: DataFrame, observations: DataFrame) -> DataFrame:

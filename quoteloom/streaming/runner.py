@@ -25,14 +25,17 @@ class Pace:
 
 CATCH_UP = Pace()
 
+# By default Spark skips a new file that is a week older than the newest, such as a restored one.
+_NO_AGE_LIMIT = "365000d"
+
 
 def read_landed(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
-    """Stream the Parquet files of a landing folder, or a single Parquet file."""
+    """Stream the Parquet files of a landing folder, or a single one, however old they are."""
     if files.is_file(spark, path):
         # A file stream takes only folders and patterns, so name the file by a pattern.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _NO_AGE_LIMIT)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     return reader.parquet(path)

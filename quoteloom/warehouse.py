@@ -6,6 +6,7 @@
     seeds/        the two catalogs
     gold/         numbered builds of the star schema
     quarantine/   records that could not be loaded, with their raw values
+    responses/    what the providers answered to scheduled runs, untouched
     reports/      the outcome of every fetch run
     live/         tables that the incremental and streaming jobs maintain
     checkpoints/  the progress of the streaming jobs
@@ -23,17 +24,26 @@ from quoteloom.storage.versions import VersionedFolder
 # Price fetches touch recent dates, so a daily load rewrites one or two months. The few bars from
 # before or after this century share a partition at either end.
 BY_MONTH = "greatest(199912, least(210001, year(fecha) * 100 + month(fecha)))"
-# A macro document restates its series' whole history, so there the series decides where a row lies.
-BY_SERIES = "pmod(xxhash64(series_id), 16)"
 BY_FETCH_WEEK = "unix_seconds(fetched_at) div (7 * 24 * 3600)"
+DEFAULT_BUCKETS = 4
+# Macro rows are not cut by period, since a document restates its whole series. They get more
+# buckets instead.
+_SERIES_BUCKETS_PER_BUCKET = 16
 
 
 class Warehouse:
-    """A handle on the tables under ``root``. Making one reads and writes nothing."""
+    """A handle on the tables under ``root``. Making one reads and writes nothing.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Tables that are yet to be created spread their keys over ``buckets``. A load rewrites only the
+    buckets of its keys, so choose enough for a month of prices to have about 100 MB in each.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+        if buckets < 1:
+            raise ValueError(f"A table needs at least one bucket, not {buckets}.")
         self.spark = spark
         self.root = str(root)
+        self.buckets = buckets
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -61,23 +71,34 @@ class Warehouse:
         return files.join(self.root, *names)
 
     def table(
-        self, name: str, columns: str, keys: tuple[str, ...] = (), partition: str = UNPARTITIONED
+        self,
+        name: str,
+        columns: str,
+        keys: tuple[str, ...] = (),
+        partition: str = UNPARTITIONED,
+        bucket_by: str | None = None,
+        finer: int = 1,
     ) -> StoredTable:
-        """The table in the subfolder ``name``, with its ``columns`` given as DDL."""
-        layout = Layout(StructType.fromDDL(columns), keys, partition)
+        """The table in the subfolder ``name``, with its ``columns`` given as DDL.
+
+        With ``bucket_by``, it has ``finer`` times the warehouse's number of buckets.
+        """
+        schema = StructType.fromDDL(columns)
+        layout = Layout(schema, keys, partition, bucket_by, finer * self.buckets)
         return StoredTable(self.spark, self.path(name), layout)
 
     @property
     def prices(self) -> StoredTable:
         """Daily bars. ``landing_id`` is the bar that set the row, or null for an imported one."""
         columns = f"{schemas.PRICES.toDDL()}, landing_id bigint"
-        return self.table("bronze/prices", columns, schemas.PRICE_KEY, BY_MONTH)
+        return self.table("bronze/prices", columns, schemas.PRICE_KEY, BY_MONTH, "ticker")
 
     @property
     def macro_observations(self) -> StoredTable:
         """Observations. ``landing_id`` is the document that set the row, or null if imported."""
         columns = f"{schemas.MACRO_OBSERVATIONS.toDDL()}, landing_id bigint"
-        return self.table("bronze/macro_observations", columns, schemas.MACRO_KEY, BY_SERIES)
+        by_series = {"bucket_by": "series_id", "finer": _SERIES_BUCKETS_PER_BUCKET}
+        return self.table("bronze/macro_observations", columns, schemas.MACRO_KEY, **by_series)
 
     @property
     def asset_catalog(self) -> StoredTable:

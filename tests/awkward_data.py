@@ -5,6 +5,7 @@ purpose. Values are drawn from short lists with a fixed seed, so ties, repeats a
 frequent.
 """
 
+import json
 import math
 import random
 from datetime import date
@@ -62,6 +63,7 @@ def tables(seed=7):
                 for n in range(300)
             ],
         ),
+        **_due_runs(rng),
     }
 
 
@@ -152,3 +154,29 @@ def _price_request(rng, request_id):
     bounds = [rng.choice([None, day(3), day(rng.randrange(-500, 300))]) for _ in range(2)]
     ticker = rng.choice([*TICKERS, "SINGLE", "IDLE", " AAA"])
     return (request_id, hour(rng.randrange(200) / 2), ticker, *bounds)
+
+
+def _due_runs(rng):
+    def price_body():
+        measures = dict.fromkeys(["open", "high", "low", "close"], rng.choice([1, 2.5, -3e-7]))
+        bars = [
+            {"ts": f"{day(rng.randrange(4))} 00:00:00-05:00", **measures, "volume": volume}
+            for volume in rng.choices([7, 7.9, 8, 9, None, "7", [7]], k=rng.randrange(5))
+        ]
+        return json.dumps({"bars": bars + rng.choice([[], [], [], [None, 5], [{"open": 1}]])})
+
+    def macro_body():
+        entries = [(rng.randrange(4), rng.choice(["1", 2.5, "."])) for _ in range(rng.randrange(4))]
+        return document(0, None, entries)[-1]
+
+    feeds = [("price", TICKERS, price_body), ("macro", SERIES, macro_body)]
+    runs, responses = [], []
+    for run in range(80):
+        feed, known, body = rng.choice(feeds)
+        keys = rng.choices([*known, "NEW", None], k=run % 4)
+        runs.append((run, feed, hour(rng.randrange(5)), "5d" if feed == "price" else None, None, keys))
+        for key in dict.fromkeys(key for key in keys if key is not None):
+            for attempt in rng.sample([1, 2, 3, 4], k=3):
+                text = body() if rng.random() < 0.8 else rng.choice(BROKEN_PAYLOADS)
+                responses.append((run, key, attempt, rng.choice([200, 200, 200, 400, None]), text))
+    return {"fetch_runs": runs, "provider_responses": _with_copies(rng, responses)}

@@ -113,6 +113,16 @@ def test_a_build_can_be_queried_in_sql(spark, warehouse):
     assert sorted_rows(joined) == [("Alpha", 10.0), ("Alpha", 11.0), ("NEW", 5.0)]
 
 
+def test_a_new_session_binds_all_ten_relations_and_keeps_them(spark, warehouse):
+    rebuild(warehouse, sources(spark))
+    reader = spark.newSession()
+    names = PublishedMarket(Warehouse(reader, warehouse.root)).create_views()
+    bound = {name: sorted_rows(reader.table(name)) for name in names}
+    assert len(bound) == 10 and all(bound.values())
+    rebuild(warehouse, sources(spark, prices=[price("ZZZ", 9, 1.0)], exchange_rates=[]))
+    assert {name: sorted_rows(reader.table(name)) for name in names} == bound
+
+
 def test_readers_see_one_whole_build_whatever_happens_to_later_ones(spark, warehouse, monkeypatch):
     rebuild(warehouse, sources(spark))
     reader = PublishedMarket(warehouse)

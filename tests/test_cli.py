@@ -5,10 +5,11 @@ from unittest.mock import Mock
 import pytest
 
 from quoteloom import cli
+from quoteloom.plans.due_runs import fetched_runs_table
 from quoteloom.serving.published import PublishedMarket
 from quoteloom.sources.folder import read_table, table_path
 from quoteloom.streaming.monitors import feed_health_table
-from tests.builders import bar, document, land, price, quote, write_data_folder
+from tests.builders import bar, day, document, hour, land, price, quote, write_data_folder
 from tests.comparison import rows_of, sorted_rows
 
 
@@ -40,10 +41,12 @@ def test_a_warehouse_is_set_up_loaded_built_and_exported(run, warehouse, landing
         ("macro", "--feed", table_path(landing, "macro_feed"), "--since", "2024-01-01"),
         ("build", "--rates", table_path(landing, "exchange_rates")),
         ("export", "--to", tmp_path / "site"),
+        ("export", "--to", tmp_path / "site", "--page-size", 0),
         ("obsolete",),
     ]:
         assert run(*command) == 0
 
+    assert list(Path(tmp_path, "site", "overview_pages").glob("*/part-*"))
     (file,) = Path(tmp_path, "site", "overview").glob("*/part-*")
     exported = json.loads(file.read_text())
     (asset,) = exported["prices"]
@@ -57,11 +60,49 @@ def test_refreshing_twice_publishes_the_same_values(run, warehouse, landing):
     for _ in range(2):
         assert run("refresh", "--landing", landing, "--rates", rates) == 0
         assert rows_of(PublishedMarket(warehouse).price_history("A"), "close") == [(2.0,)]
+        assert len(warehouse.prices.versions.paths()) == 1
+        assert len(warehouse.macro_observations.versions.paths()) == 1
+
+
+def test_any_published_history_is_read_from_the_shell(run, landing, capsys):
+    assert run("price-history", "A") == 1
+    assert run("init", "--snapshot", landing) == run("load", "--landing", landing) == 0
+    assert run("build", "--rates", table_path(landing, "exchange_rates")) == 0
+    first, second = "A,2024-01-01,1.0,1.0,1.0,1.0,1", "A,2024-01-02,2.0,2.0,2.0,2.0,1"
+    for arguments, lines in {
+        "price-history A": [first, second],
+        "price-history A --desde 2024-01-02 --hasta 2024-01-02": [second],
+        "price-history A --hasta 2023-12-31": [],
+        "macro-history X": ["X,2024-01-01,3.0"],
+    }.items():
+        assert run(*arguments.split()) == 0
+        assert capsys.readouterr().out.splitlines()[1:] == lines
+    assert run("price-history", "a") == run("macro-history", "Y") == 1
+
+
+def test_a_stopped_registration_leaves_no_views_of_two_builds(spark, run, landing, monkeypatch):
+    rates = table_path(landing, "exchange_rates")
+    assert run("--database", "halted", "build", "--rates", rates) == 0
+    assert len(spark.sql("SHOW VIEWS IN halted").where("NOT isTemporary").collect()) == 12
+    execute = spark.sql
+
+    def stop_halfway(statement):
+        if statement.startswith("CREATE OR REPLACE VIEW halted.fct_daily_prices"):
+            raise KeyboardInterrupt
+        return execute(statement)
+
+    assert run("init", "--snapshot", landing) == 0
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(spark, "sql", stop_halfway)
+        run("--database", "halted", "build", "--rates", rates)
+    assert rows_of(spark.table("halted.dim_asset"), "ticker") == [("A",)]
+    assert not spark.catalog.tableExists("halted.fct_daily_prices")
 
 
-def test_database_views_follow_the_warehouse(spark, run, landing):
+def test_database_views_follow_the_warehouse(spark, run, landing, caplog):
     assert run("--database", "market", "init") == 0
-    assert rows_of(spark.table("market.stg_prices")) == []
+    assert rows_of(spark.table("market.prices")) == []
+    assert "end with this session" in caplog.text
 
     land(landing, "price_feed", [bar(3, "A", 40, 3.0)])
     rates = table_path(landing, "exchange_rates")
@@ -116,3 +157,11 @@ def test_fetch_commands_ask_for_the_given_keys(spark, run, tmp_path, where):
     runs = read_table(spark, tmp_path, "price_runs")
     assert rows_of(runs, "period", "tickers") == [("1y", ["A"])]
     assert sorted_rows(read_table(spark, tmp_path, "macro_feed"), "series_id") == [("X",), ("Y",)]
+
+
+def test_due_runs_are_fetched_from_both_providers(run, warehouse, tmp_path, where):
+    due = [(1, "price", hour(1), "5d", None, ["A"]), (2, "macro", hour(1), None, day(1), ["X"])]
+    urls = "--price-url", where[-1], "--macro-url", where[-1]
+    assert run("fetch-and-load", "--runs", land(tmp_path, "fetch_runs", due), *urls) == 0
+    outcomes = sorted_rows(fetched_runs_table(warehouse).read(), "status", "cause")
+    assert outcomes == [("empty", None), ("failed", "bad_payload")]

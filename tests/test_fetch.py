@@ -8,6 +8,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from quoteloom.plans import fetch
 from quoteloom.plans.fetch import FetchError, fetch_macro, fetch_prices, tracked_tickers
 from quoteloom.plans.ingest import load_macro, load_prices
 from quoteloom.sources import downloads
@@ -36,6 +37,8 @@ ANSWERS = {
     "/CL%3DF?interval=1d&range=5d": chart("America/St_Johns", [(2024, 1, 3, 1)], [80.0], [40.0]),
     "/QUIET?interval=1d&range=5d": '{"chart": {"result": [{"indicators": {"quote": [{}]}}]}}',
     "/GARBLED?interval=1d&range=5d": "<html>",
+    "/NOWHERE?interval=1d&range=5d": chart("Mars/Olympus", [(2024, 1, 3, 1)], [1.0]),
+    "/OTHER?interval=1d&range=5d": '{"message": "no such symbol"}',
     "?series_id=A%26B&file_type=json&observation_start=2024-01-01": (
         '{"observations": [{"date": "2024-01-01", "value": "."},'
         ' {"date": "2024-01-02", "value": "4"}]}'
@@ -54,7 +57,7 @@ def test_fetched_prices_land_on_their_exchange_dates_and_load(spark, warehouse,
     assert sorted_rows(report, "key", "status", "attempts", "records", "error") == [
         ("CL=F", "landed", 1, 1, None),
         ("DEAD", "failed", 3, 0, "KeyError"),
-        ("GARBLED", "failed", 1, 0, "UnreadableChart"),
+        ("GARBLED", "failed", 3, 0, "JSONDecodeError"),
         ("QUIET", "empty", 1, 0, None),
         ("^N 2", "landed", 1, 2, None),
     ]
@@ -68,6 +71,19 @@ def test_fetched_prices_land_on_their_exchange_dates_and_load(spark, warehouse,
     assert (summary.rows_submitted, summary.skipped) == (2, 1)
 
 
+def test_an_unusable_answer_fails_only_its_own_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fetch, "_BAR_IDS_PER_RESPONSE", 1)
+    wanted = watchlist(spark, "^N 2", "CL=F", "NOWHERE", "OTHER")
+    assert sorted_rows(fetch_prices(wanted, PROVIDER, str(tmp_path), hour(1)), "key", "error") == [
+        ("CL=F", None),
+        ("NOWHERE", "UnknownTimeZone"),
+        ("OTHER", "NoBars"),
+        ("^N 2", "TooManyBars"),
+    ]
+    assert sorted_rows(read_table(spark, tmp_path, "price_feed"), "ticker") == [("CL=F",)]
+    assert sorted_rows(empty_price_histories(spark, tmp_path)) == []
+
+
 def test_a_later_fetch_continues_the_ids(spark, tmp_path):
     for at in (hour(1), hour(2)):
         fetch_prices(watchlist(spark, "^N 2", "CL=F"), PROVIDER, str(tmp_path), at)
@@ -95,8 +111,10 @@ def test_fetched_documents_land_and_load(spark, warehouse, tmp_path):
 @pytest.mark.parametrize(
     ("answers", "outcome", "pauses"),
     [
-        (["body"], ("body", 1, None), []),
-        ([OSError(), "body"], ("body", 2, None), [1.0]),
+        (["{}"], ("{}", 1, None), []),
+        ([OSError(), "{}"], ("{}", 2, None), [1.0]),
+        (["<html>", "{}"], ("{}", 2, None), [1.0]),
+        (["<html>", '{"cut": [', ""], (None, 3, "JSONDecodeError"), [1.0, 2.0]),
         ([OSError(), OSError(), TimeoutError("api_key=x")], (None, 3, "TimeoutError"), [1.0, 2.0]),
     ],
 )

@@ -33,6 +33,8 @@ STATED_IN_SQL = {
     plans.refresh_market_data: plans_sql.REFRESHED_OVERVIEW_SQL,
     plans.overview_incremental_update: plans_sql.OVERVIEW_CHANGES_SQL,
     plans.price_backfill_plan: plans_sql.BACKFILL_REQUESTS_SQL,
+    plans.fetch_and_load_feeds: plans_sql.FETCHED_TABLES_SQL,
+    plans.read_published_build: plans_sql.COLUMN_PROFILES_SQL,
     sources.extract_price_bars: sources_sql.GOOD_BARS_SQL,
     sources.extract_macro_observations: sources_sql.GOOD_OBSERVATIONS_SQL,
     sources.rejected_price_bars: sources_sql.REJECTED_BARS_SQL,
@@ -81,6 +83,7 @@ STATED_IN_SQL = {
     revisions.macro_revision_summary: revisions_sql.REVISION_SUMMARY_SQL,
     revisions.macro_point_in_time_lookup: revisions_sql.KNOWN_AT_REQUEST_SQL,
     revisions.macro_withdrawn_observations: revisions_sql.WITHDRAWN_OBSERVATIONS_SQL,
+    revisions.reconcile_failed_runs: revisions_sql.HELD_BACK_VALUES_SQL,
     analytics.daily_returns: analytics_sql.DAILY_RETURNS_SQL,
     analytics.resample_price_bars: analytics_sql.RESAMPLED_BARS_SQL,
     analytics.rolling_price_stats: analytics_sql.ROLLING_STATS_SQL,

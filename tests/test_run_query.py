@@ -4,7 +4,8 @@ import pytest
 
 from quoteloom import run_query
 from quoteloom.models.sql import ASSET_DIMENSION_SQL
-from tests.comparison import assert_matches_sql
+from tests.builders import day, price, write_data_folder
+from tests.comparison import assert_matches_sql, sorted_rows
 
 
 def test_a_query_is_run_by_name_and_stored(spark, awkward_dir, tmp_path, monkeypatch):
@@ -14,6 +15,16 @@ def test_a_query_is_run_by_name_and_stored(spark, awkward_dir, tmp_path, monkeyp
     assert_matches_sql(spark.read.parquet(folder), ASSET_DIMENSION_SQL, awkward_dir)
 
 
+def test_a_query_takes_a_ticker_and_bounds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(run_query, "build_session", lambda: spark)
+    data_dir = write_data_folder(tmp_path, prices=[price("B", on, 1.0) for on in (1, 2, 300)])
+    folder = str(tmp_path / "result")
+    run_query.main(["price_series", data_dir, "--ticker=B", "--desde=2024-01-02", "--to", folder])
+    assert sorted_rows(spark.read.parquet(folder), "fecha") == [(day(2),), (day(300),)]
+    with pytest.raises(SystemExit):
+        run_query.main(["dim_asset", data_dir, "--series-id", "X"])
+
+
 def test_the_help_and_the_readme_describe_every_query(capsys):
     with pytest.raises(SystemExit):
         run_query.main(["--help"])

@@ -9,6 +9,8 @@ from quoteloom.analytics import queries as analytics
 from quoteloom.analytics import sql as analytics_sql
 from quoteloom.models import queries as models
 from quoteloom.operators import ordered
+from quoteloom.operators.skew import salted_join
+from quoteloom.plans import queries as plans
 from quoteloom.revisions import queries as revisions
 from quoteloom.revisions import sql as revisions_sql
 from quoteloom.revisions.prices import contradicted_closes
@@ -107,18 +109,38 @@ def test_a_key_can_be_cut_into_thousands_of_slices(spark, small_slices, monkeypa
     assert numbered.where(F.col("number") == F.col("id") + 1).count() == 40_000
 
 
-def test_a_much_fetched_bar_is_split_in_the_alert_join(spark, configure, plan_of):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10kb",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10kb",
-        }
-    )
+def test_a_much_fetched_bar_is_split_in_the_alert_join(spark, monkeypatch):
+    joins = []
+
+    def shuffled_join(bars, stored, keys):
+        joins.append(salted_join(bars, stored, keys, fans_out=True))
+        return salted_join(bars, stored, keys)
+
+    monkeypatch.setattr("quoteloom.revisions.prices.salted_join", shuffled_join)
     same_bar = {"ticker": "A", "fecha": day(1), "fetched_at": hour(1), "close": 2.0}
     bars = spark.range(20_000, numPartitions=8).toDF("bar_id")
     bars = bars.withColumns({name: F.lit(value) for name, value in same_bar.items()})
     prices = frame(spark, "prices", [price("A", 1, 1.0)])
-    alerts = contradicted_closes(materialize(bars, "bars"), prices)
-    assert len(alerts.collect()) == 20_000
-    assert "skew=true" in plan_of(alerts)
+    assert contradicted_closes(materialize(bars, "bars"), prices).count() == 20_000
+    per_task = joins[0].groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in per_task) < 20_000 / 2
+
+
+def test_the_quality_report_derives_no_relation_twice(spark, sample_dir, plan_of):
+    plan = plan_of(plans.quality_report(spark, sample_dir))
+    assert len(re.findall(r"Location: .*/prices\.parquet", plan)) == 4
+    assert "max_by" not in plan
+
+
+def test_requests_meet_only_the_bars_of_their_date_bins(spark, sample_dir, plan_of):
+    plan = plan_of(serving.serve_price_histories(spark, sample_dir))
+    assert re.search(r"Left keys \[3\]: \[ticker#\d+, date_bin#\d+L, _salt", plan)
+
+
+def test_the_charted_tickers_are_pushed_to_the_files(spark, sample_dir, plan_of):
+    plan = plan_of(serving.dashboard_close_series(spark, sample_dir))
+    assert re.search(r"prices\.parquet\]\nPushedFilters: .*In\(ticker", plan)
+
+
+def test_the_overview_document_is_assembled_once(spark, sample_dir, plan_of):
+    assert "Aggregate" not in plan_of(serving.export_overview_document(spark, sample_dir))

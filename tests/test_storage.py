@@ -51,10 +51,33 @@ def test_upsert_rewrites_only_the_months_it_touches(spark, prices):
     before = set(prices.read().inputFiles())
     upsert_rows(prices, bars(spark, price("A", FEBRUARY, 9.0), price("A", MARCH, 4.0)), hour(1))
     kept = before & set(prices.read().inputFiles())
-    assert [Path(file).parent.name for file in kept] == ["part=202401"]
+    assert sorted_rows(spark.read.parquet(*kept).where("ticker = 'A'"), "fecha") == [(day(JANUARY),)]
     assert closes(prices) == [1.0, 9.0, 4.0, 3.0]
 
 
+def rewritten_share(table):
+    written = table.spark.read.parquet(table.versions.current().path)
+    return written.count() / table.read().count()
+
+
+def test_a_backfill_rewrites_only_its_tickers_bucket(spark, warehouse):
+    months = range(1, 365, 61)
+    stored = [price(f"T{number}", on, 1.0) for number in range(160) for on in months]
+    import_snapshot(Warehouse(spark, warehouse.root, buckets=16).prices, frame(spark, "prices", stored))
+    # This handle has the default number of buckets, but the table keeps its own.
+    upsert_rows(warehouse.prices, bars(spark, *[price("T7", on, 2.0) for on in months]), hour(1))
+    assert rewritten_share(warehouse.prices) < 2 / 16
+    assert sorted(closes(warehouse.prices)) == [1.0] * (159 * 6) + [2.0] * 6
+
+
+def test_a_few_series_rewrite_only_their_buckets(spark, warehouse):
+    table = warehouse.macro_observations
+    stored = frame(spark, "macro_observations", [observation(f"S{n}", 1, 1.0) for n in range(640)])
+    import_snapshot(table, stored)
+    upsert_rows(table, stored.where("series_id IN ('S1', 'S2', 'S3')"), hour(1))
+    assert rewritten_share(table) < 0.1 and table.read().count() == 640
+
+
 def test_an_empty_batch_writes_nothing(spark, prices):
     versions = prices.versions.paths()
     assert upsert_rows(prices, bars(spark), hour(1)) == 0
@@ -77,7 +100,7 @@ def test_a_write_that_fails_changes_nothing_and_the_next_one_succeeds(spark, pri
 
 
 def test_files_of_a_write_that_never_finished_are_ignored(prices):
-    unfinished = files.join(prices.versions.draft().path, "part=202401")
+    unfinished = files.join(prices.versions.draft().path, f"part={min(prices.partitions())}")
     prices.read().withColumn("close", F.lit(-1.0)).write.parquet(unfinished)
     assert closes(prices) == [1.0, 2.0, 3.0]
 
@@ -91,7 +114,8 @@ def test_a_reader_keeps_its_version_during_later_writes(spark, prices):
 def test_superseded_partitions_and_versions_are_listed(spark, warehouse, prices):
     for close in (7.0, 8.0):
         upsert_rows(prices, bars(spark, price("A", JANUARY, close)), hour(1))
-    superseded = [f"{prices.path}/v00000002", f"{prices.path}/v00000001/part=202401"]
+    (january,) = prices.partitions_of(bars(spark, price("A", JANUARY, 0.0)))
+    superseded = [f"{prices.path}/v00000002", f"{prices.path}/v00000001/part={january}"]
     assert warehouse.obsolete_folders() == superseded
     assert closes(prices) == [8.0, 2.0, 3.0]
 

@@ -1,6 +1,8 @@
 """Streams give the batch answer whatever the arrival order, batch borders and restarts."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pytest
@@ -12,7 +14,17 @@ from quoteloom.storage.tables import StoredTable
 from quoteloom.streaming import monitors, overview, sql, upserts
 from quoteloom.streaming.runner import Pace
 from tests import awkward_data
-from tests.builders import bar, day, document, frame, hour, land, observation, price
+from tests.builders import (
+    bar,
+    day,
+    document,
+    frame,
+    hour,
+    land,
+    observation,
+    price,
+    write_data_folder,
+)
 from tests.comparison import assert_matches_sql, sorted_rows
 
 STREAMED = ("price_feed", "macro_feed", "exchange_rates", "price_requests")
@@ -99,6 +111,40 @@ def test_shuffled_arrival_and_a_crash_change_nothing(
     assert_matches_sql(land_and_run(2).read().drop("landing_id"), JOBS[run], awkward_dir)
 
 
+def current_partitions(warehouse):
+    obsolete = set(map(Path, warehouse.obsolete_folders()))
+    written = Path(warehouse.root).glob("*/*/*/part=*")
+    return {part for part in written if obsolete.isdisjoint({part, part.parent})}
+
+
+@pytest.mark.parametrize("run", JOBS, ids=lambda run: run.__name__)
+def test_a_small_file_dated_a_month_back_is_read_and_rewrites_little(
+    spark, warehouse, tmp_path, landed, run
+):
+    tables = awkward_data.tables()
+    write_data_folder(tmp_path, **tables)
+    stored = [read_table(spark, tmp_path, name) for name in ("prices", "macro_observations")]
+    first_result = sorted_rows(run(warehouse, landed, *stored).read())
+    before = current_partitions(warehouse)
+
+    ticker, fecha, *_ = tables["prices"][0]
+    late = {
+        "price_feed": bar(10**6, ticker, str(fecha), 123.0, fetched=999),
+        "macro_feed": document(10**6, "LATE", [(1, "4")]),
+        "price_requests": (10**6, hour(3), ticker, None, None),
+    }
+    for name, row in late.items():
+        earlier = set(Path(landed[name]).iterdir())
+        (file,) = set(Path(land(tmp_path, name, [row])).iterdir()) - earlier
+        os.utime(file, (time.time() - 30 * 24 * 3600,) * 2)
+    result = run(warehouse, landed, *stored).read()
+
+    assert repr(sorted_rows(result)) != repr(first_result)
+    assert_matches_sql(result.drop("landing_id"), JOBS[run], str(tmp_path))
+    # At most the two keys' buckets, in the overview and in its readings.
+    assert len(before - current_partitions(warehouse)) <= 4
+
+
 def test_faulty_records_are_quarantined_singly(spark, warehouse, tmp_path, landed):
     land(tmp_path, "price_feed", [bar(1, None, 1, 1.0), bar(2, "A", 1, 2.0)])
     # The payload is cut off on purpose.
