@@ -38,7 +38,7 @@ Itemize = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 @dataclass(frozen=True)
 class ItemizedCorpus:
-    """Texts by ``block``, and each block's distinct items with their ``count`` in training texts."""
+    """Texts by ``block``, and the distinct items of each with their training ``count``."""
 
     texts: DataFrame
     tallies: DataFrame
@@ -96,4 +96,5 @@ class ItemizedCorpus:
             return pa.Table.from_batches(parts, fields)
 
         answers = self.tallies.drop("count").join(values, "item").groupBy("block")
-        return settle(self.texts.groupBy("block").cogroup(answers).applyInArrow(add, schema), "sums")
+        sums = self.texts.groupBy("block").cogroup(answers).applyInArrow(add, schema)
+        return settle(sums, "sums")

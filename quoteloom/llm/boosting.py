@@ -72,7 +72,8 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosti
 def _bin_edges(column: np.ndarray, bins: int) -> np.ndarray:
     """The upper edges of bins of about equal counts, each halfway to the next value seen."""
     values = np.append(np.unique(column).astype(np.float64), np.inf)
-    tops = np.searchsorted(values, np.quantile(column, np.arange(1, bins + 1) / bins, method="lower"))
+    shares = np.arange(1, bins + 1) / bins
+    tops = np.searchsorted(values, np.quantile(column, shares, method="lower"))
     return (values[tops] + values[tops + 1]) / 2
 
 

@@ -72,7 +72,8 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int =
 
 def _top(found: DataFrame, id_column: str, count: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), id_column)
-    return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= count)
+    ranked = found.withColumn("rank", F.row_number().over(nearest_first))
+    return ranked.where(F.col("rank") <= count)
 
 
 def _first_copies(vectors: DataFrame, count: int) -> DataFrame:
@@ -101,7 +102,7 @@ class _Shard:
         self.edges[np.repeat(pointed_to, arrivals), ranges(degree, arrivals)] = origins
 
     def nearest(self, queries: np.ndarray, count: int, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores, from expanding each query's best nodes until its whole beam is expanded."""
+        """Ids and scores, from expanding each query's best nodes until its beam has no new one."""
         beam = min(beam, len(self.ids))
         rows = np.arange(len(queries))[:, None]
         seen = np.zeros((len(queries), len(self.ids)), bool)

@@ -50,7 +50,7 @@ class NeighbourGraph:
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """``vec_id`` and ``vector`` of the rows with an id and a finite, whole, non-zero ``embedding``."""
+    """``vec_id`` and ``vector`` of rows with an id and a finite, whole, non-zero ``embedding``."""
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0)
@@ -98,7 +98,7 @@ def rescaled(matrix: np.ndarray) -> np.ndarray:
 def best_edges(
     nodes: np.ndarray, neighbours: np.ndarray, similarities: np.ndarray, degree: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each node's ``degree`` nearest distinct neighbours: nodes, counts, neighbours, similarities."""
+    """Each node's ``degree`` best distinct edges, as nodes, counts, neighbours and similarities."""
     order = np.lexsort((neighbours, nodes))
     starts, _ = equal_runs(nodes[order], neighbours[order])
     similarities = np.maximum.reduceat(similarities[order], starts)
@@ -157,7 +157,8 @@ def _compare(gathered: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarr
     similarities = seated @ seated.transpose(0, 2, 1)
     # The margin lets a node's worst edge through again, whatever the rounding.
     good = similarities >= gathered["worst"].to_numpy()[seats][:, :, None] - 1e-5
-    good &= (seats >= 0)[:, :, None] & (seats >= 0)[:, None, :] & ~np.eye(seats.shape[1], dtype=bool)
+    taken = seats >= 0
+    good &= taken[:, :, None] & taken[:, None, :] & ~np.eye(seats.shape[1], dtype=bool)
     pivot, own, other = np.nonzero(good)
     nodes = gathered["node"].to_numpy()
     return nodes[seats[pivot, own]], nodes[seats[pivot, other]], similarities[good]

@@ -15,20 +15,14 @@ from quoteloom.llm.ngram_join import jaccard_join
 from quoteloom.llm.quality import MIN_SCORE, score_quality
 from quoteloom.llm.secret_scan import KNOWN_FORMS, find_secrets
 from quoteloom.llm.sharding import assign_shards
-from quoteloom.llm.steps import text_or_empty
+from quoteloom.llm.steps import read_corpus_table, text_or_empty
 from quoteloom.llm.vocabulary import Vocabulary
 from quoteloom.llm.word_baseline import word_baseline
-from quoteloom.sources.folder import table_path
 
 SHARDS = 24
 RECORD_HEADER_BYTES = 8
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat earlier ones, and which those were."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -53,7 +47,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known forms."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known forms."""
     found = find_secrets(read_corpus_table(spark, data_dir, "documents"))
     known = [form.kind for form in KNOWN_FORMS]
 
@@ -106,8 +100,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _fold(4) == 2
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     scores = score_quality(read_corpus_table(spark, data_dir, "documents"), labels)
-    predicted = (F.col("score") >= MIN_SCORE).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= MIN_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quoteloom.llm.ragged import portions
+from quoteloom.sources.folder import table_path
 from quoteloom.storage.scratch import materialize
 
 ARROW_BATCH_BYTES = 4 << 20
@@ -19,6 +20,11 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of a data folder's ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def text_or_empty() -> Column:
     """The ``text`` column, with null as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")

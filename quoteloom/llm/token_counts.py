@@ -34,7 +34,7 @@ class Edit(NamedTuple):
 
 
 class CountTree:
-    """Sums of characters and tokens. Node 1 is the root, and node ``i`` has ``2i`` and ``2i + 1``."""
+    """Sums of characters and tokens. Node 1 is the root; below ``i`` lie ``2i`` and ``2i + 1``."""
 
     def __init__(self, nodes: np.ndarray):
         self.nodes = nodes.reshape(-1, 2)

@@ -25,13 +25,13 @@ def word_baseline(documents: DataFrame, learn_from: Column | None = None) -> Dat
     known = F.col("count") > 0
     total, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count_if(known)).first()
     chance = (F.col("count") + SMOOTHING) / (total + SMOOTHING * (distinct + 1))
-    values = counts.select("item", known.cast("long").alias("n_known"), F.log10(chance).alias("log"))
-    return corpus.add_up(values).select(
+    values = counts.withColumns({"n_known": known.cast("long"), "base_score": F.log10(chance)})
+    return corpus.add_up(values.drop("count")).select(
         "doc_id",
         F.col("items").alias("n_tokens"),
         "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
-        F.col("log").alias("base_score"),
+        "base_score",
     )
 
 

@@ -17,4 +17,4 @@ def library_encoding():
     """The same ranks in the tiktoken library."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

@@ -42,7 +42,8 @@ CLEAN = {
 
 
 def benchmark(spark, *items):
-    return spark.createDataFrame([(*item, 0) for item in items], "item_id long, text string, key int")
+    rows = [(*item, 0) for item in items]
+    return spark.createDataFrame(rows, "item_id long, text string, key int")
 
 
 @pytest.fixture(scope="module")

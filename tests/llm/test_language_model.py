@@ -13,7 +13,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words
 
 
 def decisions(text, depth):
-    """For each bit: the bits before it in its byte, the bytes before that (latest first), itself."""
+    """Per bit: the bits before it in its byte, the bytes before that (latest first), itself."""
     data = b"\xff" * depth + (text or "").encode().lower() + b"\xff"
     for at in range(depth, len(data)):
         bits = f"{data[at]:08b}"

@@ -5,7 +5,7 @@ import pytest
 
 from quoteloom.llm import quality
 from quoteloom.llm.boosting import Boosting, fit_forest
-from quoteloom.llm.quality import STATISTICS, document_statistics, keep_good_documents, score_quality
+from quoteloom.llm.quality import document_statistics, keep_good_documents, score_quality
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 
@@ -41,7 +41,7 @@ def test_flat_traversal_equals_walking_each_tree():
 
 def test_statistics_by_hand(spark):
     found = by_id(document_statistics(documents(spark, ["Go go GO 12\n\nend!\nend!", None])))
-    named = dict(zip(STATISTICS, found[0].statistics))
+    named = dict(zip(quality.STATISTICS, found[0].statistics))
     expected = {"bytes": 22, "upper_case": 3 / 22, "words": 6, "longest_word": 4, "lines": 3}
     expected |= {"commonest_word": 1 / 2, "stuttered_words": 1 / 2, "distinct_lines": 2 / 3}
     assert {name: named[name] for name in expected} == pytest.approx(expected)

@@ -54,7 +54,8 @@ def test_faulty_edits_are_skipped(spark, vocabulary):
     rows = [(1, "one two three"), (1, "one two three"), (2, None), (None, "four")]
     good = [(1, 0, 3, "1"), (1, 0, 3, "1"), (1, 7, 13, None), (2, 0, 0, "new")]
     faulty = [(1, 0, 4, "longer"), (1, 2, 5, "overlaps"), (1, 6, 5, "reversed"), (1, 4, 99, "past")]
-    faulty += [(1, -1, 0, "x"), (1, None, 5, "x"), (1, 5, None, "x"), (None, 0, 1, "x"), (9, 0, 0, "")]
+    faulty += [(1, -1, 0, "x"), (1, None, 5, "x"), (1, 5, None, "x")]
+    faulty += [(None, 0, 1, "no id"), (9, 0, 0, "unknown id")]
     counted = count_tokens(documents(spark, rows), vocabulary)
     edited = apply_edits(counted, edit_table(spark, good + faulty), vocabulary).orderBy("doc_id")
     expected = [("four", 0), ("1 two", 2), ("1 two", 2), ("new", 1)]
