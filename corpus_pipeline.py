@@ -11,8 +11,7 @@ from quoteloom.llm.decontamination import drop_contaminated
 from quoteloom.llm.line_dedup import remove_duplicate_lines
 from quoteloom.llm.ngram_join import drop_near_duplicates
 from quoteloom.llm.quality import keep_good_documents
-from quoteloom.llm.queries import read_corpus_table
-from quoteloom.llm.steps import settle, spare_name
+from quoteloom.llm.steps import read_corpus_table, settle, spare_name
 from quoteloom.llm.vocabulary import Vocabulary
 
 
