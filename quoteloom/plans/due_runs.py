@@ -106,15 +106,16 @@ def _verdicts(
         return rows.select("run_id", fault, submitted.cast("long").alias("rows"))
 
     reason = rejection_reason()
+    invalid = F.nullif(reason, F.lit(INCOMPLETE))
     found = stack(
         [
             findings(stack([responses, answers]), "key", F.col("error"), F.lit(0)),
-            findings(_bars(answers), "ticker", F.nullif(reason, F.lit(INCOMPLETE)), reason.isNull()),
+            findings(_bars(answers), "ticker", invalid, reason.isNull()),
             findings(documents, "series_id", F.get("faults", 0)["reason"], F.size("entries")),
         ]
     )
-    per_run = found.groupBy("run_id").agg(F.min("fault").alias("fault"), F.sum("rows").alias("rows"))
-    judged = runs.join(per_run, "run_id", "left").select("*", "fault.*")
+    totals = F.min("fault").alias("fault"), F.sum("rows").alias("rows")
+    judged = runs.join(found.groupBy("run_id").agg(*totals), "run_id", "left").select("*", "fault.*")
     return with_status(judged, F.col("cause").isNotNull(), F.zeroifnull("rows"))
 
 

@@ -114,8 +114,9 @@ class _Feed:
             F.count_if(F.col("old").isNull()).alias("rows_inserted"),
             F.count_if(F.col("new") >= F.col("old")).alias("rows_replaced"),
         )
-        verdicts = report.select("run_id", "status", "rows_submitted")
-        return verdicts.join(counts, "run_id", "left").fillna(0).withColumn("feed", F.lit(self.name))
+        feed = F.lit(self.name).alias("feed")
+        verdicts = report.select(feed, "run_id", "status", "rows_submitted")
+        return verdicts.join(counts, "run_id", "left").fillna(0)
 
     def upsert(self, rows: DataFrame) -> None:
         self.table.upsert_staged(rows, fetch_recency())

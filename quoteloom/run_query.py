@@ -33,9 +33,9 @@ _QUERY_OPTIONS = {
 _BOUNDS = {"desde", "hasta"}
 
 
-def available_queries() -> dict[str, Query]:
+def available_queries(packages: Sequence[str] = _PACKAGES) -> dict[str, Query]:
     """The public functions of every package's ``queries`` module, by name."""
-    modules = [import_module(f"quoteloom.{package}.queries") for package in _PACKAGES]
+    modules = [import_module(f"quoteloom.{package}.queries") for package in packages]
     return {
         name: function
         for module in modules
@@ -44,11 +44,15 @@ def available_queries() -> dict[str, Query]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    packages: Sequence[str] = _PACKAGES,
+    module: str = "quoteloom.run_query",
+) -> None:
     """Print the first rows of a query's result, or store all of them."""
-    queries = available_queries()
+    queries = available_queries(packages)
     parser = argparse.ArgumentParser(
-        prog="python -m quoteloom.run_query",
+        prog=f"python -m {module}",
         description=__doc__,
         epilog="\n".join(f"{name:30}{query.__doc__}" for name, query in queries.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,

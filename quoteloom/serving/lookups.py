@@ -29,7 +29,8 @@ def answer_price_requests(requests: DataFrame, prices: DataFrame) -> DataFrame:
     thus meets at most two bins' worth of bars beyond its answer, however long that history is.
     """
     asked = requests.select("request_id", "ticker", "desde", "hasta").distinct()
-    spans = prices.groupBy("ticker").agg(F.min("fecha").alias("first"), F.max("fecha").alias("last"))
+    ends = F.min("fecha").alias("first"), F.max("fecha").alias("last")
+    spans = prices.groupBy("ticker").agg(*ends)
     bounds = {"desde": F.greatest("desde", "first"), "hasta": F.least("hasta", "last")}
     clamped = salted_join(asked, spans, "ticker").withColumns(bounds).where("desde <= hasta")
     bins = F.explode(F.sequence(_date_bin("desde"), _date_bin("hasta")))

@@ -21,7 +21,7 @@ def build_session(
         # A build runs many small stages: keep their generated code, and build their plans quickly.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        # A table has many small folders; listing each in a task of its own costs more than it saves.
+        # A table has many small folders, and a task to list each costs more than it saves.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

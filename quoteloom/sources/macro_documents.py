@@ -68,8 +68,8 @@ def rejected_records(documents: DataFrame) -> DataFrame:
 
 def _with_listed_entries(feed: DataFrame) -> DataFrame:
     """Add ``listed``: the observations, or null unless the payload is one object that has them."""
-    # Spark stops reading after the first JSON value. A closing element exposes trailing garbage, and no
-    # payload can forge it, as it holds the payload's own digest.
+    # Spark stops reading after the first JSON value. A closing element exposes trailing garbage,
+    # and no payload can forge it, as it holds the payload's own digest.
     sealed = feed.withColumn("seal", F.md5("payload"))
     framed = F.concat(F.lit("["), "payload", F.lit(',{"end_of_payload":"'), "seal", F.lit('"}]'))
     complete = (F.size("values") == 2) & (F.get("values", 1)["end_of_payload"] == F.col("seal"))

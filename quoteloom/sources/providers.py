@@ -112,7 +112,8 @@ def with_bars(responses: DataFrame) -> DataFrame:
 
 def _listed_bar(entry: Column) -> Column:
     def number(name: str) -> Column:
-        return parse_decimal(F.to_json(F.try_variant_get(entry, f"$.{name}", "variant"))).alias(name)
+        as_written = F.to_json(F.try_variant_get(entry, f"$.{name}", "variant"))
+        return parse_decimal(as_written).alias(name)
 
     return F.struct(F.try_variant_get(entry, "$.ts", "string").alias("ts"), *map(number, MEASURES))
 

@@ -65,7 +65,8 @@ def macro_run_report(documents: DataFrame) -> DataFrame:
 def with_status(runs: DataFrame, failed: Column, good_rows: Column) -> DataFrame:
     """Add ``rows_submitted``, which are none if a run failed, and its ``status``."""
     status = F.when(failed, FAILED).when(F.col("rows_submitted") == 0, "empty").otherwise("loaded")
-    return runs.withColumn("rows_submitted", _zero_if(failed, good_rows)).withColumn("status", status)
+    counted = runs.withColumn("rows_submitted", _zero_if(failed, good_rows))
+    return counted.withColumn("status", status)
 
 
 def _without_runs(rows: DataFrame, faulty: DataFrame, landing_id: str) -> DataFrame:

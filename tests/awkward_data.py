@@ -174,7 +174,8 @@ def _due_runs(rng):
     for run in range(80):
         feed, known, body = rng.choice(feeds)
         keys = rng.choices([*known, "NEW", None], k=run % 4)
-        runs.append((run, feed, hour(rng.randrange(5)), "5d" if feed == "price" else None, None, keys))
+        period = "5d" if feed == "price" else None
+        runs.append((run, feed, hour(rng.randrange(5)), period, None, keys))
         for key in dict.fromkeys(key for key in keys if key is not None):
             for attempt in rng.sample([1, 2, 3, 4], k=3):
                 text = body() if rng.random() < 0.8 else rng.choice(BROKEN_PAYLOADS)

@@ -1,14 +1,11 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
 import math
-import os
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
-from quoteloom import schemas
-from quoteloom.sources.folder import table_path
-
 
 def rows_of(result, *columns):
     """The rows as tuples in the order delivered, with timestamps as aware datetimes."""
@@ -22,10 +19,9 @@ def sorted_rows(result, *columns):
 
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
-        for name in schemas.BY_NAME:
-            path = table_path(data_dir, name)
-            pattern = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            pattern = f"{path}/*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -51,7 +51,8 @@ def test_upsert_rewrites_only_the_months_it_touches(spark, prices):
     before = set(prices.read().inputFiles())
     upsert_rows(prices, bars(spark, price("A", FEBRUARY, 9.0), price("A", MARCH, 4.0)), hour(1))
     kept = before & set(prices.read().inputFiles())
-    assert sorted_rows(spark.read.parquet(*kept).where("ticker = 'A'"), "fecha") == [(day(JANUARY),)]
+    untouched = spark.read.parquet(*kept).where("ticker = 'A'")
+    assert sorted_rows(untouched, "fecha") == [(day(JANUARY),)]
     assert closes(prices) == [1.0, 9.0, 4.0, 3.0]
 
 
@@ -63,7 +64,8 @@ def rewritten_share(table):
 def test_a_backfill_rewrites_only_its_tickers_bucket(spark, warehouse):
     months = range(1, 365, 61)
     stored = [price(f"T{number}", on, 1.0) for number in range(160) for on in months]
-    import_snapshot(Warehouse(spark, warehouse.root, buckets=16).prices, frame(spark, "prices", stored))
+    created = Warehouse(spark, warehouse.root, buckets=16)
+    import_snapshot(created.prices, frame(spark, "prices", stored))
     # This handle has the default number of buckets, but the table keeps its own.
     upsert_rows(warehouse.prices, bars(spark, *[price("T7", on, 2.0) for on in months]), hour(1))
     assert rewritten_share(warehouse.prices) < 2 / 16

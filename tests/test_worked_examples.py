@@ -132,7 +132,12 @@ def test_macro_revisions(given):
             document(2, "X", [(2, "2")], run=2, fetched=4),
             document(3, "X", [(2, "8"), (3, "1d")], run=3, fetched=5),
         ],
-        macro_requests=[(1, hour(1.9), "X"), (2, hour(2), "X"), (3, hour(6), "X"), (4, hour(6), "")],
+        macro_requests=[
+            (1, hour(1.9), "X"),
+            (2, hour(2), "X"),
+            (3, hour(6), "X"),
+            (4, hour(6), ""),
+        ],
     )
     check(revisions.macro_revision_summary, [("X", day(2), 2, 2.0, 2.0, hour(4))])
     versions = [(1.0, hour(-9), None), (2.0, hour(0), hour(2)), (None, hour(2), hour(4))]
@@ -219,7 +224,8 @@ def test_staleness_begins_after_a_week_and_three_usual_gaps(given):
     last_days = {"FRESH": [50], "7": [43], "8": [42], "30": [10, 20], "31": [9, 19]}
     check = given(prices=[price(name, on, 1.0) for name in last_days for on in last_days[name]])
     verdicts = [(0, None, False), (7, None, False), (8, None, True), (30, 10.0, False)]
-    check(quality.stale_metrics, [*verdicts, (31, 10.0, True)], "age_days", "usual_gap_days", "stale")
+    columns = "age_days", "usual_gap_days", "stale"
+    check(quality.stale_metrics, [*verdicts, (31, 10.0, True)], *columns)
 
 
 def test_a_gap_of_four_days_is_no_hole_but_one_of_five_is(given):
@@ -282,10 +288,10 @@ def test_a_beta_needs_thirty_pairs(given):
 
 def test_movers_and_breadth(given):
     closes = {"a": 2.0, "B": 2.0, "C": 2.0, "D": 2.0, "E": 2.0, "Z": 3.0, "FLAT": 1.0, "LOSS": 0.5}
-    prices = [price(name, on, close) for name in closes for on, close in enumerate([1.0, closes[name]])]
+    prices = [price(name, on, closes[name] if on else 1.0) for name in closes for on in (0, 1)]
     check = given(
         prices=[*prices, price("Z", 2, 0.0), price("Z", 9, 1.5)],
-        asset_catalog=[("Z", "crypto", None), ("Z", "equity_index", None), ("FLAT", "crypto", None)],
+        asset_catalog=[("Z", "crypto", None), ("Z", "equity", None), ("FLAT", "crypto", None)],
     )
     gainers = [(day(1), "up", place, ticker) for place, ticker in enumerate("ZBCDE", 1)]
     losers = [(day(1), "down", 1, "LOSS"), (day(9), "down", 1, "Z")]
