@@ -13,7 +13,6 @@ The join is exact, and goes in four steps:
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +24,11 @@ from quoteloom.llm.jaccard import Threshold
 from quoteloom.llm.parcels import group_records
 from quoteloom.llm.prefix_filter import (
     ENTRY,
+    PrefixIndex,
     commonness,
     prefix_entries,
     prefixes,
     rarest_first,
-    surviving_pairs,
 )
 from quoteloom.llm.ragged import (
     equal_runs,
@@ -45,6 +44,7 @@ from quoteloom.llm.ragged import (
 )
 from quoteloom.llm.steps import (
     document_id,
+    hashed,
     map_texts,
     settle,
     spare_name,
@@ -53,6 +53,7 @@ from quoteloom.llm.steps import (
 )
 from quoteloom.llm.token_tally import cell_of, tally_tokens
 from quoteloom.llm.words import Words
+from quoteloom.operators.stack import stack
 
 SIMILARITY = 0.8
 # Lines with a commoner word in their prefix are suspects at once, and step 4 slices its entries.
@@ -88,7 +89,7 @@ def remove_duplicate_lines(
         rest = to_lists(lines.filter(kept), reduce_runs(np.add, kept, counts))
         return pc.if_else(texts.is_valid(), pc.binary_join(rest, "\n"), None)
 
-    joined = documents.join(per_document, F.col("doc_id") == F.col(key), "left")
+    joined = documents.join(hashed(per_document), F.col("doc_id") == F.col(key), "left")
     numbers = F.coalesce(removed, F.array().cast("array<int>"))
     # Without the mark, a later filter on the text would make Spark cut every text twice.
     text = without.asNondeterministic()(F.col("text").cast("string"), numbers)
@@ -111,7 +112,7 @@ def duplicate_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     first = F.min(F.struct(*_PLACE, "tokens")).alias("first")
     distinct = settle(sets.groupBy("fingerprint").agg(first).select("first.*"), "distinct-lines")
     copies = sets.select(*_PLACE).join(distinct, _PLACE, "left_anti")
-    return reduce(DataFrame.union, _later_matches(distinct, threshold), copies).distinct()
+    return stack([copies, *_later_matches(distinct, threshold)]).distinct()
 
 
 def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -137,12 +138,10 @@ def _suspects(
             yield entries.compress(level > 0)
 
     def mark(entries: np.ndarray) -> Iterator[list]:
-        suspect = entries["role"] == _UNFINISHED
-        indexed = np.flatnonzero(~suspect)
-        index = entries.take(indexed)
-        for later, earlier, _ in surviving_pairs(index, index, threshold):
-            suspect[indexed[later]] = suspect[indexed[earlier]] = True
-        yield [entries["doc_id"][suspect], entries["line"][suspect]]
+        hot = entries["role"] == _UNFINISHED
+        index = PrefixIndex(entries.compress(~hot), threshold)
+        suspects = np.concatenate([entries.compress(hot), index.suspects()])
+        yield [suspects["doc_id"], suspects["line"]]
 
     places = group_records(texts, emit, ENTRY, expected, mark, "doc_id long, line int")
     return places.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
@@ -157,7 +156,8 @@ def _token_sets(texts: DataFrame, suspects: DataFrame, levels: np.ndarray) -> Da
         return [batch["doc_id"].take(rows), numbers, *sets]
 
     schema = "doc_id long, line int, fingerprint binary, tokens array<long>"
-    return map_texts(texts.join(suspects, "doc_id"), tokenize, schema).where(F.size("tokens") > 0)
+    sets = map_texts(texts.join(hashed(suspects), "doc_id"), tokenize, schema)
+    return sets.where(F.size("tokens") > 0)
 
 
 def _later_matches(sets: DataFrame, threshold: Threshold) -> Iterator[DataFrame]:
@@ -221,29 +221,32 @@ def _candidates(
 
     def nearest(entries: np.ndarray) -> Iterator[list]:
         is_target = entries["role"] == _TARGET
-        asking, asked = entries.compress(~is_target), entries.compress(is_target)
-        for own, other, differing in surviving_pairs(asking, asked, threshold):
-            order = np.argsort(own << 8 | differing)
+        asking = PrefixIndex(entries.compress(~is_target), threshold)
+        asked = PrefixIndex(entries.compress(is_target), threshold)
+        for own, other, differing in asking.pairs_with(asked):
+            backward = np.flatnonzero(asking.compare_places(own, asked, other) > 0)
+            order = backward[np.argsort((own << 8 | differing)[backward])]
             starts, counts = equal_runs(own[order])
             taken = np.minimum(counts, effort)
             best = order[ranges(starts, taken)]
-            later, earlier = asking.take(own[best]), asked.take(other[best])
+            later, earlier = asking.entries.take(own[best]), asked.entries.take(other[best])
             more = np.repeat(counts > effort, taken)
             yield [later["doc_id"], later["line"], earlier["doc_id"], earlier["line"], more]
-        rest = asking.compress(asking["role"] == _UNFINISHED)
+        rest = entries.compress(entries["role"] == _UNFINISHED)
         nobody = [None] * len(rest)
         yield [rest["doc_id"], rest["line"], nobody, nobody, np.ones(len(rest), bool)]
 
-    roles = searching.withColumn("role", F.lit(_PROBE)), sets.withColumn("role", F.lit(_TARGET))
+    probing = searching.withColumn("role", F.lit(_PROBE))
+    probed = sets.withColumn("role", F.lit(_TARGET))
     schema = "doc_id long, line int, other_id long, other_line int, more boolean"
-    pairs = group_records(DataFrame.unionByName(*roles), emit, ENTRY, expected, nearest, schema)
+    pairs = group_records(probing.unionByName(probed), emit, ENTRY, expected, nearest, schema)
     return pairs.groupBy(*_PLACE, "other_id", "other_line").agg(F.bool_or("more").alias("more"))
 
 
 def _tiled(
     entries: np.ndarray, slices: np.ndarray, lanes: np.ndarray, effort: int
 ) -> Iterator[np.ndarray]:
-    """Repeat a target in all lanes of its slice, and a probe in its lane of the slices it visits."""
+    """Repeat a target in all lanes of its slice, and a probe in its lane of some slices."""
     is_probe = entries["role"] == _PROBE
     entries["role"][is_probe & (slices > effort)] = _UNFINISHED
     lots = (_lots(entries) >> np.uint64(2)).view(np.int64)

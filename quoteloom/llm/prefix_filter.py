@@ -68,41 +68,66 @@ def prefix_entries(
     return entries
 
 
-def surviving_pairs(
-    probes: np.ndarray, targets: np.ndarray, threshold: Threshold
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Pair probes with the targets of earlier lines that have their key and pass all the filters.
-
-    Yields the indexes of both and a lower bound on the tokens in which they differ. The pairs come
-    in bounded portions, and all those of one probe in the same.
-    """
-    order = np.argsort(_slot(targets, targets["size"]))
-    targets = targets.take(order)
-    size, largest, low, high = _filter_columns(probes, threshold)
-    other_size, other_largest, other_low, other_high = _filter_columns(targets, threshold)
-    slots = _slot(targets, other_size)
-    firsts = np.searchsorted(slots, _slot(probes, threshold.least_overlap(size)))
-    counts = np.maximum(np.searchsorted(slots, _slot(probes, largest), "right") - firsts, 0)
-    for part in portions(counts, PAIRS_AT_ONCE):
-        own, other = part.start + owners_of(counts[part]), ranges(firsts[part], counts[part])
-        differing = np.bitwise_count(low[own] ^ other_low[other])
-        differing += np.bitwise_count(high[own] ^ other_high[other])
-        sizes = size[own], other_size[other]
-        near = np.flatnonzero(threshold.is_met((sizes[0] + sizes[1] - differing) >> 1, *sizes))
-        own, other, differing = own[near], other[near], differing[near]
-        doc_id, other_id = probes["doc_id"][own], targets["doc_id"][other]
-        same_text_earlier = (other_id == doc_id) & (targets["line"][other] < probes["line"][own])
-        kept = (size[own] <= other_largest[other]) & ((other_id < doc_id) | same_text_earlier)
-        yield own[kept], order[other[kept]], differing[kept]
+class PrefixIndex:
+    """The entries of one bucket, ordered by key and then by size."""
+
+    def __init__(self, entries: np.ndarray, threshold: Threshold):
+        self.threshold = threshold
+        self.entries = entries.take(np.argsort(_slot(entries, entries["size"])))
+        self.sizes = self.entries["size"].astype(np.int64)
+        self.parity = self.entries["parity"].T.copy()
+        # If an entry is the first shared token, only the tokens from there on can be shared.
+        rest = self.sizes - self.entries["position"]
+        self.largest = np.minimum(threshold.largest_partner(self.sizes, rest), 2**32 - 1)
+
+    def pairs_with(self, targets: "PrefixIndex") -> Iterator[tuple[np.ndarray, ...]]:
+        """Pair these entries with the targets that have their key and pass all the filters.
+
+        Yields the indexes of both and a lower bound on the tokens in which they differ. The pairs
+        come in bounded portions, and all those of one entry in the same.
+        """
+        slots = _slot(targets.entries, targets.sizes)
+        firsts = slots.searchsorted(_slot(self.entries, self.threshold.least_overlap(self.sizes)))
+        ends = slots.searchsorted(_slot(self.entries, self.largest), "right")
+        counts = np.maximum(ends - firsts, 0)
+        for part in portions(counts, PAIRS_AT_ONCE):
+            own, other = part.start + owners_of(counts[part]), ranges(firsts[part], counts[part])
+            yield self._filtered(own, targets, other)
+
+    def suspects(self) -> np.ndarray:
+        """The entries that may be similar to that of another line.
+
+        One partner is enough, and a copy or near copy mostly has one right beside it. Only the
+        others search their whole range, so a crowd of copies costs no more than its size.
+        """
+        keys = self.entries["key"]
+        beside = np.flatnonzero(keys[1:] == keys[:-1])
+        own, other, _ = self._filtered(beside, self, beside + 1)
+        settled = np.zeros(len(keys), bool)
+        settled[own] = settled[other] = True
+        rest = PrefixIndex(self.entries.compress(~settled), self.threshold)
+        found = np.zeros(len(rest.entries), bool)
+        for own, other, _ in rest.pairs_with(self):
+            found[own[rest.compare_places(own, self, other) != 0]] = True
+        return np.concatenate([self.entries.compress(settled), rest.entries.compress(found)])
+
+    def compare_places(
+        self, own: np.ndarray, targets: "PrefixIndex", other: np.ndarray
+    ) -> np.ndarray:
+        """Positive where the own line comes later than the other, and zero where they are one."""
+        doc_id, other_id = self.entries["doc_id"][own], targets.entries["doc_id"][other]
+        by_line = self.entries["line"][own] - targets.entries["line"][other]
+        return np.select([doc_id > other_id, doc_id < other_id], [1, -1], by_line)
+
+    def _filtered(self, own: np.ndarray, targets: "PrefixIndex", other: np.ndarray) -> tuple:
+        halves = zip(self.parity, targets.parity)
+        differing = sum(np.bitwise_count(mine[own] ^ theirs[other]) for mine, theirs in halves)
+        size, other_size = self.sizes[own], targets.sizes[other]
+        overlap = (size + other_size - differing) >> 1
+        near = np.flatnonzero(self.threshold.is_met(overlap, size, other_size))
+        kept = near[size[near] <= targets.largest[other[near]]]
+        return own[kept], other[kept], differing[kept]
 
 
 def _slot(entries: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Orders the entries of one bucket by key, then by size."""
     return entries["key"] << np.uint64(32) | sizes.astype(np.uint64)
-
-
-def _filter_columns(entries: np.ndarray, threshold: Threshold) -> tuple[np.ndarray, ...]:
-    """Sizes, the largest partner if the entry is the first shared token, and the parity halves."""
-    size = entries["size"].astype(np.int64)
-    largest = np.minimum(threshold.largest_partner(size, size - entries["position"]), 2**32 - 1)
-    return size, largest, *entries["parity"].T.copy()

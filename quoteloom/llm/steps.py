@@ -59,6 +59,14 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
+def hashed(notes: DataFrame) -> DataFrame:
+    """Mark a narrow table about documents as the side to hash, per partition, in a join with texts.
+
+    The texts are then not sorted, and a table that grows with the corpus is never broadcast.
+    """
+    return notes.hint("shuffle_hash")
+
+
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Have Spark hand Python a few megabytes at a time, unless the session sets its own limit.
 
