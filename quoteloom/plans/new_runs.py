@@ -5,12 +5,13 @@ in the record. The newest fetch wins in any order of loads, so a load that stopp
 applied once more, and keeps the figures that it had worked out before it wrote anything.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, ExitStack, contextmanager
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.models.overview import MACRO, PRICE
@@ -32,8 +33,6 @@ _RECORD_COLUMNS = (
 )
 _RECORD_KEY = ("feed", "run_id")
 
-Judged = tuple[DataFrame, DataFrame]
-
 
 def loaded_runs_table(warehouse: Warehouse) -> StoredTable:
     """The record: every run that a load has taken, failed ones too, and what it did."""
@@ -48,44 +47,75 @@ def load_new_runs(warehouse: Warehouse, price_feed: str, macro_feed: str) -> Dat
     """
     spark, record = warehouse.spark, loaded_runs_table(warehouse)
     intent = warehouse.table("reports/load_in_progress", _RECORD_COLUMNS, _RECORD_KEY)
-    sources = [
-        (PRICE, price_feed, read_price_feed, warehouse.prices, _judge_bars),
-        (MACRO, macro_feed, read_macro_feed, warehouse.macro_observations, _judge_documents),
-    ]
     feeds = [
-        _Feed(name, read(spark, path), table, partial(judge, warehouse))
-        for name, path, read, table, judge in sources
+        feed(warehouse, path)
+        for feed, path in ((_PriceFeed, price_feed), (_MacroFeed, macro_feed))
         if files.exists(spark, path)
     ]
 
-    def load(choose_runs: Callable[[_Feed], DataFrame], load_no: int | None) -> None:
-        with ExitStack() as held:
-            stagings = [partial(feed.stage, choose_runs(feed), held) for feed in feeds]
-            judged = zip(feeds, run_together(spark, *stagings), strict=True)
-            batches = [(feed, *outcome) for feed, outcome in judged if outcome]
-            if load_no is not None:
-                if not batches:
-                    return
-                effects = stack(feed.effects(rows, report) for feed, rows, report in batches)
-                intent.replace(effects.withColumn("load_no", F.lit(load_no)))
-            run_together(spark, *[partial(feed.upsert, rows) for feed, rows, _ in batches])
+    def stage(held: ExitStack, chosen: list[DataFrame]) -> list[_Batch]:
+        stagings = [partial(feed.stage, own, held) for feed, own in zip(feeds, chosen, strict=True)]
+        return list(filter(None, run_together(spark, *stagings)))
+
+    def commit(batches: list[_Batch]) -> None:
+        run_together(spark, *[write for batch in batches for write in batch.writes()])
         record.upsert_staged(intent.read())
 
     begun = _last_load(intent)
     if begun > _last_load(record):
-        load(lambda feed: feed.runs_in(intent), load_no=None)
-    load(lambda feed: feed.runs_missing_from(record), load_no=begun + 1)
+        with ExitStack() as held:
+            commit(stage(held, [feed.runs_in(intent) for feed in feeds]))
+    with ExitStack() as held:
+        if batches := stage(held, [feed.runs_missing_from(record) for feed in feeds]):
+            effects = stack(run_together(spark, *[batch.effects for batch in batches]))
+            intent.replace(effects.withColumn("load_no", F.lit(begun + 1)))
+            commit(batches)
     return record.read()
 
 
 @dataclass(frozen=True)
-class _Feed:
-    """``judge`` turns landed rows into the winning rows of the sound runs, and a run report."""
+class _Batch:
+    """Some judged runs of a feed: the winning ``rows`` of the sound ones, and the ``faults``."""
 
-    name: str
-    landed: DataFrame
+    feed: str
+    report: DataFrame
+    rows: DataFrame
     table: StoredTable
-    judge: Callable[[DataFrame], AbstractContextManager[Judged]]
+    faults: DataFrame
+    quarantine: StoredTable
+
+    def effects(self) -> DataFrame:
+        """The report, with the stored rows that each run is about to insert and replace."""
+        keys, recency = list(self.table.layout.keys), F.struct(*fetch_recency())
+        stored = self.table.read(self.table.partitions_of(self.rows))
+        incoming = self.rows.select(*keys, "run_id", recency.alias("new"))
+        compared = incoming.join(stored.select(*keys, recency.alias("old")), keys, "left")
+        counts = compared.groupBy("run_id").agg(
+            F.count_if(F.col("old").isNull()).alias("rows_inserted"),
+            F.count_if(F.col("new") >= F.col("old")).alias("rows_replaced"),
+        )
+        verdicts = self.report.select("run_id", "status", "rows_submitted")
+        counted = verdicts.join(counts, "run_id", "left").fillna(0)
+        return counted.withColumn("feed", F.lit(self.feed))
+
+    def writes(self) -> list[Callable[[], object]]:
+        """The upserts of this batch. They are independent, and harmless to repeat."""
+        return [
+            partial(self.table.upsert_staged, self.rows, fetch_recency()),
+            partial(self.quarantine.upsert_staged, self.faults),
+        ]
+
+
+class _Feed(ABC):
+    """A landed feed, in which ``landing_id`` tells the records apart."""
+
+    name: str
+    landing_id: str
+    read: Callable[[SparkSession, str], DataFrame]
+
+    def __init__(self, warehouse: Warehouse, path: str):
+        self.warehouse = warehouse
+        self.landed = self.read(warehouse.spark, path)
 
     def runs_in(self, record: StoredTable) -> DataFrame:
         return record.read().where(F.col("feed") == self.name).select("run_id")
@@ -93,48 +123,53 @@ class _Feed:
     def runs_missing_from(self, record: StoredTable) -> DataFrame:
         return self.landed.select("run_id").distinct().join(self.runs_in(record), "run_id", "anti")
 
-    def stage(self, chosen: DataFrame, held: ExitStack) -> Judged | None:
-        """Judge the chosen runs, if there are any, and hold their rows in scratch space."""
-        chosen = held.enter_context(staged(chosen, "runs"))
+    def stage(self, chosen: DataFrame, held: ExitStack) -> _Batch | None:
+        """Judge the chosen runs, if there are any. Their rows last as long as ``held`` does."""
+
+        def hold(rows: DataFrame) -> DataFrame:
+            return held.enter_context(staged(rows, self.name))
+
+        chosen = hold(chosen)
         lowest, highest = chosen.agg(F.min("run_id"), F.max("run_id")).first()
         if lowest is None:
             return None
         # Run ids mostly grow, so this range lets Parquet skip the files of earlier loads.
         nearby = self.landed.where(F.col("run_id").between(lowest, highest))
-        new = salted_filter(nearby, chosen, "run_id", spread_by=self.landed.columns[0])
-        rows, report = held.enter_context(self.judge(new))
-        return held.enter_context(staged(rows, "batch")), report
+        return self.judge(salted_filter(nearby, chosen, "run_id", self.landing_id), hold)
 
-    def effects(self, rows: DataFrame, report: DataFrame) -> DataFrame:
-        """The report, with the stored rows that each run is about to insert and replace."""
-        keys, recency = list(self.table.layout.keys), F.struct(*fetch_recency())
-        stored = self.table.read(self.table.partitions_of(rows)).select(*keys, recency.alias("old"))
-        compared = rows.select(*keys, "run_id", recency.alias("new")).join(stored, keys, "left")
-        counts = compared.groupBy("run_id").agg(
-            F.count_if(F.col("old").isNull()).alias("rows_inserted"),
-            F.count_if(F.col("new") >= F.col("old")).alias("rows_replaced"),
-        )
-        feed = F.lit(self.name).alias("feed")
-        verdicts = report.select(feed, "run_id", "status", "rows_submitted")
-        return verdicts.join(counts, "run_id", "left").fillna(0)
+    @abstractmethod
+    def judge(self, new: DataFrame, hold: Callable[[DataFrame], DataFrame]) -> _Batch:
+        """Validate whole runs, and ``hold`` what is read more than once."""
 
-    def upsert(self, rows: DataFrame) -> None:
-        self.table.upsert_staged(rows, fetch_recency())
 
+class _PriceFeed(_Feed):
+    name, landing_id, read = PRICE, "bar_id", staticmethod(read_price_feed)
+
+    def judge(self, new: DataFrame, hold: Callable[[DataFrame], DataFrame]) -> _Batch:
+        rejected = hold(rejected_bars(new))
+        return _Batch(
+            self.name,
+            runs.price_run_report(new, rejected),
+            hold(price_rows(runs.accepted_bars(new, rejected))),
+            self.warehouse.prices,
+            rejected,
+            self.warehouse.rejected_bars,
+        )
 
-@contextmanager
-def _judge_bars(warehouse: Warehouse, bars: DataFrame) -> Iterator[Judged]:
-    with staged(rejected_bars(bars), "rejected") as rejected:
-        warehouse.rejected_bars.upsert_staged(rejected)
-        yield price_rows(runs.accepted_bars(bars, rejected)), runs.price_run_report(bars, rejected)
 
+class _MacroFeed(_Feed):
+    name, landing_id, read = MACRO, "doc_id", staticmethod(read_macro_feed)
 
-@contextmanager
-def _judge_documents(warehouse: Warehouse, landed: DataFrame) -> Iterator[Judged]:
-    with staged(parse_documents(landed), "documents") as documents:
-        warehouse.rejected_macro_records.upsert(rejected_records(documents))
-        rows = observation_rows(runs.accepted_observations(documents))
-        yield rows, runs.macro_run_report(documents)
+    def judge(self, new: DataFrame, hold: Callable[[DataFrame], DataFrame]) -> _Batch:
+        documents = hold(parse_documents(new))
+        return _Batch(
+            self.name,
+            runs.macro_run_report(documents),
+            hold(observation_rows(runs.accepted_observations(documents))),
+            self.warehouse.macro_observations,
+            rejected_records(documents),
+            self.warehouse.rejected_macro_records,
+        )
 
 
 def _last_load(record: StoredTable) -> int:
