@@ -115,7 +115,8 @@ def _verdicts(
         ]
     )
     totals = F.min("fault").alias("fault"), F.sum("rows").alias("rows")
-    judged = runs.join(found.groupBy("run_id").agg(*totals), "run_id", "left").select("*", "fault.*")
+    per_run = found.groupBy("run_id").agg(*totals)
+    judged = runs.join(per_run, "run_id", "left").select("*", "fault.*")
     return with_status(judged, F.col("cause").isNotNull(), F.zeroifnull("rows"))
 
 

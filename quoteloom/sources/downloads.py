@@ -59,7 +59,7 @@ class Provider:
         for attempt in range(1, self.attempts + 1):
             try:
                 body = self.transport(resource)
-                json.loads(body)
+                json.loads(body, parse_constant=_refuse_constant)
                 return body, attempt, None
             except Exception as error:
                 # An error's text can quote the address, secrets included, so it is not kept.
@@ -91,3 +91,7 @@ def download(requests: DataFrame, provider: Provider) -> DataFrame:
     schema = f"{requests.schema.toDDL()}, body string, attempts int, error string"
     spread = requests.repartition(provider.connections, *requests.columns)
     return spread.mapInArrow(get_all, schema)
+
+
+def _refuse_constant(name: str) -> None:
+    raise json.JSONDecodeError("NaN and Infinity are not JSON", name, 0)

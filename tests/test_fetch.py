@@ -114,6 +114,7 @@ def test_fetched_documents_land_and_load(spark, warehouse, tmp_path):
         (["{}"], ("{}", 1, None), []),
         ([OSError(), "{}"], ("{}", 2, None), [1.0]),
         (["<html>", "{}"], ("{}", 2, None), [1.0]),
+        (["[NaN]", "{}"], ("{}", 2, None), [1.0]),
         (["<html>", '{"cut": [', ""], (None, 3, "JSONDecodeError"), [1.0, 2.0]),
         ([OSError(), OSError(), TimeoutError("api_key=x")], (None, 3, "TimeoutError"), [1.0, 2.0]),
     ],
