@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.llm.jaccard import Threshold
-from quoteloom.llm.parcels import group_records
+from quoteloom.llm.parcels import Post, buckets_for
 from quoteloom.llm.prefix_filter import (
     ENTRY,
     PrefixIndex,
@@ -143,7 +143,8 @@ def _suspects(
         suspects = np.concatenate([entries.compress(hot), index.suspects()])
         yield [suspects["doc_id"], suspects["line"]]
 
-    places = group_records(texts, emit, ENTRY, expected, mark, "doc_id long, line int")
+    post = Post(ENTRY, buckets_for(texts.sparkSession, expected))
+    places = post.deliver(post.send(texts, emit), mark, "doc_id long, line int")
     return places.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
@@ -239,7 +240,8 @@ def _candidates(
     probing = searching.withColumn("role", F.lit(_PROBE))
     probed = sets.withColumn("role", F.lit(_TARGET))
     schema = "doc_id long, line int, other_id long, other_line int, more boolean"
-    pairs = group_records(probing.unionByName(probed), emit, ENTRY, expected, nearest, schema)
+    post = Post(ENTRY, buckets_for(sets.sparkSession, expected))
+    pairs = post.deliver(post.send(probing.unionByName(probed), emit), nearest, schema)
     return pairs.groupBy(*_PLACE, "other_id", "other_line").agg(F.bool_or("more").alias("more"))
 
 

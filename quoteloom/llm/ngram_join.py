@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm.jaccard import Threshold
 from quoteloom.llm.ragged import from_lists, owners_of, reduce_runs, set_fingerprints, to_lists
-from quoteloom.llm.steps import document_id, map_partitions, map_texts, settle, text_or_empty
+from quoteloom.llm.steps import (
+    document_id,
+    hashed,
+    map_partitions,
+    map_texts,
+    settle,
+    text_or_empty,
+)
 from quoteloom.llm.token_groups import (
     form_groups,
     private_shingles,
@@ -31,8 +38,10 @@ from quoteloom.operators.skew import salted_join
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+LANE_VISITORS = 256
 
 _DOCUMENT = ["doc_id", "version"]
+_LANE = ["opened", "lane"]
 
 
 def jaccard_join(
@@ -115,7 +124,8 @@ def _sets_to_compare(
     """The shingles of the members that have company in their group, or may be ``roaming`` it."""
 
     def with_text(rows: DataFrame) -> DataFrame:
-        joined = texts.join(rows, _DOCUMENT).dropDuplicates(_DOCUMENT)
+        # The rows grow with the corpus, and a merge leaves the order that dropping repeats needs.
+        joined = texts.join(rows.hint("merge"), _DOCUMENT).dropDuplicates(_DOCUMENT)
         return joined.select(*rows.drop("version").columns, "text")
 
     def with_shingles(batch: pa.RecordBatch) -> list:
@@ -137,6 +147,7 @@ def _sets_to_compare(
 
 class _Set(NamedTuple):
     opened: int
+    lane: int
     visiting: bool
     doc_id: int
     copies: int
@@ -185,11 +196,11 @@ class _OpenGroup:
 def _open_groups(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """Rows of a ``doc_id``, a ``linked`` one of its component, and a part of its link count.
 
-    Only a group's members are held in memory. Its visitors, however many, stream past them.
+    A group's visitors are dealt to lanes of bounded size, in each of which it is opened once.
     """
 
     def links(rows: Iterator[_Set]) -> Iterator[tuple[int, int, int]]:
-        for _, alike in groupby(rows, lambda row: row.opened):
+        for _, alike in groupby(rows, lambda row: (row.opened, row.lane)):
             by_role = groupby(alike, lambda row: row.visiting)
             members = list(next(by_role)[1])
             group = _OpenGroup(members, threshold)
@@ -203,11 +214,18 @@ def _open_groups(sets: DataFrame, threshold: Threshold) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
         return (zip(*some) for some in batched(links(_as_sets(batches)), 50_000))
 
-    visits = qualifying_groups(sets.where("roaming"), threshold)
-    at_home = sets.withColumns({"opened": F.col("group"), "visiting": F.lit(False)})
-    away = sets.join(visits, "doc_id").withColumn("visiting", F.lit(True))
-    both = at_home.unionByName(away).select(*_Set._fields)
-    in_order = both.repartition("opened").sortWithinPartitions("opened", "visiting", "doc_id")
+    visits = settle(qualifying_groups(sets.where("roaming"), threshold), "visits")
+    needed = F.ceil(F.count("*") / LANE_VISITORS).alias("lanes")
+    crowded = visits.groupBy("opened").agg(needed).where("lanes > 1")
+    lanes = F.coalesce("lanes", F.lit(1))
+    away = salted_join(visits, crowded, "opened", "left").select(
+        "doc_id", "opened", F.pmod(F.xxhash64("doc_id"), lanes).alias("lane")
+    )
+    homes = sets.select("doc_id", F.col("group").alias("opened")).join(crowded, "opened", "left")
+    at_home = homes.select("doc_id", "opened", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    both = sets.join(hashed(away.union(at_home)), "doc_id")
+    both = both.withColumn("visiting", F.col("opened") != F.col("group")).select(*_Set._fields)
+    in_order = both.repartition(*_LANE).sortWithinPartitions(*_LANE, "visiting", "doc_id")
     return map_partitions(in_order, compare, "doc_id long, linked long, links long")
 
 

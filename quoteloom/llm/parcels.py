@@ -7,72 +7,88 @@ are ordered by their place in the record, so that the shuffle's compression remo
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.llm.ragged import equal_runs
+from quoteloom.llm.ragged import equal_runs, mix
 from quoteloom.llm.steps import arrow_schema, map_partitions
 from quoteloom.session import shuffle_width
 
+PARCELS = "bucket long, parcel binary"
 RECORDS_AT_ONCE = 400_000
 
 _HALF = np.uint64(32)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
-def group_records(
-    rows: DataFrame,
-    emit: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]],
-    layout: np.dtype,
-    expected: float,
-    finish: Callable[[np.ndarray], Iterable[Sequence]],
-    schema: str,
-    combine: Callable[[np.ndarray], np.ndarray] | None = None,
-) -> DataFrame:
-    """Bring records with equal ``key`` hashes together, and ``finish`` a bucket at a time.
+@dataclass(frozen=True)
+class Post:
+    """Brings records of one ``layout`` with equal ``key`` hashes together.
 
-    ``emit`` turns batches of ``rows`` into about ``expected`` records in all, which decides the
-    number of buckets. ``finish`` gets a bucket sorted by key and yields columns of ``schema``.
-    Keys are cut to 32 bits beside the bucket's number, so it must bear that a few get mixed up.
-
-    The caller must either bound the records of a key, or pass a ``combine`` that shrinks sorted
-    records. That is applied before the shuffle, and again while a bucket is read.
+    Keys are cut to 32 bits beside their bucket's number, so the receiver must bear that a few get
+    mixed up. The sender must either bound the records of a key, or give a ``combine`` that shrinks
+    sorted records. That is applied before the shuffle, and again while a bucket is read.
     """
-    buckets = max(math.ceil(expected / RECORDS_AT_ONCE), 4 * shuffle_width(rows.sparkSession))
-    fields = arrow_schema(schema)
 
-    def merged(parts: list[np.ndarray]) -> np.ndarray:
-        records = np.concatenate([part.view(np.uint8) for part in parts]).view(layout)
-        records = records.take(np.argsort(records["key"].copy()))
-        return combine(records) if combine else records
+    layout: np.dtype
+    buckets: int
+    combine: Callable[[np.ndarray], np.ndarray] | None = None
+
+    def send(
+        self, rows: DataFrame, emit: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
+    ) -> DataFrame:
+        """The parcels of the records that ``emit`` makes from each task's rows."""
+        return map_partitions(rows, lambda batches: self.pack(emit(batches)), PARCELS)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for parts in _in_loads(emit(batches)):
+    def pack(self, records: Iterable[np.ndarray]) -> Iterator[list]:
+        """Turn records into columns of `PARCELS`."""
+        for parts in _in_loads(records):
             for part in parts:
-                bucket = (part["key"] >> _HALF) * np.uint64(buckets) >> _HALF
+                bucket = (part["key"] >> _HALF) * np.uint64(self.buckets) >> _HALF
                 part["key"] = bucket << _HALF | part["key"] & _LOW_HALF
-            records = merged(parts)
-            bucket = (records["key"] >> _HALF).astype(np.int64)
+            load = self._merged(parts)
+            bucket = (load["key"] >> _HALF).astype(np.int64)
             starts, _ = equal_runs(bucket)
-            parcels = np.split(records.view(np.uint8).reshape(len(records), -1), starts[1:])
-            yield [bucket[starts], [parcel.T.tobytes() for parcel in parcels]]
+            parcels = np.split(load.view(np.uint8).reshape(len(load), -1), starts[1:])
+            yield [bucket[starts], [parcel.T.ravel().tobytes() for parcel in parcels]]
+
+    def deliver(
+        self, parcels: DataFrame, receive: Callable[[np.ndarray], Iterable[Sequence]], schema: str
+    ) -> DataFrame:
+        """Hand ``receive`` each bucket's records, sorted by key, to yield columns of ``schema``."""
+        fields = arrow_schema(schema)
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            records = np.empty(0, self.layout)
+            for parts in _in_loads(map(self._opened, batches), 2 * RECORDS_AT_ONCE):
+                records = self._merged([records, *parts])
+            for columns in receive(records):
+                yield pa.record_batch(list(columns), schema=fields)
+
+        return parcels.groupBy("bucket").applyInArrow(unpack, schema)
 
-    def opened(batch: pa.RecordBatch) -> np.ndarray:
+    def _opened(self, batch: pa.RecordBatch) -> np.ndarray:
         parcels = (np.frombuffer(parcel, np.uint8) for parcel in batch["parcel"].to_pylist())
-        restored = [parcel.reshape(layout.itemsize, -1).T.ravel() for parcel in parcels]
-        return np.concatenate(restored).view(layout)
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = np.empty(0, layout)
-        for parts in _in_loads(map(opened, batches), 2 * RECORDS_AT_ONCE):
-            records = merged([records, *parts])
-        for columns in finish(records):
-            yield pa.record_batch(list(columns), schema=fields)
-
-    parcels = map_partitions(rows, pack, "bucket long, parcel binary")
-    return parcels.groupBy("bucket").applyInArrow(unpack, schema)
+        restored = [parcel.reshape(self.layout.itemsize, -1).T.ravel() for parcel in parcels]
+        return np.concatenate(restored).view(self.layout)
+
+    def _merged(self, parts: list[np.ndarray]) -> np.ndarray:
+        records = np.concatenate([part.view(np.uint8) for part in parts]).view(self.layout)
+        records = records.take(np.argsort(records["key"].copy()))
+        return self.combine(records) if self.combine else records
+
+
+def buckets_for(spark: SparkSession, records: float) -> int:
+    """Enough buckets for each to fit in memory, and for all tasks to get about equally many."""
+    return max(math.ceil(records / RECORDS_AT_ONCE), 4 * shuffle_width(spark))
+
+
+def address_of(doc_ids: np.ndarray) -> np.ndarray:
+    """Keys that only pick each document's bucket. Their empty lower half costs no space."""
+    return mix(doc_ids.astype(np.uint64)) << _HALF
 
 
 def _in_loads(parts: Iterable[np.ndarray], size: int = RECORDS_AT_ONCE) -> Iterator[list]:

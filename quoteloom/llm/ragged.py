@@ -45,18 +45,25 @@ def equal_runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(begins))
 
 
+def within_runs(order: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Turn an order of all values into the same order within each run."""
+    runs = np.arange(len(lengths), dtype=np.min_scalar_type(len(lengths)))
+    return order[np.argsort(np.repeat(runs, lengths)[order], kind="stable")]
+
+
 def sort_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Sort each run by itself."""
-    order = np.argsort(values)
-    owners = owners_of(lengths).astype(np.min_scalar_type(len(lengths)))
-    return values[order[np.argsort(owners[order], kind="stable")]]
+    return values[within_runs(np.argsort(values), lengths)]
 
 
 def distinct_runs(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Turn each run into a sorted set; return the values and the size of each set."""
-    values, owners = sort_runs(values, lengths), owners_of(lengths)
-    firsts, _ = equal_runs(owners, values)
-    return values[firsts], np.bincount(owners[firsts], minlength=len(lengths))
+    values = sort_runs(values, lengths)
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    new[offsets_of(lengths)[:-1][lengths > 0]] = True
+    firsts = np.flatnonzero(new)
+    return values[firsts], np.diff(np.searchsorted(firsts, offsets_of(lengths)))
 
 
 def portions(weights: np.ndarray, budget: int) -> Iterator[slice]:

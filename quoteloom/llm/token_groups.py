@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.llm.jaccard import Threshold
-from quoteloom.llm.parcels import group_records
+from quoteloom.llm.parcels import PARCELS, Post, address_of, buckets_for
 from quoteloom.llm.ragged import distinct_runs, equal_runs, reduce_runs
 from quoteloom.llm.steps import settle, text_chunks
 from quoteloom.llm.words import Words, shingles
@@ -24,6 +24,7 @@ GROUP_MEMBERS = 256
 
 # One shingle of one document. The group's id is ``doc_id ^ to_group``, mostly the document's own.
 _CELL = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("to_group", "<i8"), ("shared", "?")])
+_TALLY = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("count", "<i4")])
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,12 +72,20 @@ def private_shingles(texts: DataFrame, width: int, total: int) -> DataFrame:
             cells["key"] = tokens
             yield cells
 
-    def count(cells: np.ndarray) -> Iterator[tuple]:
-        yield np.unique(cells["doc_id"][~cells["shared"]], return_counts=True)
+    def tally(cells: np.ndarray) -> Iterator[list]:
+        doc_ids, counts = np.unique(cells["doc_id"][~cells["shared"]], return_counts=True)
+        tallies = np.zeros(len(doc_ids), _TALLY)
+        tallies["key"], tallies["doc_id"], tallies["count"] = address_of(doc_ids), doc_ids, counts
+        return by_document.pack([tallies])
 
-    schema = "doc_id long, private long"
-    counts = group_records(texts, emit, _CELL, total, count, schema, combine=_collapse_shared)
-    return counts.groupBy("doc_id").agg(F.sum("private").alias("private"))
+    def add_up(tallies: np.ndarray) -> Iterator[list]:
+        doc_ids, owners = np.unique(tallies["doc_id"], return_inverse=True)
+        yield [doc_ids, np.bincount(owners, tallies["count"]).astype(np.int64)]
+
+    buckets = buckets_for(texts.sparkSession, total)
+    by_shingle, by_document = Post(_CELL, buckets, _collapse_shared), Post(_TALLY, buckets)
+    partial = by_shingle.deliver(by_shingle.send(texts, emit), tally, PARCELS)
+    return by_document.deliver(partial, add_up, "doc_id long, private long")
 
 
 def qualifying_groups(sets: DataFrame, threshold: Threshold) -> DataFrame:
