@@ -8,18 +8,19 @@ are ordered by their place in the record, so that the shuffle's compression remo
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.llm.ragged import equal_runs, mix
-from quoteloom.llm.steps import arrow_schema, map_partitions
+from quoteloom.llm.ragged import equal_runs, in_loads, mix
+from quoteloom.llm.steps import map_partitions
 from quoteloom.session import shuffle_width
 
-PARCELS = "bucket long, parcel binary"
 RECORDS_AT_ONCE = 400_000
 
+_PARCELS = "bucket long, parcel binary"
 _HALF = np.uint64(32)
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
@@ -41,11 +42,26 @@ class Post:
         self, rows: DataFrame, emit: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
     ) -> DataFrame:
         """The parcels of the records that ``emit`` makes from each task's rows."""
-        return map_partitions(rows, lambda batches: self.pack(emit(batches)), PARCELS)
+        return map_partitions(rows, lambda batches: self._pack(emit(batches)), _PARCELS)
 
-    def pack(self, records: Iterable[np.ndarray]) -> Iterator[list]:
-        """Turn records into columns of `PARCELS`."""
-        for parts in _in_loads(records):
+    def forward(
+        self, parcels: DataFrame, convert: Callable[[np.ndarray], np.ndarray], onward: "Post"
+    ) -> DataFrame:
+        """The parcels, for another post, of the records that ``convert`` makes from each bucket."""
+        return onward.send(_by_bucket(parcels), lambda own: map(convert, self._unpack(own)))
+
+    def deliver(
+        self, parcels: DataFrame, receive: Callable[[np.ndarray], Iterable[Sequence]], schema: str
+    ) -> DataFrame:
+        """Hand ``receive`` each bucket's records, sorted by key, to yield columns of ``schema``."""
+
+        def receive_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+            return chain.from_iterable(map(receive, self._unpack(batches)))
+
+        return map_partitions(_by_bucket(parcels), receive_all, schema)
+
+    def _pack(self, records: Iterable[np.ndarray]) -> Iterator[list]:
+        for parts in in_loads(records, RECORDS_AT_ONCE):
             for part in parts:
                 bucket = (part["key"] >> _HALF) * np.uint64(self.buckets) >> _HALF
                 part["key"] = bucket << _HALF | part["key"] & _LOW_HALF
@@ -55,20 +71,17 @@ class Post:
             parcels = np.split(load.view(np.uint8).reshape(len(load), -1), starts[1:])
             yield [bucket[starts], [parcel.T.ravel().tobytes() for parcel in parcels]]
 
-    def deliver(
-        self, parcels: DataFrame, receive: Callable[[np.ndarray], Iterable[Sequence]], schema: str
-    ) -> DataFrame:
-        """Hand ``receive`` each bucket's records, sorted by key, to yield columns of ``schema``."""
-        fields = arrow_schema(schema)
-
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _unpack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        stretches = (
+            batch.slice(start, length)
+            for batch in batches
+            for start, length in zip(*equal_runs(batch["bucket"].to_numpy()))
+        )
+        for _, of_bucket in groupby(stretches, lambda stretch: stretch["bucket"][0].as_py()):
             records = np.empty(0, self.layout)
-            for parts in _in_loads(map(self._opened, batches), 2 * RECORDS_AT_ONCE):
+            for parts in in_loads(map(self._opened, of_bucket), 2 * RECORDS_AT_ONCE):
                 records = self._merged([records, *parts])
-            for columns in receive(records):
-                yield pa.record_batch(list(columns), schema=fields)
-
-        return parcels.groupBy("bucket").applyInArrow(unpack, schema)
+            yield records
 
     def _opened(self, batch: pa.RecordBatch) -> np.ndarray:
         parcels = (np.frombuffer(parcel, np.uint8) for parcel in batch["parcel"].to_pylist())
@@ -83,7 +96,7 @@ class Post:
 
 def buckets_for(spark: SparkSession, records: float) -> int:
     """Enough buckets for each to fit in memory, and for all tasks to get about equally many."""
-    return max(math.ceil(records / RECORDS_AT_ONCE), 4 * shuffle_width(spark))
+    return max(math.ceil(records / RECORDS_AT_ONCE), 3 * shuffle_width(spark))
 
 
 def address_of(doc_ids: np.ndarray) -> np.ndarray:
@@ -91,13 +104,5 @@ def address_of(doc_ids: np.ndarray) -> np.ndarray:
     return mix(doc_ids.astype(np.uint64)) << _HALF
 
 
-def _in_loads(parts: Iterable[np.ndarray], size: int = RECORDS_AT_ONCE) -> Iterator[list]:
-    load, held = [], 0
-    for part in parts:
-        load.append(part)
-        held += len(part)
-        if held >= size:
-            yield load
-            load, held = [], 0
-    if held:
-        yield load
+def _by_bucket(parcels: DataFrame) -> DataFrame:
+    return parcels.repartition("bucket").sortWithinPartitions("bucket")

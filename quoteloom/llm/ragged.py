@@ -1,6 +1,6 @@
 """NumPy helpers for ragged data: one flat array of values, and the length of each run in it."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +76,19 @@ def portions(weights: np.ndarray, budget: int) -> Iterator[slice]:
         start = stop
 
 
+def in_loads(parts: Iterable, size: int, weigh: Callable[..., int] = len) -> Iterator[list]:
+    """Gather a stream of parts into lists that weigh at least ``size``, but for the last."""
+    load, held = [], 0
+    for part in parts:
+        load.append(part)
+        held += weigh(part)
+        if held >= size:
+            yield load
+            load, held = [], 0
+    if held:
+        yield load
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, with the SplitMix64 finalizer."""
     mixed = values + np.uint64(0x9E3779B97F4A7C15)

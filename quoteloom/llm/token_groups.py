@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.llm.jaccard import Threshold
-from quoteloom.llm.parcels import PARCELS, Post, address_of, buckets_for
+from quoteloom.llm.parcels import Post, address_of, buckets_for
 from quoteloom.llm.ragged import distinct_runs, equal_runs, reduce_runs
 from quoteloom.llm.steps import settle, text_chunks
 from quoteloom.llm.words import Words, shingles
@@ -72,11 +72,11 @@ def private_shingles(texts: DataFrame, width: int, total: int) -> DataFrame:
             cells["key"] = tokens
             yield cells
 
-    def tally(cells: np.ndarray) -> Iterator[list]:
+    def tally(cells: np.ndarray) -> np.ndarray:
         doc_ids, counts = np.unique(cells["doc_id"][~cells["shared"]], return_counts=True)
         tallies = np.zeros(len(doc_ids), _TALLY)
         tallies["key"], tallies["doc_id"], tallies["count"] = address_of(doc_ids), doc_ids, counts
-        return by_document.pack([tallies])
+        return tallies
 
     def add_up(tallies: np.ndarray) -> Iterator[list]:
         doc_ids, owners = np.unique(tallies["doc_id"], return_inverse=True)
@@ -84,7 +84,7 @@ def private_shingles(texts: DataFrame, width: int, total: int) -> DataFrame:
 
     buckets = buckets_for(texts.sparkSession, total)
     by_shingle, by_document = Post(_CELL, buckets, _collapse_shared), Post(_TALLY, buckets)
-    partial = by_shingle.deliver(by_shingle.send(texts, emit), tally, PARCELS)
+    partial = by_shingle.forward(by_shingle.send(texts, emit), tally, by_document)
     return by_document.deliver(partial, add_up, "doc_id long, private long")
 
 
