@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.llm.jaccard import Threshold
-from quoteloom.llm.parcels import Post, buckets_for
+from quoteloom.llm.parcels import Post, address_of, buckets_for
 from quoteloom.llm.prefix_filter import (
     ENTRY,
     PrefixIndex,
@@ -31,7 +31,9 @@ from quoteloom.llm.prefix_filter import (
     rarest_first,
 )
 from quoteloom.llm.ragged import (
+    distinct_runs,
     equal_runs,
+    from_binaries,
     from_lists,
     mix,
     offsets_of,
@@ -40,6 +42,7 @@ from quoteloom.llm.ragged import (
     ranges,
     reduce_runs,
     set_fingerprints,
+    to_binaries,
     to_lists,
 )
 from quoteloom.llm.steps import (
@@ -62,6 +65,7 @@ SLICE_ENTRIES = 512
 EFFORT_GROWTH = 64
 
 _PLACE = ["doc_id", "line"]
+_SUSPECT = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("line", "<i4")])
 _TARGET, _PROBE, _UNFINISHED = range(3)
 
 
@@ -108,10 +112,12 @@ def duplicate_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     counts = tally_tokens(texts.select("text"), _word_hashes)
     levels = commonness(counts)
     suspects = _suspects(texts, levels, threshold, expected=counts.sum() * (1.02 - similarity))
-    sets = settle(_token_sets(texts, settle(suspects, "suspects"), levels), "line-sets")
+    suspects = settle(suspects, "suspects")
+    equal = _token_sets(texts, suspects, levels).groupBy("fingerprint")
     first = F.min(F.struct(*_PLACE, "tokens")).alias("first")
-    distinct = settle(sets.groupBy("fingerprint").agg(first).select("first.*"), "distinct-lines")
-    copies = sets.select(*_PLACE).join(distinct, _PLACE, "left_anti")
+    distinct = settle(equal.agg(first).select("first.*"), "distinct-lines")
+    places = suspects.select("doc_id", F.explode("lines").alias("line"))
+    copies = places.join(distinct, _PLACE, "left_anti")
     return stack([copies, *_later_matches(distinct, threshold)]).distinct()
 
 
@@ -137,15 +143,22 @@ def _suspects(
             entries["key"][hot], entries["role"][hot] = _lots(entries[hot]), _UNFINISHED
             yield entries.compress(level > 0)
 
-    def mark(entries: np.ndarray) -> Iterator[list]:
+    def mark(entries: np.ndarray) -> np.ndarray:
         hot = entries["role"] == _UNFINISHED
         index = PrefixIndex(entries.compress(~hot), threshold)
-        suspects = np.concatenate([entries.compress(hot), index.suspects()])
-        yield [suspects["doc_id"], suspects["line"]]
+        found = np.concatenate([entries.compress(hot), index.suspects()])
+        found["key"] = address_of(found["doc_id"])
+        return found[list(_SUSPECT.names)].astype(_SUSPECT)
 
-    post = Post(ENTRY, buckets_for(texts.sparkSession, expected))
-    places = post.deliver(post.send(texts, emit), mark, "doc_id long, line int")
-    return places.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    def listed(suspects: np.ndarray) -> Iterator[list]:
+        suspects = suspects.take(np.argsort(suspects["doc_id"]))
+        starts, counts = equal_runs(suspects["doc_id"])
+        yield [suspects["doc_id"][starts], to_lists(*distinct_runs(suspects["line"], counts))]
+
+    buckets = buckets_for(texts.sparkSession, expected)
+    by_token, by_document = Post(ENTRY, buckets), Post(_SUSPECT, buckets)
+    marked = by_token.forward(by_token.send(texts, emit), mark, by_document)
+    return by_document.deliver(marked, listed, "doc_id long, lines array<int>")
 
 
 def _token_sets(texts: DataFrame, suspects: DataFrame, levels: np.ndarray) -> DataFrame:
@@ -153,12 +166,12 @@ def _token_sets(texts: DataFrame, suspects: DataFrame, levels: np.ndarray) -> Da
         lines, _, rows, numbers, chosen = _pick_lines(batch["text"], batch["lines"])
         words = Words.of(lines.take(chosen))
         tokens, sizes = rarest_first(words.hashes(), words.per_text(), levels)
-        sets = set_fingerprints(tokens, sizes), to_lists(tokens.view(np.int64), sizes)
+        sets = set_fingerprints(tokens, sizes), to_binaries(tokens, sizes)
         return [batch["doc_id"].take(rows), numbers, *sets]
 
-    schema = "doc_id long, line int, fingerprint binary, tokens array<long>"
+    schema = "doc_id long, line int, fingerprint binary, tokens binary"
     sets = map_texts(texts.join(hashed(suspects), "doc_id"), tokenize, schema)
-    return sets.where(F.size("tokens") > 0)
+    return sets.where(F.length("tokens") > 0)
 
 
 def _later_matches(sets: DataFrame, threshold: Threshold) -> Iterator[DataFrame]:
@@ -166,20 +179,26 @@ def _later_matches(sets: DataFrame, threshold: Threshold) -> Iterator[DataFrame]
 
     def prefix_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            yield prefixes(*from_lists(batch["tokens"]), threshold).view(np.uint64)
+            yield prefixes(*_unpacked(batch["tokens"]), threshold)
+
+    @F.arrow_udf("boolean")
+    def similar(first: pa.Array, second: pa.Array) -> pa.Array:
+        both = [tokens.cast(pa.binary()).fill_null(b"") for tokens in (first, second)]
+        sizes = [_unpacked(tokens)[1] for tokens in both]
+        _, union = distinct_runs(*_unpacked(pc.binary_join_element_wise(*both, b"")))
+        return pa.array(threshold.is_met(sum(sizes) - union, *sizes))
 
     earlier = sets.toDF("other_id", "other_line", "other_tokens")
-    members = F.array_intersect("tokens", "other_tokens"), "tokens", "other_tokens"
-    similar = threshold.is_met(*(F.array_size(own).cast("long") for own in members))
     targets = probes = tally_tokens(sets.select("tokens"), prefix_tokens)
     searching, effort = sets, 1
     while True:
         verdicts = settle(
             _candidates(searching, sets, probes, targets, threshold, effort)
-            .join(earlier, ["other_id", "other_line"], "left")
             .join(searching, _PLACE)
+            .join(earlier, ["other_id", "other_line"], "left")
+            .withColumn("matched", similar("tokens", "other_tokens"))
             .groupBy(*_PLACE)
-            .agg((F.count_if(similar) > 0).alias("matched"), F.bool_or("more").alias("more")),
+            .agg(F.bool_or("matched").alias("matched"), F.bool_or("more").alias("more")),
             "verdicts",
         )
         yield verdicts.where("matched").select(*_PLACE)
@@ -213,9 +232,9 @@ def _candidates(
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            tokens, sizes = from_lists(batch["tokens"])
+            tokens, sizes = _unpacked(batch["tokens"])
             places = batch["doc_id"].to_numpy(), batch["line"].to_numpy()
-            entries = prefix_entries(*places, tokens.view(np.uint64), sizes, threshold)
+            entries = prefix_entries(*places, tokens, sizes, threshold)
             entries["role"] = np.repeat(batch["role"].to_numpy(), threshold.prefix_length(sizes))
             cells = cell_of(entries["key"])
             yield from _tiled(entries, slices[cells].astype(int), lanes[cells].astype(int), effort)
@@ -262,6 +281,12 @@ def _tiled(
         yield tiled
 
 
+def _unpacked(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens and sizes of sets, which travel as bytes, since Spark then moves them whole."""
+    data, lengths = from_binaries(sets)
+    return data.view(np.uint64), lengths // 8
+
+
 def _lots(entries: np.ndarray) -> np.ndarray:
     """A hash of each entry's line and token."""
     place = mix(entries["doc_id"].astype(np.uint64)) + entries["line"].astype(np.uint64)

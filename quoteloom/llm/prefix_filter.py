@@ -10,7 +10,15 @@ from collections.abc import Iterator
 import numpy as np
 
 from quoteloom.llm.jaccard import Threshold
-from quoteloom.llm.ragged import distinct_runs, offsets_of, owners_of, portions, ranges, reduce_runs
+from quoteloom.llm.ragged import (
+    distinct_runs,
+    offsets_of,
+    owners_of,
+    portions,
+    ranges,
+    reduce_runs,
+    within_runs,
+)
 from quoteloom.llm.token_tally import cell_of
 
 PAIRS_AT_ONCE = 1 << 17
@@ -39,8 +47,8 @@ def rarest_first(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Turn runs of words into sets, ordered by the `commonness` of their cells and then by hash."""
     tokens, sizes = distinct_runs(words, counts)
-    order = (owners_of(sizes) << 8 | levels[cell_of(tokens)]) * len(tokens) + np.arange(len(tokens))
-    return tokens[np.sort(order) % max(len(tokens), 1)], sizes
+    by_level = np.argsort(levels[cell_of(tokens)], kind="stable")
+    return tokens[within_runs(by_level, sizes)], sizes
 
 
 def prefixes(tokens: np.ndarray, sizes: np.ndarray, threshold: Threshold) -> np.ndarray:
