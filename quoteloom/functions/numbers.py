@@ -28,11 +28,11 @@ def finite_or_null(value: Column) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """Parse a plain decimal number that fits a double, or give null.
+    """Parse a plain decimal number, or give null. One beyond a double is infinite.
 
     A bare cast is too lenient for a feed: it reads ``1d``, ``NaN`` and padded text as numbers.
     """
-    return F.when(text.rlike(_DECIMAL_NUMBER), finite_or_null(text.try_cast("double")))
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
 def truncate_to_bigint(value: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quoteloom import schemas
 from quoteloom.functions.dates import parse_iso_date
-from quoteloom.functions.numbers import parse_decimal
+from quoteloom.functions.numbers import is_finite, parse_decimal
 
 # How the provider spells a missing value.
 MISSING_VALUE = "."
@@ -97,7 +97,7 @@ def _faults() -> Column:
         return F.array(fault(F.lit(0), F.lit(reason), F.col("payload")))
 
     def of_entry(entry: Column, index: Column) -> Column:
-        bad_value = entry["valor"].isNull() & ~entry["marked_missing"]
+        bad_value = ~F.coalesce(is_finite(entry["valor"]), entry["marked_missing"])
         reason = F.when(entry["fecha"].isNull(), "bad_date").when(bad_value, "bad_value")
         raw_text = F.to_json(F.get("listed", index))
         return F.when(reason.isNotNull(), fault(index + 1, reason, raw_text))
