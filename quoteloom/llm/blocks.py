@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.ragged import reduce_runs
+from quoteloom.llm.ragged import in_loads, reduce_runs
 from quoteloom.llm.steps import (
     arrow_schema,
     document_id,
@@ -27,9 +27,11 @@ from quoteloom.llm.steps import (
     unicode_text,
 )
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 
-_PART_BYTES = 2 << 20
+_PART_BYTES = 1 << 20
+# Each lookup hashes all answers anew, so it is given many items at once.
+_ITEMS_PER_LOOKUP = 2 << 20
 _ROW_BYTES = 32
 
 # Gives the items of some texts, one text after the other, and how many each text has.
@@ -87,12 +89,15 @@ class ItemizedCorpus:
         def add(texts: pa.Table, answers: pa.Table) -> pa.Table:
             known = answers["item"].combine_chunks()
             columns = [answers[name].to_numpy() for name, _ in measures]
+            chunks = text_chunks(texts.to_batches())
+            itemized = ((chunk["doc_id"], *itemize(chunk["text"])) for chunk in chunks)
             parts = []
-            for part in text_chunks(texts.to_batches(), _PART_BYTES):
-                items, counts = itemize(part["text"])
-                rows = pc.index_in(items, known).to_numpy()
-                sums = [reduce_runs(np.add, column[rows], counts) for column in columns]
-                parts.append(pa.record_batch([part["doc_id"], counts, *sums], schema=fields))
+            for load in in_loads(itemized, _ITEMS_PER_LOOKUP, lambda chunk: len(chunk[1])):
+                found = pc.index_in(pa.chunked_array([items for _, items, _ in load]), known)
+                for doc_ids, items, counts in load:
+                    rows, found = found[: len(items)].to_numpy(), found[len(items) :]
+                    sums = [reduce_runs(np.add, column[rows], counts) for column in columns]
+                    parts.append(pa.record_batch([doc_ids, counts, *sums], schema=fields))
             return pa.Table.from_batches(parts, fields)
 
         answers = self.tallies.drop("count").join(values, "item").groupBy("block")
