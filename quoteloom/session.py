@@ -23,6 +23,8 @@ def build_session(
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A table has many small folders, and a task to list each costs more than it saves.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+        # A small batch still writes a file per partition that it touches, so keep it spread out.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
