@@ -114,14 +114,18 @@ def score_quality(
 
 
 def keep_good_documents(
-    documents: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE
+    documents: DataFrame,
+    labels: DataFrame,
+    min_score: float = MIN_SCORE,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """The input without the ids that score below ``min_score``, with its columns unchanged.
 
+    The model is fitted on at most ``max_training_rows`` labelled documents, and judges all.
     Rows without an id stay. Without labels nothing speaks against any document, so all stay.
     """
     statistics = settle(document_statistics(documents), "statistics")
-    model = fit_quality_model(statistics, labels)
+    model = fit_quality_model(statistics, labels, max_training_rows)
     if not len(model.leaves):
         return documents
     rejected = apply_quality_model(statistics, model).where(F.col("score") < min_score)
