@@ -71,7 +71,8 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(spark, monkeypatc
         for parts in (1, 7)
     )
     assert one == many and len(one) == len(texts) and all(0 < row.score < 1 for row in one)
-    assert [len(sample) for sample in samples] == [50, 50]
+    keep_good_documents(documents(spark, texts), marks, max_training_rows=60)
+    assert [len(sample) for sample in samples] == [50, 50, 60]
 
 
 def test_without_labels_or_documents(spark):
