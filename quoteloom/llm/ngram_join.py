@@ -197,15 +197,17 @@ def _open_groups(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """Rows of a ``doc_id``, a ``linked`` one of its component, and a part of its link count.
 
     A group's visitors are dealt to lanes of bounded size, in each of which it is opened once.
+    Every lane holds all its members, so only the first compares them with each other.
     """
 
     def links(rows: Iterator[_Set]) -> Iterator[tuple[int, int, int]]:
-        for _, alike in groupby(rows, lambda row: (row.opened, row.lane)):
+        for (_, lane), alike in groupby(rows, lambda row: (row.opened, row.lane)):
             by_role = groupby(alike, lambda row: row.visiting)
             members = list(next(by_role)[1])
             group = _OpenGroup(members, threshold)
-            for index, member in enumerate(members[1:], 1):
-                yield from group.link(member, index)
+            if lane == 0:
+                for index, member in enumerate(members[1:], 1):
+                    yield from group.link(member, index)
             for _, visitors in by_role:
                 for visitor in visitors:
                     yield from group.link(visitor, len(members))

@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from quoteloom.llm import token_groups
+from quoteloom.llm import ngram_join, token_groups
 from quoteloom.llm.jaccard import Threshold
 from quoteloom.llm.ngram_join import drop_near_duplicates, jaccard_join
 from tests.llm.corpora import ODD_TEXTS, documents, mutated, prose, words
@@ -48,6 +48,14 @@ def test_equals_brute_force(spark, monkeypatch, width, similarity, group_members
     assert sorted(map(tuple, found)) == brute_force(texts, width, Fraction(similarity))
 
 
+def test_a_group_opened_in_several_lanes_counts_each_link_once(spark, monkeypatch):
+    monkeypatch.setattr(token_groups, "GROUP_MEMBERS", 16)
+    monkeypatch.setattr(ngram_join, "LANE_VISITORS", 2)
+    texts = near_copies(3)
+    found = jaccard_join(documents(spark, texts), 3, 0.9).collect()
+    assert sorted(map(tuple, found)) == brute_force(texts, 3, Fraction("0.9"))
+
+
 def test_only_groups_whose_union_can_match_are_opened(spark):
     sets = {1: range(10), 2: range(1, 10), 3: range(5, 15), 4: range(100, 110)}
     rows = [(doc_id, list(own)) for doc_id, own in sets.items()]
