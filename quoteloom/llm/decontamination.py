@@ -35,6 +35,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``covered``, and in how many slots it has ``changed`` the value. A leak covers `LEAK_TOKENS`
     tokens, or `LEAK_SHARE` of a short item. Case, punctuation and spacing do not matter.
 
+    Slots may change however densely they stand, as long as the alignment as a whole keeps half a
+    window of the item's words. Slots alone, like a row of figures, match only with the same values.
+
     An item shorter than a window must match whole; one below `SHORTEST_ITEM_TOKENS` identifies
     nothing and never matches. Nor do null and empty texts, or documents without an id. Repeated
     rows count once, texts that share an item id are matched separately, and a null item id is
@@ -45,21 +48,23 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = documents.select(document_id(), text_or_empty()).where(F.col("doc_id").isNotNull())
     coded = tokenize(texts).select("doc_id", "values", template_codes().alias("codes"))
     sifted = _sift(windows(coded, widths or [WINDOW_TOKENS]), items)
-    hits = settle(sifted.select("key", "doc_id", "start", "values"), "window-hits")
+    hits = settle(sifted.select("key", "generic", "doc_id", "start", "values"), "window-hits")
 
-    found = F.col("values")[F.col("step")]
+    code, found = (F.col(name)[F.col("step")] for name in ("codes", "values"))
+    kept = ~F.col("by_value") & (code != NUMBER) & (found == F.col("given"))
     tokens = (
-        salted_join(hits, items, "key")
+        _matches(hits, items)
         .select("*", F.posexplode("item_values").alias("step", "given"))
         .select(
             "doc_id",
             *_ITEM,
-            (F.col("start") - F.col("item_start")).alias("offset"),
+            "offset",
             F.struct(
                 (F.col("item_start") + F.col("step")).alias("place"),
-                F.col("codes")[F.col("step")].alias("code"),
+                code.alias("code"),
                 "given",
                 found.alias("found"),
+                kept.alias("kept"),
                 (F.col("values") == F.col("item_values")).alias("verbatim"),
             ).alias("token"),
         )
@@ -67,7 +72,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     # An alignment holds each of its item's tokens a few times at most, which bounds the set.
     aligned = tokens.groupBy("doc_id", *_ITEM, "offset").agg(F.collect_set("token").alias("tokens"))
     verbatim = F.filter("tokens", lambda token: token["verbatim"])
-    counted = F.when(_is_consistent(F.col("tokens")), F.col("tokens")).otherwise(verbatim)
+    fits = _keeps_wording(F.col("tokens")) & _is_consistent(F.col("tokens"))
+    counted = F.when(fits, F.col("tokens")).otherwise(verbatim)
     changed = F.when(F.col("given") != F.col("found"), F.col("place"))
     leaks = (
         aligned.select("doc_id", *_ITEM, F.inline(counted))
@@ -122,6 +128,30 @@ def _sift(candidates: DataFrame, items: DataFrame) -> DataFrame:
     return marked.where(F.zeroifnull("marks").bitwiseAND(mark).eqNullSafe(mark))
 
 
+def _matches(hits: DataFrame, items: DataFrame) -> DataFrame:
+    """The pairs of a document's and an item's window that have one key, with their ``offset``.
+
+    Generic keys would pair every row of figures with every other. They start no alignment, and are
+    looked up at the places where an alignment of other windows expects them.
+    """
+    generic = F.col("generic")
+    anchors = salted_join(hits.where(~generic).drop("generic"), items.where(~generic), "key")
+    anchors = anchors.withColumn("offset", F.col("start") - F.col("item_start"))
+    alignments = anchors.select("doc_id", *_ITEM, "offset").distinct()
+    # An item's id may be null, so its windows are found by the hash of its text.
+    slot_runs = items.where(generic).drop("item_id", "item_tokens").distinct()
+    expected = salted_join(alignments, slot_runs, "item_version")
+    expected = expected.withColumn("start", F.col("offset") + F.col("item_start"))
+    extensions = expected.join(hits.where(generic).drop("generic"), ["doc_id", "start", "key"])
+    return anchors.unionByName(extensions)
+
+
+def _keeps_wording(tokens: Column) -> Column:
+    """Whether half a window of words is unchanged, be they plain words, names or units."""
+    kept = F.array_distinct(F.filter(tokens, lambda token: token["kept"])["place"])
+    return 2 * F.size(kept) >= F.least("item_tokens", F.lit(WINDOW_TOKENS))
+
+
 def _is_consistent(tokens: Column) -> Column:
     """Whether each name and unit is always replaced alike, and different names stay different.
 

@@ -64,8 +64,9 @@ def literal_codes() -> Column:
 def windows(coded: DataFrame, widths: Sequence[int], by_value: Column | None = None) -> DataFrame:
     """One row per ``width`` and ``start``, with that window's ``codes``, ``values`` and ``key``.
 
-    The key hashes the codes. A window of more slots than words, like a row of figures, would match
-    any other such row, so its key hashes the values. So does that of rows where ``by_value`` holds.
+    The key hashes the codes. A window of more slots than words may be a copy in title case, so it
+    has a second row, marked ``by_value``, whose key hashes the values. Where the argument of that
+    name holds, this is the only row. A key of slots alone, as in a row of figures, is ``generic``.
     """
     # Outer explosion keeps Spark from deriving a filter that would tokenize each text again.
     spread = coded.withColumn("width", F.explode(F.lit(list(widths)))).select(
@@ -75,9 +76,14 @@ def windows(coded: DataFrame, widths: Sequence[int], by_value: Column | None = N
     codes, values = (F.slice(name, start + 1, width) for name in ("codes", "values"))
     cut = spread.where(start + width <= F.size("codes")).withColumn("codes", codes)
     slots = sum(F.when(F.get("codes", at) < 0, 1).otherwise(0) for at in range(max(widths)))
-    plain = 2 * slots > width if by_value is None else by_value | (2 * slots > width)
-    key = F.when(plain, F.xxhash64(values)).otherwise(F.xxhash64("codes"))
-    return cut.withColumns({"key": key, "values": values}).drop("code", "words")
+    ways = F.when(2 * F.col("slots") > width, F.lit([False, True])).otherwise(F.lit([False]))
+    if by_value is not None:
+        ways = F.when(by_value, F.lit([True])).otherwise(ways)
+    rows = cut.withColumn("slots", slots).withColumn("by_value", F.explode_outer(ways))
+    key = F.when(F.col("by_value"), F.xxhash64(values)).otherwise(F.xxhash64("codes"))
+    generic = ~F.col("by_value") & (F.col("slots") == width)
+    keyed = rows.withColumns({"key": key, "generic": generic, "values": values})
+    return keyed.drop("code", "words", "slots")
 
 
 def _literal_code(value: Column) -> Column:

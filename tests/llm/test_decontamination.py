@@ -67,6 +67,33 @@ def test_a_leak_tells_its_extent(found):
     assert extent["same figures"] == (None, 20, 20, 0)
 
 
+def test_questions_dense_with_slots_are_caught_with_new_parameters(spark):
+    other_figures = CLEAN["other figures"]
+    items = [
+        (1, "Tom has 3 kg and Ann has 5 kg. What is the total?"),
+        (2, "Tom ran 3 km, Ann ran 5 km, Bob ran 4 km, Joe ran 9 km."),
+        (3, "What is 2 plus 3?"),
+        (None, f"find the mean of {FIGURES}"),
+    ]
+    texts = [
+        "Sam has 7 kg and Eva has 2 kg. What is the total?",
+        "so Sam ran 1 ft, Eva ran 2 ft, Li ran 6 ft, Ute ran 8 ft.",
+        "What is 7 plus 9?",
+        f"now find the mean of {other_figures}",
+        "Sam has 7 kg and Sam has 2 kg. What is the total?",
+        "This is 7 plus 9.",
+        f"a list of {other_figures}",
+        f"0 1 2 3 4 5 6 7 {other_figures}",
+    ]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, *items)).collect()
+    assert sorted(map(tuple, leaks)) == [
+        (0, 1, 13, 13, 4),
+        (1, 2, 16, 16, 12),
+        (2, 3, 5, 5, 2),
+        (3, None, 24, 24, 20),
+    ]
+
+
 def test_a_common_leak_a_long_text_and_a_full_sieve(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "SIEVE_CELLS", 1)
     rng = random.Random(4)
