@@ -68,6 +68,7 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "0-9A-Fa-f", window=24, min_bits=3.1),
     CharacterClass("entropy_upper", "A-Z0-9", window=20, min_bits=3.5),
     CharacterClass("entropy_mixed", "A-Za-z0-9+/_-", window=24, min_bits=4.0),
+    CharacterClass("entropy_mixed_short", "A-Za-z0-9+/_-", window=20, min_bits=3.7),
 )
 
 # Candidates that look random but are harmless: words and paths of words or numbers, camel-case

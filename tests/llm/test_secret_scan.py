@@ -57,6 +57,14 @@ def test_entropy_finds_keys_of_no_known_form(spark):
     assert kind == "entropy_mixed" and RANDOM_KEY in middle and len(middle) < 2 * len(RANDOM_KEY)
 
 
+def test_entropy_finds_mixed_case_keys_from_twenty_characters_on(spark):
+    keys = [RANDOM_KEY[:length] for length in range(20, 24)]
+    texts = [f"use {key}{'=' * (-len(key) % 4)} here" for key in keys]
+    *found, name = scan(spark, [*texts, "quickBrownFoxJumpsOver"])
+    assert found == [[("entropy_mixed_short", key)] for key in keys]
+    assert name == []
+
+
 def test_nearly_all_random_keys_are_found(spark):
     rng = random.Random(3)
     keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=40)) for _ in range(200)]
