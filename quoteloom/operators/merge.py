@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from quoteloom.operators.latest import top_row_per_key
+MATCHED = "_matched"
 
 
 def merge_by_key(
@@ -20,5 +21,18 @@ def merge_by_key(
     """
     incoming = incoming.select(*stored.columns)
     if newer_by:
-        return top_row_per_key(stored.unionByName(incoming), keys, newer_by)
+        return merge_stacked(stored.unionByName(incoming), keys, newer_by).drop(MATCHED)
     return incoming.unionByName(stored.join(incoming, list(keys), "left_anti"))
+
+
+def merge_stacked(
+    both: DataFrame, keys: Sequence[str], newer_by: Sequence[Column | str]
+) -> DataFrame:
+    """`merge_by_key` of two sides in one frame. `MATCHED` tells whether both had a row's key.
+
+    Rows that are already partitioned by one of the keys are only sorted, not shuffled.
+    """
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, newer_by))
+    rank, rival = F.row_number().over(newest_first), F.lead(F.lit(True)).over(newest_first)
+    ranked = both.withColumns({"_rank": rank, MATCHED: rival.isNotNull()})
+    return ranked.where(F.col("_rank") == 1).drop("_rank")

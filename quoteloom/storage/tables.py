@@ -4,14 +4,16 @@ An upsert merges the batch with just the partitions it touches and publishes tho
 of the table's folder. A partition is a period, a bucket of keys, or one bucket within a period.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from quoteloom.operators.merge import merge_by_key
+from quoteloom.operators.balance import TASK, deal_evenly
+from quoteloom.operators.merge import MATCHED, merge_by_key, merge_stacked
 from quoteloom.storage import files
 from quoteloom.storage.scratch import staged
 from quoteloom.storage.versions import Draft, Version, VersionedFolder
@@ -38,6 +40,17 @@ class Layout:
     buckets: int = 1
 
 
+@dataclass(frozen=True)
+class PendingUpsert:
+    """An upsert that is written, but that no reader sees until it is published.
+
+    ``winners`` reads the tags of the incoming rows that won, and whether each `MATCHED` a row.
+    """
+
+    winners: Callable[[], DataFrame]
+    publish: Callable[[], set[int]]
+
+
 class StoredTable:
     """The table in the folder ``path``. It reads as empty until it is first written."""
 
@@ -79,7 +92,7 @@ class StoredTable:
         """Make ``rows`` the whole table, or all of some partitions. No key may be repeated."""
         draft = self.versions.draft()
         others = [] if partitions is None else draft.base.parts
-        self._write(draft, rows, [name for name in others if _partition_of(name) not in partitions])
+        self._store(draft, rows, [name for name in others if _partition_of(name) not in partitions])
 
     def upsert(self, batch: DataFrame, newer_by: Sequence[Column | str] = ()) -> set[int]:
         """Merge a batch with one row per key as `merge_by_key` does; return the partitions written.
@@ -88,18 +101,47 @@ class StoredTable:
         """
         draft = self.versions.draft()
         if draft.base.path is None:
-            return self._write(draft, batch, kept=())
+            return self._store(draft, batch, kept=())
         with staged(batch.select(*self.layout.schema.names), "batch") as rows:
             return self.upsert_staged(rows, newer_by)
 
     def upsert_staged(self, batch: DataFrame, newer_by: Sequence[Column | str] = ()) -> set[int]:
         """`upsert` for a batch that already rests in files and can be read several times."""
+        if newer_by:
+            return self.prepare_upsert(batch, newer_by).publish()
         touched = self.partitions_of(batch)
         if not touched:
             return touched
         draft = self.versions.draft()
-        merged = merge_by_key(self._read(draft.base, touched), batch, self.layout.keys, newer_by)
-        return self._write(draft, merged, kept=draft.base.parts)
+        merged = merge_by_key(self._read(draft.base, touched), batch, self.layout.keys)
+        return self._store(draft, merged, kept=draft.base.parts)
+
+    def prepare_upsert(
+        self, batch: DataFrame, newer_by: Sequence[Column | str], tags: Sequence[str] = ()
+    ) -> PendingUpsert:
+        """`upsert_staged` in one shuffle and one sort, short of publishing.
+
+        ``tags`` are further columns of the batch, never null, such as the source of a row. They are
+        written beside the rows that win, where only `PendingUpsert.winners` reads them, so that the
+        outcome is known without a join of its own. A tagged row wins a tie.
+        """
+        no_winners = batch.select(*tags, F.lit(False).alias(MATCHED)).limit(0)
+        touched = self.partitions_of(batch)
+        if not touched:
+            return PendingUpsert(lambda: no_winners, set)
+        draft, keys = self.versions.draft(), self.layout.keys
+        stored = self._located(self._read(draft.base, touched))
+        incoming = self._located(batch, tags)
+        both = deal_evenly(stored.unionByName(incoming, allowMissingColumns=True), _PART, keys)
+        # With the partition leading the key, the merge leaves the rows in the order of the files.
+        merged = merge_stacked(both, [_PART, *keys, TASK], [*newer_by, *tags]).drop(TASK)
+        self._fill(draft, merged if tags else merged.drop(MATCHED))
+
+        def winners() -> DataFrame:
+            written = self.spark.read.schema(no_winners.schema).parquet(draft.path)
+            return written.select(*no_winners.columns).dropna()
+
+        return PendingUpsert(winners, partial(self._write, draft, draft.base.parts))
 
     def _read(self, version: Version, partitions: Collection[int] | None) -> DataFrame:
         folders = [
@@ -111,24 +153,36 @@ class StoredTable:
             return self._empty()
         return self.spark.read.schema(self.layout.schema).parquet(*folders)
 
-    def _write(self, draft: Draft, rows: DataFrame, kept: Collection[str]) -> set[int]:
-        rows = rows.select(*map(self._constrained, self.layout.schema))
-        rows = rows.withColumn(_PART, self._partition())
+    def _store(self, draft: Draft, rows: DataFrame, kept: Collection[str]) -> set[int]:
+        rows = self._located(rows)
         if self.layout.partition != UNPARTITIONED or self.layout.bucket_by:
             # This splits a large partition over many tasks and packs small ones together.
             rows = rows.hint("rebalance", _PART)
+        self._fill(draft, rows)
+        return self._write(draft, kept)
+
+    def _fill(self, draft: Draft, rows: DataFrame) -> None:
+        values = [field for field in self.layout.schema if field.name not in self.layout.keys]
+        rows = rows.withColumns(_required(values))
         # Sorting by key gives Parquet the statistics to skip most pages in a lookup.
         in_order = rows.sortWithinPartitions(_PART, *self.layout.keys)
         in_order.write.partitionBy(_PART).parquet(draft.path)
+
+    def _write(self, draft: Draft, kept: Collection[str]) -> set[int]:
+        """Enter a filled draft in the table. Nothing before this changes what a reader sees."""
         written = [name for name in files.list_names(self.spark, draft.path) if "=" in name]
         self.versions.publish(draft, written, kept)
         return set(map(_partition_of, written))
 
-    def _constrained(self, field: StructField) -> Column:
-        value = F.col(field.name).cast(field.dataType)
-        if not field.nullable:
-            value = F.coalesce(value, F.raise_error(f"{field.name} must not be null"))
-        return value.alias(field.name)
+    def _located(self, rows: DataFrame, tags: Sequence[str] = ()) -> DataFrame:
+        """The rows in the table's types, with their partition.
+
+        Keys are checked here, since Spark forgets the order of a column that is checked later.
+        """
+        schema = self.layout.schema
+        typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema], *tags)
+        keyed = typed.withColumns(_required([schema[key] for key in self.layout.keys]))
+        return keyed.withColumn(_PART, self._partition())
 
     def _partition(self) -> Column:
         period = F.expr(self.layout.partition).cast("long")
@@ -152,5 +206,14 @@ class StoredTable:
         return self.spark.range(0).select(*nulls).where(F.lit(False))
 
 
+def _required(fields: Sequence[StructField]) -> dict[str, Column]:
+    """The fields that must be filled, each as a column that fails on a null."""
+    return {
+        field.name: F.coalesce(field.name, F.raise_error(f"{field.name} must not be null"))
+        for field in fields
+        if not field.nullable
+    }
+
+
 def _partition_of(folder_name: str) -> int:
     return int(folder_name.removeprefix(f"{_PART}="))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quoteloom.analytics import queries as analytics
 from quoteloom.analytics import sql as analytics_sql
 from quoteloom.models import queries as models
-from quoteloom.operators import ordered
+from quoteloom.operators import balance, ordered
 from quoteloom.operators.skew import salted_join
 from quoteloom.plans import queries as plans
 from quoteloom.revisions import queries as revisions
@@ -126,6 +126,17 @@ def test_a_much_fetched_bar_is_split_in_the_alert_join(spark, monkeypatch):
     assert max(row["count"] for row in per_task) < 20_000 / 2
 
 
+def test_a_large_group_is_dealt_evenly_and_keeps_each_key_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(balance, "MIN_TASK_ROWS", 100)
+    monkeypatch.setattr(balance, "MAX_TASK_ROWS", 1_000)
+    rows = spark.range(20_000).selectExpr("id div 2 AS key", "least(id div 200, 9) AS part")
+    dealt = balance.deal_evenly(rows, "part", ["key"])
+    dealt = dealt.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(dealt) == 20_000 and dealt.task.value_counts().max() < 1_200
+    assert dealt.groupby("key").task.nunique().max() == 1
+    assert dealt[dealt.part < 9].groupby("part").task.nunique().max() <= 2
+
+
 def test_the_quality_report_derives_no_relation_twice(spark, sample_dir, plan_of):
     plan = plan_of(plans.quality_report(spark, sample_dir))
     assert len(re.findall(r"Location: .*/prices\.parquet", plan)) == 4

@@ -1,10 +1,12 @@
 """Loads of new runs and fetches of due ones. Broken bodies are made up for the tests."""
 
 import json
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quoteloom.plans.bronze import import_snapshot
 from quoteloom.plans.due_runs import fetch_and_load, land_responses
@@ -68,6 +70,34 @@ def test_a_stop_loses_and_doubles_nothing(warehouse, feeds, tmp_path, monkeypatc
     assert sorted_rows(warehouse.macro_observations.read(), "valor") == [(2.0,)]
 
 
+def test_a_load_shuffles_and_sorts_the_stored_rows_once(warehouse, feeds, monkeypatch, capsys):
+    stored, write, readers = set(warehouse.prices.read().inputFiles()), DataFrameWriter.parquet, []
+
+    def note_readers(writer, path):
+        if stored & set(writer._df.inputFiles()):
+            readers.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_readers)
+    assert sorted_rows(load_new_runs(warehouse, *feeds)) == FIRST_LOAD
+    for rows in readers:
+        rows.explain("formatted")
+    steps = re.findall(r"^\(\d+\) (Exchange|Sort)\b", capsys.readouterr().out, re.MULTILINE)
+    assert steps == ["Exchange", "Sort"]
+
+
+def test_a_run_is_taken_from_all_its_files_and_without_recorded_runs(warehouse, feeds, tmp_path):
+    load_new_runs(warehouse, *feeds)
+    land(tmp_path, "price_feed", [bar(6, "D", 1, 4.0, run=4), bar(7, "E", 1, 9.0, run=1)])
+    land(tmp_path, "price_feed", [bar(8, "A", 2, 5.0, run=4, fetched=6)])
+    land(tmp_path, "price_feed", [bar(9, "F", 1, 6.0, run=0)])
+    assert sorted_rows(load_new_runs(warehouse, *feeds).where("load_no = 2")) == [
+        ("price", 0, 2, "loaded", 1, 1, 0),
+        ("price", 4, 2, "loaded", 2, 1, 1),
+    ]
+    assert sorted_rows(warehouse.prices.read(), "close") == [(2.0,), (4.0,), (5.0,), (6.0,)]
+
+
 def listed(*closes, ts=f"{day(1)} 00:00:00+09:00"):
     measures = ("open", "high", "low", "close", "volume")
     return json.dumps({"bars": [{"ts": ts, **dict.fromkeys(measures, close)} for close in closes]})
