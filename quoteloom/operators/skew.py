@@ -9,6 +9,8 @@ from quoteloom.session import shuffle_width
 
 ROWS_PER_SALT = 1_000
 FILTER_SALTS = 16
+# The longest list that a filter broadcasts: a hash table of about 128 MB for 64-bit keys.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def salted_join(
@@ -60,8 +62,14 @@ def salted_filter(
 ) -> DataFrame:
     """The rows whose key is ``listed`` or, with ``left_anti``, is not.
 
-    A list of keys is narrow, so all of it is repeated per salt, and ``rows`` are read only once.
+    A short list is broadcast as it is: no row moves, so no key can be hot. A long one is repeated
+    per salt and merged with the shuffled rows. It must not be broadcast, which Spark would do, as
+    it judges the list by its size before the repeats. ``rows`` are read once and ``listed`` twice.
     """
+    keys = listed.select(key)
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), key, how).select(*rows.columns)
     salts = F.explode(F.sequence(F.lit(0), F.lit(FILTER_SALTS - 1))).alias("_salt")
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(FILTER_SALTS)))
-    return dealt.join(listed.select(key, salts), [key, "_salt"], how).select(*rows.columns)
+    repeated = keys.select(key, salts).hint("merge")
+    return dealt.join(repeated, [key, "_salt"], how).select(*rows.columns)

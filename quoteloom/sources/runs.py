@@ -37,11 +37,11 @@ def price_run_report(
     ``rejected`` are the feed's `rejected_bars`. With ``runs``, those that delivered no bar at all
     are reported too.
     """
-    bars = stack([feed.select("run_id", "bar_id").distinct(), rejected.select("run_id", "reason")])
+    bars = stack([_distinct_bar_counts(feed), rejected.select("run_id", "reason")])
     if runs is not None:
         bars = stack([bars, runs.select("run_id")])
     counted = bars.groupBy("run_id").agg(
-        F.count("bar_id").alias("bars"),
+        F.coalesce(F.sum("bars"), F.lit(0)).alias("bars"),
         F.count_if(F.col("reason") == INCOMPLETE).alias("skipped"),
         F.count_if(F.col("reason") != INCOMPLETE).alias("invalid"),
     )
@@ -69,6 +69,16 @@ def with_status(runs: DataFrame, failed: Column, good_rows: Column) -> DataFrame
     return counted.withColumn("status", status)
 
 
+def _distinct_bar_counts(feed: DataFrame) -> DataFrame:
+    """Each run's distinct ``bars``, in partial counts that add up exactly.
+
+    Every 64 neighbouring ids share one word, a bit each, so tasks need not hold a row per bar.
+    """
+    bit = F.expr("shiftleft(1L, int(bar_id & 63))")
+    words = feed.groupBy("run_id", F.shiftright("bar_id", 6))
+    return words.agg(F.bit_count(F.bit_or(bit)).alias("bars")).select("run_id", "bars")
+
+
 def _without_runs(rows: DataFrame, faulty: DataFrame, landing_id: str) -> DataFrame:
     # Written out, the failed runs have a known size, so the feed is shuffled only if they are many.
     failed_runs = materialize(faulty.select("run_id").distinct(), "failed-runs")

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from quoteloom.analytics import queries as analytics
 from quoteloom.analytics import sql as analytics_sql
 from quoteloom.models import queries as models
-from quoteloom.operators import balance, ordered
-from quoteloom.operators.skew import salted_join
+from quoteloom.operators import balance, ordered, skew
+from quoteloom.operators.skew import salted_filter, salted_join
 from quoteloom.plans import queries as plans
 from quoteloom.revisions import queries as revisions
 from quoteloom.revisions import sql as revisions_sql
 from quoteloom.revisions.prices import contradicted_closes
 from quoteloom.serving import queries as serving
 from quoteloom.sources import queries as sources
+from quoteloom.sources.price_bars import rejected_bars
+from quoteloom.sources.runs import price_run_report
 from quoteloom.storage.scratch import materialize
-from tests.builders import day, frame, hour, price
-from tests.comparison import assert_matches_sql
+from tests.builders import bar, day, frame, hour, price
+from tests.comparison import assert_matches_sql, sorted_rows
 
 
 @pytest.fixture
@@ -137,6 +139,38 @@ def test_a_large_group_is_dealt_evenly_and_keeps_each_key_in_one_task(spark, mon
     assert dealt[dealt.part < 9].groupby("part").task.nunique().max() <= 2
 
 
+@pytest.fixture
+def busy_run(spark):
+    """A thousand rows, most of them in run 9, and a stored list of runs that has it twice."""
+    rows = spark.range(1_000).selectExpr("id", "nullif(least(id, 9), 0) AS run_id")
+    return rows, materialize(frame(spark, "run_id bigint", [(3,), (9,), (9,), (None,)]), "runs")
+
+
+def test_a_short_list_of_runs_is_broadcast_without_repeats(busy_run, plan_of):
+    plan = plan_of(salted_filter(*busy_run, "run_id", "id"))
+    assert count_nodes(plan, "BroadcastExchange") == 1 and count_nodes(plan, "Generate") == 0
+
+
+@pytest.mark.parametrize(
+    ("how", "kept"),
+    [("left_semi", [3, *range(9, 1_000)]), ("left_anti", [0, 1, 2, 4, 5, 6, 7, 8])],
+)
+@pytest.mark.parametrize(("limit", "broadcasts"), [(4, 1), (3, 0)])
+def test_a_long_list_of_runs_is_not_broadcast_and_filters_alike(
+    busy_run, plan_of, monkeypatch, how, kept, limit, broadcasts
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", limit)
+    filtered = salted_filter(*busy_run, "run_id", "id", how)
+    assert count_nodes(plan_of(filtered), "BroadcastExchange") == broadcasts
+    assert sorted_rows(filtered, "id") == [(number,) for number in kept]
+
+
+def test_bars_are_counted_once_whatever_their_ids(spark):
+    ids = [-(2**63), *range(-130, 130), 2**40, 2**63 - 1]
+    feed = frame(spark, "price_feed", [bar(number, "A", 1, 1.0) for number in ids * 2])
+    assert sorted_rows(price_run_report(feed, rejected_bars(feed)), "bars") == [(len(ids),)]
+
+
 def test_the_quality_report_derives_no_relation_twice(spark, sample_dir, plan_of):
     plan = plan_of(plans.quality_report(spark, sample_dir))
     assert len(re.findall(r"Location: .*/prices\.parquet", plan)) == 4
